@@ -1,0 +1,5 @@
+-- Newest dimension load, staged.
+select country_iso3 as country_code, country_name, region, income_level, lending_type,
+       capital_city, capital_lat, capital_lon, cast(timezone('UTC', load_ts) as date) as date_loaded
+from raw_country_dim
+where load_ts = (select max(load_ts) from raw_country_dim) and country_iso3 is not null

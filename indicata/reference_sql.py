@@ -1,0 +1,31 @@
+"""Reference SQL kept beside the code it checks.
+
+Some jobs have a plain-SQL statement of their result (written for DuckDB over
+the landing tables registered as views under their names). The statements live
+in ``.sql`` files next to the module that computes the same result; tests run
+both and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+
+def load(module_dir: str, name: str) -> str:
+    """Text of ``<package>/<module_dir>/<name>.sql``."""
+    return (_ROOT / module_dir / f"{name}.sql").read_text()
+
+
+def available(module_dir: str) -> dict[str, str]:
+    """All reference statements of one package folder, keyed by file stem."""
+    return {p.stem: p.read_text() for p in sorted((_ROOT / module_dir).glob("*.sql"))}
+
+
+def all_statements() -> dict[str, str]:
+    """Every reference statement in the library, keyed by file stem."""
+    out = {}
+    for sub in ("plans", "operators", "functions", "sources"):
+        out.update(available(sub))
+    return out
