@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicata.plans import models
+from indicata.plans import checks, models, refresh
+from indicata.settings import new_output_dir
 from indicata.sources import tables
 
 
@@ -57,3 +58,127 @@ def risk_subscores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Internal, external and overall risk, flag and band per country-year."""
     return models.mart_risk_scores(_wide(spark, data_dir))
+
+
+# ------------------------------------------------------------------ refresh and checks
+
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the six models into a new folder; report materialization and row counts."""
+    ind, dim = _raw(spark, data_dir)
+    return refresh.refresh_models(spark, ind, dim, new_output_dir(spark, "models"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the 27 declared checks over freshly built models; write and return the report."""
+    ind, dim = _raw(spark, data_dir)
+    out = new_output_dir(spark, "quality")
+    built = refresh.materialize_models(ind, dim, f"{out}/models")
+    checks.declared_checks(built).coalesce(1).write.mode("overwrite").parquet(f"{out}/quality_report")
+    return spark.read.parquet(f"{out}/quality_report")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged dimension rows with a NULL region or income level, one row per column."""
+    return checks.staged_nulls(stg_country(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity codes occurring more than once in the staged dimension."""
+    return checks.staged_duplicate_codes(stg_country(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged observations whose entity code has no staged dimension row."""
+    return checks.orphan_observations(stg_indicators(spark, data_dir), stg_country(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income levels outside the accepted four, with row counts, over all loads."""
+    return checks.unaccepted_income_levels(tables.read_countries(spark, data_dir))
+
+
+def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged (country, year, code) keys occurring more than once."""
+    return checks.duplicate_observation_keys(stg_indicators(spark, data_dir))
+
+
+def check_expression_is_true(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored observation rows whose year is before 2020."""
+    return checks.early_observations(tables.read_indicators(spark, data_dir))
+
+
+def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest-load valued observations whose entity never has a region in any dimension load."""
+    ind, dim = _raw(spark, data_dir)
+    return checks.newest_values_without_region(ind, dim)
+
+
+def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows with unemployment outside 0..100."""
+    return checks.unemployment_out_of_range(_wide(spark, data_dir))
+
+
+def check_not_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored indicator codes that are on the deny list."""
+    return checks.denied_codes(tables.read_indicators(spark, data_dir))
+
+
+def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose per-person growth is NULL in every panel row."""
+    return checks.growth_never_reported(_wide(spark, data_dir))
+
+
+def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose public debt ratio has a single distinct value."""
+    return checks.constant_public_debt(_wide(spark, data_dir))
+
+
+def check_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows whose capital city is empty after trimming spaces."""
+    return checks.empty_capitals(tables.read_countries(spark, data_dir))
+
+
+def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel years where under three quarters of rows carry inflation."""
+    return checks.sparse_inflation_years(_wide(spark, data_dir))
+
+
+RECENCY_AS_OF = "2026-01-10T00:00:00Z"
+
+
+def check_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing tables without a load in the 30 days before the reference date."""
+    ind, dim = _raw(spark, data_dir)
+    return checks.stale_tables({tables.INDICATORS_TABLE: ind, tables.COUNTRY_TABLE: dim}, RECENCY_AS_OF, 30)
+
+
+def check_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-code row counts that differ between staged observations and dimension."""
+    return checks.code_cardinality(stg_indicators(spark, data_dir), stg_country(spark, data_dir))
+
+
+def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel versus target row counts per year, fully outer joined."""
+    wide = _wide(spark, data_dir)
+    return checks.panel_vs_target_rows(wide, models.mart_targets(models.int_country_year_features(wide)))
+
+
+def check_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, whether the target mart has fewer rows than the feature panel."""
+    features = models.int_country_year_features(_wide(spark, data_dir))
+    return checks.targets_fewer_than_features(models.mart_targets(features), features)
+
+
+def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set difference of the two newest observation loads on key and rounded value."""
+    return checks.newest_loads_diff(tables.read_indicators(spark, data_dir))
+
+
+def check_sequential_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows whose year does not follow the country's previous row by one."""
+    return checks.year_gaps(_wide(spark, data_dir))
+
+
+def check_fetch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch attempts of a run that overlap the next one or have no positive length."""
+    return checks.overlapping_fetches(tables.read_pages(spark, data_dir))
