@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicata.plans import checks, models, refresh
+from pyspark.sql import functions as F
+
+from indicata.functions import columns as fn
+from indicata.operators import reshape, sketches, snapshot
+from indicata.plans import checks, models, refresh, reports
+from indicata.plans import panel_spec as spec
 from indicata.settings import new_output_dir
-from indicata.sources import tables
+from indicata.sources import ingest, pages, tables
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -182,3 +187,289 @@ def check_sequential_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fetch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch attempts of a run that overlap the next one or have no positive length."""
     return checks.overlapping_fetches(tables.read_pages(spark, data_dir))
+
+
+# ------------------------------------------------------------------ snapshots and loads
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the newest observation load, unchanged."""
+    return snapshot.latest_snapshot(tables.read_indicators(spark, data_dir))
+
+
+SNAPSHOT_AS_OF = "2025-03-01T00:00:00Z"
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations staged as they stood at a given time (newest load not after it)."""
+    raw = tables.read_indicators(spark, data_dir)
+    return models.stage_indicators(snapshot.snapshot_as_of(raw, SNAPSHOT_AS_OF))
+
+
+def dedupe_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per observation key, from that key's own most recent load."""
+    return snapshot.latest_row_per_key(tables.read_indicators(spark, data_dir))
+
+
+def load_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys added, removed or revised between the two newest observation loads."""
+    return reports.load_revision_diff(tables.read_indicators(spark, data_dir))
+
+
+def income_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity ranges of each entity's income level across dimension loads."""
+    return reports.income_level_history(tables.read_countries(spark, data_dir))
+
+
+def income_asof_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation load's entities with the income level in force at load time."""
+    ind, dim = _raw(spark, data_dir)
+    return reports.income_asof_loads(ind, dim)
+
+
+def load_date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily calendar spanning the loads, end excluded, with loads per day."""
+    return reports.load_date_spine(tables.read_indicators(spark, data_dir))
+
+
+def year_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free number series covering the observed years."""
+    return reports.year_series(tables.read_indicators(spark, data_dir))
+
+
+def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct indicator codes, most frequent first, with their positions."""
+    return reports.column_values(tables.read_indicators(spark, data_dir), "indicator_code")
+
+
+# ------------------------------------------------------------------ reshaping
+
+def unpivot_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide panel back as one row per indicator column, NULLs kept."""
+    return reports.unpivot_wide_panel(_wide(spark, data_dir))
+
+
+def indicator_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per panel code for each staged country and year."""
+    return reports.indicator_count_pivot(stg_indicators(spark, data_dir))
+
+
+def select_except(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension columns except the load stamps, prefixed with 'dim_'."""
+    return reshape.star(tables.read_countries(spark, data_dir), except_=["LOAD_TS", "run_id"], prefix="dim_")
+
+
+def nullcheck_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension with empty strings turned into NULL."""
+    return reshape.nullcheck_table(tables.read_countries(spark, data_dir))
+
+
+def union_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest loads of both landing tables unioned over their column superset."""
+    ind, dim = _raw(spark, data_dir)
+    return reshape.union_relations(
+        {tables.COUNTRY_TABLE: snapshot.latest_snapshot(dim),
+         tables.INDICATORS_TABLE: snapshot.latest_snapshot(ind)},
+        source_column_name="_source_relation")
+
+
+def union_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table named raw_* unioned, all loads, tagged with its source."""
+    tables.register_views(spark, data_dir)
+    return reshape.union_relations(reshape.relations_by_prefix(spark, "raw_"),
+                                   source_column_name="_source_relation")
+
+
+def mart_country_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature panel with region and income level attached."""
+    features = models.int_country_year_features(_wide(spark, data_dir))
+    return reports.mart_country_year_features(features, stg_country(spark, data_dir))
+
+
+def missing_country_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-year cells from 2020 to 2025 missing from the panel."""
+    return reports.missing_country_years(stg_country(spark, data_dir), _wide(spark, data_dir))
+
+
+def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and indicator, the share of panel rows with a value."""
+    return reports.indicator_coverage(_wide(spark, data_dir))
+
+
+# ------------------------------------------------------------------ scalar functions
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged observations with an MD5 key of country, year and code."""
+    stg = stg_indicators(spark, data_dir)
+    return stg.select("country_code", "year", "indicator_code",
+                      fn.surrogate_key("country_code", "year", "indicator_code").alias("obs_key"))
+
+
+def safe_add_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public plus external debt ratio, NULL counted as zero."""
+    return _wide(spark, data_dir).select("country_code", "year",
+                                         fn.safe_add("gov_debt_gdp", "ext_debt_gni").alias("debt_sum"))
+
+
+def safe_subtract_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output growth less inflation and unemployment, NULL counted as zero."""
+    return _wide(spark, data_dir).select(
+        "country_code", "year", fn.safe_subtract("gdp_growth", "inflation", "unemployment").alias("growth_gap"))
+
+
+def safe_divide_debt_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External debt over reserve cover, NULL on a zero or missing divisor."""
+    return _wide(spark, data_dir).select(
+        "country_code", "year", fn.safe_divide("ext_debt_gni", "reserves_months_imports").alias("debt_to_reserves"))
+
+
+def url_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host of every requested URL by text rules."""
+    return tables.read_pages(spark, data_dir).select("fetch_id", fn.url_host("url").alias("url_host"))
+
+
+def url_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path of every requested URL by text rules."""
+    return tables.read_pages(spark, data_dir).select("fetch_id", fn.url_path("url").alias("url_path"))
+
+
+def url_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date, per_page and page parameters of every requested URL."""
+    return tables.read_pages(spark, data_dir).select(
+        "fetch_id", fn.url_parameter("url", "date").alias("param_date"),
+        fn.url_parameter("url", "per_page").alias("param_per_page"),
+        fn.url_parameter("url", "page").alias("param_page"))
+
+
+def capital_shift_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each entity's capital moved between its two newest dimension loads."""
+    return reports.capital_shift_distance(tables.read_countries(spark, data_dir))
+
+
+def nearest_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged entity's nearest other capital by great-circle distance."""
+    return reports.nearest_capital(stg_country(spark, data_dir))
+
+
+# ------------------------------------------------------------------ risk reports
+
+def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.mart_risk_scores(_wide(spark, data_dir))
+
+
+def region_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores summarised by region and year."""
+    return reports.region_risk_summary(_mart(spark, data_dir), stg_country(spark, data_dir))
+
+
+def top_risk_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten riskiest countries per year, ties kept."""
+    return reports.top_risk_countries(_mart(spark, data_dir), 10)
+
+
+def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall risk scores per year in ten equal-width buckets."""
+    return reports.risk_score_histogram(_mart(spark, data_dir), 10)
+
+
+def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of risk band between consecutive panel rows of a country."""
+    return reports.risk_band_transitions(_mart(spark, data_dir))
+
+
+def risk_scores_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk mart recomputed for every stored observation load."""
+    return reports.risk_scores_by_vintage(tables.read_indicators(spark, data_dir))
+
+
+def latest_country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest scored year per country with region, income, growth and risk."""
+    return reports.latest_country_profile(_wide(spark, data_dir), stg_country(spark, data_dir))
+
+
+def weighted_internal_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Internal risk as 70% public debt and 30% macro stress."""
+    return reports.weighted_scores(_wide(spark, data_dir)).select(
+        "country_code", "year", "growth_score", "macro_stress", "risk_internal_weighted")
+
+
+def weighted_external_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External risk as a 40/40/20 weighted mean needing two of three inputs."""
+    return reports.weighted_scores(_wide(spark, data_dir)).select(
+        "country_code", "year", "external_present", "risk_external_weighted")
+
+
+def weighted_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted overall score, three high-risk flags and a coverage flag."""
+    return reports.weighted_scores(_wide(spark, data_dir)).select(
+        "country_code", "year", "risk_internal_weighted", "risk_external_weighted", "risk_overall_weighted",
+        "high_internal_risk_flag", "high_external_risk_flag", "high_overall_risk_flag", "coverage_flag")
+
+
+# ------------------------------------------------------------------ approximate answers
+
+def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct entities per observation load."""
+    return sketches.approx_distinct(tables.read_indicators(spark, data_dir), ["load_ts"], "country_iso3",
+                                    alias="approx_countries")
+
+
+def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile per indicator and year."""
+    return sketches.approx_quantiles(stg_indicators(spark, data_dir), ["indicator_code", "year"], "value",
+                                     {"p50": 0.5, "p90": 0.9})
+
+
+def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five percentile subscores approximated from quantile sketches."""
+    return sketches.approx_percentile_scores(_wide(spark, data_dir), ["country_code", "year"], "year",
+                                             spec.RISK_COMPONENTS)
+
+
+# ------------------------------------------------------------------ ingest
+
+def paged_json_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One counted body per run, endpoint and page of the fetch log."""
+    return pages.paged_json_source(tables.read_pages(spark, data_dir))
+
+
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, retries, failed pages and items per fetched run and endpoint."""
+    return ingest.run_report(tables.read_pages(spark, data_dir))
+
+
+def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every fetched run into new landing tables; rows appended per run and table."""
+    target = new_output_dir(spark, "landing")
+    report = ingest.ingest_runs(tables.read_pages(spark, data_dir), target)
+    report.write.mode("overwrite").parquet(f"{target}/_ingest_report")
+    return spark.read.parquet(f"{target}/_ingest_report")
+
+
+def _append_only(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    api = tables.read_pages(spark, data_dir)
+    target = new_output_dir(spark, "landing")
+    outcomes = ingest.run_outcomes(api)
+    if table == tables.COUNTRY_TABLE:
+        rows, schema = ingest.country_rows(api, outcomes), tables.COUNTRY_SCHEMA
+    else:
+        rows, schema = ingest.observation_rows(api, outcomes), tables.INDICATORS_SCHEMA
+    ingest.append_new_runs(rows, f"{target}/{table}", schema)
+    stored = spark.read.parquet(f"{target}/{table}")
+    return stored.select(*[f.name for f in schema.fields])
+
+
+def ingest_country_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country pages of completed runs appended as dimension loads; returns the rows."""
+    return _append_only(spark, data_dir, tables.COUNTRY_TABLE)
+
+
+def ingest_observation_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator pages of completed runs appended as observation loads; returns the rows."""
+    return _append_only(spark, data_dir, tables.INDICATORS_TABLE)
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation items of completed runs that are not appended, with the reason; quarantined."""
+    target = new_output_dir(spark, "quarantine")
+    ingest.observation_rejects(tables.read_pages(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

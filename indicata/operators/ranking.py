@@ -103,6 +103,8 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
                       strategy: str = DEFAULT_STRATEGY, carry=()) -> DataFrame:
     """Score components 0-100 by percentile within each period.
 
+    ``period`` is a column name or a list of them (e.g. load and year).
+
     ``components`` maps an output column to ``(input column, inverted)``.
     The score is ``100 * percent_rank`` (``100 * (1 - percent_rank)`` when
     inverted) with NULLs sorting first: a NULL input keeps its place in the
@@ -111,7 +113,8 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
     """
     keys = list(keys)
     carry = list(carry)
-    ids = list(dict.fromkeys([*keys, period, *carry]))
+    periods = [period] if isinstance(period, str) else list(period)
+    ids = list(dict.fromkeys([*keys, *periods, *carry]))
 
     def score(pr: Column, value: Column, inverted: bool) -> Column:
         s = F.lit(100.0) * (F.lit(1.0) - pr) if inverted else F.lit(100.0) * pr
@@ -120,7 +123,7 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
     if strategy == "window":
         out = df.select(*ids, *[F.col(src) for src, _ in components.values()])
         for name, (src, inverted) in components.items():
-            w = Window.partitionBy(period).orderBy(F.col(src).asc_nulls_first())
+            w = Window.partitionBy(*periods).orderBy(F.col(src).asc_nulls_first())
             out = out.withColumn(name, score(F.percent_rank().over(w), F.col(src), inverted))
         return out.select(*ids, *components.keys())
 
@@ -128,7 +131,7 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
     long = df.select(*ids, F.explode(F.array(*[
         F.struct(F.lit(name).alias("_metric"), F.col(src).cast("double").alias("_value"))
         for name, (src, _) in components.items()])).alias("_m")).select(*ids, "_m._metric", "_m._value")
-    ranked = rows_before(long, ["_metric", period], "_value", strategy="range")
+    ranked = rows_before(long, ["_metric", *periods], "_value", strategy="range")
     pr = percent_rank_column()
     aggs = []
     for name, (_, inverted) in components.items():
