@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions import columns as fn
 from indicata.operators import reshape, sketches, snapshot
-from indicata.plans import checks, models, refresh, reports
+from indicata.plans import checks, forecast, models, refresh, reports
 from indicata.plans import panel_spec as spec
 from indicata.settings import new_output_dir
 from indicata.sources import ingest, pages, tables
@@ -473,3 +473,84 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_output_dir(spark, "quarantine")
     ingest.observation_rejects(tables.read_pages(spark, data_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ------------------------------------------------------------------ forecasting
+
+def _targets_and_features(spark: SparkSession, data_dir: str):
+    features = models.int_country_year_features(_wide(spark, data_dir))
+    return models.mart_targets(features), features
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window fold assignment of the target rows."""
+    targets, _ = _targets_and_features(spark, data_dir)
+    return forecast.temporal_split(targets)
+
+
+def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the last-value forecast on every validation fold."""
+    targets, _ = _targets_and_features(spark, data_dir)
+    return forecast.baseline_metrics(targets)
+
+
+def expanding_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold and model: sizes, RMSE and MAE of models refitted fold by fold."""
+    targets, _ = _targets_and_features(spark, data_dir)
+    out = new_output_dir(spark, "forecast")
+    preds = _stored(forecast.fold_predictions(targets), f"{out}/fold_predictions")
+    return forecast.backtest_metrics(preds)
+
+
+def _leaderboard(spark: SparkSession, targets: DataFrame, out: str) -> DataFrame:
+    preds = _stored(forecast.fold_predictions(targets), f"{out}/fold_predictions")
+    return _stored(forecast.leaderboard(preds), f"{out}/mart_ml_leaderboard")
+
+
+def mart_ml_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models compared across folds by pooled RMSE; the winner is refitted and kept."""
+    targets, features = _targets_and_features(spark, data_dir)
+    out = new_output_dir(spark, "forecast")
+    board = _leaderboard(spark, targets, out)
+    best = forecast.winner(board)
+    if best != "last_value":
+        forecast.refit_and_score(targets, features, best, model_path=f"{out}/winning_model")
+    return board
+
+
+def mart_ml_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-row growth forecasts for every country-year from the winning model."""
+    targets, features = _targets_and_features(spark, data_dir)
+    out = new_output_dir(spark, "forecast")
+    best = forecast.winner(_leaderboard(spark, targets, out))
+    scored = forecast.refit_and_score(targets, features, best, model_path=f"{out}/winning_model")
+    return _stored(scored, f"{out}/mart_ml_scoring")
+
+
+def mart_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised feature importance of the winning model refitted on all targets."""
+    targets, _ = _targets_and_features(spark, data_dir)
+    out = new_output_dir(spark, "forecast")
+    best = forecast.winner(_leaderboard(spark, targets, out))
+    return _stored(forecast.feature_importance(targets, best), f"{out}/mart_feature_importance")
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch-log rows ingested as a stream; the observation rows appended in the end."""
+    from indicata.streaming.ingest_stream import stream_ingest_pages as run
+
+    return run(spark, tables.table_path(data_dir, tables.PAGES_TABLE), new_output_dir(spark, "stream-landing"))
+
+
+def stream_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest-load wide panel maintained while observation loads stream in."""
+    from indicata.streaming.ingest_stream import stream_latest_panel as run
+
+    return run(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE), new_output_dir(spark, "stream-panel"))

@@ -107,6 +107,14 @@ def _existing_runs(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _existing_runs_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The run_id of every stored row; empty when nothing is stored yet."""
+    try:
+        return spark.read.parquet(path).select("run_id")
+    except Exception:
+        return spark.createDataFrame([], "run_id string")
+
+
 def append_new_runs(rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Append the rows of runs not yet in the table; returns rows appended per run."""
     spark = rows.sparkSession
@@ -140,7 +148,7 @@ def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: i
         rows = rows.join(before_ids, "run_id", "left_anti")
         enforced = enforce_required(rows, schema)
         enforced.write.mode("append").partitionBy("run_id").parquet(path)
-        stored = spark.read.parquet(path)
+        stored = _existing_runs_rows(spark, path)
         appended = (stored.join(before_ids, "run_id", "left_anti")
                     .groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_appended")))
         results.append(outcomes.select("run_id", "ok", "load_ts").join(appended, "run_id", "left")
