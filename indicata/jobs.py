@@ -454,8 +454,7 @@ def _append_only(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     else:
         rows, schema = ingest.observation_rows(api, outcomes), tables.INDICATORS_SCHEMA
     ingest.append_new_runs(rows, f"{target}/{table}", schema)
-    stored = spark.read.parquet(f"{target}/{table}")
-    return stored.select(*[f.name for f in schema.fields])
+    return ingest.read_landing(spark, f"{target}/{table}", schema)
 
 
 def ingest_country_pages(spark: SparkSession, data_dir: str) -> DataFrame:

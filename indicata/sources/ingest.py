@@ -107,6 +107,15 @@ def _existing_runs(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A landing table in schema order; an empty typed table when nothing was appended."""
+    try:
+        stored = spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def _existing_runs_rows(spark: SparkSession, path: str) -> DataFrame:
     """The run_id of every stored row; empty when nothing is stored yet."""
     try:

@@ -80,8 +80,7 @@ def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     ingest_closed_runs(spark, state, target_dir, close_all=True)
-    stored = spark.read.parquet(f"{target_dir}/{INDICATORS_TABLE}")
-    return stored.select(*[f.name for f in INDICATORS_SCHEMA.fields])
+    return ingest.read_landing(spark, f"{target_dir}/{INDICATORS_TABLE}", INDICATORS_SCHEMA)
 
 
 def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: str,
