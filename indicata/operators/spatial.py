@@ -7,8 +7,9 @@ exact, because every point that close is inside those cells. Queries that are
 not settled move to a coarser grid (``h`` times ``growth``); at ``h >= 2`` the
 neighbourhood spans the whole sphere, so every query is settled.
 
-Dense places are settled on fine grids, where each cell holds few points;
-sparse places on coarse grids, where they meet few queries. Identical
+The first grid is sized from the number of points (about the typical
+nearest-neighbour distance), so most queries settle on the first level or two;
+sparse places settle on coarser grids, where they meet few queries. Identical
 coordinates are collapsed first, so a location shared by many entities costs
 one row. Each level's leftover queries are checkpointed to the shared folder,
 which keeps lineage short and survives executor loss.
@@ -17,6 +18,7 @@ which keeps lineage short and survives executor loss.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +39,18 @@ def _cells(df: DataFrame, h: float) -> DataFrame:
                            "_cz": F.floor(F.col("_z") / h)})
 
 
+def start_cell_for(n_points: int, finest: float = 2.0 ** -16) -> float:
+    """A first grid size near the typical nearest-neighbour chord (about 1/sqrt(n)).
+
+    Powers of two keep cell edges aligned between levels.
+    """
+    if n_points <= 1:
+        return 2.0
+    return max(finest, 2.0 ** math.floor(math.log2(1.0 / math.sqrt(n_points))))
+
+
 def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
-                      start_cell: float = 2.0 ** -12, growth: float = 4.0) -> DataFrame:
+                      start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
     """For each point, the other point nearest by great-circle distance.
 
     ``points`` holds one row per key with non-NULL coordinates in degrees.
@@ -65,7 +77,7 @@ def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
                         for a, b, c in OFFSETS])
     settled = []
-    h = start_cell
+    h = start_cell if start_cell is not None else start_cell_for(queries.count() + 1)
     while True:
         final = h >= 2.0
         grid = _cells(cands, h).select(F.col("_k1").alias("_ck"), F.col("_lat").alias("_clat"),
