@@ -1,0 +1,10 @@
+-- MD5 of country, year and code joined by '-'.
+with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+)
+select country_code, year, indicator_code, md5(country_code || '-' || cast(year as varchar) || '-' || indicator_code) as obs_key
+from stg

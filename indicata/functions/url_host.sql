@@ -1,0 +1,3 @@
+-- Host by text rules.
+select fetch_id, split_part(split_part(replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', ''), '/', 1), '?', 1) as url_host
+from api_pages

@@ -1,0 +1,6 @@
+-- Query parameters by plain substring rules.
+select fetch_id,
+       nullif(split_part(split_part(url, 'date=', 2), '&', 1), '') as param_date,
+       nullif(split_part(split_part(url, 'per_page=', 2), '&', 1), '') as param_per_page,
+       nullif(split_part(split_part(url, 'page=', 2), '&', 1), '') as param_page
+from api_pages

@@ -1,0 +1,9 @@
+-- One row per key from its own newest load; ties by value (NULL/NaN last), then text columns.
+select country_iso3, year, indicator_code, value, indicator_name, country_name, load_ts, run_id
+from (
+    select *, row_number() over (
+        partition by country_iso3, year, indicator_code
+        order by load_ts desc, case when isnan(value) then null else value end desc nulls last,
+                 run_id asc nulls last, indicator_name asc nulls last, country_name asc nulls last) as rn
+    from raw_indicators_long
+) where rn = 1

@@ -1,0 +1,2 @@
+-- Rows of the newest load of the whole table.
+select * from raw_indicators_long where load_ts = (select max(load_ts) from raw_indicators_long)

@@ -1,0 +1,5 @@
+-- Income levels outside the accepted four, all loads.
+select income_level as value_field, count(*) as n_records from raw_country_dim
+where income_level is not null
+  and income_level not in ('Low income', 'Lower middle income', 'Upper middle income', 'High income')
+group by income_level

@@ -1,0 +1,2 @@
+-- Capital cities empty after trimming spaces.
+select country_iso3, load_ts, capital_city from raw_country_dim where trim(capital_city, ' ') = ''

@@ -1,0 +1,10 @@
+-- Staged dimension rows with NULL region or income level.
+with dim as (
+    select country_iso3 as country_code, country_name, region, income_level, lending_type,
+           capital_city, capital_lat, capital_lon, cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_country_dim
+    where load_ts = (select max(load_ts) from raw_country_dim) and country_iso3 is not null
+)
+select 'region' as column_name, country_code from dim where region is null
+union all
+select 'income_level', country_code from dim where income_level is null

@@ -1,0 +1,15 @@
+-- Staged observations whose code has no staged dimension row.
+with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+), dim as (
+    select country_iso3 as country_code, country_name, region, income_level, lending_type,
+           capital_city, capital_lat, capital_lon, cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_country_dim
+    where load_ts = (select max(load_ts) from raw_country_dim) and country_iso3 is not null
+)
+select country_code as from_field from stg
+where country_code is not null and country_code not in (select country_code from dim where country_code is not null)

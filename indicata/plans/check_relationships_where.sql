@@ -1,0 +1,4 @@
+-- Newest-load valued observations whose entity never has a region.
+select country_iso3, year, indicator_code from raw_indicators_long
+where load_ts = (select max(load_ts) from raw_indicators_long) and value is not null and country_iso3 is not null
+  and country_iso3 not in (select country_iso3 from raw_country_dim where region is not null and country_iso3 is not null)

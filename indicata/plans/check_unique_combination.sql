@@ -1,0 +1,10 @@
+-- Staged observation keys occurring more than once.
+with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+)
+select country_code, year, indicator_code, count(*) as n_records
+from stg group by country_code, year, indicator_code having count(*) > 1

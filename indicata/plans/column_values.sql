@@ -1,0 +1,3 @@
+-- Distinct codes by frequency, then code.
+select indicator_code, n, row_number() over (order by n desc, indicator_code asc) as position
+from (select indicator_code, count(*) as n from raw_indicators_long group by indicator_code)

@@ -12,13 +12,13 @@ from indicata import jobs, reference_sql
 from indicata.plans import models
 from indicata.sources.tables import INDICATORS_SCHEMA
 
-MODEL_STATEMENTS = sorted(reference_sql.available("plans"))
+MODEL_STATEMENTS = sorted(reference_sql.all_statements())
 
 
 @pytest.mark.parametrize("name", MODEL_STATEMENTS)
 def test_model_matches_reference_sql(spark, sf_dir, name):
     actual = spark_rows(getattr(jobs, name)(spark, sf_dir))
-    expected = utc_naive(duck_rows(sf_dir, reference_sql.load("plans", name)))
+    expected = utc_naive(duck_rows(sf_dir, reference_sql.all_statements()[name]))
     assert_same_rows(actual, expected)
 
 
