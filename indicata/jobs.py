@@ -152,7 +152,7 @@ RECENCY_AS_OF = "2026-01-10T00:00:00Z"
 
 
 def check_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing tables without a load in the 30 days before the reference date."""
+    """Landing tables without a load in the 30 days before a fixed check date."""
     ind, dim = _raw(spark, data_dir)
     return checks.stale_tables({tables.INDICATORS_TABLE: ind, tables.COUNTRY_TABLE: dim}, RECENCY_AS_OF, 30)
 

@@ -1,7 +1,7 @@
 """Row generators: number series and date spines.
 
 Both are ``spark.range`` plus arithmetic, generated in parallel with no
-shuffle (the reference-style approach of repeated cross joins is not needed).
+shuffle and no join.
 """
 
 from __future__ import annotations

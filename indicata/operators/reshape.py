@@ -92,7 +92,7 @@ def nullcheck_table(df: DataFrame) -> DataFrame:
 
 
 def union_relations(relations: dict, column_override: dict | None = None, include=(), exclude=(),
-                    source_column_name: str = "_dbt_source_relation", where=None) -> DataFrame:
+                    source_column_name: str = "_source_relation", where=None) -> DataFrame:
     """``union all`` over the superset of columns, NULL-filled, tagged with its source.
 
     ``relations`` maps a source name to its DataFrame, in union order. A

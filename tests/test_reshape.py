@@ -36,7 +36,7 @@ def test_union_relations_casts_to_first_seen_type(spark):
     b = spark.createDataFrame([(3, "red", 4), (4, "blue", 7), (5, "green", 13)],
                               "id int, favorite_color string, favorite_number int")
     out = reshape.union_relations({"a": a, "b": b})
-    assert out.columns == ["_dbt_source_relation", "id", "name", "favorite_number", "favorite_color"]
+    assert out.columns == ["_source_relation", "id", "name", "favorite_number", "favorite_color"]
     assert sorted(r.favorite_number for r in out.collect()) == sorted(["pi", "e", "4", "7", "13"])
     with pytest.raises(ValueError):
         reshape.union_relations({"a": a}, include=["id"], exclude=["name"])
