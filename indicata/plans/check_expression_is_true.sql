@@ -1,0 +1,2 @@
+-- Stored rows before 2020.
+select * from raw_indicators_long where not (year >= 2020)

@@ -1,0 +1,3 @@
+-- Stored codes on the deny list.
+select distinct indicator_code as value_field from raw_indicators_long
+where indicator_code in ('XQ.POP.DENS.IX', 'XQ.ENR.SEC.ZS')

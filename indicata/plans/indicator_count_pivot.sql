@@ -1,0 +1,18 @@
+-- Rows per panel code for each staged country and year.
+with stg as (
+    select country_iso3 as country_code, year, indicator_code from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+)
+select country_code, year,
+       sum(case when indicator_code = 'NY.GDP.PCAP.KD.ZG' then 1 else 0 end)::bigint as nygdppcapkdzg,
+       sum(case when indicator_code = 'NY.GDP.MKTP.KD.ZG' then 1 else 0 end)::bigint as nygdpmktpkdzg,
+       sum(case when indicator_code = 'FP.CPI.TOTL.ZG' then 1 else 0 end)::bigint as fpcpitotlzg,
+       sum(case when indicator_code = 'GC.DOD.TOTL.GD.ZS' then 1 else 0 end)::bigint as gcdodtotlgdzs,
+       sum(case when indicator_code = 'DT.DOD.DECT.GN.ZS' then 1 else 0 end)::bigint as dtdoddectgnzs,
+       sum(case when indicator_code = 'DT.TDS.DECT.EX.ZS' then 1 else 0 end)::bigint as dttdsdectexzs,
+       sum(case when indicator_code = 'FI.RES.TOTL.MO' then 1 else 0 end)::bigint as firestotlmo,
+       sum(case when indicator_code = 'SL.UEM.TOTL.ZS' then 1 else 0 end)::bigint as sluemtotlzs,
+       sum(case when indicator_code = 'NE.TRD.GNFS.ZS' then 1 else 0 end)::bigint as netrdgnfszs,
+       sum(case when indicator_code = 'BX.KLT.DINV.WD.GD.ZS' then 1 else 0 end)::bigint as bxkltdinvwdgdzs,
+       sum(case when indicator_code = 'IT.NET.USER.ZS' then 1 else 0 end)::bigint as itnetuserzs
+from stg group by country_code, year
