@@ -1,0 +1,15 @@
+-- Per-code counts found on one side only.
+with a as (select country_code, count(*) as num_rows from (select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+) s group by country_code),
+     b as (select country_code, count(*) as num_rows from (select country_iso3 as country_code, country_name, region, income_level, lending_type,
+       capital_city, capital_lat, capital_lon, cast(timezone('UTC', load_ts) as date) as date_loaded
+from raw_country_dim
+where load_ts = (select max(load_ts) from raw_country_dim) and country_iso3 is not null
+) d group by country_code)
+(select * from a except select * from b)
+union all
+(select * from b except select * from a)

@@ -1,0 +1,13 @@
+-- Two newest loads compared as sets on key and value rounded to 4 decimals.
+with loads as (select distinct load_ts from raw_indicators_long order by load_ts desc limit 2),
+     newest as (select max(load_ts) as ts from loads),
+     second as (select min(load_ts) as ts from loads where (select count(*) from loads) = 2),
+     a as (select distinct country_iso3, year, indicator_code,
+                  case when isnan(value) then value else round(value::decimal(38, 9), 4)::double end as value
+           from raw_indicators_long where load_ts = (select ts from newest)),
+     b as (select distinct country_iso3, year, indicator_code,
+                  case when isnan(value) then value else round(value::decimal(38, 9), 4)::double end as value
+           from raw_indicators_long where load_ts = (select ts from second))
+(select *, 'a_minus_b' as which_diff from (select * from a except select * from b))
+union all
+(select *, 'b_minus_a' from (select * from b except select * from a))

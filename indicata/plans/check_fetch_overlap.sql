@@ -1,0 +1,13 @@
+-- Fetch attempts that overlap the next one or have no positive length.
+select * from (
+    select run_id as partition_by_col, fetched_at as lower_bound,
+           fetched_at + elapsed_ms * interval 1 millisecond as upper_bound,
+           lead(fetched_at) over w as next_lower_bound,
+           lead(fetched_at) over w is null and row_number() over w = count(*) over (partition by run_id) as is_last_record,
+           coalesce(fetched_at < fetched_at + elapsed_ms * interval 1 millisecond, false) as lower_bound_less_than_upper_bound,
+           case when row_number() over w = count(*) over (partition by run_id) then true
+                else coalesce(fetched_at + elapsed_ms * interval 1 millisecond <= lead(fetched_at) over w, false) end
+               as upper_bound_less_than_or_equal_to_next_lower_bound
+    from api_pages
+    window w as (partition by run_id order by fetched_at, fetched_at + elapsed_ms * interval 1 millisecond)
+) where not lower_bound_less_than_upper_bound or not upper_bound_less_than_or_equal_to_next_lower_bound

@@ -1,0 +1,7 @@
+-- Landing tables without a load in the 30 days before 2026-01-10 UTC.
+select table_name, most_recent, threshold from (
+    select 'raw_indicators_long' as table_name, max(load_ts) as most_recent,
+           timestamptz '2026-01-10 00:00:00+00' - interval 30 day as threshold from raw_indicators_long
+    union all
+    select 'raw_country_dim', max(load_ts), timestamptz '2026-01-10 00:00:00+00' - interval 30 day from raw_country_dim
+) where most_recent < threshold
