@@ -1,0 +1,6 @@
+-- Path by text rules.
+with u as (select fetch_id, replace(replace(url, 'http://', ''), 'https://', '') as s from api_pages)
+select fetch_id,
+       case when strpos(s, '/') > 0 then split_part(substr(s, strpos(s, '/') + 1), '?', 1)
+            when strpos(s, '?') > 0 then '' end as url_path
+from u

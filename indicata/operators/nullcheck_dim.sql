@@ -1,0 +1,6 @@
+-- Empty strings as NULL in every text column.
+select nullif(country_iso3, '') as country_iso3, nullif(country_iso2, '') as country_iso2,
+       nullif(country_name, '') as country_name, nullif(region, '') as region,
+       nullif(income_level, '') as income_level, nullif(lending_type, '') as lending_type,
+       nullif(capital_city, '') as capital_city, capital_lat, capital_lon, load_ts, nullif(run_id, '') as run_id
+from raw_country_dim

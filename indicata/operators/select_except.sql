@@ -1,0 +1,5 @@
+-- Dimension columns except the load stamps, prefixed.
+select country_iso3 as dim_country_iso3, country_iso2 as dim_country_iso2, country_name as dim_country_name,
+       region as dim_region, income_level as dim_income_level, lending_type as dim_lending_type,
+       capital_city as dim_capital_city, capital_lat as dim_capital_lat, capital_lon as dim_capital_lon
+from raw_country_dim

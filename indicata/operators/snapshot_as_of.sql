@@ -1,0 +1,7 @@
+-- Observations staged from the newest load not after 2025-03-01 UTC.
+select country_iso3 as country_code, year, indicator_code, indicator_name,
+       case when isnan(value) then null else value end as value,
+       cast(timezone('UTC', load_ts) as date) as date_loaded
+from raw_indicators_long
+where load_ts = (select max(load_ts) from raw_indicators_long where load_ts <= timestamptz '2025-03-01 00:00:00+00')
+  and country_iso3 is not null

@@ -1,0 +1,18 @@
+-- Capital movement between each entity's two newest dimension loads.
+with pts as (
+    select country_iso3, load_ts, min((capital_lat, capital_lon)) as p from raw_country_dim group by all
+), ranked as (
+    select *, row_number() over (partition by country_iso3 order by load_ts desc) as rn from pts
+), pairs as (
+    select country_iso3,
+           max(case when rn = 2 then load_ts end) as prev_load, max(case when rn = 1 then load_ts end) as last_load,
+           max(case when rn = 2 then p[1] end) as lat1, max(case when rn = 2 then p[2] end) as lon1,
+           max(case when rn = 1 then p[1] end) as lat2, max(case when rn = 1 then p[2] end) as lon2
+    from ranked where rn <= 2 group by country_iso3 having count(*) = 2
+)
+select country_iso3, prev_load, last_load,
+       2 * 3961 * asin(sqrt(pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
+           + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin((radians(lon2) - radians(lon1)) / 2), 2))) as distance_mi,
+       2 * 3961 * asin(sqrt(pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
+           + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin((radians(lon2) - radians(lon1)) / 2), 2))) * 1.60934 as distance_km
+from pairs

@@ -1,0 +1,5 @@
+-- Observation loads per entity with the income level in force at load time.
+with obs as (select load_ts, country_iso3, count(*) as observations from raw_indicators_long group by all),
+     dim as (select country_iso3, load_ts as dim_load_ts, max(income_level) as income_level from raw_country_dim group by all)
+select o.load_ts, o.country_iso3, o.observations, d.dim_load_ts, d.income_level
+from obs o asof left join dim d on o.country_iso3 = d.country_iso3 and o.load_ts >= d.dim_load_ts

@@ -1,0 +1,18 @@
+-- Validity ranges of income level across dimension loads.
+with per_load as (
+    select country_iso3, load_ts, max(income_level) as income_level from raw_country_dim group by all
+), marked as (
+    select *, case when lag(load_ts) over w is null then 1
+                   when lag(income_level) over w is not distinct from income_level then 0 else 1 end as new_range
+    from per_load window w as (partition by country_iso3 order by load_ts)
+), ranged as (
+    select *, sum(new_range) over (partition by country_iso3 order by load_ts rows between unbounded preceding and current row) as range_id
+    from marked
+), ranges as (
+    select country_iso3, range_id, any_value(income_level) as income_level,
+           cast(timezone('UTC', min(load_ts)) as date) as valid_from, count(*) as load_count
+    from ranged group by country_iso3, range_id
+)
+select country_iso3, income_level, valid_from,
+       lead(valid_from) over (partition by country_iso3 order by range_id) as valid_to, load_count
+from ranges

@@ -1,0 +1,34 @@
+-- Share of panel rows with a value, per year and indicator.
+with w as (with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+)
+select country_code, year,
+           max(case when indicator_code = 'NY.GDP.PCAP.KD.ZG' then value end) as gdp_pc_growth,
+           max(case when indicator_code = 'NY.GDP.MKTP.KD.ZG' then value end) as gdp_growth,
+           max(case when indicator_code = 'FP.CPI.TOTL.ZG' then value end) as inflation,
+           max(case when indicator_code = 'GC.DOD.TOTL.GD.ZS' then value end) as gov_debt_gdp,
+           max(case when indicator_code = 'DT.DOD.DECT.GN.ZS' then value end) as ext_debt_gni,
+           max(case when indicator_code = 'DT.TDS.DECT.EX.ZS' then value end) as debt_service_exports,
+           max(case when indicator_code = 'FI.RES.TOTL.MO' then value end) as reserves_months_imports,
+           max(case when indicator_code = 'SL.UEM.TOTL.ZS' then value end) as unemployment,
+           max(case when indicator_code = 'NE.TRD.GNFS.ZS' then value end) as trade_gdp,
+           max(case when indicator_code = 'BX.KLT.DINV.WD.GD.ZS' then value end) as fdi_inflows_gdp,
+           max(case when indicator_code = 'IT.NET.USER.ZS' then value end) as internet_users,
+           max(date_loaded) as date_loaded
+    from stg group by country_code, year
+),
+     long as (unpivot (select * exclude (country_code, date_loaded) from w)
+              on gdp_pc_growth, gdp_growth, inflation, gov_debt_gdp, ext_debt_gni, debt_service_exports,
+                 reserves_months_imports, unemployment, trade_gdp, fdi_inflows_gdp, internet_users
+              into name indicator value v)
+select w2.year, i.indicator, w2.rows, coalesce(f.filled, 0) as filled, coalesce(f.filled, 0) / w2.rows as share
+from (select year, count(*) as rows from w group by year) w2
+cross join (select unnest(['gdp_pc_growth', 'gdp_growth', 'inflation', 'gov_debt_gdp', 'ext_debt_gni',
+    'debt_service_exports', 'reserves_months_imports', 'unemployment', 'trade_gdp', 'fdi_inflows_gdp',
+    'internet_users']) as indicator) i
+left join (select year, indicator, count(*) as filled from long group by all) f
+  on f.year = w2.year and f.indicator = i.indicator

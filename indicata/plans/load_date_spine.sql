@@ -1,0 +1,6 @@
+-- Days from the first load date (included) to the last (excluded), with loads per day.
+with days as (select cast(timezone('UTC', load_ts) as date) as d, load_ts from raw_indicators_long),
+     spine as (select unnest(generate_series(min(d), max(d) - interval 1 day, interval 1 day))::date as date_day
+               from days having min(d) < max(d)),
+     per_day as (select d, count(distinct load_ts) as n from days group by d)
+select date_day, coalesce(n, 0)::bigint as loads_on_day from spine left join per_day on date_day = d

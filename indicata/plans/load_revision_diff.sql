@@ -1,0 +1,14 @@
+-- Keys added, removed or revised between the two newest loads.
+with loads as (select distinct load_ts from raw_indicators_long order by load_ts desc limit 2),
+     n as (select country_iso3, year, indicator_code, max(case when isnan(value) then null else value end) as v
+           from raw_indicators_long where load_ts = (select max(load_ts) from loads) group by all),
+     o as (select country_iso3, year, indicator_code, max(case when isnan(value) then null else value end) as v
+           from raw_indicators_long
+           where load_ts = (select min(load_ts) from loads) and (select count(*) from loads) = 2 group by all)
+select coalesce(n.country_iso3, o.country_iso3) as country_iso3, coalesce(n.year, o.year) as year,
+       coalesce(n.indicator_code, o.indicator_code) as indicator_code, o.v as old_value, n.v as new_value,
+       n.v - o.v as change,
+       case when o.country_iso3 is null then 'added' when n.country_iso3 is null then 'removed' else 'revised' end as status
+from n full outer join o
+  on n.country_iso3 = o.country_iso3 and n.year = o.year and n.indicator_code = o.indicator_code
+where o.country_iso3 is null or n.country_iso3 is null or o.v is distinct from n.v

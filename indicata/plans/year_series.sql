@@ -1,0 +1,3 @@
+-- Numbers covering the observed year span.
+select g as generated_number, (select min(year) from raw_indicators_long) + g - 1 as year
+from range(1, (select max(year) - min(year) + 2 from raw_indicators_long)) t(g)
