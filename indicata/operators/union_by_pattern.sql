@@ -1,0 +1,9 @@
+-- Every raw_* table, all loads, over the column superset.
+select 'raw_country_dim' as _source_relation, country_iso3, country_iso2, country_name, region, income_level,
+       lending_type, capital_city, capital_lat, capital_lon, load_ts, run_id,
+       null::bigint as year, null::varchar as indicator_code, null::double as value, null::varchar as indicator_name
+from raw_country_dim
+union all
+select 'raw_indicators_long', country_iso3, null, country_name, null, null, null, null, null, null, load_ts, run_id,
+       year, indicator_code, value, indicator_name
+from raw_indicators_long

@@ -1,0 +1,51 @@
+-- Last-value forecast errors per validation fold.
+with t as (with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+), wide as (
+    select country_code, year,
+           max(case when indicator_code = 'NY.GDP.PCAP.KD.ZG' then value end) as gdp_pc_growth,
+           max(case when indicator_code = 'NY.GDP.MKTP.KD.ZG' then value end) as gdp_growth,
+           max(case when indicator_code = 'FP.CPI.TOTL.ZG' then value end) as inflation,
+           max(case when indicator_code = 'GC.DOD.TOTL.GD.ZS' then value end) as gov_debt_gdp,
+           max(case when indicator_code = 'DT.DOD.DECT.GN.ZS' then value end) as ext_debt_gni,
+           max(case when indicator_code = 'DT.TDS.DECT.EX.ZS' then value end) as debt_service_exports,
+           max(case when indicator_code = 'FI.RES.TOTL.MO' then value end) as reserves_months_imports,
+           max(case when indicator_code = 'SL.UEM.TOTL.ZS' then value end) as unemployment,
+           max(case when indicator_code = 'NE.TRD.GNFS.ZS' then value end) as trade_gdp,
+           max(case when indicator_code = 'BX.KLT.DINV.WD.GD.ZS' then value end) as fdi_inflows_gdp,
+           max(case when indicator_code = 'IT.NET.USER.ZS' then value end) as internet_users,
+           max(date_loaded) as date_loaded
+    from stg group by country_code, year
+), features as (
+    select *,
+           lag(gdp_pc_growth) over w as lag_gdp_pc_growth,
+           lag(gdp_growth) over w as lag_gdp_growth,
+           lag(inflation) over w as lag_inflation,
+           lag(gov_debt_gdp) over w as lag_gov_debt_gdp,
+           lag(ext_debt_gni) over w as lag_ext_debt_gni,
+           lag(debt_service_exports) over w as lag_debt_service_exports,
+           lag(reserves_months_imports) over w as lag_reserves_months_imports,
+           gdp_pc_growth - lag(gdp_pc_growth) over w as d_gdp_pc_growth,
+           gdp_growth - lag(gdp_growth) over w as d_gdp_growth,
+           inflation - lag(inflation) over w as d_inflation,
+           gov_debt_gdp - lag(gov_debt_gdp) over w as d_gov_debt_gdp,
+           ext_debt_gni - lag(ext_debt_gni) over w as d_ext_debt_gni,
+           debt_service_exports - lag(debt_service_exports) over w as d_debt_service_exports,
+           reserves_months_imports - lag(reserves_months_imports) over w as d_reserves_months_imports
+    from wide window w as (partition by country_code order by year)
+)
+select * from (
+    select *, lead(gdp_pc_growth) over (partition by country_code order by year) as target_gdp_pc_growth_next_year
+    from features
+) where target_gdp_pc_growth_next_year is not null
+),
+     v as (select * from t where year > (select min(year) from t) and gdp_pc_growth is not null)
+select year as fold_year, count(*) as n,
+       avg(abs(gdp_pc_growth - target_gdp_pc_growth_next_year)) as mae,
+       sqrt(avg(pow(gdp_pc_growth - target_gdp_pc_growth_next_year, 2))) as rmse,
+       avg(gdp_pc_growth - target_gdp_pc_growth_next_year) as bias
+from v group by year

@@ -1,0 +1,45 @@
+-- External risk: 40/40/20 weighted mean of present subscores, two of three needed.
+with s as (select country_code, year,
+           case when inflation is not null then 100 * percent_rank() over (partition by year order by inflation asc nulls first) end as inflation_score,
+           case when gov_debt_gdp is not null then 100 * percent_rank() over (partition by year order by gov_debt_gdp asc nulls first) end as gov_debt_score,
+           case when ext_debt_gni is not null then 100 * percent_rank() over (partition by year order by ext_debt_gni asc nulls first) end as ext_debt_score,
+           case when debt_service_exports is not null then 100 * percent_rank() over (partition by year order by debt_service_exports asc nulls first) end as debt_service_score,
+           case when reserves_months_imports is not null then 100 * (1 - percent_rank() over (partition by year order by reserves_months_imports asc nulls first)) end as reserves_score,
+           case when gdp_growth is not null then 100 * (1 - percent_rank() over (partition by year order by gdp_growth asc nulls first)) end as growth_score
+    from (with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+)
+select country_code, year,
+           max(case when indicator_code = 'NY.GDP.PCAP.KD.ZG' then value end) as gdp_pc_growth,
+           max(case when indicator_code = 'NY.GDP.MKTP.KD.ZG' then value end) as gdp_growth,
+           max(case when indicator_code = 'FP.CPI.TOTL.ZG' then value end) as inflation,
+           max(case when indicator_code = 'GC.DOD.TOTL.GD.ZS' then value end) as gov_debt_gdp,
+           max(case when indicator_code = 'DT.DOD.DECT.GN.ZS' then value end) as ext_debt_gni,
+           max(case when indicator_code = 'DT.TDS.DECT.EX.ZS' then value end) as debt_service_exports,
+           max(case when indicator_code = 'FI.RES.TOTL.MO' then value end) as reserves_months_imports,
+           max(case when indicator_code = 'SL.UEM.TOTL.ZS' then value end) as unemployment,
+           max(case when indicator_code = 'NE.TRD.GNFS.ZS' then value end) as trade_gdp,
+           max(case when indicator_code = 'BX.KLT.DINV.WD.GD.ZS' then value end) as fdi_inflows_gdp,
+           max(case when indicator_code = 'IT.NET.USER.ZS' then value end) as internet_users,
+           max(date_loaded) as date_loaded
+    from stg group by country_code, year
+) w),
+i as (select *,
+        case when inflation_score is null and growth_score is null then null
+             else (coalesce(inflation_score, 0) + coalesce(growth_score, 0))
+                  / ((inflation_score is not null)::int + (growth_score is not null)::int) end as macro_stress
+      from s),
+e as (select *, 0.7 * gov_debt_score + 0.3 * macro_stress as risk_internal_weighted,
+             (ext_debt_score is not null)::bigint + (debt_service_score is not null)::bigint
+                 + (reserves_score is not null)::bigint as external_present
+      from i),
+x as (select *, case when external_present >= 2 then
+          (coalesce(0.4 * ext_debt_score, 0) + coalesce(0.4 * debt_service_score, 0) + coalesce(0.2 * reserves_score, 0))
+          / ((case when ext_debt_score is not null then 0.4 else 0 end) + (case when debt_service_score is not null then 0.4 else 0 end)
+             + (case when reserves_score is not null then 0.2 else 0 end)) end as risk_external_weighted
+      from e)
+select country_code, year, external_present, risk_external_weighted from x

@@ -1,0 +1,21 @@
+-- Attempts, retries, failed pages and items per run and endpoint.
+with a as (
+    select *, status = 200 and body is not null and json_valid(body) as ok from api_pages
+), counted as (
+    select run_id, endpoint, page,
+           coalesce(case when json_type(body, '$[1]') = 'ARRAY' then json_array_length(body, '$[1]') end, 0) as items
+    from (select *, row_number() over (partition by run_id, endpoint, page order by attempt, fetch_id) as rn from a where ok)
+    where rn = 1
+), per_page as (
+    select run_id, endpoint, page, count(*) as attempts, count(*) filter (where ok) as oks,
+           min(fetched_at) as f, max(fetched_at) as l
+    from a group by all
+), s as (
+    select p.run_id, p.endpoint, sum(attempts)::bigint as attempts, count(*)::bigint as pages,
+           (sum(attempts) - sum(oks))::bigint as failed_attempts,
+           count(*) filter (where attempts > 1)::bigint as retried_pages,
+           count(*) filter (where oks = 0)::bigint as failed_pages,
+           coalesce(sum(c.items), 0)::bigint as items, min(f) as first_fetch, max(l) as last_fetch
+    from per_page p left join counted c using (run_id, endpoint, page) group by p.run_id, p.endpoint
+)
+select s.*, sum(failed_pages) over (partition by run_id) = 0 as run_ok from s

@@ -1,0 +1,9 @@
+-- Lowest successful attempt per run, endpoint and page, with its item count.
+with ok as (
+    select *, row_number() over (partition by run_id, endpoint, page order by attempt, fetch_id) as rn
+    from api_pages where status = 200 and body is not null and json_valid(body)
+)
+select run_id, endpoint, page, fetch_id, attempt,
+       coalesce(case when json_type(body, '$[1]') = 'ARRAY' then json_array_length(body, '$[1]') end, 0)::bigint as item_count,
+       body
+from ok where rn = 1
