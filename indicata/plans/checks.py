@@ -2,7 +2,7 @@
 
 Each function returns the violations of one check in a fixed shape; an empty
 result means the check passes. ``quality_report`` evaluates the 27 checks the
-models declare, fusing every row-level check of a model into one aggregate.
+models declare in one grouped pass per model.
 """
 
 from __future__ import annotations
@@ -122,61 +122,72 @@ def overlapping_fetches(api_pages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the declared suite
 
-def _row_level(model_name: str, df: DataFrame, not_null_cols, expressions) -> list[DataFrame]:
-    """All row-level checks of a model as one aggregate, unpivoted to rows."""
-    aggs, labels = [], []
+def model_checks(model_name: str, df: DataFrame, key_cols, not_null_cols=(), expressions=(),
+                 parents: DataFrame | None = None, relation_col: str = "country_code",
+                 unique_check: str = "unique_combination_of_columns") -> DataFrame:
+    """All declared checks of one model from a single grouped pass.
+
+    The model is grouped once by its key; each group carries its row count,
+    its NULL counts for non-key columns and its failed-predicate counts (the
+    partial aggregate collapses repeated keys before the shuffle). Not-null,
+    expression, uniqueness and referential failures are then sums over the
+    groups; the referential check joins the groups (not the rows) with the
+    distinct parent codes. ``expressions`` holds ``(column_name, predicate)``.
+    """
+    keys = list(key_cols)
+    extra_nn = [c for c in not_null_cols if c not in keys]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_nn_{c}") for c in extra_nn]
+    aggs += [F.count_if(~pred).alias(f"_ex_{i}") for i, (_, pred) in enumerate(expressions)]
+    groups = df.groupBy(*keys).agg(*aggs)
+    checks = []
+    if parents is not None:
+        codes = parents.select(F.col(relation_col).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+        groups = groups.join(codes, F.col(relation_col) == F.col("_parent"), "left")
+    n = F.col("_n")
+    summary = []
     for c in not_null_cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nn_{c}"))
-        labels.append(("not_null", c, f"_nn_{c}"))
-    for label, column, predicate in expressions:
-        aggs.append(F.count_if(~predicate).alias(f"_ex_{column}"))
-        labels.append(("expression_is_true", column, f"_ex_{column}"))
-    one = df.agg(*aggs)
-    stacked = one.select(F.explode(F.array(*[
+        expr = F.sum(F.when(F.col(c).isNull(), n).otherwise(F.lit(0))) if c in keys else F.sum(f"_nn_{c}")
+        summary.append(expr)
+        checks.append(("not_null", c))
+    if parents is not None:
+        summary.append(F.sum(F.when(F.col(relation_col).isNotNull() & F.col("_parent").isNull(), n)
+                             .otherwise(F.lit(0))))
+        checks.append(("relationships", relation_col))
+    if unique_check == "unique":
+        summary.append(F.count_if((n > 1) & F.col(keys[0]).isNotNull()))
+        checks.append(("unique", keys[0]))
+    else:
+        summary.append(F.count_if(n > 1))
+        checks.append(("unique_combination_of_columns", ",".join(keys)))
+    for i, (column, _) in enumerate(expressions):
+        summary.append(F.sum(f"_ex_{i}"))
+        checks.append(("expression_is_true", column))
+    one = groups.agg(*[F.coalesce(e, F.lit(0)).cast("long").alias(f"_c{i}") for i, e in enumerate(summary)])
+    return one.select(F.explode(F.array(*[
         F.struct(F.lit(model_name).alias("model"), F.lit(check).alias("check_name"),
-                 F.lit(col).alias("column_name"), F.col(alias).cast("long").alias("failures"))
-        for check, col, alias in labels])).alias("r")).select("r.*")
-    return [stacked]
-
-
-def _count_of(model_name: str, check: str, column: str, violations: DataFrame) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(model_name).alias("model"), F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"), "failures")
+                 F.lit(column).alias("column_name"), F.col(f"_c{i}").alias("failures"))
+        for i, (check, column) in enumerate(checks)])).alias("r")).select("r.*")
 
 
 def declared_checks(m: dict) -> DataFrame:
-    """The 27 declared checks over the six models, one row each."""
-    parts: list[DataFrame] = []
-    stg_c, stg_i = m["stg_country"], m["stg_indicators"]
-    parts += _row_level("stg_country", stg_c, ["country_code", "date_loaded"], [])
-    parts.append(_count_of("stg_country", "unique", "country_code", q.unique(stg_c, "country_code")))
-
-    parts += _row_level("stg_indicators", stg_i, ["country_code", "indicator_code", "year", "date_loaded"], [])
-    parts.append(_count_of("stg_indicators", "relationships", "country_code",
-                           q.relationships(stg_i, "country_code", stg_c, "country_code")))
-    parts.append(_count_of("stg_indicators", "unique_combination_of_columns", "country_code,year,indicator_code",
-                           q.unique_combination_of_columns(stg_i, ["country_code", "year", "indicator_code"])))
-
-    for name in ("int_country_year_wide", "int_country_year_features"):
-        df = m[name]
-        parts += _row_level(name, df, ["country_code", "year"],
-                            [("expression_is_true", "year", F.col("year") >= spec.START_YEAR)])
-        parts.append(_count_of(name, "relationships", "country_code",
-                               q.relationships(df, "country_code", stg_c, "country_code")))
-        parts.append(_count_of(name, "unique_combination_of_columns", "country_code,year",
-                               q.unique_combination_of_columns(df, ["country_code", "year"])))
-
-    parts += _row_level("mart_targets", m["mart_targets"], ["country_code", "year", spec.TARGET], [])
-    parts.append(_count_of("mart_targets", "unique_combination_of_columns", "country_code,year",
-                           q.unique_combination_of_columns(m["mart_targets"], ["country_code", "year"])))
-
-    mart = m["mart_risk_scores"]
+    """The 27 declared checks over the six models, one row each, one pass per model."""
+    stg_c = m["stg_country"]
+    year_rule = [("year", F.col("year") >= spec.START_YEAR)]
     score = F.col("risk_overall_score")
-    parts += _row_level("mart_risk_scores", mart, ["country_code", "year"],
-                        [("expression_is_true", "risk_overall_score", (score >= 0) & (score <= 100))])
-    parts.append(_count_of("mart_risk_scores", "unique_combination_of_columns", "country_code,year",
-                           q.unique_combination_of_columns(mart, ["country_code", "year"])))
-
+    parts = [
+        model_checks("stg_country", stg_c, ["country_code"], ["country_code", "date_loaded"],
+                     unique_check="unique"),
+        model_checks("stg_indicators", m["stg_indicators"], ["country_code", "year", "indicator_code"],
+                     ["country_code", "indicator_code", "year", "date_loaded"], parents=stg_c),
+        model_checks("int_country_year_wide", m["int_country_year_wide"], ["country_code", "year"],
+                     ["country_code", "year"], year_rule, parents=stg_c),
+        model_checks("int_country_year_features", m["int_country_year_features"], ["country_code", "year"],
+                     ["country_code", "year"], year_rule, parents=stg_c),
+        model_checks("mart_targets", m["mart_targets"], ["country_code", "year"],
+                     ["country_code", "year", spec.TARGET]),
+        model_checks("mart_risk_scores", m["mart_risk_scores"], ["country_code", "year"],
+                     ["country_code", "year"], [("risk_overall_score", (score >= 0) & (score <= 100))]),
+    ]
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))

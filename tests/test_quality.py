@@ -111,3 +111,31 @@ def test_quality_report_over_the_models(spark, sf_dir):
     orphans = jobs.check_relationships(spark, sf_dir).count()
     got = {(r.model, r.check_name): r.failures for r in report}
     assert got[("stg_indicators", "relationships")] == orphans
+
+
+def test_one_pass_report_equals_separate_checks(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from indicata.plans import checks, models
+    from indicata.sources import tables
+
+    m = models.build_models(tables.read_indicators(spark, sf_dir), tables.read_countries(spark, sf_dir))
+    got = {(r.model, r.check_name, r.column_name): r.failures for r in checks.declared_checks(m).collect()}
+    assert len(got) == 27
+    stg_c = m["stg_country"]
+    for (model, check, column), failures in got.items():
+        df = m[model]
+        if check == "not_null":
+            expected = q.not_null(df, column).count()
+        elif check == "unique":
+            expected = q.unique(df, column).count()
+        elif check == "unique_combination_of_columns":
+            expected = q.unique_combination_of_columns(df, column.split(",")).count()
+        elif check == "relationships":
+            expected = q.relationships(df, column, stg_c, "country_code").count()
+        elif column == "year":
+            expected = q.expression_is_true(df, F.col("year") >= 2020).count()
+        else:
+            s = F.col(column)
+            expected = q.expression_is_true(df, (s >= 0) & (s <= 100)).count()
+        assert failures == expected, (model, check, column)
