@@ -6,9 +6,10 @@ checkpoint (which may replay the last micro-batch) never loses or repeats a
 load:
 
 * ``stream_ingest_pages`` keeps every fetch attempt it has seen in a state
-  table (deduplicated by ``fetch_id`` on read). A run is closed once a later
-  run has started, and closed runs are ingested exactly as the batch ingest
-  does; the append skips runs already stored. When the input is exhausted the
+  table partitioned by run (deduplicated by ``fetch_id`` on read). A run is
+  closed once a later run has started; closed runs are ingested exactly as
+  the batch ingest does and recorded, so later batches read only open runs.
+  The append skips runs already stored. When the input is exhausted the
   remaining runs are closed too.
 * ``stream_latest_panel`` appends the rows of loads at least as new as the
   newest load seen so far and rebuilds the wide panel from the newest load. An
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.plans import models
+from indicata.settings import checkpoint
 from indicata.sources import ingest
 from indicata.sources.tables import INDICATORS_SCHEMA, INDICATORS_TABLE, PAGES_SCHEMA
 
@@ -47,22 +49,47 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _seen_pages(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def _closed_runs(spark: SparkSession, state_dir: str) -> list[str]:
+    """Runs already ingested or failed; one row per run, so the list stays small."""
+    closed = _read_or_none(spark, f"{state_dir}/closed_runs")
+    return [] if closed is None else [r[0] for r in closed.select("run_id").distinct().collect()]
+
+
+def _open_pages(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Seen attempts of runs not yet closed (partition-pruned by run), deduplicated."""
     seen = _read_or_none(spark, f"{state_dir}/seen_pages")
-    return None if seen is None else seen.dropDuplicates(["fetch_id"])
+    if seen is None:
+        return None
+    closed = _closed_runs(spark, state_dir)
+    if closed:
+        seen = seen.where(~F.col("run_id").isin(closed))
+    return seen.dropDuplicates(["fetch_id"])
 
 
 def ingest_closed_runs(spark: SparkSession, state_dir: str, target_dir: str, close_all: bool = False) -> None:
-    """Ingest every run that can no longer receive pages (or all runs)."""
-    seen = _seen_pages(spark, state_dir)
+    """Ingest every open run that can no longer receive pages (or all open runs).
+
+    A run is closed once a later run has started. Closed runs are recorded, so
+    later micro-batches read only the pages of open runs. If a stop falls
+    between the ingest and the record, the next batch ingests the run again and
+    the append skips what is already stored.
+    """
+    seen = _open_pages(spark, state_dir)
     if seen is None:
         return
-    if not close_all:
-        spans = seen.groupBy("run_id").agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    spans = seen.groupBy("run_id").agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    if close_all:
+        closing = spans.select("run_id")
+    else:
         newest_start = spans.agg(F.max("_first")).first()[0]
-        closed = spans.where(F.col("_last") < F.lit(newest_start))
-        seen = seen.join(closed.select("run_id"), "run_id", "left_semi")
-    ingest.ingest_runs(seen, target_dir)
+        if newest_start is None:
+            return
+        closing = spans.where(F.col("_last") < F.lit(newest_start)).select("run_id")
+    closing = checkpoint(closing)
+    if closing.isEmpty():
+        return
+    ingest.ingest_runs(seen.join(closing, "run_id", "left_semi"), target_dir)
+    closing.write.mode("append").parquet(f"{state_dir}/closed_runs")
 
 
 def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
@@ -71,7 +98,7 @@ def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
     state = f"{target_dir}/_stream_state"
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{state}/seen_pages")
+        batch.write.mode("append").partitionBy("run_id").parquet(f"{state}/seen_pages")
         ingest_closed_runs(spark, state, target_dir)
 
     query = (stream_table(spark, pages_path, PAGES_SCHEMA, max_files_per_trigger)

@@ -120,3 +120,27 @@ def test_stream_panel_equals_batch_panel(spark, small_dir):
     streamed = Counter(map(tuple, jobs.stream_latest_panel(spark, small_dir).select(
         *jobs.int_country_year_wide(spark, small_dir).columns).collect()))
     assert streamed == batch
+
+
+def test_stream_ingest_survives_a_stop_between_runs(spark, small_dir):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from indicata.sources import tables
+    from indicata.streaming.ingest_stream import stream_ingest_pages
+
+    log = tables.read_pages(spark, small_dir)
+    runs = [r[0] for r in log.groupBy("run_id").agg(F.min("fetched_at").alias("t")).orderBy("t").collect()]
+    source = tempfile.mkdtemp(prefix="pages-stream-")
+    target = tempfile.mkdtemp(prefix="landing-stream-")
+    # first session: only the first run has arrived
+    log.where(F.col("run_id") == runs[0]).coalesce(1).write.parquet(os.path.join(source, "part-a"))
+    first = stream_ingest_pages(spark, os.path.join(source, "*"), target).count()
+    time.sleep(1.1)
+    for i, run in enumerate(runs[1:]):
+        log.where(F.col("run_id") == run).coalesce(1).write.parquet(os.path.join(source, f"part-b{i}"))
+    final = Counter(map(tuple, stream_ingest_pages(spark, os.path.join(source, "*"), target).collect()))
+    batch = Counter(map(tuple, ingest.observation_rows(log).collect()))
+    assert final == batch
+    assert first <= sum(batch.values())
