@@ -1,0 +1,50 @@
+-- Dimension rows of completed runs, aggregates removed, stamped.
+with a as (
+    select *, coalesce(status = 200 and body is not null and json_valid(body), false) as ok from api_pages
+), counted as (
+    select * from (select *, row_number() over (partition by run_id, endpoint, page order by attempt, fetch_id) as rn
+                   from a where ok) where rn = 1
+), pages_ok as (
+    select run_id, bool_and(has_ok) as all_ok
+    from (select run_id, endpoint, page, bool_or(ok) as has_ok from a group by all) group by run_id
+), loads as (
+    select run_id, min(fetched_at) as load_ts from api_pages group by run_id
+), country_items as (
+    select run_id, unnest(json_transform(json_extract(body, '$[1]'), '[{"id":"VARCHAR","iso2Code":"VARCHAR","name":"VARCHAR","capitalCity":"VARCHAR","latitude":"VARCHAR","longitude":"VARCHAR","region":{"id":"VARCHAR","value":"VARCHAR"},"incomeLevel":{"value":"VARCHAR"},"lendingType":{"value":"VARCHAR"}}]')) as it
+    from counted where endpoint = 'country'
+), bad_runs as (
+    select distinct run_id from country_items where it is not null and it.id is null
+), good as (
+    select p.run_id, l.load_ts from pages_ok p join loads l using (run_id)
+    where p.all_ok and p.run_id not in (select run_id from bad_runs)
+), countries as (
+    select c.run_id, it.id as country_iso3, it.iso2Code as country_iso2, it.name as country_name,
+           it.region.value as region, it.incomeLevel.value as income_level, it.lendingType.value as lending_type,
+           it.capitalCity as capital_city,
+           case when isnan(try_cast(it.latitude as double)) then null else try_cast(it.latitude as double) end as capital_lat,
+           case when isnan(try_cast(it.longitude as double)) then null else try_cast(it.longitude as double) end as capital_lon,
+           g.load_ts, c.run_id as run_id2
+    from country_items c join good g using (run_id)
+    where it is not null and it.region.id is distinct from 'NA'
+), obs_items as (
+    select run_id, page, unnest(json_transform(json_extract(body, '$[1]'), '[{"countryiso3code":"VARCHAR","date":"VARCHAR","value":"VARCHAR","country":{"value":"VARCHAR"},"indicator":{"id":"VARCHAR","value":"VARCHAR"}}]')) as it
+    from counted where endpoint = 'indicator'
+), obs as (
+    select o.run_id, o.page, it.countryiso3code as country_iso3, it.date as raw_date,
+           case when try_cast(it.date as double) = floor(try_cast(it.date as double))
+                then cast(try_cast(it.date as double) as bigint) end as year,
+           it.indicator.id as indicator_code,
+           case when isnan(try_cast(it.value as double)) then null else try_cast(it.value as double) end as value,
+           it.indicator.value as indicator_name, it.country.value as country_name, g.load_ts
+    from obs_items o join good g using (run_id)
+    where it is not null
+), classified as (
+    select obs.*,
+           case when country_iso3 is null or indicator_code is null or year is null then 'missing_key'
+                when year not between 2020 and 2025 or indicator_code not in ('NY.GDP.PCAP.KD.ZG', 'NY.GDP.MKTP.KD.ZG', 'FP.CPI.TOTL.ZG', 'GC.DOD.TOTL.GD.ZS', 'DT.DOD.DECT.GN.ZS', 'DT.TDS.DECT.EX.ZS', 'FI.RES.TOTL.MO', 'SL.UEM.TOTL.ZS', 'NE.TRD.GNFS.ZS', 'BX.KLT.DINV.WD.GD.ZS', 'IT.NET.USER.ZS') then 'out_of_range'
+                when not exists (select 1 from countries k where k.run_id = obs.run_id and k.country_iso3 = obs.country_iso3)
+                    then 'unknown_entity' end as reason
+    from obs
+)
+select country_iso3, country_iso2, country_name, region, income_level, lending_type, capital_city,
+       capital_lat, capital_lon, load_ts, run_id from countries
