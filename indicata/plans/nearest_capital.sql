@@ -1,0 +1,17 @@
+-- Brute force over all pairs of capitals: nearest other entity, ties to the smaller code.
+with pts as (
+    select country_code, min((capital_lat, capital_lon)) as p from (select country_iso3 as country_code, country_name, region, income_level, lending_type,
+       capital_city, capital_lat, capital_lon, cast(timezone('UTC', load_ts) as date) as date_loaded
+from raw_country_dim
+where load_ts = (select max(load_ts) from raw_country_dim) and country_iso3 is not null
+) d
+    where capital_lat is not null and capital_lon is not null group by country_code
+), pairs as (
+    select a.country_code, b.country_code as nearest_code,
+           2 * 3961 * asin(sqrt(pow(sin((radians(b.p[1]) - radians(a.p[1])) / 2), 2)
+               + cos(radians(a.p[1])) * cos(radians(b.p[1])) * pow(sin((radians(b.p[2]) - radians(a.p[2])) / 2), 2))) * 1.60934 as distance_km
+    from pts a join pts b on a.country_code <> b.country_code
+)
+select country_code, nearest_code, distance_km from (
+    select *, row_number() over (partition by country_code order by distance_km, nearest_code) as rn from pairs
+) where rn = 1

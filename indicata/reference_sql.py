@@ -26,6 +26,6 @@ def available(module_dir: str) -> dict[str, str]:
 def all_statements() -> dict[str, str]:
     """Every reference statement in the library, keyed by file stem."""
     out = {}
-    for sub in ("plans", "operators", "functions", "sources"):
+    for sub in ("plans", "operators", "functions", "sources", "streaming"):
         out.update(available(sub))
     return out
