@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicata.settings import checkpoint
+
 STRATEGIES = ("range", "window")
 DEFAULT_STRATEGY = "range"
 
@@ -57,7 +59,9 @@ def rank_counts(keys: DataFrame, partition_cols, order_col: str, weight_col: str
               .withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*partition_cols, "_slice").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_w").over(in_slice) - F.col("_w"))
+    # Materialised once: both the running counts and the slice totals read it,
+    # so the range exchange (and its sampling pass) runs a single time.
+    local = checkpoint(ranged.withColumn("_local", F.sum("_w").over(in_slice) - F.col("_w")))
 
     totals = local.groupBy(*partition_cols, "_slice").agg(F.sum("_w").alias("_slice_rows"))
     by_slice = Window.partitionBy(*partition_cols).orderBy("_slice").rowsBetween(
@@ -131,6 +135,9 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
     long = df.select(*ids, F.explode(F.array(*[
         F.struct(F.lit(name).alias("_metric"), F.col(src).cast("double").alias("_value"))
         for name, (src, _) in components.items()])).alias("_m")).select(*ids, "_m._metric", "_m._value")
+    # The long rows feed both the key counts and the join back; materialise them
+    # once so the input (e.g. a pivot over raw loads) is not recomputed per branch.
+    long = checkpoint(long)
     ranked = rows_before(long, ["_metric", *periods], "_value", strategy="range")
     pr = percent_rank_column()
     aggs = []
