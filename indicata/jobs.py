@@ -553,3 +553,15 @@ def stream_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     from indicata.streaming.ingest_stream import stream_latest_panel as run
 
     return run(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE), new_output_dir(spark, "stream-panel"))
+
+
+# ------------------------------------------------------------------ feed diagnostics
+
+def indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest-load observations more than five robust deviations from their indicator-year median."""
+    return reports.indicator_outliers(stg_indicators(spark, data_dir))
+
+
+def risk_band_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how risk bands moved between the two newest data vintages."""
+    return reports.risk_band_stability(tables.read_indicators(spark, data_dir))

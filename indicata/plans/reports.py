@@ -273,3 +273,60 @@ def load_date_spine(raw_indicators_long: DataFrame) -> DataFrame:
     per_day = days.groupBy(F.col("_d").alias("date_day")).agg(F.count_distinct("load_ts").alias("loads_on_day"))
     return (spine.join(per_day, "date_day", "left")
             .select("date_day", F.coalesce("loads_on_day", F.lit(0)).cast("long").alias("loads_on_day")))
+
+
+# ------------------------------------------------------------------ feed diagnostics
+
+OUTLIER_THRESHOLD = 5.0
+MAD_SCALE = 0.6745  # makes the median absolute deviation comparable to a standard deviation
+
+
+def indicator_outliers(stg: DataFrame, threshold: float = OUTLIER_THRESHOLD,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Observations far from their indicator-year median, by robust z-score.
+
+    Median and median absolute deviation (MAD) per (indicator, year) come from
+    mergeable quantile sketches, so a hot group costs one sketch per task.
+    ``robust_z = 0.6745 * (value - median) / MAD``; rows with
+    ``|robust_z| > threshold`` are returned. Groups whose MAD is 0 flag nothing.
+    """
+    values = stg.where(F.col("value").isNotNull()).select("country_code", "year", "indicator_code", "value")
+    medians = values.groupBy("indicator_code", "year").agg(
+        F.percentile_approx("value", 0.5, accuracy).alias("median"))
+    dev = values.join(medians, ["indicator_code", "year"]).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    mads = dev.groupBy("indicator_code", "year").agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad"))
+    scored = dev.join(mads, ["indicator_code", "year"]).withColumn(
+        "robust_z", F.when(F.col("mad") > 0, F.lit(MAD_SCALE) * (F.col("value") - F.col("median")) / F.col("mad")))
+    return (scored.where(F.abs(F.col("robust_z")) > threshold)
+            .select("country_code", "year", "indicator_code", "value", "median", "mad", "robust_z"))
+
+
+BAND_ORDER = {"Low": 1, "Medium": 2, "High": 3}
+
+
+def risk_band_stability(raw_indicators_long: DataFrame, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+    """How risk bands moved between the marts of the two newest loads, per year.
+
+    Rows present in both vintages are compared: ``unchanged`` keeps its band,
+    ``riskier`` and ``safer`` move along Low < Medium < High, and
+    ``coverage_changed`` moves into or out of 'Insufficient data'.
+    """
+    loads = newest_loads(raw_indicators_long, 2)
+    if len(loads) < 2:
+        empty = "year bigint, compared bigint, unchanged bigint, riskier bigint, safer bigint, " \
+                "coverage_changed bigint, share_unchanged double"
+        return raw_indicators_long.sparkSession.createDataFrame([], empty)
+    two = raw_indicators_long.where(F.col("load_ts").isin(loads[0], loads[1]))
+    marts = risk_scores_by_vintage(two, strategy).select("load_ts", "country_code", "year", "risk_band")
+    new = marts.where(F.col("load_ts") == F.lit(loads[0])).select("country_code", "year", F.col("risk_band").alias("_new"))
+    old = marts.where(F.col("load_ts") == F.lit(loads[1])).select("country_code", "year", F.col("risk_band").alias("_old"))
+    order = F.create_map(*[x for k, v in BAND_ORDER.items() for x in (F.lit(k), F.lit(v))])
+    both = new.join(old, ["country_code", "year"])
+    o, n = order[F.col("_old")], order[F.col("_new")]
+    return both.groupBy("year").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(F.col("_new") == F.col("_old")).alias("unchanged"),
+        F.count_if(n > o).alias("riskier"),
+        F.count_if(n < o).alias("safer"),
+        F.count_if((F.col("_new") != F.col("_old")) & (o.isNull() | n.isNull())).alias("coverage_changed"),
+    ).withColumn("share_unchanged", F.col("unchanged") / F.col("compared"))
