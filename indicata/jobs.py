@@ -448,11 +448,11 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _append_only(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     api = tables.read_pages(spark, data_dir)
     target = new_output_dir(spark, "landing")
-    outcomes = ingest.run_outcomes(api)
+    prepared = ingest.prepare(api)
     if table == tables.COUNTRY_TABLE:
-        rows, schema = ingest.country_rows(api, outcomes), tables.COUNTRY_SCHEMA
+        rows, schema = ingest.country_rows(api, prepared=prepared), tables.COUNTRY_SCHEMA
     else:
-        rows, schema = ingest.observation_rows(api, outcomes), tables.INDICATORS_SCHEMA
+        rows, schema = ingest.observation_rows(api, prepared=prepared), tables.INDICATORS_SCHEMA
     ingest.append_new_runs(rows, f"{target}/{table}", schema)
     return ingest.read_landing(spark, f"{target}/{table}", schema)
 

@@ -29,15 +29,28 @@ from indicata.sources import pages as pg
 from indicata.sources.tables import COUNTRY_SCHEMA, COUNTRY_TABLE, INDICATORS_SCHEMA, INDICATORS_TABLE
 
 
-def run_outcomes(api_pages: DataFrame) -> DataFrame:
-    """Per run: ``load_ts`` and ``ok`` (all pages counted, all country items with an id)."""
-    loads = pg.run_loads(api_pages)
-    counted = pg.counted_pages(api_pages)
-    missing_id = (pg.parse_countries(counted).where(F.col("country_iso3").isNull())
+def prepare(api_pages: DataFrame) -> dict:
+    """Parse a fetch log once: attempts, counted item texts, parsed items, run outcomes.
+
+    The slim attempts table (no bodies) and the parsed country items are
+    checkpointed, since several outputs read them; observation items are parsed
+    once per use from the counted item texts.
+    """
+    att = checkpoint(pg.attempts(api_pages))
+    counted = pg.counted_items(att)
+    countries = checkpoint(pg.parse_countries(counted))
+    observations = pg.parse_observations(counted)
+    loads = pg.run_loads(api_pages, att)
+    missing_id = (countries.where(F.col("country_iso3").isNull())
                   .select("run_id").distinct().withColumn("_bad_item", F.lit(True)))
-    return (loads.join(missing_id, "run_id", "left")
-            .select("run_id", "load_ts",
-                    (F.col("pages_ok") & F.col("_bad_item").isNull()).alias("ok")))
+    outcomes = (loads.join(missing_id, "run_id", "left")
+                .select("run_id", "load_ts", (F.col("pages_ok") & F.col("_bad_item").isNull()).alias("ok")))
+    return {"attempts": att, "countries": countries, "observations": observations, "outcomes": outcomes}
+
+
+def run_outcomes(api_pages: DataFrame, prepared: dict | None = None) -> DataFrame:
+    """Per run: ``load_ts`` and ``ok`` (all pages counted, all country items with an id)."""
+    return (prepared or prepare(api_pages))["outcomes"]
 
 
 def _stamped(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -45,19 +58,18 @@ def _stamped(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     return rows.join(good, "run_id")
 
 
-def country_rows(api_pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+def country_rows(api_pages: DataFrame, outcomes: DataFrame | None = None, prepared: dict | None = None) -> DataFrame:
     """Dimension rows of successful runs, aggregates removed, stamped."""
-    outcomes = outcomes if outcomes is not None else run_outcomes(api_pages)
-    parsed = pg.parse_countries(pg.counted_pages(api_pages))
-    kept = parsed.where(~F.col("_region_id").eqNullSafe(F.lit("NA")))
+    prepared = prepared or prepare(api_pages)
+    outcomes = outcomes if outcomes is not None else prepared["outcomes"]
+    kept = prepared["countries"].where(~F.col("_region_id").eqNullSafe(F.lit("NA")))
     return _stamped(kept, outcomes).select(*[F.col(f.name).cast(f.dataType) for f in COUNTRY_SCHEMA.fields])
 
 
-def _classified_observations(api_pages: DataFrame, outcomes: DataFrame, codes, start_year: int,
+def _classified_observations(prepared: dict, outcomes: DataFrame, codes, start_year: int,
                              end_year: int) -> DataFrame:
-    parsed = pg.parse_observations(pg.counted_pages(api_pages))
-    parsed = parsed.join(outcomes.where(F.col("ok")).select("run_id", "load_ts"), "run_id")
-    known = (country_rows(api_pages, outcomes).select("run_id", F.col("country_iso3").alias("_known"))
+    parsed = prepared["observations"].join(outcomes.where(F.col("ok")).select("run_id", "load_ts"), "run_id")
+    known = (country_rows(None, outcomes, prepared).select("run_id", F.col("country_iso3").alias("_known"))
              .distinct().withColumn("_is_known", F.lit(True)))
     joined = parsed.join(known, (parsed["run_id"] == known["run_id"]) &
                          (parsed["country_iso3"] == known["_known"]), "left").drop(known["run_id"])
@@ -70,19 +82,23 @@ def _classified_observations(api_pages: DataFrame, outcomes: DataFrame, codes, s
 
 
 def observation_rows(api_pages: DataFrame, outcomes: DataFrame | None = None, codes=None,
-                     start_year: int = spec.START_YEAR, end_year: int = spec.END_YEAR) -> DataFrame:
+                     start_year: int = spec.START_YEAR, end_year: int = spec.END_YEAR,
+                     prepared: dict | None = None) -> DataFrame:
     """Typed observation rows of successful runs that pass every filter, stamped."""
-    outcomes = outcomes if outcomes is not None else run_outcomes(api_pages)
-    classified = _classified_observations(api_pages, outcomes, codes or spec.PANEL_CODES, start_year, end_year)
+    prepared = prepared or prepare(api_pages)
+    outcomes = outcomes if outcomes is not None else prepared["outcomes"]
+    classified = _classified_observations(prepared, outcomes, codes or spec.PANEL_CODES, start_year, end_year)
     return (classified.where(F.col("reason").isNull())
             .select(*[F.col(f.name).cast(f.dataType) for f in INDICATORS_SCHEMA.fields]))
 
 
 def observation_rejects(api_pages: DataFrame, outcomes: DataFrame | None = None, codes=None,
-                        start_year: int = spec.START_YEAR, end_year: int = spec.END_YEAR) -> DataFrame:
+                        start_year: int = spec.START_YEAR, end_year: int = spec.END_YEAR,
+                        prepared: dict | None = None) -> DataFrame:
     """Items of successful runs that are not appended, with the first reason."""
-    outcomes = outcomes if outcomes is not None else run_outcomes(api_pages)
-    classified = _classified_observations(api_pages, outcomes, codes or spec.PANEL_CODES, start_year, end_year)
+    prepared = prepared or prepare(api_pages)
+    outcomes = outcomes if outcomes is not None else prepared["outcomes"]
+    classified = _classified_observations(prepared, outcomes, codes or spec.PANEL_CODES, start_year, end_year)
     return classified.where(F.col("reason").isNotNull()).select(
         "run_id", "page", "country_iso3", F.col("_date").alias("date"), "indicator_code", "reason")
 
@@ -143,12 +159,13 @@ def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: i
     run's ``run_id`` and ``load_ts``. Failed runs append nothing.
     """
     spark = api_pages.sparkSession
-    outcomes = run_outcomes(api_pages)
+    prepared = prepare(api_pages)
+    outcomes = checkpoint(prepared["outcomes"])
     root = target_dir.rstrip("/")
     results = []
     for table, rows, schema in (
-            (COUNTRY_TABLE, country_rows(api_pages, outcomes), COUNTRY_SCHEMA),
-            (INDICATORS_TABLE, observation_rows(api_pages, outcomes, codes, start_year, end_year),
+            (COUNTRY_TABLE, country_rows(api_pages, outcomes, prepared), COUNTRY_SCHEMA),
+            (INDICATORS_TABLE, observation_rows(api_pages, outcomes, codes, start_year, end_year, prepared),
              INDICATORS_SCHEMA)):
         before = _existing_runs(spark, f"{root}/{table}")
         # Freeze the set of runs stored before this append (it is re-read below).
@@ -170,20 +187,22 @@ def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: i
 
 def run_report(api_pages: DataFrame) -> DataFrame:
     """Attempts, retries, failed pages and items per run and endpoint."""
-    ok = pg.is_successful(F.col("status"), F.col("body"))
-    counted = pg.counted_pages(api_pages).select(
-        "run_id", "endpoint", "page", pg.item_count(F.col("body")).alias("_items"))
-    per_page = api_pages.groupBy("run_id", "endpoint", "page").agg(
-        F.count(F.lit(1)).alias("_attempts"), F.count_if(ok).alias("_ok"),
+    att = pg.attempts(api_pages)
+    items = F.from_json(F.col("_items"), pg.ENVELOPE)
+    counted = pg.counted_items(att).select(
+        "run_id", "endpoint", "page",
+        F.when(items.isNotNull(), F.size(items)).otherwise(F.lit(0)).cast("long").alias("_n_items"))
+    per_page = att.groupBy("run_id", "endpoint", "page").agg(
+        F.count(F.lit(1)).alias("_attempts"), F.count_if(F.col("_ok")).alias("_oks"),
         F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
     per_page = per_page.join(counted, ["run_id", "endpoint", "page"], "left")
     summary = per_page.groupBy("run_id", "endpoint").agg(
         F.sum("_attempts").cast("long").alias("attempts"),
         F.count(F.lit(1)).cast("long").alias("pages"),
-        (F.sum("_attempts") - F.sum("_ok")).cast("long").alias("failed_attempts"),
+        (F.sum("_attempts") - F.sum("_oks")).cast("long").alias("failed_attempts"),
         F.count_if(F.col("_attempts") > 1).cast("long").alias("retried_pages"),
-        F.count_if(F.col("_ok") == 0).cast("long").alias("failed_pages"),
-        F.coalesce(F.sum("_items"), F.lit(0)).cast("long").alias("items"),
+        F.count_if(F.col("_oks") == 0).cast("long").alias("failed_pages"),
+        F.coalesce(F.sum("_n_items"), F.lit(0)).cast("long").alias("items"),
         F.min("_first").alias("first_fetch"), F.max("_last").alias("last_fetch"))
     run_ok = summary.groupBy("run_id").agg((F.sum("failed_pages") == 0).alias("run_ok"))
     return summary.join(run_ok, "run_id")
