@@ -247,12 +247,25 @@ def load_revision_diff(raw_indicators_long: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ catalog-style listings
 
-def column_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values with row counts, placed by count descending then value."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    keyed = counts.withColumn("_ord", F.struct((-F.col("n")).alias("neg_n"), F.col(column).alias("v")))
-    ranked = rows_before(keyed, [], "_ord")
-    return ranked.select(column, "n", (F.col("_before") + 1).cast("long").alias("position"))
+def column_values(df: DataFrame, column: str, where=None, max_records: int | None = None,
+                  order_by: str = "count") -> DataFrame:
+    """Distinct values (NULL included) with row counts and their place in order.
+
+    ``order_by`` is 'count' (most frequent first, then the value) or 'value';
+    ``where`` filters rows first; ``max_records`` keeps the first places only.
+    Places come from a distributed rank, not a single-partition sort.
+    """
+    src = df.where(where) if where is not None else df
+    counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    if order_by == "count":
+        key = F.struct((-F.col("n")).alias("neg_n"), F.col(column).alias("v"))
+    elif order_by == "value":
+        key = F.struct(F.col(column).alias("v"))
+    else:
+        raise ValueError("order_by must be 'count' or 'value'")
+    ranked = rows_before(counts.withColumn("_ord", key), [], "_ord")
+    out = ranked.select(column, "n", (F.col("_before") + 1).cast("long").alias("position"))
+    return out.where(F.col("position") <= max_records) if max_records else out
 
 
 def year_series(raw_indicators_long: DataFrame) -> DataFrame:

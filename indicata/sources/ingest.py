@@ -29,6 +29,35 @@ from indicata.sources import pages as pg
 from indicata.sources.tables import COUNTRY_SCHEMA, COUNTRY_TABLE, INDICATORS_SCHEMA, INDICATORS_TABLE
 
 
+# ------------------------------------------------------------------ ingest steps
+
+def stamp_load(df: DataFrame, run_id: str, load_ts) -> DataFrame:
+    """Stamp every row with one run id and one load time (literals, not per-row values)."""
+    return df.withColumns({"run_id": F.lit(run_id).cast("string"), "load_ts": F.lit(load_ts).cast("timestamp")})
+
+
+def drop_missing_keys(df: DataFrame, keys=("country_iso3", "year", "indicator_code")) -> DataFrame:
+    """Drop rows with a NULL in any key column ('' is not NULL)."""
+    return df.dropna(subset=list(keys))
+
+
+def exclude_aggregates(df: DataFrame, region_id: str = "_region_id") -> DataFrame:
+    """Drop dimension rows whose region id is exactly the text 'NA' (a missing id is kept)."""
+    return df.where(~F.col(region_id).eqNullSafe(F.lit("NA")))
+
+
+def select_indicators(df: DataFrame, codes=None, start_year: int = spec.START_YEAR,
+                      end_year: int = spec.END_YEAR) -> DataFrame:
+    """Keep the listed codes (exact text) in the inclusive year range."""
+    return df.where(F.col("indicator_code").isin(list(codes or spec.PANEL_CODES))
+                    & F.col("year").between(start_year, end_year))
+
+
+def keep_known_entities(facts: DataFrame, dim: DataFrame, key: str = "country_iso3", by=("run_id",)) -> DataFrame:
+    """Facts whose entity (exact text) has a dimension row, within the same run."""
+    return facts.join(dim.select(*by, key).distinct(), [*by, key], "left_semi")
+
+
 def prepare(api_pages: DataFrame) -> dict:
     """Parse a fetch log once: attempts, counted item texts, parsed items, run outcomes.
 
@@ -62,7 +91,7 @@ def country_rows(api_pages: DataFrame, outcomes: DataFrame | None = None, prepar
     """Dimension rows of successful runs, aggregates removed, stamped."""
     prepared = prepared or prepare(api_pages)
     outcomes = outcomes if outcomes is not None else prepared["outcomes"]
-    kept = prepared["countries"].where(~F.col("_region_id").eqNullSafe(F.lit("NA")))
+    kept = exclude_aggregates(prepared["countries"])
     return _stamped(kept, outcomes).select(*[F.col(f.name).cast(f.dataType) for f in COUNTRY_SCHEMA.fields])
 
 

@@ -144,3 +144,19 @@ def test_stream_ingest_survives_a_stop_between_runs(spark, small_dir):
     batch = Counter(map(tuple, ingest.observation_rows(log).collect()))
     assert final == batch
     assert first <= sum(batch.values())
+
+
+def test_ingest_steps(spark):
+    facts = spark.createDataFrame([("AAA", 2021, "FP.CPI.TOTL.ZG", "r"), ("", 2021, "FP.CPI.TOTL.ZG", "r"),
+                                   (None, 2021, "FP.CPI.TOTL.ZG", "r"), ("AAA", 2019, "FP.CPI.TOTL.ZG", "r"),
+                                   ("AAA", 2021, "XQ.OTHER", "r")],
+                                  "country_iso3 string, year long, indicator_code string, run_id string")
+    dim = spark.createDataFrame([("AAA", "r", "R1"), ("BBB", "r", "NA"), ("CCC", "r", None)],
+                                "country_iso3 string, run_id string, _region_id string")
+    assert ingest.drop_missing_keys(facts).count() == 4
+    assert ingest.select_indicators(facts).count() == 3
+    assert sorted(r.country_iso3 for r in ingest.exclude_aggregates(dim).collect()) == ["AAA", "CCC"]
+    known = ingest.keep_known_entities(ingest.select_indicators(ingest.drop_missing_keys(facts)), dim)
+    assert [r.country_iso3 for r in known.collect()] == ["AAA"]
+    stamped = ingest.stamp_load(facts, "run-9", T0).select("run_id", "load_ts").distinct().collect()
+    assert [(r.run_id, r.load_ts) for r in stamped] == [("run-9", T0)]

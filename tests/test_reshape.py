@@ -78,3 +78,15 @@ def test_deduplicate_keeps_rows_with_nulls(spark):
     df = spark.createDataFrame([(1, "play", 2), (1, "pause", 1), (2, None, 1)], "user_id int, event string, version int")
     got = sorted(tuple(r) for r in deduplicate(df, ["user_id"], [F.col("version").desc()]).collect())
     assert got == [(1, "play", 2), (2, None, 1)]
+
+
+def test_column_values_options(spark):
+    from pyspark.sql import functions as F
+
+    from indicata.plans.reports import column_values
+
+    df = spark.createDataFrame([(c, "left" if c in "aceg" else "right") for c in "abcdefgh"], "field string, cond string")
+    got = [r.field for r in column_values(df, "field", where=F.col("cond") == "left", order_by="value")
+           .orderBy("position").collect()]
+    assert got == ["a", "c", "e", "g"]
+    assert column_values(df, "field", max_records=3).count() == 3
