@@ -498,17 +498,20 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.baseline_metrics(targets)
 
 
+def _fold_predictions(spark: SparkSession, targets: DataFrame) -> DataFrame:
+    from indicata.settings import shared_dir
+
+    return forecast.stored_fold_predictions(targets, f"{shared_dir(spark)}/fold_predictions")
+
+
 def expanding_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and model: sizes, RMSE and MAE of models refitted fold by fold."""
     targets, _ = _targets_and_features(spark, data_dir)
-    out = new_output_dir(spark, "forecast")
-    preds = _stored(forecast.fold_predictions(targets), f"{out}/fold_predictions")
-    return forecast.backtest_metrics(preds)
+    return forecast.backtest_metrics(_fold_predictions(spark, targets))
 
 
 def _leaderboard(spark: SparkSession, targets: DataFrame, out: str) -> DataFrame:
-    preds = _stored(forecast.fold_predictions(targets), f"{out}/fold_predictions")
-    return _stored(forecast.leaderboard(preds), f"{out}/mart_ml_leaderboard")
+    return _stored(forecast.leaderboard(_fold_predictions(spark, targets)), f"{out}/mart_ml_leaderboard")
 
 
 def mart_ml_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,31 @@ def fold_predictions(targets: DataFrame, models=None, threads: int = FOLD_THREAD
     return stacked.join(sizes, "fold_year")
 
 
+MODEL_VERSION = "v1"  # bump when models or their settings change, so stored predictions are not reused
+
+
+def fingerprint(targets: DataFrame) -> str:
+    """Content fingerprint of the target rows: row count and an order-free hash sum."""
+    cols = [F.col(c) for c in targets.columns]
+    row = targets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
+    return f"{MODEL_VERSION}-{row['n']}-{row['h']}"
+
+
+def stored_fold_predictions(targets: DataFrame, root: str, models=None) -> DataFrame:
+    """Fold predictions, computed once per distinct target table and kept under ``root``.
+
+    Later calls with the same targets (same fingerprint) read the stored table
+    instead of refitting every fold.
+    """
+    spark = targets.sparkSession
+    path = f"{root.rstrip('/')}/{fingerprint(targets)}-{'_'.join(sorted(models or MODELS))}"
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        fold_predictions(targets, models).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
 def _errors(df: DataFrame) -> DataFrame:
     return df.withColumn("_err", F.col("prediction") - F.col(LABEL))
 
