@@ -211,7 +211,44 @@ def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: i
                                F.when(F.col("ok"), F.lit("appended")).otherwise(F.lit("failed")).alias("outcome"),
                                F.coalesce("rows_appended", F.lit(0)).cast("long").alias("rows_appended"),
                                F.when(F.col("ok"), F.col("load_ts")).alias("load_ts")))
-    return reduce(DataFrame.unionByName, results)
+    report = checkpoint(reduce(DataFrame.unionByName, results))
+    record_loads(report, root)
+    return report
+
+
+MANIFEST = "_loads"
+
+
+def record_loads(report: DataFrame, target_dir: str) -> None:
+    """Append one manifest row per appended (table, run): its load time and row count.
+
+    Readers use the manifest to find the newest load without scanning the
+    landing table, then read only that load's ``run_id`` partition.
+    """
+    rows = report.where((F.col("outcome") == "appended") & (F.col("rows_appended") > 0)).select(
+        "table_name", "run_id", "load_ts", "rows_appended")
+    rows.write.mode("append").parquet(f"{target_dir.rstrip('/')}/{MANIFEST}")
+
+
+def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    """Rows of a landing table's newest load, read through the manifest.
+
+    The newest ``load_ts`` and its run ids come from the small manifest; the
+    table read is then filtered on the partition column, so only that load's
+    folder is listed and scanned.
+    """
+    root = target_dir.rstrip("/")
+    schema = COUNTRY_SCHEMA if table == COUNTRY_TABLE else INDICATORS_SCHEMA
+    try:
+        manifest = spark.read.parquet(f"{root}/{MANIFEST}").where(F.col("table_name") == table)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    newest = manifest.agg(F.max("load_ts")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    runs = [r[0] for r in manifest.where(F.col("load_ts") == F.lit(newest)).select("run_id").distinct().collect()]
+    stored = spark.read.parquet(f"{root}/{table}").where(F.col("run_id").isin(runs))
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def run_report(api_pages: DataFrame) -> DataFrame:

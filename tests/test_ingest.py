@@ -11,6 +11,8 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from indicata.sources import ingest, pages
 from indicata.sources.tables import PAGES_SCHEMA
 
@@ -160,3 +162,21 @@ def test_ingest_steps(spark):
     assert [r.country_iso3 for r in known.collect()] == ["AAA"]
     stamped = ingest.stamp_load(facts, "run-9", T0).select("run_id", "load_ts").distinct().collect()
     assert [(r.run_id, r.load_ts) for r in stamped] == [("run-9", T0)]
+
+
+def test_newest_load_read_through_the_manifest(spark):
+    from indicata.operators.snapshot import latest_snapshot
+
+    target = tempfile.mkdtemp(prefix="ingest-")
+    log = _log(spark)
+    ingest.ingest_runs(log, target)
+    later = log.where(F.col("run_id") == "run-ok").withColumn("run_id", F.lit("run-ok-2")).withColumn(
+        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    ingest.ingest_runs(later, target)
+    stored = spark.read.parquet(os.path.join(target, "raw_indicators_long"))
+    via_manifest = ingest.read_newest_load(spark, target, "raw_indicators_long")
+    assert Counter(map(tuple, via_manifest.collect())) == Counter(
+        map(tuple, latest_snapshot(stored).select(*via_manifest.columns).collect()))
+    assert {r.run_id for r in via_manifest.collect()} == {"run-ok-2"}
+    plan = via_manifest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_id" in plan or "PartitionFilters: [run_id" in plan
