@@ -91,3 +91,18 @@ def test_range_rank_plan_has_no_single_partition_exchange(spark):
     keys = df.groupBy("year", "v").agg(F.count(F.lit(1)).alias("_w"))
     ranged = keys.repartitionByRange(4, "year", "v")
     assert "rangepartitioning" in ranged._jdf.queryExecution().executedPlan().toString().lower()
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+VALUES = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.0, 2.5, -3.0]), st.floats(-100, 100, allow_nan=False))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([2020, 2021]), VALUES), min_size=1, max_size=40))
+def test_range_rank_equals_window_on_random_input(spark, rows):
+    df = spark.createDataFrame([(f"k{i}", y, v) for i, (y, v) in enumerate(rows)], "k string, year long, v double")
+    a = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", "range", num_slices=3).collect()}
+    b = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", "window").collect()}
+    assert a == b
