@@ -16,7 +16,9 @@ task:
 5. join the counts back to the rows on (group, value).
 
 The plain window is kept as ``strategy="window"``: it is the better plan when
-every group fits comfortably in one task, and tests check the two agree.
+every group fits comfortably in one task, and tests check the two agree. The
+default ``strategy="auto"`` materialises the input, sizes its largest group and
+picks the window up to ``AUTO_WINDOW_MAX_ROWS`` rows, the range plan beyond.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ from pyspark.sql import functions as F
 from indicata.settings import checkpoint
 
 STRATEGIES = ("range", "window")
-DEFAULT_STRATEGY = "range"
+DEFAULT_STRATEGY = "auto"
+# Largest group the ``auto`` strategy still ranks with a plain window (one task
+# sorts it); larger groups take the range plan.
+AUTO_WINDOW_MAX_ROWS = 2_000_000
 
 
 def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols) -> Column:
@@ -75,7 +80,7 @@ def rank_counts(keys: DataFrame, partition_cols, order_col: str, weight_col: str
                          (F.col("_offset") + F.col("_local")).alias("_before"), "_group_rows")
 
 
-def rows_before(df: DataFrame, partition_cols, order_col: str, strategy: str = DEFAULT_STRATEGY,
+def rows_before(df: DataFrame, partition_cols, order_col: str, strategy: str = "range",
                 descending: bool = False, num_slices: int | None = None) -> DataFrame:
     """Add ``_before`` (rows of the group strictly before) and ``_group_rows``.
 
@@ -119,6 +124,13 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
     carry = list(carry)
     periods = [period] if isinstance(period, str) else list(period)
     ids = list(dict.fromkeys([*keys, *periods, *carry]))
+    if strategy == "auto":
+        # Materialise the input once, then size its largest period: a group that
+        # fits one task is ranked by the plain window, a larger one by ranges.
+        sources = list(dict.fromkeys(src for src, _ in components.values() if src not in ids))
+        df = checkpoint(df.select(*ids, *sources))
+        biggest = df.groupBy(*periods).count().agg(F.max("count")).first()[0] or 0
+        strategy = "window" if biggest <= AUTO_WINDOW_MAX_ROWS else "range"
 
     def score(pr: Column, value: Column, inverted: bool) -> Column:
         s = F.lit(100.0) * (F.lit(1.0) - pr) if inverted else F.lit(100.0) * pr

@@ -73,7 +73,7 @@ GOLDEN_MART = {
 }
 
 
-@pytest.mark.parametrize("strategy", ["range", "window"])
+@pytest.mark.parametrize("strategy", ["range", "window", "auto"])
 def test_golden_risk_scores(spark, strategy):
     wide = models.int_country_year_wide(models.stg_indicators(_raw(spark, _long_rows(GOLDEN_PANEL))))
     subs = models.risk_subscores(wide, strategy=strategy).collect()

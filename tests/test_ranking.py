@@ -106,3 +106,16 @@ def test_range_rank_equals_window_on_random_input(spark, rows):
     a = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", "range", num_slices=3).collect()}
     b = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", "window").collect()}
     assert a == b
+
+
+def test_auto_switches_to_ranges_for_large_groups(spark, monkeypatch):
+    from indicata.operators import ranking
+
+    df = _panel(spark)
+    window = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "window").collect()}
+    monkeypatch.setattr(ranking, "AUTO_WINDOW_MAX_ROWS", 10)
+    auto = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "auto").collect()}
+    assert auto.keys() == window.keys()
+    for k in auto:
+        for x, y in zip(auto[k], window[k]):
+            assert (x is None and y is None) or abs(x - y) < 1e-9
