@@ -1,8 +1,7 @@
 """Data-quality checks.
 
 Each check takes tables and returns a DataFrame of violations: an empty result
-means the check passes. ``failures`` reduces a violations frame to a number,
-which ``quality_report`` gathers for many checks at once.
+means the check passes; the number of violation rows is the failure count.
 
 Checks that group (unique, counts per group) aggregate partially before they
 shuffle, so a hot key costs one row per task, not one row per occurrence.
@@ -302,10 +301,3 @@ def mutually_exclusive_ranges(model: DataFrame, lower_bound_column: str, upper_b
                           F.when(F.col("is_last_record"), F.lit(True))
                           .otherwise(F.coalesce(gap_ok, F.lit(False))).alias(gap_name))
     return checked.where(~F.col(name) | ~F.col(gap_name))
-
-
-# ------------------------------------------------------------ reduction
-
-def failures(violations: DataFrame, fail_calc: Column | None = None) -> Column:
-    """Aggregate that turns a violations frame into its failure count."""
-    return fail_calc if fail_calc is not None else F.count(F.lit(1))
