@@ -9,7 +9,10 @@ neighbourhood spans the whole sphere, so every query is settled.
 
 The first grid is sized from the number of points (about the typical
 nearest-neighbour distance), so most queries settle on the first level or two;
-sparse places settle on coarser grids, where they meet few queries. Identical
+sparse places settle on coarser grids, where they meet few queries. Queries in
+a first-level cell holding more than ``DENSE_CELL`` points first climb a ladder
+starting at a few metres, so a tight cluster of many distinct points is split
+into small cells instead of being compared pair by pair. Identical
 coordinates are collapsed first, so a location shared by many entities costs
 one row. Each level's leftover queries are checkpointed to the shared folder,
 which keeps lineage short and survives executor loss.
@@ -49,8 +52,13 @@ def start_cell_for(n_points: int, finest: float = 2.0 ** -16) -> float:
     return max(finest, 2.0 ** math.floor(math.log2(1.0 / math.sqrt(n_points))))
 
 
+DENSE_CELL = 256  # points in one first-level cell above which its queries refine first
+FINEST_CELL = 2.0 ** -20  # about 6 m of chord on the Earth
+
+
 def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
-                      start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
+                      start_cell: float | None = None, growth: float = 4.0,
+                      dense_cell: int = DENSE_CELL, finest_cell: float = FINEST_CELL) -> DataFrame:
     """For each point, the other point nearest by great-circle distance.
 
     ``points`` holds one row per key with non-NULL coordinates in degrees.
@@ -74,42 +82,72 @@ def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
     x, y, z = _unit_vector("_lat", "_lon")
     cands = locations.select("_k1", "_lat", "_lon", x.alias("_x"), y.alias("_y"), z.alias("_z"))
     queries = checkpoint(cands.join(locations.where(F.col("_n") == 1).select("_k1"), "_k1"))
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                        for a, b, c in OFFSETS])
+    h0 = start_cell if start_cell is not None else start_cell_for(queries.count() + 1)
     settled = []
-    h = start_cell if start_cell is not None else start_cell_for(queries.count() + 1)
-    while True:
+    # Queries in over-full cells of the first grid climb a fine ladder first, so
+    # a tight cluster of many distinct points is split into small cells before
+    # its members are compared.
+    occupancy = _cells(cands, h0).groupBy("_cx", "_cy", "_cz").agg(F.count(F.lit(1)).alias("_occ"))
+    if (occupancy.agg(F.max("_occ")).first()[0] or 0) > dense_cell:
+        dense = _cells(queries, h0).join(occupancy.where(F.col("_occ") > dense_cell),
+                                         ["_cx", "_cy", "_cz"], "left_semi")
+        dense = checkpoint(dense.select(*queries.columns))
+        h = finest_cell
+        while h < h0 and not dense.isEmpty():
+            done, dense = _settle(dense, cands, h, final=False)
+            settled.append(done)
+            h *= growth
+        queries = checkpoint(queries.join(_settled_keys(settled), "_k1", "left_anti"))
+    h = h0
+    while not queries.isEmpty():
         final = h >= 2.0
-        grid = _cells(cands, h).select(F.col("_k1").alias("_ck"), F.col("_lat").alias("_clat"),
-                                       F.col("_lon").alias("_clon"), "_x", "_y", "_z",
-                                       "_cx", "_cy", "_cz")
-        probe = (_cells(queries, h)
-                 .select("_k1", "_lat", "_lon", F.col("_x").alias("_qx"), F.col("_y").alias("_qy"),
-                         F.col("_z").alias("_qz"), F.explode(offsets).alias("_o"), "_cx", "_cy", "_cz")
-                 .select("_k1", "_lat", "_lon", "_qx", "_qy", "_qz",
-                         (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
-                         (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-                         (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
-        pairs = (probe.join(grid, ["_cx", "_cy", "_cz"])
-                 .where(F.col("_ck") != F.col("_k1"))
-                 .select("_k1", "_lat", "_lon", "_ck",
-                         haversine_distance("_lat", "_lon", "_clat", "_clon", "km").alias("_km"),
-                         F.sqrt(F.pow(F.col("_x") - F.col("_qx"), 2) + F.pow(F.col("_y") - F.col("_qy"), 2)
-                                + F.pow(F.col("_z") - F.col("_qz"), 2)).alias("_chord")))
-        best = (pairs.groupBy("_k1", "_lat", "_lon")
-                .agg(F.min(F.struct("_km", "_ck", "_chord")).alias("_b"))
-                .select("_k1", "_lat", "_lon", "_b._km", "_b._ck", "_b._chord"))
-        done = best if final else best.where(F.col("_chord") <= F.lit(h))
-        done = checkpoint(done)
-        settled.append(done.select(F.col("_k1").alias(key), F.col("_ck").alias(near),
-                                   F.col("_km").alias("distance_km")))
+        done, queries = _settle(queries, cands, h, final)
+        settled.append(done)
         if final:
             break
-        queries = checkpoint(queries.join(done.select("_k1"), "_k1", "left_anti"))
-        if queries.isEmpty():
-            break
         h *= growth
+    settled = [d.select(F.col("_k1").alias(key), F.col("_ck").alias(near), F.col("_km").alias("distance_km"))
+               for d in settled]
     out = shared
     for part in settled:
         out = out.unionByName(part)
     return out
+
+
+def _settled_keys(parts) -> DataFrame:
+    keys = [p.select("_k1") for p in parts]
+    out = keys[0]
+    for k in keys[1:]:
+        out = out.unionByName(k)
+    return out
+
+
+def _settle(queries: DataFrame, cands: DataFrame, h: float, final: bool):
+    """Compare queries with the points of their 27 neighbour cells at grid size ``h``.
+
+    Returns (settled rows, queries still open), both checkpointed. A query is
+    settled when its best candidate is within chord ``h`` (or at the last level).
+    """
+    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
+                        for a, b, c in OFFSETS])
+    grid = _cells(cands, h).select(F.col("_k1").alias("_ck"), F.col("_lat").alias("_clat"),
+                                   F.col("_lon").alias("_clon"), "_x", "_y", "_z", "_cx", "_cy", "_cz")
+    probe = (_cells(queries, h)
+             .select("_k1", "_lat", "_lon", F.col("_x").alias("_qx"), F.col("_y").alias("_qy"),
+                     F.col("_z").alias("_qz"), F.explode(offsets).alias("_o"), "_cx", "_cy", "_cz")
+             .select("_k1", "_lat", "_lon", "_qx", "_qy", "_qz",
+                     (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
+                     (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
+                     (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
+    pairs = (probe.join(grid, ["_cx", "_cy", "_cz"])
+             .where(F.col("_ck") != F.col("_k1"))
+             .select("_k1", "_lat", "_lon", "_ck",
+                     haversine_distance("_lat", "_lon", "_clat", "_clon", "km").alias("_km"),
+                     F.sqrt(F.pow(F.col("_x") - F.col("_qx"), 2) + F.pow(F.col("_y") - F.col("_qy"), 2)
+                            + F.pow(F.col("_z") - F.col("_qz"), 2)).alias("_chord")))
+    best = (pairs.groupBy("_k1", "_lat", "_lon")
+            .agg(F.min(F.struct("_km", "_ck", "_chord")).alias("_b"))
+            .select("_k1", "_lat", "_lon", "_b._km", "_b._ck", "_b._chord"))
+    done = checkpoint(best if final else best.where(F.col("_chord") <= F.lit(h)))
+    remaining = checkpoint(queries.join(done.select("_k1"), "_k1", "left_anti"))
+    return done, remaining
