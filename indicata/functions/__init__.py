@@ -1,6 +1,7 @@
 """Scalar column expressions (arithmetic, keys, geography, URLs, time)."""
 
 from indicata.functions.columns import (
+    coerce_numeric,
     haversine_distance,
     nan_to_null,
     safe_add,
@@ -18,6 +19,7 @@ from indicata.functions.columns import (
 )
 
 __all__ = [
+    "coerce_numeric",
     "haversine_distance", "nan_to_null", "safe_add", "safe_divide", "safe_subtract",
     "surrogate_key", "to_number", "to_whole_number", "url_host", "url_parameter",
     "url_path", "utc_date", "utc_timestamp", "width_bucket",

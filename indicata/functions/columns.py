@@ -148,3 +148,13 @@ def to_whole_number(c) -> Column:
     """Text to bigint when it is a whole number (e.g. '2021' or '2021.0'), else NULL."""
     d = to_number(c)
     return F.when(d == F.floor(d), d.cast("bigint"))
+
+
+def coerce_numeric(df, types: dict):
+    """Cast text columns to numbers; unparseable text, '' and NaN become NULL.
+
+    ``types`` maps a column to 'double' or 'bigint' (a whole number, so '2021'
+    and '2021.0' both give 2021 and '2021Q2' gives NULL).
+    """
+    return df.withColumns({c: (to_whole_number(c) if t in ("bigint", "long") else to_number(c))
+                           for c, t in types.items()})

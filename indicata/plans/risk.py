@@ -28,32 +28,60 @@ def mean_of_present(cols, count: Column) -> Column:
     return safe_divide(total, count)
 
 
-def risk_blocks(scored: DataFrame, internal=None, external=None,
-                high: float = spec.HIGH_RISK_THRESHOLD, medium: float = spec.MEDIUM_RISK_THRESHOLD,
-                min_components: int = spec.MIN_COMPONENTS) -> DataFrame:
-    """Coverage counts, block and overall scores, high-risk flag and band."""
+def coverage_counts(scored: DataFrame, internal=None, external=None) -> DataFrame:
+    """Non-NULL subscores per block (internal 0-2, external 0-3) and overall."""
+    internal = internal or spec.INTERNAL_BLOCK
+    external = external or spec.EXTERNAL_BLOCK
+    return (scored.withColumn("internal_components", present_count(internal))
+            .withColumn("external_components", present_count(external))
+            .withColumn("overall_components", F.col("internal_components") + F.col("external_components")))
+
+
+def block_scores(df: DataFrame, internal=None, external=None) -> DataFrame:
+    """Mean of the present subscores in each block; NULL when a block has none."""
     internal = internal or spec.INTERNAL_BLOCK
     external = external or spec.EXTERNAL_BLOCK
-    out = (scored
-           .withColumn("internal_components", present_count(internal))
-           .withColumn("external_components", present_count(external)))
-    out = (out
-           .withColumn("risk_internal_score", mean_of_present(internal, F.col("internal_components")))
-           .withColumn("risk_external_score", mean_of_present(external, F.col("external_components")))
-           .withColumn("overall_components", F.col("internal_components") + F.col("external_components")))
+    return (df.withColumn("risk_internal_score", mean_of_present(internal, F.col("internal_components")))
+            .withColumn("risk_external_score", mean_of_present(external, F.col("external_components"))))
+
+
+def overall_score(df: DataFrame) -> DataFrame:
+    """Mean of the present block scores (not of the subscores)."""
     blocks = ["risk_internal_score", "risk_external_score"]
-    out = out.withColumn("risk_overall_score", mean_of_present(blocks, present_count(blocks)))
-    gated = F.col("overall_components") < min_components
+    return df.withColumn("risk_overall_score", mean_of_present(blocks, present_count(blocks)))
+
+
+def high_risk_flag(df: DataFrame, threshold: float = spec.HIGH_RISK_THRESHOLD,
+                   min_components: int = spec.MIN_COMPONENTS) -> DataFrame:
+    """NULL under ``min_components`` subscores, else 1 from ``threshold`` up, else 0."""
+    return df.withColumn("high_risk_flag",
+                         F.when(F.col("overall_components") < min_components, F.lit(None).cast("long"))
+                         .when(F.col("risk_overall_score") >= threshold, F.lit(1).cast("long"))
+                         .otherwise(F.lit(0).cast("long")))
+
+
+def risk_band(df: DataFrame, cuts=(spec.MEDIUM_RISK_THRESHOLD, spec.HIGH_RISK_THRESHOLD),
+              min_components: int = spec.MIN_COMPONENTS) -> DataFrame:
+    """'Insufficient data' under ``min_components``, else 'High', 'Medium' or 'Low' by the cuts."""
+    medium, high = cuts
     score = F.col("risk_overall_score")
-    return (out
-            .withColumn("high_risk_flag",
-                        F.when(gated, F.lit(None).cast("long"))
-                        .when(score >= high, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")))
-            .withColumn("risk_band",
-                        F.when(gated, F.lit("Insufficient data"))
-                        .when(score >= high, F.lit("High"))
-                        .when(score >= medium, F.lit("Medium"))
-                        .otherwise(F.lit("Low"))))
+    return df.withColumn("risk_band",
+                         F.when(F.col("overall_components") < min_components, F.lit("Insufficient data"))
+                         .when(score >= high, F.lit("High"))
+                         .when(score >= medium, F.lit("Medium"))
+                         .otherwise(F.lit("Low")))
+
+
+def risk_blocks(scored: DataFrame, internal=None, external=None,
+                high: float = spec.HIGH_RISK_THRESHOLD, medium: float = spec.MEDIUM_RISK_THRESHOLD,
+                min_components: int = spec.MIN_COMPONENTS) -> DataFrame:
+    """Coverage counts, block and overall scores, high-risk flag and band."""
+    return (scored
+            .transform(lambda d: coverage_counts(d, internal, external))
+            .transform(lambda d: block_scores(d, internal, external))
+            .transform(overall_score)
+            .transform(lambda d: high_risk_flag(d, high, min_components))
+            .transform(lambda d: risk_band(d, (medium, high), min_components)))
 
 
 def weighted_mean_of_present(weights: dict) -> Column:

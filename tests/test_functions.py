@@ -70,3 +70,16 @@ def test_number_coercion(spark):
     rows = [("12.5",), ("",), ("NaN",), ("abc",), (None,), ("2021",), ("2021.0",), ("2023Q2",)]
     assert _one(spark, fn.to_number("s"), rows, "s string")[:5] == [12.5, None, None, None, None]
     assert _one(spark, fn.to_whole_number("s"), rows, "s string")[5:] == [2021, 2021, None]
+
+
+def test_coerce_numeric(spark):
+    df = spark.createDataFrame([("2021", "1.5"), ("2021.0", "NaN"), ("2023Q2", "")], "year string, value string")
+    got = [tuple(r) for r in fn.coerce_numeric(df, {"year": "bigint", "value": "double"}).collect()]
+    assert got == [(2021, 1.5), (2021, None), (None, None)]
+
+
+def test_command_line_lists_every_job():
+    from indicata.__main__ import available_jobs
+
+    names = available_jobs()
+    assert "mart_risk_scores" in names and "ingest_run" in names and len(names) >= 84
