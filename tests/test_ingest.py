@@ -180,3 +180,30 @@ def test_newest_load_read_through_the_manifest(spark):
     assert {r.run_id for r in via_manifest.collect()} == {"run-ok-2"}
     plan = via_manifest._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_id" in plan or "PartitionFilters: [run_id" in plan
+
+
+def test_stream_panel_ignores_late_older_loads_and_resumes(spark, small_dir):
+    import time
+
+    from indicata import jobs
+    from indicata.sources import tables
+    from indicata.streaming.ingest_stream import stream_latest_panel
+
+    raw = tables.read_indicators(spark, small_dir)
+    loads = [r[0] for r in raw.select("load_ts").distinct().orderBy("load_ts").collect()]
+    # arrival order: everything but the oldest load in time order, then the oldest one late
+    arrival = loads[1:] + loads[:1]
+    source = tempfile.mkdtemp(prefix="loads-stream-")
+    target = tempfile.mkdtemp(prefix="panel-stream-")
+    cols = jobs.int_country_year_wide(spark, small_dir).columns
+    expected = Counter(map(tuple, jobs.int_country_year_wide(spark, small_dir).collect()))
+    half = len(arrival) // 2
+    for i, ts in enumerate(arrival[:half]):
+        raw.where(F.col("load_ts") == ts).coalesce(1).write.parquet(os.path.join(source, f"load-{i:02d}"))
+        time.sleep(1.1)
+    stream_latest_panel(spark, os.path.join(source, "*"), target)  # first session stops here
+    for i, ts in enumerate(arrival[half:], start=half):
+        raw.where(F.col("load_ts") == ts).coalesce(1).write.parquet(os.path.join(source, f"load-{i:02d}"))
+        time.sleep(1.1)
+    final = stream_latest_panel(spark, os.path.join(source, "*"), target).select(*cols)
+    assert Counter(map(tuple, final.collect())) == expected
