@@ -12,8 +12,9 @@ load:
   The append skips runs already stored. When the input is exhausted the
   remaining runs are closed too.
 * ``stream_latest_panel`` appends the rows of loads at least as new as the
-  newest load seen so far and rebuilds the wide panel from the newest load. An
-  older load arriving late changes nothing.
+  newest load seen so far (partitioned by run, with a load manifest) and
+  rebuilds the wide panel from the newest load's partitions. An older load
+  arriving late changes nothing.
 """
 
 from __future__ import annotations
@@ -112,22 +113,41 @@ def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
 
 def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
-    """Keep the newest-load wide panel under ``target_dir`` while loads stream in."""
-    rows_path = f"{target_dir}/_stream_state/newest_rows"
+    """Keep the newest-load wide panel under ``target_dir`` while loads stream in.
+
+    Rows of loads at least as new as the newest seen are appended to a state
+    table partitioned by ``run_id``, with one manifest row per (run, load).
+    Each batch finds the newest load in the manifest and rebuilds the panel
+    from that load's partitions only, so state reads stay one load wide.
+    """
+    state = f"{target_dir}/_stream_state"
+    rows_path, manifest_path = f"{state}/newest_rows", f"{state}/loads"
     panel_path = f"{target_dir}/int_country_year_wide"
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        kept = _read_or_none(spark, rows_path)
-        newest = kept.agg(F.max("load_ts")).first()[0] if kept is not None else None
+        manifest = _read_or_none(spark, manifest_path)
+        newest = manifest.agg(F.max("load_ts")).first()[0] if manifest is not None else None
         fresh = batch if newest is None else batch.where(F.col("load_ts") >= F.lit(newest))
-        fresh.write.mode("append").parquet(rows_path)
-        stored = spark.read.parquet(rows_path)
+        fresh = checkpoint(fresh)
+        fresh.write.mode("append").partitionBy("run_id").parquet(rows_path)
+        fresh.select("run_id", "load_ts").distinct().write.mode("append").parquet(manifest_path)
+        manifest = _read_or_none(spark, manifest_path)
+        if manifest is None:
+            return
+        top = manifest.agg(F.max("load_ts")).first()[0]
+        if top is None:
+            return
+        runs = [r[0] for r in manifest.where(F.col("load_ts") == F.lit(top)).select("run_id").distinct().collect()]
+        stored = spark.read.parquet(rows_path).where(F.col("run_id").isin(runs))
         panel = models.int_country_year_wide(models.stg_indicators(stored))
         panel.write.mode("overwrite").parquet(panel_path)
 
     query = (stream_table(spark, indicators_path, INDICATORS_SCHEMA, max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{target_dir}/_stream_state/checkpoint")
+             .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(panel_path)
+    try:
+        return spark.read.parquet(panel_path)
+    except Exception:
+        return models.int_country_year_wide(models.stg_indicators(spark.createDataFrame([], INDICATORS_SCHEMA)))
