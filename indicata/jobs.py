@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from indicata.functions import columns as fn
 from indicata.operators import reshape, sketches, snapshot
 from indicata.plans import checks, forecast, models, refresh, reports
 from indicata.plans import panel_spec as spec
-from indicata.settings import new_output_dir
+from indicata.settings import new_output_dir, shared_dir
 from indicata.sources import ingest, pages, tables
+from indicata.streaming import ingest_stream
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -499,8 +498,6 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_predictions(spark: SparkSession, targets: DataFrame) -> DataFrame:
-    from indicata.settings import shared_dir
-
     return forecast.stored_fold_predictions(targets, f"{shared_dir(spark)}/fold_predictions")
 
 
@@ -546,16 +543,12 @@ def mart_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch-log rows ingested as a stream; the observation rows appended in the end."""
-    from indicata.streaming.ingest_stream import stream_ingest_pages as run
-
-    return run(spark, tables.table_path(data_dir, tables.PAGES_TABLE), new_output_dir(spark, "stream-landing"))
+    return ingest_stream.stream_ingest_pages(spark, tables.table_path(data_dir, tables.PAGES_TABLE), new_output_dir(spark, "stream-landing"))
 
 
 def stream_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest-load wide panel maintained while observation loads stream in."""
-    from indicata.streaming.ingest_stream import stream_latest_panel as run
-
-    return run(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE), new_output_dir(spark, "stream-panel"))
+    return ingest_stream.stream_latest_panel(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE), new_output_dir(spark, "stream-panel"))
 
 
 # ------------------------------------------------------------------ feed diagnostics
