@@ -14,7 +14,7 @@ from indicata.functions import columns as fn
 from indicata.operators import reshape, sketches, snapshot
 from indicata.plans import checks, forecast, models, refresh, reports
 from indicata.plans import panel_spec as spec
-from indicata.settings import new_output_dir, shared_dir
+from indicata.settings import checkpoint, new_output_dir, shared_dir
 from indicata.sources import ingest, pages, tables
 from indicata.streaming import ingest_stream
 
@@ -163,13 +163,13 @@ def check_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel versus target row counts per year, fully outer joined."""
-    wide = _wide(spark, data_dir)
+    wide = checkpoint(_wide(spark, data_dir))
     return checks.panel_vs_target_rows(wide, models.mart_targets(models.int_country_year_features(wide)))
 
 
 def check_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, whether the target mart has fewer rows than the feature panel."""
-    features = models.int_country_year_features(_wide(spark, data_dir))
+    features = checkpoint(models.int_country_year_features(_wide(spark, data_dir)))
     return checks.targets_fewer_than_features(models.mart_targets(features), features)
 
 
@@ -476,8 +476,9 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ forecasting
 
 def _targets_and_features(spark: SparkSession, data_dir: str):
-    features = models.int_country_year_features(_wide(spark, data_dir))
-    return models.mart_targets(features), features
+    # Both are read many times by the fold builder, fits and scoring: materialise once.
+    features = checkpoint(models.int_country_year_features(_wide(spark, data_dir)))
+    return checkpoint(models.mart_targets(features)), features
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

@@ -162,11 +162,27 @@ def recency(model: DataFrame, field: str, datepart: str, interval: int, as_of=No
 
 # ------------------------------------------------------------ two-table checks
 
+def _one_sided(a: DataFrame, b: DataFrame, cols) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``a`` missing from ``b`` and of ``b`` missing from ``a`` (sets, NULL equals NULL).
+
+    One full outer join instead of two set differences, so each side is
+    computed once.
+    """
+    left = a.select(*[F.col(c).alias(f"_a_{c}") for c in cols], F.lit(True).alias("_in_a"))
+    right = b.select(*[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
+    cond = reduce(lambda x, y: x & y, [F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in cols])
+    joined = left.join(right, cond, "full")
+    only_a = joined.where(F.col("_in_b").isNull()).select(*[F.col(f"_a_{c}").alias(c) for c in cols])
+    only_b = joined.where(F.col("_in_a").isNull()).select(*[F.col(f"_b_{c}").alias(c) for c in cols])
+    return only_a, only_b
+
+
 def cardinality_equality(model: DataFrame, column_name: str, to: DataFrame, field: str) -> DataFrame:
     """(value, num_rows) pairs found on one side only, compared as sets."""
     a = model.groupBy(F.col(column_name).alias(column_name)).agg(F.count(F.lit(1)).alias("num_rows"))
     b = to.groupBy(F.col(field).alias(column_name)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return a.subtract(b).unionByName(b.subtract(a))
+    only_a, only_b = _one_sided(a, b, [column_name, "num_rows"])
+    return only_a.unionByName(only_b)
 
 
 def _counts(df: DataFrame, group_by, name: str, suffix: str) -> DataFrame:
@@ -243,9 +259,10 @@ def equality(model: DataFrame, compare_model: DataFrame, compare_columns=None, e
             exprs.append(e.alias(c))
         return df.select(*exprs)
 
-    a, b = project(model), project(compare_model)
-    return (a.subtract(b).withColumn("which_diff", F.lit("a_minus_b"))
-            .unionByName(b.subtract(a).withColumn("which_diff", F.lit("b_minus_a"))))
+    a, b = project(model).distinct(), project(compare_model).distinct()
+    only_a, only_b = _one_sided(a, b, cols)
+    return (only_a.withColumn("which_diff", F.lit("a_minus_b"))
+            .unionByName(only_b.withColumn("which_diff", F.lit("b_minus_a"))))
 
 
 # ------------------------------------------------------------ ordered checks

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.settings import checkpoint
+
 # Relative standard deviation of the distinct-count sketch; 1% keeps the
 # estimate well inside a 5% bound.
 DISTINCT_RSD = 0.01
@@ -61,6 +63,7 @@ def approx_percentile_scores(df: DataFrame, keys, period, components: dict,
     long = df.select(*ids, F.explode(F.array(*[
         F.struct(F.lit(name).alias("_metric"), F.col(src).cast("double").alias("_value"))
         for name, (src, _) in components.items()])).alias("_m")).select(*ids, "_m._metric", "_m._value")
+    long = checkpoint(long)  # read by the sketch and by the join back
     fractions = [(i + 1) / splits for i in range(splits)]
     sketch = long.groupBy("_metric", *periods).agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -19,9 +19,10 @@ from indicata.plans import panel_spec as spec
 
 
 def staged_nulls(stg_country: DataFrame, columns=("region", "income_level")) -> DataFrame:
-    """One row per staged dimension row and column that is NULL."""
-    parts = [q.not_null(stg_country, c).select(F.lit(c).alias("column_name"), "country_code") for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per staged dimension row and column that is NULL (one pass)."""
+    flags = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("_null")) for c in columns])
+    return (stg_country.select("country_code", F.explode(flags).alias("_f"))
+            .where(F.col("_f._null")).select(F.col("_f.column_name").alias("column_name"), "country_code"))
 
 
 def staged_duplicate_codes(stg_country: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from indicata.operators.spatial import nearest_neighbors
 from indicata.plans import models
 from indicata.plans import panel_spec as spec
 from indicata.plans import risk
+from indicata.settings import checkpoint
 
 # ------------------------------------------------------------------ dimension lookups
 
@@ -188,13 +189,14 @@ def income_asof_loads(raw_indicators_long: DataFrame, raw_country_dim: DataFrame
                                        F.lit(None).cast("string").alias("income_level"))))
     w = (Window.partitionBy("country_iso3").orderBy("load_ts", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = stacked.select(
-        "country_iso3", "load_ts", "_side", "observations",
-        F.last("_dim_ts", ignorenulls=True).over(w).alias("dim_load_ts"))
-    levels = dim.select("country_iso3", F.col("load_ts").alias("dim_load_ts"), "income_level")
+    # Dimension rows carry a non-NULL struct (even when the level is NULL), so the
+    # last non-NULL struct is the newest dimension load at or before each row.
+    dim_state = F.when(F.col("_side") == 0, F.struct(F.col("_dim_ts").alias("ts"), F.col("income_level").alias("lvl")))
+    carried = stacked.select("country_iso3", "load_ts", "_side", "observations",
+                             F.last(dim_state, ignorenulls=True).over(w).alias("_d"))
     return (carried.where(F.col("_side") == 1)
-            .join(levels, ["country_iso3", "dim_load_ts"], "left")
-            .select("load_ts", "country_iso3", "observations", "dim_load_ts", "income_level"))
+            .select("load_ts", "country_iso3", "observations", F.col("_d.ts").alias("dim_load_ts"),
+                    F.col("_d.lvl").alias("income_level")))
 
 
 def capital_shift_distance(raw_country_dim: DataFrame) -> DataFrame:
@@ -281,9 +283,11 @@ def year_series(raw_indicators_long: DataFrame) -> DataFrame:
 def load_date_spine(raw_indicators_long: DataFrame) -> DataFrame:
     """Daily calendar from the first load date (included) to the last (excluded)."""
     days = raw_indicators_long.select(utc_date("load_ts").alias("_d"), "load_ts")
-    bounds = days.agg(F.min("_d").alias("_start"), F.max("_d").alias("_end"))
+    # One row per load day (small), read twice: once for the bounds, once for the counts.
+    per_day = checkpoint(days.groupBy(F.col("_d").alias("date_day"))
+                         .agg(F.count_distinct("load_ts").alias("loads_on_day")))
+    bounds = per_day.agg(F.min("date_day").alias("_start"), F.max("date_day").alias("_end"))
     spine = date_spine_between(bounds, "_start", "_end", "day")
-    per_day = days.groupBy(F.col("_d").alias("date_day")).agg(F.count_distinct("load_ts").alias("loads_on_day"))
     return (spine.join(per_day, "date_day", "left")
             .select("date_day", F.coalesce("loads_on_day", F.lit(0)).cast("long").alias("loads_on_day")))
 
@@ -303,7 +307,8 @@ def indicator_outliers(stg: DataFrame, threshold: float = OUTLIER_THRESHOLD,
     ``robust_z = 0.6745 * (value - median) / MAD``; rows with
     ``|robust_z| > threshold`` are returned. Groups whose MAD is 0 flag nothing.
     """
-    values = stg.where(F.col("value").isNotNull()).select("country_code", "year", "indicator_code", "value")
+    values = checkpoint(stg.where(F.col("value").isNotNull())
+                        .select("country_code", "year", "indicator_code", "value"))
     medians = values.groupBy("indicator_code", "year").agg(
         F.percentile_approx("value", 0.5, accuracy).alias("median"))
     dev = values.join(medians, ["indicator_code", "year"]).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
