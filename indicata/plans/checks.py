@@ -192,3 +192,32 @@ def declared_checks(m: dict) -> DataFrame:
     ]
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+
+
+# ------------------------------------------------------------ configurable runs
+
+def evaluate(specs) -> DataFrame:
+    """Run a list of checks and report failures and status per check, in one action.
+
+    Each spec is a dict with ``model`` (name), ``df``, ``check`` (a function of
+    ``indicata.operators.quality`` or any function returning violations),
+    ``column_name`` (label), ``args`` (dict of further arguments), optional
+    ``where`` (filter applied to the model first) and optional thresholds
+    ``warn_after`` / ``error_after`` (failures above them warn or fail; both
+    default to 0, so any failure fails). Status is 'fail', 'warn' or 'pass'.
+    """
+    parts = []
+    for spec_ in specs:
+        df = spec_["df"]
+        if spec_.get("where") is not None:
+            df = df.where(spec_["where"])
+        violations = spec_["check"](df, **spec_.get("args", {}))
+        warn_after = spec_.get("warn_after", 0)
+        error_after = spec_.get("error_after", 0)
+        failures = F.count(F.lit(1)).cast("long")
+        parts.append(violations.agg(failures.alias("failures")).select(
+            F.lit(spec_["model"]).alias("model"), F.lit(spec_["check"].__name__).alias("check_name"),
+            F.lit(spec_.get("column_name", "")).alias("column_name"), "failures",
+            F.when(F.col("failures") > error_after, F.lit("fail"))
+            .when(F.col("failures") > warn_after, F.lit("warn")).otherwise(F.lit("pass")).alias("status")))
+    return reduce(DataFrame.unionByName, parts)

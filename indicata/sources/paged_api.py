@@ -22,6 +22,9 @@ Options:
   ``attempts``   attempts per page (default 2)
   ``backoff``    first pause in seconds (default 0.8)
   ``timeout``    seconds per attempt (default 60)
+  ``fetcher``    optional ``module:function`` taking ``(url, timeout)`` and
+                 returning ``(status, body)``; it must be importable on the
+                 executors (the built-in one handles http(s) and file URLs)
 
 ``file://`` URLs replay saved pages: page ``n`` is read from
 ``<path>/page_<n>.json`` (a missing file behaves like HTTP 404).
@@ -29,6 +32,7 @@ Options:
 
 from __future__ import annotations
 
+import importlib
 import json
 import os
 import time
@@ -43,8 +47,6 @@ from pyspark.sql.types import StructType
 
 from indicata.sources.tables import PAGES_SCHEMA
 
-RETRY_STATUSES = (429, 500, 502, 503, 504)
-
 FETCH_SCHEMA = StructType([f for f in PAGES_SCHEMA.fields])
 
 
@@ -83,13 +85,22 @@ def is_good(status: int | None, body: str | None) -> bool:
     return True
 
 
-def fetch_with_retry(url: str, attempts: int = 2, backoff: float = 0.8, timeout: float = 60.0):
+def load_fetcher(spec: str | None):
+    """The fetch function named ``module:function``, or the built-in one."""
+    if not spec:
+        return fetch_once
+    module, _, name = spec.partition(":")
+    return getattr(importlib.import_module(module), name)
+
+
+def fetch_with_retry(url: str, attempts: int = 2, backoff: float = 0.8, timeout: float = 60.0, fetch=None):
     """Yield one record per attempt until an attempt succeeds or attempts run out."""
+    fetch = fetch or fetch_once
     pause = backoff
     for attempt in range(1, attempts + 1):
         started = datetime.now(timezone.utc)
         t0 = time.monotonic()
-        status, body = fetch_once(url, timeout)
+        status, body = fetch(url, timeout)
         elapsed = int((time.monotonic() - t0) * 1000)
         yield attempt, status, started, elapsed, body
         if is_good(status, body):
@@ -114,12 +125,13 @@ class PagedJsonReader(DataSourceReader):
         self.attempts = int(options.get("attempts", 2))
         self.backoff = float(options.get("backoff", 0.8))
         self.timeout = float(options.get("timeout", 60))
+        self.fetcher = options.get("fetcher")
         pages = options.get("pages")
         self.pages = int(pages) if pages else self._discover_pages()
 
     def _discover_pages(self) -> int:
         for _, status, _, _, body in fetch_with_retry(page_url(self.url, self.first), self.attempts,
-                                                      self.backoff, self.timeout):
+                                                      self.backoff, self.timeout, load_fetcher(self.fetcher)):
             if is_good(status, body):
                 meta = json.loads(body)[0]
                 return int(meta.get("pages", 1)) if isinstance(meta, dict) else 1
@@ -130,8 +142,9 @@ class PagedJsonReader(DataSourceReader):
 
     def read(self, partition: PagePartition):
         url = page_url(self.url, partition.page)
+        fetch = load_fetcher(self.fetcher)
         for attempt, status, started, elapsed, body in fetch_with_retry(url, self.attempts, self.backoff,
-                                                                        self.timeout):
+                                                                        self.timeout, fetch):
             fetch_id = partition.page * 1000 + attempt
             yield (fetch_id, self.run_id, self.endpoint, url, partition.page, attempt, status,
                    started, elapsed, body)

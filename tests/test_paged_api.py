@@ -58,3 +58,11 @@ def test_read_rows_feed_the_ingest(spark):
     log = _read(spark, folder, run_id="r3", endpoint="indicator")
     outcomes = {r.run_id: r.ok for r in ingest.run_outcomes(log).collect()}
     assert outcomes == {"r3": False}
+
+
+def test_injected_fetcher_is_used(spark):
+    # the named fetcher replays the made-up pages; page 2 is missing and answers 404
+    folder = _folder([1], total=2)
+    rows = _read(spark, folder, run_id="r4", pages=2, fetcher="indicata.sources.paged_api:fetch_once").collect()
+    assert sorted((r.page, r.attempt, r.status) for r in rows) == [(1, 1, 200), (2, 1, 404), (2, 2, 404)]
+    assert paged_api.load_fetcher("os.path:exists") is os.path.exists

@@ -139,3 +139,19 @@ def test_one_pass_report_equals_separate_checks(spark, sf_dir):
             s = F.col(column)
             expected = q.expression_is_true(df, (s >= 0) & (s <= 100)).count()
         assert failures == expected, (model, check, column)
+
+
+def test_evaluate_with_filters_and_thresholds(spark):
+    from indicata.plans.checks import evaluate
+
+    df = spark.createDataFrame([(1, None), (2, None), (3, "x"), (None, "y")], "id int, s string")
+    specs = [
+        {"model": "m", "df": df, "check": q.not_null, "column_name": "s", "args": {"column_name": "s"}},
+        {"model": "m", "df": df, "check": q.not_null, "column_name": "s", "args": {"column_name": "s"},
+         "warn_after": 1, "error_after": 5},
+        {"model": "m", "df": df, "check": q.not_null, "column_name": "s", "args": {"column_name": "s"},
+         "where": "id >= 3"},
+        {"model": "m", "df": df, "check": q.unique, "column_name": "id", "args": {"column_name": "id"}},
+    ]
+    got = [(r.check_name, r.failures, r.status) for r in evaluate(specs).collect()]
+    assert got == [("not_null", 2, "fail"), ("not_null", 2, "warn"), ("not_null", 0, "pass"), ("unique", 0, "pass")]
