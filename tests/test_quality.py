@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
 from indicata.operators import quality as q
@@ -155,3 +156,25 @@ def test_evaluate_with_filters_and_thresholds(spark):
     ]
     got = [(r.check_name, r.failures, r.status) for r in evaluate(specs).collect()]
     assert got == [("not_null", 2, "fail"), ("not_null", 2, "warn"), ("not_null", 0, "pass"), ("unique", 0, "pass")]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+CELLS = st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1.0, 2.0, float("nan"), None]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CELLS, max_size=12), st.lists(CELLS, max_size=12))
+def test_equality_equals_two_subtracts(spark, rows_a, rows_b):
+    schema = "k string, v double"
+    a, b = spark.createDataFrame(rows_a, schema), spark.createDataFrame(rows_b, schema)
+
+    def key(rows):
+        return Counter(("nan" if isinstance(v, float) and v != v else v, k) for k, v in rows)
+
+    got = q.equality(a, b, compare_columns=["k", "v"])
+    ga = key((r.k, r.v) for r in got.where("which_diff = 'a_minus_b'").collect())
+    gb = key((r.k, r.v) for r in got.where("which_diff = 'b_minus_a'").collect())
+    assert ga == key((r.k, r.v) for r in a.subtract(b).collect())
+    assert gb == key((r.k, r.v) for r in b.subtract(a).collect())
