@@ -37,8 +37,7 @@ FOLD_THREADS = 4
 def temporal_split(targets: DataFrame, time: str = "year") -> DataFrame:
     """Expanding-window folds: (fold_year, country_code, year, role)."""
     years = targets.select(time).distinct()
-    first = years.agg(F.min(time)).first()[0]
-    last = years.agg(F.max(time)).first()[0]
+    first, last = targets.agg(F.min(time), F.max(time)).first()
     if first is None or first == last:
         return targets.sparkSession.createDataFrame(
             [], "fold_year bigint, country_code string, year bigint, role string")

@@ -43,11 +43,10 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import StructType
 
 from indicata.sources.tables import PAGES_SCHEMA
 
-FETCH_SCHEMA = StructType([f for f in PAGES_SCHEMA.fields])
+FETCH_SCHEMA = PAGES_SCHEMA  # one row per attempt, in the fetch-log shape
 
 
 def page_url(url: str, page: int) -> str:
