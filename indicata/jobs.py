@@ -562,3 +562,8 @@ def indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_band_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how risk bands moved between the two newest data vintages."""
     return reports.risk_band_stability(tables.read_indicators(spark, data_dir))
+
+
+def fetch_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetched run and endpoint: latency quantiles, timeouts and retries sent to another host."""
+    return ingest.fetch_latency_summary(tables.read_pages(spark, data_dir))

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indicata.functions.columns import url_host
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint
 from indicata.sources import pages as pg
@@ -272,3 +273,25 @@ def run_report(api_pages: DataFrame) -> DataFrame:
         F.min("_first").alias("first_fetch"), F.max("_last").alias("last_fetch"))
     run_ok = summary.groupBy("run_id").agg((F.sum("failed_pages") == 0).alias("run_ok"))
     return summary.join(run_ok, "run_id")
+
+
+def fetch_latency_summary(api_pages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per run and endpoint: attempt latency quantiles, timeouts and where retries went.
+
+    ``p50_elapsed_ms`` and ``p90_elapsed_ms`` come from a quantile sketch (rank
+    error at most 1 / accuracy of the attempts); ``timeouts`` counts attempts
+    with no status; ``retries`` counts attempts after the first of their page and
+    ``retries_other_host`` those sent to a different host than the page's first
+    attempt (for instance a mirror).
+    """
+    w = Window.partitionBy("run_id", "endpoint", "page").orderBy("attempt", "fetch_id")
+    att = api_pages.select("fetch_id", "run_id", "endpoint", "page", "attempt", "status", "elapsed_ms",
+                           url_host("url").alias("_host")).withColumn("_first_host", F.first("_host").over(w))
+    return att.groupBy("run_id", "endpoint").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.percentile_approx("elapsed_ms", 0.5, accuracy).cast("long").alias("p50_elapsed_ms"),
+        F.percentile_approx("elapsed_ms", 0.9, accuracy).cast("long").alias("p90_elapsed_ms"),
+        F.max("elapsed_ms").cast("long").alias("max_elapsed_ms"),
+        F.count_if(F.col("status").isNull()).alias("timeouts"),
+        F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.count_if((F.col("attempt") > 1) & ~F.col("_host").eqNullSafe(F.col("_first_host"))).alias("retries_other_host"))
