@@ -44,20 +44,24 @@ def build_session(master: str = "local[*]", app_name: str = "indicata",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise it
-    derives a folder from ``spark.sql.warehouse.dir`` and records it in the
-    session so that later calls and ``DataFrame.checkpoint`` agree.
+    Uses ``spark.checkpoint.dir`` when the session names one, else a checkpoint
+    folder already set on the context. Otherwise it derives a folder from
+    ``spark.sql.warehouse.dir`` and sets it as the context's checkpoint folder,
+    so later calls and ``DataFrame.checkpoint`` agree.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        # The context appends a unique subfolder; use its parent as the shared root.
+        return current.rstrip("/").rsplit("/", 1)[0]
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
     path = os.path.join(warehouse, "_indicata_shared")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
