@@ -4,9 +4,10 @@ Validation is by expanding window: for each fold year ``v`` (every target year
 but the first) models train on rows of earlier years and are scored on rows of
 year ``v``, so no fold sees its own year or later. Missing features are filled
 with means of that fold's training rows only; the means of all folds come from
-one grouped aggregate. Each fold's fits are ordinary distributed Spark ML
-fits; folds run concurrently from a small thread pool, since each fit on its
-own leaves most of a cluster idle.
+one per-year aggregate (cumulative over earlier years), and each fold reads the
+target table through a year filter, so no fold is materialised. Each fold's
+fits are ordinary distributed Spark ML fits; folds run concurrently from a
+small thread pool, since each fit on its own leaves most of a cluster idle.
 
 Models: ``last_value`` (this year's growth, or the training mean label when it
 is missing), ``linear`` (ridge-regularised least squares), ``random_forest``
@@ -49,18 +50,6 @@ def temporal_split(targets: DataFrame, time: str = "year") -> DataFrame:
                        F.when(F.col(time) < F.col("fold_year"), F.lit("train")).otherwise(F.lit("validate")).alias("role"))
 
 
-def imputed_folds(targets: DataFrame, split: DataFrame, features=None) -> DataFrame:
-    """Fold rows with features filled by that fold's training means (0 when none)."""
-    features = features or FEATURES
-    rows = split.join(targets, ["country_code", "year"])
-    means = (rows.where(F.col("role") == "train").groupBy("fold_year")
-             .agg(*[F.avg(c).alias(f"_m_{c}") for c in features], F.avg(LABEL).alias("_mean_label")))
-    filled = rows.join(means, "fold_year")
-    return filled.select("fold_year", "role", "country_code", "year", LABEL,
-                         F.col("gdp_pc_growth").alias("_last_value"), "_mean_label",
-                         *[F.coalesce(F.col(c), F.col(f"_m_{c}"), F.lit(0.0)).alias(c) for c in features])
-
-
 def fill_with_means(df: DataFrame, means_source: DataFrame, features=None) -> DataFrame:
     """Fill features of ``df`` with means computed on ``means_source`` (0 when none)."""
     features = features or FEATURES
@@ -87,39 +76,76 @@ def pipeline(name: str, features=None) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator(name)])
 
 
-def _fold_predictions(folds: DataFrame, fold_year: int, models) -> list[DataFrame]:
-    train = folds.where((F.col("fold_year") == fold_year) & (F.col("role") == "train"))
-    valid = folds.where((F.col("fold_year") == fold_year) & (F.col("role") == "validate"))
+def fold_means(targets: DataFrame, features=None) -> dict:
+    """Training means of every fold from one per-year aggregate.
+
+    Fold ``v`` trains on years before ``v``, so its means are cumulative sums
+    and counts over the earlier years. The aggregate has one row per year, so
+    the folds' means (and training sizes) come without materialising any fold.
+    Returns ``{fold_year: {"rows": n, "means": {col: mean or None}}}``.
+    """
+    features = features or FEATURES
+    cols = list(dict.fromkeys([*features, LABEL]))
+    per_year = (targets.groupBy("year")
+                .agg(F.count(F.lit(1)).alias("_rows"),
+                     *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_n_{c}") for c in cols])
+                .orderBy("year").collect())
+    out, rows, sums, counts = {}, 0, {c: 0.0 for c in cols}, {c: 0 for c in cols}
+    for r in per_year:
+        out[r["year"]] = {"rows": rows, "means": {c: (sums[c] / counts[c] if counts[c] else None) for c in cols}}
+        rows += r["_rows"]
+        for c in cols:
+            sums[c] += r[f"_s_{c}"] or 0.0
+            counts[c] += r[f"_n_{c}"]
+    return out
+
+
+def filled(df: DataFrame, means: dict, features=None) -> DataFrame:
+    """Features filled with the given means (0 where a mean is missing)."""
+    features = features or FEATURES
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(means.get(c)).cast("double"), F.lit(0.0))
+                           for c in features})
+
+
+def _fold_predictions(targets: DataFrame, fold_year: int, stats: dict, models) -> list[DataFrame]:
+    means = stats["means"]
+    train = filled(targets.where(F.col("year") < fold_year), means)
+    valid = filled(targets.where(F.col("year") == fold_year), means)
     out = []
-    keep = ["fold_year", "country_code", "year", LABEL]
+    keep = ["country_code", "year", LABEL]
+    mean_label = F.lit(means.get(LABEL)).cast("double")
+    raw_growth = targets.where(F.col("year") == fold_year).select("country_code", "year", F.col(spec.TARGET_SOURCE).alias("_last_value"))
     for name in models:
         if name == "last_value":
-            pred = valid.select(*keep, F.coalesce("_last_value", "_mean_label").alias("prediction"))
+            pred = raw_growth.join(valid.select(*keep), ["country_code", "year"]).select(
+                *keep, F.coalesce("_last_value", mean_label).alias("prediction"))
         else:
-            fitted = pipeline(name).fit(train)
-            pred = fitted.transform(valid).select(*keep, "prediction")
-        out.append(pred.withColumn("model", F.lit(name)))
+            pred = pipeline(name).fit(train).transform(valid).select(*keep, "prediction")
+        out.append(pred.select(F.lit(fold_year).cast("long").alias("fold_year"), *keep, "prediction",
+                               F.lit(name).alias("model"), F.lit(stats["rows"]).cast("long").alias("n_train")))
     return out
 
 
 def fold_predictions(targets: DataFrame, models=None, threads: int = FOLD_THREADS) -> DataFrame:
-    """Validation predictions of every model on every fold, plus fold sizes."""
+    """Validation predictions of every model on every fold, with each fold's training size.
+
+    Each fold reads the target table with a year filter; no fold is
+    materialised. Folds are fitted concurrently from a small thread pool.
+    """
     models = models or MODELS
-    split = temporal_split(targets)
-    folds = imputed_folds(targets, split).persist()
-    fold_years = [r[0] for r in split.select("fold_year").distinct().orderBy("fold_year").collect()]
+    stats = fold_means(targets)
+    fold_years = sorted(stats)[1:]
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        parts = list(pool.map(lambda v: _fold_predictions(folds, v, models), fold_years))
+        parts = list(pool.map(lambda v: _fold_predictions(targets, v, stats[v], models), fold_years))
     preds = [p for fold in parts for p in fold]
     if not preds:
-        schema = "fold_year bigint, country_code string, year bigint, target double, prediction double, model string"
-        return targets.sparkSession.createDataFrame([], schema.replace("target", LABEL))
-    stacked = reduce(DataFrame.unionByName, preds)
-    sizes = split.groupBy("fold_year").agg(F.count_if(F.col("role") == "train").alias("n_train"))
-    return stacked.join(sizes, "fold_year")
+        schema = (f"fold_year bigint, country_code string, year bigint, {LABEL} double, prediction double, "
+                  "model string, n_train bigint")
+        return targets.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, preds)
 
 
-MODEL_VERSION = "v1"  # bump when models or their settings change, so stored predictions are not reused
+MODEL_VERSION = "v2"  # bump when models or their settings change, so stored predictions are not reused
 
 
 def fingerprint(targets: DataFrame) -> str:
