@@ -19,8 +19,9 @@ DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Number of evenly spaced quantiles that stand in for a group's distribution
-# when approximating percent ranks (resolution 1 / SPLITS of the rows).
-RANK_SPLITS = 1000
+# when approximating percent ranks: resolution 1 / 200 of the rows, so with the
+# sketch error a score is within 0.51 points of the exact one.
+RANK_SPLITS = 200
 
 
 def approx_distinct(df: DataFrame, group_by, column: str, rsd: float = DISTINCT_RSD,

@@ -249,11 +249,15 @@ def feature_importance(targets: DataFrame, model: str) -> DataFrame:
 
 
 def baseline_metrics(targets: DataFrame) -> DataFrame:
-    """Last-value forecast errors per validation fold (rows with current growth)."""
-    split = temporal_split(targets).where(F.col("role") == "validate")
-    rows = split.join(targets, ["country_code", "year"]).where(F.col("gdp_pc_growth").isNotNull())
+    """Last-value forecast errors per validation fold (rows with current growth).
+
+    Fold ``v`` validates on the target rows of year ``v``, for every year but
+    the first, so the rows are read directly without building the folds.
+    """
+    first = targets.agg(F.min("year")).first()[0]
+    rows = targets.where((F.col("year") > F.lit(first)) & F.col("gdp_pc_growth").isNotNull())
     err = F.col("gdp_pc_growth") - F.col(LABEL)
-    return rows.groupBy("fold_year").agg(
+    return rows.groupBy(F.col("year").alias("fold_year")).agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
