@@ -3,11 +3,15 @@
 Staging models stay views (registered as temporary views); the other four are
 written as Parquet tables by full overwrite and read back, so each downstream
 model starts from the stored table rather than recomputing its parents, and
-lineage is cut at every table. A rerun after a stop rewrites every table whole.
+lineage is cut at every table. The tables are bucketed by country: the feature
+and target windows and the declared key checks then read them without a
+shuffle. A rerun after a stop rewrites every table whole.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,23 +23,44 @@ VIEW_MODELS = ["stg_country", "stg_indicators"]
 ORDER = VIEW_MODELS + TABLE_MODELS
 
 
-def _write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _write_table(df: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Overwrite a model table at ``path`` and read it back.
+
+    With ``buckets`` the table is bucketed and sorted by ``country_code``
+    (registered in the session catalog under a name derived from the path), so
+    later per-country windows and per-key groupings read it without a shuffle.
+    """
+    spark = df.sparkSession
+    if not buckets:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    name = "model_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    # Hash-partitioning into as many partitions as buckets sends each bucket to
+    # one task, so every bucket is one file instead of one file per task.
+    (df.repartition(buckets, "country_code").write.mode("overwrite")
+     .bucketBy(buckets, "country_code").sortBy("country_code", "year")
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
 
 
 def materialize_models(raw_indicators_long: DataFrame, raw_country_dim: DataFrame, target_dir: str,
                        strategy: str = DEFAULT_STRATEGY) -> dict:
-    """Build all six models; returns the stored tables and views by name."""
+    """Build all six models; returns the stored tables and views by name.
+
+    The four tables are bucketed by country, which is the partitioning the
+    feature and target windows and the declared key checks need.
+    """
+    spark = raw_indicators_long.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stg_c = models.stg_country(raw_country_dim)
     stg_i = models.stg_indicators(raw_indicators_long)
     stg_c.createOrReplaceTempView("stg_country")
     stg_i.createOrReplaceTempView("stg_indicators")
     root = target_dir.rstrip("/")
-    wide = _write_table(models.int_country_year_wide(stg_i), f"{root}/int_country_year_wide")
-    features = _write_table(models.int_country_year_features(wide), f"{root}/int_country_year_features")
-    targets = _write_table(models.mart_targets(features), f"{root}/mart_targets")
-    mart = _write_table(models.mart_risk_scores(wide, strategy=strategy), f"{root}/mart_risk_scores")
+    wide = _write_table(models.int_country_year_wide(stg_i), f"{root}/int_country_year_wide", buckets)
+    features = _write_table(models.int_country_year_features(wide), f"{root}/int_country_year_features", buckets)
+    targets = _write_table(models.mart_targets(features), f"{root}/mart_targets", buckets)
+    mart = _write_table(models.mart_risk_scores(wide, strategy=strategy), f"{root}/mart_risk_scores", buckets)
     return {"stg_country": stg_c, "stg_indicators": stg_i, "int_country_year_wide": wide,
             "int_country_year_features": features, "mart_targets": targets, "mart_risk_scores": mart}
 
