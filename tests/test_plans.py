@@ -49,3 +49,18 @@ def test_top_k_and_dedupe_limit_before_the_shuffle(spark, small_dir):
     for name in ("dedupe_latest_per_key",):
         plan = _plan(getattr(jobs, name)(spark, small_dir))
         assert plan.count("WindowGroupLimit") >= 2, name
+
+
+def test_bucketed_model_tables_need_no_shuffle(spark, small_dir):
+    import tempfile
+
+    from indicata.plans import checks, models, refresh
+    from indicata.sources import tables
+
+    target = tempfile.mkdtemp(prefix="models-")
+    m = refresh.materialize_models(tables.read_indicators(spark, small_dir), tables.read_countries(spark, small_dir),
+                                   target)
+    assert "Exchange" not in _plan(models.int_country_year_features(m["int_country_year_wide"]))
+    assert "Exchange" not in _plan(models.mart_targets(m["int_country_year_features"]))
+    key_check = checks.model_checks("t", m["mart_targets"], ["country_code", "year"], ["country_code", "year"])
+    assert "Exchange hashpartitioning" not in _plan(key_check)
