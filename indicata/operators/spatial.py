@@ -14,7 +14,7 @@ a first-level cell holding more than ``DENSE_CELL`` points first climb a ladder
 starting at a few metres, so a tight cluster of many distinct points is split
 into small cells instead of being compared pair by pair. Identical
 coordinates are collapsed first, so a location shared by many entities costs
-one row. Each level's leftover queries are checkpointed to the shared folder,
+one row. Each level's settled rows are checkpointed to the shared folder,
 which keeps lineage short and survives executor loss.
 """
 
@@ -92,17 +92,21 @@ def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
         dense = _cells(queries, h0).join(occupancy.where(F.col("_occ") > dense_cell),
                                          ["_cx", "_cy", "_cz"], "left_semi")
         dense = checkpoint(dense.select(*queries.columns))
+        open_dense = dense.count()
         h = finest_cell
-        while h < h0 and not dense.isEmpty():
-            done, dense = _settle(dense, cands, h, final=False)
+        while h < h0 and open_dense:
+            done, dense, n_done = _settle(dense, cands, h, final=False)
             settled.append(done)
+            open_dense -= n_done
             h *= growth
         queries = checkpoint(queries.join(_settled_keys(settled), "_k1", "left_anti"))
+    open_queries = queries.count()
     h = h0
-    while not queries.isEmpty():
+    while open_queries:
         final = h >= 2.0
-        done, queries = _settle(queries, cands, h, final)
+        done, queries, n_done = _settle(queries, cands, h, final)
         settled.append(done)
+        open_queries -= n_done
         if final:
             break
         h *= growth
@@ -125,7 +129,7 @@ def _settled_keys(parts) -> DataFrame:
 def _settle(queries: DataFrame, cands: DataFrame, h: float, final: bool):
     """Compare queries with the points of their 27 neighbour cells at grid size ``h``.
 
-    Returns (settled rows, queries still open), both checkpointed. A query is
+    Returns (settled rows, queries still open, number settled). A query is
     settled when its best candidate is within chord ``h`` (or at the last level).
     """
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
@@ -148,6 +152,8 @@ def _settle(queries: DataFrame, cands: DataFrame, h: float, final: bool):
     best = (pairs.groupBy("_k1", "_lat", "_lon")
             .agg(F.min(F.struct("_km", "_ck", "_chord")).alias("_b"))
             .select("_k1", "_lat", "_lon", "_b._km", "_b._ck", "_b._chord"))
+    # One materialisation per level: the settled rows. The open queries are the
+    # previous ones less those, a short chain over materialised tables.
     done = checkpoint(best if final else best.where(F.col("_chord") <= F.lit(h)))
-    remaining = checkpoint(queries.join(done.select("_k1"), "_k1", "left_anti"))
-    return done, remaining
+    remaining = queries.join(done.select("_k1"), "_k1", "left_anti")
+    return done, remaining, done.count()
