@@ -12,35 +12,51 @@ table is partitioned by load) whole partitions outside the load are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import utc_timestamp
 
 
-def _ts_literal(value):
-    return F.lit(value) if value is not None else None
+def _is_timestamp(df: DataFrame, col: str) -> bool:
+    return dict(df.dtypes).get(col, "").startswith("timestamp")
+
+
+def timestamp_literal(micros: int) -> Column:
+    """An instant given in epoch microseconds, as a foldable timestamp literal.
+
+    Load times travel as integers, never as Python datetimes, so no session or
+    machine time zone (or daylight-saving gap) can shift them.
+    """
+    return F.timestamp_micros(F.lit(int(micros)))
 
 
 def greatest_value(df: DataFrame, col: str, upper_bound=None):
-    """Greatest value of a column, optionally among values not after a bound."""
+    """Greatest value of a column, optionally among values not after a bound.
+
+    For a timestamp column the result is a literal Column (or None).
+    """
     src = df.select(col)
     if upper_bound is not None:
         src = src.where(F.col(col) <= upper_bound)
+    if _is_timestamp(df, col):
+        micros = src.agg(F.unix_micros(F.max(col))).first()[0]
+        return None if micros is None else timestamp_literal(micros)
     return src.agg(F.max(col)).first()[0]
 
 
 def newest_loads(df: DataFrame, n: int = 2, ts: str = "load_ts") -> list:
-    """The ``n`` greatest distinct load times, newest first (a bounded top-n)."""
-    rows = df.select(ts).where(F.col(ts).isNotNull()).distinct().orderBy(F.col(ts).desc()).limit(n).collect()
-    return [r[0] for r in rows]
+    """The ``n`` greatest distinct load times, newest first, as literal Columns (a bounded top-n)."""
+    micros = F.unix_micros(F.col(ts)).alias("_us")
+    rows = df.select(micros).where(F.col("_us").isNotNull()).distinct().orderBy(F.col("_us").desc()).limit(n).collect()
+    return [timestamp_literal(r[0]) for r in rows]
 
 
 def rows_of_load(df: DataFrame, load_value, ts: str = "load_ts") -> DataFrame:
-    """Rows whose load time equals ``load_value``; none when it is None."""
+    """Rows whose load time equals ``load_value`` (a value or Column); none when it is None."""
     if load_value is None:
         return df.where(F.lit(False))
-    return df.where(F.col(ts) == F.lit(load_value))
+    return df.where(F.col(ts) == (load_value if isinstance(load_value, Column) else F.lit(load_value)))
 
 
 def latest_snapshot(df: DataFrame, ts: str = "load_ts") -> DataFrame:

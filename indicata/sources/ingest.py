@@ -244,10 +244,11 @@ def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFr
         manifest = spark.read.parquet(f"{root}/{MANIFEST}").where(F.col("table_name") == table)
     except Exception:
         return spark.createDataFrame([], schema)
-    newest = manifest.agg(F.max("load_ts")).first()[0]
+    newest = manifest.agg(F.unix_micros(F.max("load_ts"))).first()[0]
     if newest is None:
         return spark.createDataFrame([], schema)
-    runs = [r[0] for r in manifest.where(F.col("load_ts") == F.lit(newest)).select("run_id").distinct().collect()]
+    runs = [r[0] for r in manifest.where(F.col("load_ts") == F.timestamp_micros(F.lit(newest)))
+            .select("run_id").distinct().collect()]
     stored = spark.read.parquet(f"{root}/{table}").where(F.col("run_id").isin(runs))
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicata.operators.snapshot import timestamp_literal
 from indicata.plans import models
 from indicata.settings import checkpoint
 from indicata.sources import ingest
@@ -82,10 +83,10 @@ def ingest_closed_runs(spark: SparkSession, state_dir: str, target_dir: str, clo
     if close_all:
         closing = spans.select("run_id")
     else:
-        newest_start = spans.agg(F.max("_first")).first()[0]
+        newest_start = spans.agg(F.unix_micros(F.max("_first"))).first()[0]
         if newest_start is None:
             return
-        closing = spans.where(F.col("_last") < F.lit(newest_start)).select("run_id")
+        closing = spans.where(F.col("_last") < timestamp_literal(newest_start)).select("run_id")
     closing = checkpoint(closing)
     if closing.isEmpty():
         return
@@ -126,18 +127,19 @@ def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: s
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         manifest = _read_or_none(spark, manifest_path)
-        newest = manifest.agg(F.max("load_ts")).first()[0] if manifest is not None else None
-        fresh = batch if newest is None else batch.where(F.col("load_ts") >= F.lit(newest))
+        newest = manifest.agg(F.unix_micros(F.max("load_ts"))).first()[0] if manifest is not None else None
+        fresh = batch if newest is None else batch.where(F.col("load_ts") >= timestamp_literal(newest))
         fresh = checkpoint(fresh)
         fresh.write.mode("append").partitionBy("run_id").parquet(rows_path)
         fresh.select("run_id", "load_ts").distinct().write.mode("append").parquet(manifest_path)
         manifest = _read_or_none(spark, manifest_path)
         if manifest is None:
             return
-        top = manifest.agg(F.max("load_ts")).first()[0]
+        top = manifest.agg(F.unix_micros(F.max("load_ts"))).first()[0]
         if top is None:
             return
-        runs = [r[0] for r in manifest.where(F.col("load_ts") == F.lit(top)).select("run_id").distinct().collect()]
+        runs = [r[0] for r in manifest.where(F.col("load_ts") == timestamp_literal(top))
+                .select("run_id").distinct().collect()]
         stored = spark.read.parquet(rows_path).where(F.col("run_id").isin(runs))
         panel = models.int_country_year_wide(models.stg_indicators(stored))
         panel.write.mode("overwrite").parquet(panel_path)
