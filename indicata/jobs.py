@@ -73,10 +73,20 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the 27 declared checks over freshly built models; write and return the report."""
+    """Run the 27 declared checks over the six models; write and return the report.
+
+    The models are built in one plan per model; the two that feed others (the
+    wide panel and the features) are materialised once, the rest are checked
+    as they are computed.
+    """
     ind, dim = _raw(spark, data_dir)
     out = new_output_dir(spark, "quality")
-    built = refresh.materialize_models(ind, dim, f"{out}/models")
+    stg_c, stg_i = models.stg_country(dim), models.stg_indicators(ind)
+    wide = checkpoint(models.int_country_year_wide(stg_i))
+    features = checkpoint(models.int_country_year_features(wide))
+    built = {"stg_country": stg_c, "stg_indicators": stg_i, "int_country_year_wide": wide,
+             "int_country_year_features": features, "mart_targets": models.mart_targets(features),
+             "mart_risk_scores": models.mart_risk_scores(wide)}
     checks.declared_checks(built).coalesce(1).write.mode("overwrite").parquet(f"{out}/quality_report")
     return spark.read.parquet(f"{out}/quality_report")
 
