@@ -577,3 +577,8 @@ def risk_band_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetched run and endpoint: latency quantiles, timeouts and retries sent to another host."""
     return ingest.fetch_latency_summary(tables.read_pages(spark, data_dir))
+
+
+def panel_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year, missing panel cells and how many carrying the previous row forward would fill."""
+    return reports.panel_fill_audit(_wide(spark, data_dir))

@@ -348,3 +348,25 @@ def risk_band_stability(raw_indicators_long: DataFrame, strategy: str = DEFAULT_
         F.count_if(n < o).alias("safer"),
         F.count_if((F.col("_new") != F.col("_old")) & (o.isNull() | n.isNull())).alias("coverage_changed"),
     ).withColumn("share_unchanged", F.col("unchanged") / F.col("compared"))
+
+
+def panel_fill_audit(wide: DataFrame, indicators=None) -> DataFrame:
+    """Per indicator and year: missing cells, and how many a carry-forward would fill.
+
+    A missing cell is fillable when the same country's previous existing row
+    (however many years back) has a value for that indicator. One window per
+    country gives every indicator's previous value; the counts are one grouped
+    aggregate over the unpivoted cells.
+    """
+    indicators = indicators or spec.INDICATOR_NAMES
+    w = Window.partitionBy("country_code").orderBy("year")
+    prev = wide.select("country_code", "year", *indicators,
+                       *[F.lag(c).over(w).alias(f"_prev_{c}") for c in indicators])
+    cells = prev.select("year", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("indicator"), F.col(c).isNull().alias("_missing"),
+                 F.col(f"_prev_{c}").isNotNull().alias("_fillable"))
+        for c in indicators])).alias("_c")).select("year", "_c.*")
+    return cells.groupBy("year", "indicator").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_missing")).alias("missing"),
+        F.count_if(F.col("_missing") & F.col("_fillable")).alias("fillable"))
