@@ -449,9 +449,7 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every fetched run into new landing tables; rows appended per run and table."""
     target = new_output_dir(spark, "landing")
-    report = ingest.ingest_runs(tables.read_pages(spark, data_dir), target)
-    report.write.mode("overwrite").parquet(f"{target}/_ingest_report")
-    return spark.read.parquet(f"{target}/_ingest_report")
+    return ingest.ingest_runs(tables.read_pages(spark, data_dir), target)
 
 
 def _append_only(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
