@@ -1,0 +1,46 @@
+-- Missing panel cells per indicator and year, and those the previous existing row would fill.
+with w as (with stg as (
+    select country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where load_ts = (select max(load_ts) from raw_indicators_long) and country_iso3 is not null
+)
+select country_code, year,
+           max(case when indicator_code = 'NY.GDP.PCAP.KD.ZG' then value end) as gdp_pc_growth,
+           max(case when indicator_code = 'NY.GDP.MKTP.KD.ZG' then value end) as gdp_growth,
+           max(case when indicator_code = 'FP.CPI.TOTL.ZG' then value end) as inflation,
+           max(case when indicator_code = 'GC.DOD.TOTL.GD.ZS' then value end) as gov_debt_gdp,
+           max(case when indicator_code = 'DT.DOD.DECT.GN.ZS' then value end) as ext_debt_gni,
+           max(case when indicator_code = 'DT.TDS.DECT.EX.ZS' then value end) as debt_service_exports,
+           max(case when indicator_code = 'FI.RES.TOTL.MO' then value end) as reserves_months_imports,
+           max(case when indicator_code = 'SL.UEM.TOTL.ZS' then value end) as unemployment,
+           max(case when indicator_code = 'NE.TRD.GNFS.ZS' then value end) as trade_gdp,
+           max(case when indicator_code = 'BX.KLT.DINV.WD.GD.ZS' then value end) as fdi_inflows_gdp,
+           max(case when indicator_code = 'IT.NET.USER.ZS' then value end) as internet_users,
+           max(date_loaded) as date_loaded
+    from stg group by country_code, year
+),
+p as (
+    select year, gdp_pc_growth, gdp_growth, inflation, gov_debt_gdp, ext_debt_gni, debt_service_exports, reserves_months_imports, unemployment, trade_gdp, fdi_inflows_gdp, internet_users,
+           lag(gdp_pc_growth) over w as p_gdp_pc_growth,
+           lag(gdp_growth) over w as p_gdp_growth,
+           lag(inflation) over w as p_inflation,
+           lag(gov_debt_gdp) over w as p_gov_debt_gdp,
+           lag(ext_debt_gni) over w as p_ext_debt_gni,
+           lag(debt_service_exports) over w as p_debt_service_exports,
+           lag(reserves_months_imports) over w as p_reserves_months_imports,
+           lag(unemployment) over w as p_unemployment,
+           lag(trade_gdp) over w as p_trade_gdp,
+           lag(fdi_inflows_gdp) over w as p_fdi_inflows_gdp,
+           lag(internet_users) over w as p_internet_users
+    from w window w as (partition by country_code order by year)
+),
+cells as (
+    select year, unnest(['gdp_pc_growth', 'gdp_growth', 'inflation', 'gov_debt_gdp', 'ext_debt_gni', 'debt_service_exports', 'reserves_months_imports', 'unemployment', 'trade_gdp', 'fdi_inflows_gdp', 'internet_users']) as indicator, unnest([gdp_pc_growth is null, gdp_growth is null, inflation is null, gov_debt_gdp is null, ext_debt_gni is null, debt_service_exports is null, reserves_months_imports is null, unemployment is null, trade_gdp is null, fdi_inflows_gdp is null, internet_users is null]) as missing_cell,
+           unnest([gdp_pc_growth is null and p_gdp_pc_growth is not null, gdp_growth is null and p_gdp_growth is not null, inflation is null and p_inflation is not null, gov_debt_gdp is null and p_gov_debt_gdp is not null, ext_debt_gni is null and p_ext_debt_gni is not null, debt_service_exports is null and p_debt_service_exports is not null, reserves_months_imports is null and p_reserves_months_imports is not null, unemployment is null and p_unemployment is not null, trade_gdp is null and p_trade_gdp is not null, fdi_inflows_gdp is null and p_fdi_inflows_gdp is not null, internet_users is null and p_internet_users is not null]) as fillable_cell
+    from p
+)
+select year, indicator, count(*) as rows, count(*) filter (where missing_cell) as missing,
+       count(*) filter (where fillable_cell) as fillable
+from cells group by year, indicator

@@ -1,0 +1,69 @@
+-- Band moves between the marts of the two newest loads, per year.
+with v as (with stg as (
+    select load_ts, country_iso3 as country_code, year, indicator_code, indicator_name,
+           case when isnan(value) then null else value end as value,
+           cast(timezone('UTC', load_ts) as date) as date_loaded
+    from raw_indicators_long
+    where country_iso3 is not null
+), wide as (
+    select load_ts, country_code, year,
+           max(case when indicator_code = 'NY.GDP.PCAP.KD.ZG' then value end) as gdp_pc_growth,
+           max(case when indicator_code = 'NY.GDP.MKTP.KD.ZG' then value end) as gdp_growth,
+           max(case when indicator_code = 'FP.CPI.TOTL.ZG' then value end) as inflation,
+           max(case when indicator_code = 'GC.DOD.TOTL.GD.ZS' then value end) as gov_debt_gdp,
+           max(case when indicator_code = 'DT.DOD.DECT.GN.ZS' then value end) as ext_debt_gni,
+           max(case when indicator_code = 'DT.TDS.DECT.EX.ZS' then value end) as debt_service_exports,
+           max(case when indicator_code = 'FI.RES.TOTL.MO' then value end) as reserves_months_imports,
+           max(case when indicator_code = 'SL.UEM.TOTL.ZS' then value end) as unemployment,
+           max(case when indicator_code = 'NE.TRD.GNFS.ZS' then value end) as trade_gdp,
+           max(case when indicator_code = 'BX.KLT.DINV.WD.GD.ZS' then value end) as fdi_inflows_gdp,
+           max(case when indicator_code = 'IT.NET.USER.ZS' then value end) as internet_users,
+           max(date_loaded) as date_loaded
+    from stg group by load_ts, country_code, year
+), scored as (
+    select load_ts, country_code, year, date_loaded,
+           case when inflation is not null then 100 * percent_rank() over (partition by load_ts, year order by inflation asc nulls first) end as inflation_score,
+           case when gov_debt_gdp is not null then 100 * percent_rank() over (partition by load_ts, year order by gov_debt_gdp asc nulls first) end as gov_debt_score,
+           case when ext_debt_gni is not null then 100 * percent_rank() over (partition by load_ts, year order by ext_debt_gni asc nulls first) end as ext_debt_score,
+           case when debt_service_exports is not null then 100 * percent_rank() over (partition by load_ts, year order by debt_service_exports asc nulls first) end as debt_service_score,
+           case when reserves_months_imports is not null then 100 * (1 - percent_rank() over (partition by load_ts, year order by reserves_months_imports asc nulls first)) end as reserves_score
+    from wide
+), blocks as (
+    select *,
+           (inflation_score is not null)::bigint + (gov_debt_score is not null)::bigint as internal_components,
+           (ext_debt_score is not null)::bigint + (debt_service_score is not null)::bigint
+               + (reserves_score is not null)::bigint as external_components
+    from scored
+), means as (
+    select *,
+           case when internal_components > 0 then (coalesce(inflation_score, 0) + coalesce(gov_debt_score, 0)) / internal_components end as risk_internal_score,
+           case when external_components > 0 then (coalesce(ext_debt_score, 0) + coalesce(debt_service_score, 0) + coalesce(reserves_score, 0)) / external_components end as risk_external_score,
+           internal_components + external_components as overall_components
+    from blocks
+), overall as (
+    select *,
+           case when (risk_internal_score is not null)::int + (risk_external_score is not null)::int > 0
+                then (coalesce(risk_internal_score, 0) + coalesce(risk_external_score, 0))
+                     / ((risk_internal_score is not null)::int + (risk_external_score is not null)::int) end as risk_overall_score
+    from means
+)
+select load_ts, country_code, year, date_loaded, internal_components, external_components,
+       risk_internal_score, risk_external_score, overall_components, risk_overall_score,
+       case when overall_components < 3 then null when risk_overall_score >= 70 then 1 else 0 end::bigint as high_risk_flag,
+       case when overall_components < 3 then 'Insufficient data' when risk_overall_score >= 70 then 'High'
+            when risk_overall_score >= 40 then 'Medium' else 'Low' end as risk_band
+from overall
+),
+loads as (select distinct load_ts from raw_indicators_long order by load_ts desc limit 2),
+n as (select country_code, year, risk_band from v where load_ts = (select max(load_ts) from loads)),
+o as (select country_code, year, risk_band from v
+      where load_ts = (select min(load_ts) from loads) and (select count(*) from loads) = 2),
+b as (select n.year, n.risk_band as nb, o.risk_band as ob,
+             case n.risk_band when 'Low' then 1 when 'Medium' then 2 when 'High' then 3 end as nr,
+             case o.risk_band when 'Low' then 1 when 'Medium' then 2 when 'High' then 3 end as orank
+      from n join o on n.country_code = o.country_code and n.year = o.year)
+select year, count(*) as compared, count(*) filter (where nb = ob) as unchanged,
+       count(*) filter (where nr > orank) as riskier, count(*) filter (where nr < orank) as safer,
+       count(*) filter (where nb <> ob and (nr is null or orank is null)) as coverage_changed,
+       (count(*) filter (where nb = ob)) / count(*) as share_unchanged
+from b group by year
