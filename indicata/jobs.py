@@ -552,12 +552,14 @@ def mart_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch-log rows ingested as a stream; the observation rows appended in the end."""
-    return ingest_stream.stream_ingest_pages(spark, tables.table_path(data_dir, tables.PAGES_TABLE), new_output_dir(spark, "stream-landing"))
+    return ingest_stream.stream_ingest_pages(spark, tables.table_path(data_dir, tables.PAGES_TABLE),
+                                             new_output_dir(spark, "stream-landing"))
 
 
 def stream_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest-load wide panel maintained while observation loads stream in."""
-    return ingest_stream.stream_latest_panel(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE), new_output_dir(spark, "stream-panel"))
+    return ingest_stream.stream_latest_panel(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE),
+                                             new_output_dir(spark, "stream-panel"))
 
 
 # ------------------------------------------------------------------ feed diagnostics

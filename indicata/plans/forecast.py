@@ -43,11 +43,11 @@ def temporal_split(targets: DataFrame, time: str = "year") -> DataFrame:
         return targets.sparkSession.createDataFrame(
             [], "fold_year bigint, country_code string, year bigint, role string")
     fold_years = years.where(F.col(time) > F.lit(first)).select(F.col(time).alias("fold_year"))
-    rows = targets.select("country_code", time,
-                          F.explode(F.sequence(F.greatest(F.col(time), F.lit(first + 1)), F.lit(last))).alias("fold_year"))
+    folds = F.sequence(F.greatest(F.col(time), F.lit(first + 1)), F.lit(last))
+    rows = targets.select("country_code", time, F.explode(folds).alias("fold_year"))
     rows = rows.join(fold_years, "fold_year", "left_semi")
-    return rows.select("fold_year", "country_code", F.col(time).alias("year"),
-                       F.when(F.col(time) < F.col("fold_year"), F.lit("train")).otherwise(F.lit("validate")).alias("role"))
+    role = F.when(F.col(time) < F.col("fold_year"), F.lit("train")).otherwise(F.lit("validate"))
+    return rows.select("fold_year", "country_code", F.col(time).alias("year"), role.alias("role"))
 
 
 def fill_with_means(df: DataFrame, means_source: DataFrame, features=None) -> DataFrame:
@@ -114,7 +114,8 @@ def _fold_predictions(targets: DataFrame, fold_year: int, stats: dict, models) -
     out = []
     keep = ["country_code", "year", LABEL]
     mean_label = F.lit(means.get(LABEL)).cast("double")
-    raw_growth = targets.where(F.col("year") == fold_year).select("country_code", "year", F.col(spec.TARGET_SOURCE).alias("_last_value"))
+    raw_growth = (targets.where(F.col("year") == fold_year)
+                  .select("country_code", "year", F.col(spec.TARGET_SOURCE).alias("_last_value")))
     for name in models:
         if name == "last_value":
             pred = raw_growth.join(valid.select(*keep), ["country_code", "year"]).select(
