@@ -178,3 +178,18 @@ def test_equality_equals_two_subtracts(spark, rows_a, rows_b):
     gb = key((r.k, r.v) for r in got.where("which_diff = 'b_minus_a'").collect())
     assert ga == key((r.k, r.v) for r in a.subtract(b).collect())
     assert gb == key((r.k, r.v) for r in b.subtract(a).collect())
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sampled_from(["a", "b", "c", None]), max_size=15),
+       st.lists(st.sampled_from(["a", "b", "d", None]), max_size=15))
+def test_cardinality_equality_equals_two_subtracts(spark, left, right):
+    from pyspark.sql import functions as F
+
+    a = spark.createDataFrame([(v,) for v in left], "x string")
+    b = spark.createDataFrame([(v,) for v in right], "y string")
+    got = Counter(map(tuple, q.cardinality_equality(a, "x", b, "y").collect()))
+    ca = a.groupBy("x").agg(F.count(F.lit(1)).alias("num_rows"))
+    cb = b.groupBy(F.col("y").alias("x")).agg(F.count(F.lit(1)).alias("num_rows"))
+    expected = Counter(map(tuple, ca.subtract(cb).collect())) + Counter(map(tuple, cb.subtract(ca).collect()))
+    assert got == expected
