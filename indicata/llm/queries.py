@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import simhash
+from indicata.llm import line_dedup, packing, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def bpe_ranks() -> str:
+    """Path of the byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group, to keep one text of each group."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), bpe_ranks())
+    return pieces.select("doc_id", "start", F.expr("octet_length(token_ids) div 4").alias("length"),
+                         F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the three-line passages that occur earlier, with its number of lines before and removed."""
+    cut = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return cut.select("row.doc_id", "row.text", "n_lines", "n_removed")
