@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import line_dedup, packing, simhash
+from indicata.llm import line_dedup, line_quality, packing, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,12 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that occur earlier, with its number of lines before and removed."""
     cut = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
     return cut.select("row.doc_id", "row.text", "n_lines", "n_removed")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out to measure the model."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = line_quality.fit_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
