@@ -23,7 +23,7 @@ from indicata.llm.lines import FEATURES, line_features
 
 #: Labelled documents that a fit uses at most; those with the smallest hashed ids.
 SAMPLE_DOCS = 3000
-STEPS, ROUNDS, RATE, PENALTY = 120, 2, 0.1, 1e-4
+STEPS, ROUNDS, RATE, PENALTY = 150, 2, 0.1, 1e-4
 
 
 def with_neighbours(features: np.ndarray, per_text: np.ndarray) -> np.ndarray:
@@ -85,9 +85,9 @@ def fit_chain(features: np.ndarray, per_text: np.ndarray, good: np.ndarray) -> L
     inner = np.ones(len(x), bool)
     inner[np.cumsum(per_text) - per_text] = False
     text_label = np.repeat(good, per_text)
-    labels, model = text_label.astype(int), None
-    for _ in range(ROUNDS):
-        values, slow, fast = np.zeros(x.shape[1] + 4), 0.0, 0.0
+    labels, values = text_label.astype(int), np.zeros(x.shape[1] + 4)
+    for _ in range(ROUNDS if len(x) else 0):
+        slow, fast = 0.0, 0.0
         seen = np.zeros((2, 2))
         np.add.at(seen, (labels[:-1][inner[1:]], labels[1:][inner[1:]]), 1)
         for step in range(1, STEPS + 1):
@@ -95,17 +95,16 @@ def fit_chain(features: np.ndarray, per_text: np.ndarray, good: np.ndarray) -> L
             slope = np.concatenate(((labels - p) @ x, (seen - pairs).ravel())) / len(x) - PENALTY * values
             slow, fast = 0.9 * slow + 0.1 * slope, 0.99 * fast + 0.01 * slope**2
             values = values + RATE * (slow / (1 - 0.9**step)) / (np.sqrt(fast / (1 - 0.99**step)) + 1e-8)
-        model = LineModel(values[:-4], values[-4:].reshape(2, 2))
         labels = np.where(text_label == 1, 1, p > 0.5).astype(int)
-    return model
+    return LineModel(values[:-4], values[-4:].reshape(2, 2))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality") -> LineModel:
     """Fit the model to at most SAMPLE_DOCS labelled documents; the driver receives the features of their lines only.
 
-    Rows without an id, a text or a label of 0 or 1 are left out. Raises
-    ValueError unless both labels occur.
+    Rows without an id, a text or a label of 0 or 1 are left out. Without any
+    labelled document the model scores every text 0.5.
     """
 
     def describe(batches):
@@ -118,11 +117,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
               .orderBy(F.xxhash64("id"), "good").limit(SAMPLE_DOCS))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     rows = texts.join(F.broadcast(chosen), "id").select("text", "good").mapInArrow(describe, "good int, lines binary").toPandas()
-    if set(rows["good"]) != {0, 1}:
-        raise ValueError("both good and bad documents are needed")
     rows = rows.sort_values(["good", "lines"])
     lines = [np.frombuffer(b, np.float32).reshape(-1, len(FEATURES)) for b in rows["lines"]]
-    return fit_chain(np.vstack(lines), np.array([len(f) for f in lines]), rows["good"].to_numpy())
+    return fit_chain(np.vstack([np.zeros((0, len(FEATURES)), np.float32), *lines]), np.array([len(f) for f in lines], int), rows["good"].to_numpy(int))
 
 
 def quality_score(text: Column, model: LineModel) -> Column:

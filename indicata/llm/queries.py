@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import line_dedup, line_quality, packing, simhash
+from indicata.llm import language, line_dedup, line_quality, mixing, packing, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = line_quality.fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out to measure the model."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents of the training mixture: small sources are read up to four times, the largest one once."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), repeat_limit=4.0)
+    return mixed.select("row.doc_id", "row.source", "tokens", "epoch", "place")
