@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import language, line_dedup, line_quality, mixing, packing, simhash
+from indicata.llm import language, line_dedup, line_quality, mixing, packing, simhash, surrogates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of the training mixture: small sources are read up to four times, the largest one once."""
     mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), repeat_limit=4.0)
     return mixed.select("row.doc_id", "row.source", "tokens", "epoch", "place")
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data; the key comes from PSEUDONYM_KEY, or is drawn for this run."""
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    replaced = surrogates.replace_personal_data(_table(spark, data_dir, "documents"), key)
+    return replaced.select("row.doc_id", "row.text", "n_replaced")
