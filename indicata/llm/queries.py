@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import language, line_dedup, line_quality, mixing, packing, simhash, surrogates
+from indicata.llm import language, line_dedup, line_quality, mixing, packing, passage_dedup, simhash, surrogates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     replaced = surrogates.replace_personal_data(_table(spark, data_dir, "documents"), key)
     return replaced.select("row.doc_id", "row.text", "n_replaced")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier document repeats in passages of fifty words, and a digest of the rest."""
+    cut = passage_dedup.drop_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
