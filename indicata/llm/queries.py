@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import language, line_dedup, line_quality, mixing, packing, passage_dedup, simhash, surrogates
+from indicata.llm import language, line_dedup, line_quality, mixing, packing, passage_dedup, simhash, surrogates, topk, vector_dedup, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,17 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document an earlier document repeats in passages of fifty words, and a digest of the rest."""
     cut = passage_dedup.drop_repeated_passages(_table(spark, data_dir, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors that score highest against every fiftieth vector, components counted in 256ths."""
+    scaled = F.transform(F.col("embedding"), lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    usable = F.when(vectors.is_finite(F.col("embedding")), scaled).alias("vector")
+    found = topk.top_inner_products(_table(spark, data_dir, "embeddings").select("vec_id", usable), F.col("vec_id") % 50 == 0, 5, "vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding, to keep one vector of each group."""
+    found = vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), id_col="vec_id", vector_col="embedding")
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
