@@ -39,8 +39,9 @@ def ngram_profile(texts: pa.Array) -> np.ndarray:
     pair = folded[:-2] | folded[1:-1] << 8
     text = np.repeat(np.arange(len(ends), dtype=np.int64) * BUCKETS, np.diff(ends, prepend=0))
     counts = np.zeros(len(ends) * BUCKETS, np.int64)
-    for gram in (pair, pair | folded[2:] << 16):
-        seen = pair != 0x2020
+    seen = pair != 0x2020
+    for gram, beyond in ((pair, 1), (pair | folded[2:] << 16, 2)):
+        seen[np.maximum(ends - beyond, 0)] = False  # there an n-gram would run into the next text
         counts += np.bincount(text[seen] + ((gram[seen] * np.uint32(0x9E3779B1)) >> 20), minlength=len(counts))
     profile = np.sqrt(counts.reshape(-1, BUCKETS)).astype(np.float32)
     return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1)

@@ -84,7 +84,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_col: str
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     chosen = fine.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").toPandas()["vector"]
     size = len(chosen.iloc[0]) if len(chosen) else 0
-    pivots = np.array([v for v in chosen if len(v) == size], float).reshape(-1, size)
+    pivots = np.array([v for v in chosen if len(v) == size], float).reshape(-1, max(size, 1))
 
     @F.arrow_udf("struct<pivot: int, away: double, norm: double>")
     def place(x: pa.Array) -> pa.Array:
