@@ -106,12 +106,13 @@ def url_path(url) -> Column:
 
 
 def url_parameter(url, name: str) -> Column:
-    """Text after the first 'name=' up to '&'; NULL when absent or empty.
+    """Text after the first 'name=' up to '&' or the end; NULL when absent or empty.
 
     A plain substring match without decoding, as in the text rules above.
     """
-    value = F.split_part(F.split_part(_col(url), F.lit(name + "="), F.lit(2)), F.lit("&"), F.lit(1))
-    return F.nullif(value, F.lit(""))
+    start = F.instr(_col(url), name + "=")
+    rest = F.substring(_col(url), start + len(name) + 1, F.lit(2**31 - 1))
+    return F.when(start > 0, F.nullif(F.split_part(rest, F.lit("&"), F.lit(1)), F.lit("")))
 
 
 # ---------------------------------------------------------------- time
@@ -139,15 +140,19 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+WHOLE_NUMBER = r"^\s*([+-]?\d+)(\.0*)?\s*$"
+
+
 def to_number(c) -> Column:
-    """Text or number to double; unparseable, empty and NaN become NULL."""
-    return nan_to_null(_col(c).cast("string").try_cast("double"))
+    """Text or number to double; NaN, infinity and text that is no decimal number become NULL."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def to_whole_number(c) -> Column:
     """Text to bigint when it is a whole number (e.g. '2021' or '2021.0'), else NULL."""
-    d = to_number(c)
-    return F.when(d == F.floor(d), d.cast("bigint"))
+    return F.regexp_extract(_col(c).cast("string"), WHOLE_NUMBER, 1).try_cast("bigint")
 
 
 def coerce_numeric(df, types: dict):

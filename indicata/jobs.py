@@ -456,12 +456,15 @@ def _append_only(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     api = tables.read_pages(spark, data_dir)
     target = new_output_dir(spark, "landing")
     prepared = ingest.prepare(api)
-    if table == tables.COUNTRY_TABLE:
-        rows, schema = ingest.country_rows(api, prepared=prepared), tables.COUNTRY_SCHEMA
-    else:
-        rows, schema = ingest.observation_rows(api, prepared=prepared), tables.INDICATORS_SCHEMA
-    ingest.append_new_runs(rows, f"{target}/{table}", schema)
-    return ingest.read_landing(spark, f"{target}/{table}", schema)
+    rows_of = ingest.country_rows if table == tables.COUNTRY_TABLE else ingest.observation_rows
+    ingest.write_runs(rows_of(api, prepared=prepared), target, table)
+    ingest.record_runs(prepared["outcomes"], target, [table])
+    return ingest.read_landing(spark, target, table)
+
+
+def fetch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both endpoints of a saved feed fetched page by page and each run appended as one load; pages, retries and rows."""
+    return ingest.ingest_saved_feed(tables.read_table(spark, data_dir, tables.FEED_TABLE), new_output_dir(spark, "landing"))
 
 
 def ingest_country_pages(spark: SparkSession, data_dir: str) -> DataFrame:

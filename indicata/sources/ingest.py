@@ -6,59 +6,40 @@ dimension entity of the same run (a left-semi join), stamp every row with the
 run's ``run_id`` and ``load_ts`` (its earliest fetch), and append.
 
 A run is appended only when every page was counted and every country item has
-an id; otherwise it appends nothing to either table. Appends are idempotent per
-table: runs already present in the target (by ``run_id``) are skipped, so a
-restart after a stop between the two appends completes the run without
-repeating it. Country rows are appended before observation rows.
+an id; otherwise it appends nothing to either table.
 
 Landing tables are written partitioned by ``run_id``: one folder per load, so
-reading one load (the staging layer's newest-load filter) prunes the others.
+reading one load (the staging layer's newest-load filter) prunes the others. A
+run's folders are overwritten whole, country rows before observation rows, and
+one small write to the loads manifest then records both. Readers see recorded
+runs only. A stop at any point before that record leaves nothing visible, and
+the next ingest writes the run again.
 """
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indicata.functions.columns import url_host
+from indicata.functions.columns import to_whole_number, url_host
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint
 from indicata.sources import pages as pg
-from indicata.sources.tables import COUNTRY_SCHEMA, COUNTRY_TABLE, INDICATORS_SCHEMA, INDICATORS_TABLE
+from indicata.sources.tables import COUNTRY_SCHEMA, COUNTRY_TABLE, INDICATORS_SCHEMA, INDICATORS_TABLE, SCHEMAS
 
 
 # ------------------------------------------------------------------ ingest steps
 
-def stamp_load(df: DataFrame, run_id: str, load_ts) -> DataFrame:
-    """Stamp every row with one run id and one load time (literals, not per-row values)."""
-    return df.withColumns({"run_id": F.lit(run_id).cast("string"), "load_ts": F.lit(load_ts).cast("timestamp")})
-
-
-def drop_missing_keys(df: DataFrame, keys=("country_iso3", "year", "indicator_code")) -> DataFrame:
-    """Drop rows with a NULL in any key column ('' is not NULL)."""
-    return df.dropna(subset=list(keys))
-
-
 def exclude_aggregates(df: DataFrame, region_id: str = "_region_id") -> DataFrame:
     """Drop dimension rows whose region id is exactly the text 'NA' (a missing id is kept)."""
     return df.where(~F.col(region_id).eqNullSafe(F.lit("NA")))
 
 
-def select_indicators(df: DataFrame, codes=None, start_year: int = spec.START_YEAR,
-                      end_year: int = spec.END_YEAR) -> DataFrame:
-    """Keep the listed codes (exact text) in the inclusive year range."""
-    return df.where(F.col("indicator_code").isin(list(codes or spec.PANEL_CODES))
-                    & F.col("year").between(start_year, end_year))
-
-
-def keep_known_entities(facts: DataFrame, dim: DataFrame, key: str = "country_iso3", by=("run_id",)) -> DataFrame:
-    """Facts whose entity (exact text) has a dimension row, within the same run."""
-    return facts.join(dim.select(*by, key).distinct(), [*by, key], "left_semi")
-
-
 def prepare(api_pages: DataFrame) -> dict:
     """Parse a fetch log once: attempts, counted item texts, parsed items, run outcomes.
 
@@ -99,10 +80,9 @@ def country_rows(api_pages: DataFrame, outcomes: DataFrame | None = None, prepar
 def _classified_observations(prepared: dict, outcomes: DataFrame, codes, start_year: int,
                              end_year: int) -> DataFrame:
     parsed = prepared["observations"].join(outcomes.where(F.col("ok")).select("run_id", "load_ts"), "run_id")
-    known = (country_rows(None, outcomes, prepared).select("run_id", F.col("country_iso3").alias("_known"))
-             .distinct().withColumn("_is_known", F.lit(True)))
-    joined = parsed.join(known, (parsed["run_id"] == known["run_id"]) &
-                         (parsed["country_iso3"] == known["_known"]), "left").drop(known["run_id"])
+    known = (country_rows(None, outcomes, prepared).select("run_id", "country_iso3").distinct()
+             .withColumn("_is_known", F.lit(True)))
+    joined = parsed.join(known, ["run_id", "country_iso3"], "left")
     reason = (F.when(F.col("country_iso3").isNull() | F.col("indicator_code").isNull() | F.col("year").isNull(),
                      F.lit("missing_key"))
               .when(~F.col("year").between(start_year, end_year) | ~F.col("indicator_code").isin(list(codes)),
@@ -146,111 +126,132 @@ def enforce_required(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def _existing_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("run_id").distinct()
-    except Exception:
-        return None
+MANIFEST = "_loads"
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("run_id", T.StringType()),
+    T.StructField("load_ts", T.TimestampType()), T.StructField("rows_appended", T.LongType()),
+    T.StructField("recorded", T.LongType()),
+])
 
 
-def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A landing table in schema order; an empty typed table when nothing was appended."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table with its declared types; empty if the path does not exist. Other errors are raised."""
     try:
-        stored = spark.read.parquet(path)
-    except Exception:
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _existing_runs_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The run_id of every stored row; empty when nothing is stored yet."""
-    try:
-        return spark.read.parquet(path).select("run_id")
-    except Exception:
-        return spark.createDataFrame([], "run_id string")
+def recorded_loads(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    """(run_id, load_ts, rows_appended) of the runs that a landing table holds, by their latest record."""
+    rows = read_stored(spark, f"{target_dir.rstrip('/')}/{MANIFEST}", MANIFEST_SCHEMA).where(F.col("table_name") == table)
+    latest = rows.groupBy("run_id").agg(F.max_by(F.struct("load_ts", "rows_appended"), "recorded").alias("_load"))
+    return latest.select("run_id", "_load.*").where(F.col("load_ts").isNotNull())
 
 
-def append_new_runs(rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Append the rows of runs not yet in the table; returns rows appended per run."""
-    spark = rows.sparkSession
-    existing = _existing_runs(spark, path)
-    fresh = rows if existing is None else rows.join(checkpoint(existing), "run_id", "left_anti")
-    checked = enforce_required(fresh, schema)
-    counts = checked.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_appended"))
-    checked.write.mode("append").partitionBy("run_id").parquet(path)
-    return counts
+def read_landing(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    """The recorded runs of a landing table; an empty typed table when nothing was appended."""
+    stored = read_stored(spark, f"{target_dir.rstrip('/')}/{table}", SCHEMAS[table])
+    return stored.join(recorded_loads(spark, target_dir, table).select("run_id"), "run_id", "left_semi").select(SCHEMAS[table].names)
 
 
-def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: int = spec.START_YEAR,
-                end_year: int = spec.END_YEAR) -> DataFrame:
-    """Ingest every run of the fetch log into ``target_dir``; report per run and table.
+def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    """Rows of a landing table's newest load, read through the manifest.
 
-    Country rows are appended first, then observation rows; both share the
-    run's ``run_id`` and ``load_ts``. Failed runs append nothing.
+    The newest ``load_ts`` and its run ids come from the small manifest; the
+    table read is then filtered on the partition column, so only that load's
+    folder is listed and scanned.
     """
-    spark = api_pages.sparkSession
-    prepared = prepare(api_pages)
-    outcomes = checkpoint(prepared["outcomes"])
-    root = target_dir.rstrip("/")
-    results = []
-    for table, rows, schema in (
-            (COUNTRY_TABLE, country_rows(api_pages, outcomes, prepared), COUNTRY_SCHEMA),
-            (INDICATORS_TABLE, observation_rows(api_pages, outcomes, codes, start_year, end_year, prepared),
-             INDICATORS_SCHEMA)):
-        before = _existing_runs(spark, f"{root}/{table}")
-        # Freeze the set of runs stored before this append (it is re-read below).
-        before_ids = checkpoint(before) if before is not None else spark.createDataFrame([], "run_id string")
-        path = f"{root}/{table}"
-        rows = rows.join(before_ids, "run_id", "left_anti")
-        enforced = enforce_required(rows, schema)
-        enforced.write.mode("append").partitionBy("run_id").parquet(path)
-        stored = _existing_runs_rows(spark, path)
-        appended = (stored.join(before_ids, "run_id", "left_anti")
-                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_appended")))
-        results.append(outcomes.select("run_id", "ok", "load_ts").join(appended, "run_id", "left")
-                       .select("run_id", F.lit(table).alias("table_name"),
-                               F.when(F.col("ok"), F.lit("appended")).otherwise(F.lit("failed")).alias("outcome"),
-                               F.coalesce("rows_appended", F.lit(0)).cast("long").alias("rows_appended"),
-                               F.when(F.col("ok"), F.col("load_ts")).alias("load_ts")))
-    report = checkpoint(reduce(DataFrame.unionByName, results))
-    record_loads(report, root)
-    return report
+    loads = recorded_loads(spark, target_dir, table).where("rows_appended > 0")
+    newest = loads.agg(F.max("load_ts").alias("load_ts"))
+    runs = [r[0] for r in loads.join(newest, "load_ts", "left_semi").select("run_id").collect()]
+    stored = read_stored(spark, f"{target_dir.rstrip('/')}/{table}", SCHEMAS[table])
+    return stored.where(F.col("run_id").isin(runs)).select(SCHEMAS[table].names)
 
 
-MANIFEST = "_loads"
+def write_runs(rows: DataFrame, target_dir: str, table: str) -> None:
+    """Write the folders of the runs in ``rows``, replacing earlier ones; readers see them once they are recorded."""
+    (enforce_required(rows, SCHEMAS[table]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{target_dir.rstrip('/')}/{table}"))
 
 
-def record_loads(report: DataFrame, target_dir: str) -> None:
-    """Append one manifest row per appended (table, run): its load time and row count.
+def record_runs(outcomes: DataFrame, target_dir: str, tables_: list[str]) -> DataFrame:
+    """Record all tables of the given runs in one write; returns what was recorded.
 
-    Readers use the manifest to find the newest load without scanning the
-    landing table, then read only that load's ``run_id`` partition.
+    ``outcomes`` has ``run_id``, ``load_ts`` and ``ok``. A failed run is recorded
+    without a load time, which hides rows that an earlier ingest of it left.
     """
-    rows = report.where((F.col("outcome") == "appended") & (F.col("rows_appended") > 0)).select(
-        "table_name", "run_id", "load_ts", "rows_appended")
-    rows.write.mode("append").parquet(f"{target_dir.rstrip('/')}/{MANIFEST}")
+    spark, root = outcomes.sparkSession, target_dir.rstrip("/")
+    parts = []
+    for table in tables_:
+        # Counting by the partition column reads no data, only the files' footers.
+        stored = read_stored(spark, f"{root}/{table}", SCHEMAS[table]).select("run_id")
+        counts = stored.join(outcomes.where("ok").select("run_id"), "run_id", "left_semi").groupBy("run_id").count()
+        parts.append(outcomes.join(counts, "run_id", "left").select(
+            F.lit(table).alias("table_name"), "run_id", F.when(F.col("ok"), F.col("load_ts")).alias("load_ts"),
+            F.when(F.col("ok"), F.coalesce("count", F.lit(0))).otherwise(0).cast("long").alias("rows_appended"),
+            F.lit(time.time_ns()).alias("recorded")))
+    records = checkpoint(reduce(DataFrame.unionByName, parts))
+    records.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    return records
 
 
-def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
-    """Rows of a landing table's newest load, read through the manifest.
+def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: int = spec.START_YEAR,
+                end_year: int = spec.END_YEAR, replace: bool = False) -> DataFrame:
+    """Ingest every run of the fetch log into ``target_dir``; report per run and table.
 
-    The newest ``load_ts`` and its run ids come from the small manifest; the
-    table read is then filtered on the partition column, so only that load's
-    folder is listed and scanned.
+    Both tables' rows share the run's ``run_id`` and ``load_ts``. Failed runs
+    append nothing. Runs that are already recorded add no rows; with ``replace``
+    they are written anew, for runs that have received more pages.
     """
-    root = target_dir.rstrip("/")
-    schema = COUNTRY_SCHEMA if table == COUNTRY_TABLE else INDICATORS_SCHEMA
-    try:
-        manifest = spark.read.parquet(f"{root}/{MANIFEST}").where(F.col("table_name") == table)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    newest = manifest.agg(F.unix_micros(F.max("load_ts"))).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    runs = [r[0] for r in manifest.where(F.col("load_ts") == F.timestamp_micros(F.lit(newest)))
-            .select("run_id").distinct().collect()]
-    stored = spark.read.parquet(f"{root}/{table}").where(F.col("run_id").isin(runs))
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    spark, names = api_pages.sparkSession, [COUNTRY_TABLE, INDICATORS_TABLE]
+    prepared = prepare(api_pages)
+    outcomes = checkpoint(prepared["outcomes"])
+    fresh = outcomes
+    if not replace:
+        fresh = checkpoint(outcomes.join(recorded_loads(spark, target_dir, INDICATORS_TABLE), "run_id", "left_anti"))
+    write_runs(country_rows(api_pages, fresh, prepared), target_dir, COUNTRY_TABLE)
+    write_runs(observation_rows(api_pages, fresh, codes, start_year, end_year, prepared), target_dir, INDICATORS_TABLE)
+    appended = record_runs(fresh, target_dir, names).select("run_id", "table_name", "rows_appended")
+    every = outcomes.withColumn("table_name", F.explode(F.array(*map(F.lit, names))))
+    return every.join(appended, ["run_id", "table_name"], "left").select(
+        "run_id", "table_name", F.when(F.col("ok"), F.lit("appended")).otherwise(F.lit("failed")).alias("outcome"),
+        F.coalesce("rows_appended", F.lit(0)).alias("rows_appended"), F.when(F.col("ok"), F.col("load_ts")).alias("load_ts"))
+
+
+def ingest_saved_feed(feed_pages: DataFrame, target_dir: str, attempts: int = 2) -> DataFrame:
+    """Ingest a saved feed as a fetch would see it; report pages, retries and rows per run and table.
+
+    Every page is requested until an attempt succeeds, ``attempts`` times at
+    most; the nth request gets the answer of attempt n (of several, the one with
+    the smallest ``fetch_id``). The first element of page 1 names the number of
+    pages; a missing page, or a page 1 without that number, fails the run.
+    Pages beyond that number are not fetched.
+    """
+    one = Window.partitionBy("run_id", "endpoint", "page", "attempt").orderBy("fetch_id")
+    answers = feed_pages.where(F.col("attempt").between(1, attempts)).withColumn("_n", F.row_number().over(one)).where("_n = 1").drop("_n")
+    meta = F.get(pg.envelope(F.col("body")), F.lit(0))
+    first = answers.where(pg.is_successful(F.col("status"), F.col("body")) & (F.col("page") == 1))
+    first = first.groupBy("run_id", "endpoint").agg(F.min_by(meta, "attempt").alias("_meta"))
+    named = first.select("run_id", "endpoint", to_whole_number(F.get_json_object("_meta", "$.pages")).alias("pages")).where("pages >= 1")
+    ends = feed_pages.select("run_id").distinct().withColumn("endpoint", F.explode(F.array(F.lit(pg.COUNTRY_ENDPOINT), F.lit(pg.INDICATOR_ENDPOINT))))
+    wanted = ends.join(named, ["run_id", "endpoint"], "left").withColumn("page", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("pages", F.lit(1)))))
+    # A page that nobody answered, and page 1 of an endpoint without a page count, count as failed attempts.
+    asked = wanted.join(answers, ["run_id", "endpoint", "page"], "left")
+    body = F.when(F.col("pages").isNotNull(), F.col("body"))
+    started = F.min("fetched_at").over(Window.partitionBy("run_id"))
+    log = asked.select("fetch_id", "run_id", "endpoint", "url", "page", F.coalesce("attempt", F.lit(1)).alias("attempt"), "status",
+                       F.coalesce("fetched_at", started).alias("fetched_at"), "elapsed_ms", body.alias("body"))
+    report = ingest_runs(log, target_dir)
+    ok = F.max(pg.is_successful(F.col("status"), F.col("body")) & (F.col("attempt") == 1))
+    pages = log.groupBy("run_id", "endpoint", "page").agg(ok.alias("at_once")).groupBy("run_id", "endpoint").agg(
+        F.count("*").alias("pages"), F.count_if(~F.col("at_once")).alias("retried_pages"))
+    table = F.when(F.col("endpoint") == pg.COUNTRY_ENDPOINT, COUNTRY_TABLE).otherwise(INDICATORS_TABLE)
+    counted = lambda c: F.when(F.col("outcome") == "appended", F.col(c)).otherwise(0).alias(c)
+    return report.join(pages.withColumn("table_name", table), ["run_id", "table_name"]).select(
+        "run_id", "table_name", "outcome", counted("pages"), counted("retried_pages"), "rows_appended", "load_ts")
 
 
 def run_report(api_pages: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ Options:
 
 from __future__ import annotations
 
+import hashlib
 import importlib
 import json
 import os
@@ -84,6 +85,22 @@ def is_good(status: int | None, body: str | None) -> bool:
     return True
 
 
+def page_count(body: str) -> int:
+    """The number of pages that a page's first element names; ValueError when it names none."""
+    parsed = json.loads(body)
+    meta = parsed[0] if isinstance(parsed, list) and parsed else None
+    pages = str(meta.get("pages")) if isinstance(meta, dict) else ""
+    if not pages.isdecimal() or int(pages) < 1:
+        raise ValueError("the first page does not say how many pages there are")
+    return int(pages)
+
+
+def attempt_id(run_id: str, endpoint: str, page: int, attempt: int) -> int:
+    """A positive 63-bit id of one attempt, different for every run, endpoint, page and attempt."""
+    digest = hashlib.blake2b(json.dumps([run_id, endpoint, page, attempt]).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big") >> 1
+
+
 def load_fetcher(spec: str | None):
     """The fetch function named ``module:function``, or the built-in one."""
     if not spec:
@@ -132,9 +149,8 @@ class PagedJsonReader(DataSourceReader):
         for _, status, _, _, body in fetch_with_retry(page_url(self.url, self.first), self.attempts,
                                                       self.backoff, self.timeout, load_fetcher(self.fetcher)):
             if is_good(status, body):
-                meta = json.loads(body)[0]
-                return int(meta.get("pages", 1)) if isinstance(meta, dict) else 1
-        return 1
+                return page_count(body)
+        raise ValueError(f"the first page of {self.url} could not be fetched")
 
     def partitions(self):
         return [PagePartition(p) for p in range(self.first, self.first + self.pages)]
@@ -144,7 +160,7 @@ class PagedJsonReader(DataSourceReader):
         fetch = load_fetcher(self.fetcher)
         for attempt, status, started, elapsed, body in fetch_with_retry(url, self.attempts, self.backoff,
                                                                         self.timeout, fetch):
-            fetch_id = partition.page * 1000 + attempt
+            fetch_id = attempt_id(self.run_id, self.endpoint, partition.page, attempt)
             yield (fetch_id, self.run_id, self.endpoint, url, partition.page, attempt, status,
                    started, elapsed, body)
 

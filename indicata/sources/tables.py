@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 INDICATORS_TABLE = "raw_indicators_long"
 COUNTRY_TABLE = "raw_country_dim"
 PAGES_TABLE = "api_pages"
+FEED_TABLE = "feed_pages"
 
 INDICATORS_SCHEMA = T.StructType([
     T.StructField("country_iso3", T.StringType(), False),

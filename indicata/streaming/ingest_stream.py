@@ -5,24 +5,23 @@ Both are Structured Streaming queries over Parquet file sources with
 checkpoint (which may replay the last micro-batch) never loses or repeats a
 load:
 
-* ``stream_ingest_pages`` keeps every fetch attempt it has seen in a state
-  table partitioned by run (deduplicated by ``fetch_id`` on read). A run is
-  closed once a later run has started; closed runs are ingested exactly as
-  the batch ingest does and recorded, so later batches read only open runs.
-  The append skips runs already stored. When the input is exhausted the
-  remaining runs are closed too.
-* ``stream_latest_panel`` appends the rows of loads at least as new as the
-  newest load seen so far (partitioned by run, with a load manifest) and
-  rebuilds the wide panel from the newest load's partitions. An older load
-  arriving late changes nothing.
+* ``stream_ingest_pages`` keeps every fetch attempt it has seen, one folder per
+  micro-batch, and a small table of the time span that each batch adds to a
+  run. A run is due once a later run has started after its last page, or when
+  the input is exhausted; it is then ingested exactly as the batch ingest does.
+  Pages that arrive later make their run due again, and it is written anew.
+* ``stream_latest_panel`` keeps the rows of loads at least as new as the newest
+  load seen so far and rebuilds the wide panel from the newest load. An older
+  load arriving late changes nothing.
+
+Every micro-batch overwrites its own folder, so a replayed one repeats nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicata.operators.snapshot import timestamp_literal
 from indicata.plans import models
@@ -38,60 +37,39 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     filter (file sources watch folders); a folder table is streamed directly.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def _closed_runs(spark: SparkSession, state_dir: str) -> list[str]:
-    """Runs already ingested or failed; one row per run, so the list stays small."""
-    closed = _read_or_none(spark, f"{state_dir}/closed_runs")
-    return [] if closed is None else [r[0] for r in closed.select("run_id").distinct().collect()]
+SPANS_SCHEMA = "run_id string, first timestamp, last timestamp, batch long"
+INGESTED_SCHEMA = "run_id string, batch long"
 
 
-def _open_pages(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Seen attempts of runs not yet closed (partition-pruned by run), deduplicated."""
-    seen = _read_or_none(spark, f"{state_dir}/seen_pages")
-    if seen is None:
-        return None
-    closed = _closed_runs(spark, state_dir)
-    if closed:
-        seen = seen.where(~F.col("run_id").isin(closed))
-    return seen.dropDuplicates(["fetch_id"])
+def ingest_due_runs(spark: SparkSession, state_dir: str, target_dir: str, all_runs: bool = False) -> None:
+    """Ingest every run with new pages that a later run has followed (or all runs with new pages).
 
-
-def ingest_closed_runs(spark: SparkSession, state_dir: str, target_dir: str, close_all: bool = False) -> None:
-    """Ingest every open run that can no longer receive pages (or all open runs).
-
-    A run is closed once a later run has started. Closed runs are recorded, so
-    later micro-batches read only the pages of open runs. If a stop falls
-    between the ingest and the record, the next batch ingests the run again and
-    the append skips what is already stored.
+    How far a run was ingested is recorded afterwards. A stop in between makes
+    it due again, and the ingest replaces what it had written.
     """
-    seen = _open_pages(spark, state_dir)
-    if seen is None:
-        return
-    spans = seen.groupBy("run_id").agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
-    if close_all:
-        closing = spans.select("run_id")
-    else:
-        newest_start = spans.agg(F.unix_micros(F.max("_first"))).first()[0]
-        if newest_start is None:
-            return
-        closing = spans.where(F.col("_last") < timestamp_literal(newest_start)).select("run_id")
-    closing = checkpoint(closing)
-    if closing.isEmpty():
+    spans = ingest.read_stored(spark, f"{state_dir}/spans", _schema(SPANS_SCHEMA))
+    runs = spans.groupBy("run_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("batch").alias("batch"))
+    done = ingest.read_stored(spark, f"{state_dir}/ingested", _schema(INGESTED_SCHEMA)).groupBy("run_id").agg(F.max("batch").alias("upto"))
+    due = runs.join(done, "run_id", "left").where(F.col("upto").isNull() | (F.col("batch") > F.col("upto")))
+    if not all_runs:
+        due = due.join(runs.agg(F.max("first").alias("newest")), F.col("last") < F.col("newest"), "left_semi")
+    due = checkpoint(due.select("run_id", "batch"))
+    if due.isEmpty():
         return
-    ingest.ingest_runs(seen.join(closing, "run_id", "left_semi"), target_dir)
-    closing.write.mode("append").parquet(f"{state_dir}/closed_runs")
+    seen = ingest.read_stored(spark, f"{state_dir}/seen_pages", PAGES_SCHEMA)
+    ingest.ingest_runs(seen.join(due, "run_id", "left_semi"), target_dir, replace=True)
+    due.write.mode("append").parquet(f"{state_dir}/ingested")
+
+
+def _schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
 
 
 def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
@@ -100,48 +78,44 @@ def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
     state = f"{target_dir}/_stream_state"
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").partitionBy("run_id").parquet(f"{state}/seen_pages")
-        ingest_closed_runs(spark, state, target_dir)
+        path = f"{state}/seen_pages/batch={epoch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        span = spark.read.schema(PAGES_SCHEMA).parquet(path).groupBy("run_id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        span.withColumn("batch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(f"{state}/spans")
+        ingest_due_runs(spark, state, target_dir)
 
     query = (stream_table(spark, pages_path, PAGES_SCHEMA, max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    ingest_closed_runs(spark, state, target_dir, close_all=True)
-    return ingest.read_landing(spark, f"{target_dir}/{INDICATORS_TABLE}", INDICATORS_SCHEMA)
+    ingest_due_runs(spark, state, target_dir, all_runs=True)
+    return ingest.read_landing(spark, target_dir, INDICATORS_TABLE)
 
 
 def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: str,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Keep the newest-load wide panel under ``target_dir`` while loads stream in.
 
-    Rows of loads at least as new as the newest seen are appended to a state
-    table partitioned by ``run_id``, with one manifest row per (run, load).
-    Each batch finds the newest load in the manifest and rebuilds the panel
-    from that load's partitions only, so state reads stay one load wide.
+    Rows of loads at least as new as the newest seen, and as the newest of
+    their own batch, are kept. Each batch rebuilds the panel from the newest
+    load, which the Parquet statistics of ``load_ts`` separate from older ones.
     """
     state = f"{target_dir}/_stream_state"
-    rows_path, manifest_path = f"{state}/newest_rows", f"{state}/loads"
     panel_path = f"{target_dir}/int_country_year_wide"
 
+    def kept() -> DataFrame:
+        return ingest.read_stored(spark, f"{state}/rows", INDICATORS_SCHEMA)
+
+    def newest(rows: DataFrame) -> int | None:
+        return rows.agg(F.unix_micros(F.max("load_ts"))).first()[0]
+
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        manifest = _read_or_none(spark, manifest_path)
-        newest = manifest.agg(F.unix_micros(F.max("load_ts"))).first()[0] if manifest is not None else None
-        fresh = batch if newest is None else batch.where(F.col("load_ts") >= timestamp_literal(newest))
-        fresh = checkpoint(fresh)
-        fresh.write.mode("append").partitionBy("run_id").parquet(rows_path)
-        fresh.select("run_id", "load_ts").distinct().write.mode("append").parquet(manifest_path)
-        manifest = _read_or_none(spark, manifest_path)
-        if manifest is None:
-            return
-        top = manifest.agg(F.unix_micros(F.max("load_ts"))).first()[0]
+        top = max((t for t in (newest(batch), newest(kept())) if t is not None), default=None)
         if top is None:
             return
-        runs = [r[0] for r in manifest.where(F.col("load_ts") == timestamp_literal(top))
-                .select("run_id").distinct().collect()]
-        stored = spark.read.parquet(rows_path).where(F.col("run_id").isin(runs))
-        panel = models.int_country_year_wide(models.stg_indicators(stored))
+        batch.where(F.col("load_ts") >= timestamp_literal(top)).write.mode("overwrite").parquet(f"{state}/rows/batch={epoch_id}")
+        panel = models.int_country_year_wide(models.stg_indicators(kept().where(F.col("load_ts") == timestamp_literal(top))))
         panel.write.mode("overwrite").parquet(panel_path)
 
     query = (stream_table(spark, indicators_path, INDICATORS_SCHEMA, max_files_per_trigger)
@@ -149,7 +123,5 @@ def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: s
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(panel_path)
-    except Exception:
-        return models.int_country_year_wide(models.stg_indicators(spark.createDataFrame([], INDICATORS_SCHEMA)))
+    empty = models.int_country_year_wide(models.stg_indicators(spark.createDataFrame([], INDICATORS_SCHEMA)))
+    return ingest.read_stored(spark, panel_path, empty.schema)

@@ -11,6 +11,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from indicata.sources import ingest, pages
@@ -97,7 +98,7 @@ def test_ingest_is_idempotent(spark):
                      ("run-bad", "raw_country_dim"): ("failed", 0), ("run-bad", "raw_indicators_long"): ("failed", 0)}
     second = {(r.run_id, r.table_name): r.rows_appended for r in ingest.ingest_runs(log, target).collect()}
     assert set(second.values()) == {0}
-    assert spark.read.parquet(os.path.join(target, "raw_indicators_long")).count() == 5
+    assert ingest.read_landing(spark, target, "raw_indicators_long").count() == 5
 
 
 def test_run_report(spark):
@@ -148,20 +149,95 @@ def test_stream_ingest_survives_a_stop_between_runs(spark, small_dir):
     assert first <= sum(batch.values())
 
 
-def test_ingest_steps(spark):
-    facts = spark.createDataFrame([("AAA", 2021, "FP.CPI.TOTL.ZG", "r"), ("", 2021, "FP.CPI.TOTL.ZG", "r"),
-                                   (None, 2021, "FP.CPI.TOTL.ZG", "r"), ("AAA", 2019, "FP.CPI.TOTL.ZG", "r"),
-                                   ("AAA", 2021, "XQ.OTHER", "r")],
-                                  "country_iso3 string, year long, indicator_code string, run_id string")
-    dim = spark.createDataFrame([("AAA", "r", "R1"), ("BBB", "r", "NA"), ("CCC", "r", None)],
-                                "country_iso3 string, run_id string, _region_id string")
-    assert ingest.drop_missing_keys(facts).count() == 4
-    assert ingest.select_indicators(facts).count() == 3
-    assert sorted(r.country_iso3 for r in ingest.exclude_aggregates(dim).collect()) == ["AAA", "CCC"]
-    known = ingest.keep_known_entities(ingest.select_indicators(ingest.drop_missing_keys(facts)), dim)
-    assert [r.country_iso3 for r in known.collect()] == ["AAA"]
-    stamped = ingest.stamp_load(facts, "run-9", T0).select("run_id", "load_ts").distinct().collect()
-    assert [(r.run_id, r.load_ts) for r in stamped] == [("run-9", T0)]
+def test_odd_items_lose_no_neighbours(spark):
+    """A number, a text, a null and an object among good items: each gives a row or a reject."""
+    items = [_obs("AAA", "2021"), 7, "text", None, {"other": 1}, [1], _obs("AAA", "2021d"), _obs("AAA", "2022", value="0x1p3")]
+    rows = [(1, "007", "country", "u", 1, 1, 200, T0, 1, _body([_country("AAA")])),
+            (2, "007", "indicator", "u", 1, 1, 200, T0, 1, _body(items))]
+    log = spark.createDataFrame(rows, PAGES_SCHEMA)
+    assert sorted((r.year, r.value) for r in ingest.observation_rows(log).collect()) == [(2021, 1.5), (2022, None)]
+    rejects = ingest.observation_rejects(log).collect()
+    assert Counter(r.reason for r in rejects) == {"missing_key": 6}
+    assert pages.paged_json_source(log).where("endpoint = 'indicator'").first().item_count == len(items)
+
+
+def test_any_single_json_value_is_a_successful_body(spark):
+    bodies = {"{}": True, "7": True, '"x"': True, "[1, 2]": True, "[1, 2] junk": False, "1, 2": False, "": False, " ": False, "[1": False, None: False}
+    frame = spark.createDataFrame([(b,) for b in bodies], "b string").coalesce(1)
+    assert [r[0] for r in frame.select(pages.is_json(F.col("b"))).collect()] == list(bodies.values())
+
+
+def test_run_ids_stay_text(spark):
+    target = tempfile.mkdtemp(prefix="ingest-")
+    log = _log(spark).where("run_id = 'run-ok'").withColumn("run_id", F.lit("007"))
+    ingest.ingest_runs(log, target)
+    assert {r.run_id for r in ingest.read_newest_load(spark, target, "raw_indicators_long").collect()} == {"007"}
+    assert {r.rows_appended for r in ingest.ingest_runs(log, target).collect()} == {0}
+
+
+@pytest.mark.parametrize("stop", ["first write", "second write", "record"])
+def test_a_stopped_ingest_is_made_good_by_the_next(spark, monkeypatch, stop):
+    target = tempfile.mkdtemp(prefix="ingest-")
+    log, calls, write = _log(spark), [], ingest.write_runs
+
+    def failing(*args):
+        calls.append(args)
+        if stop == ("first write", "second write")[len(calls) - 1]:
+            raise OSError("stopped")
+        write(*args)
+
+    def never(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(ingest, *(("record_runs", never) if stop == "record" else ("write_runs", failing)))
+    with pytest.raises(OSError):
+        ingest.ingest_runs(log, target)
+    monkeypatch.undo()
+    assert ingest.read_landing(spark, target, "raw_indicators_long").count() == 0
+    ingest.ingest_runs(log, target)
+    assert Counter(map(tuple, ingest.read_landing(spark, target, "raw_indicators_long").collect())) == Counter(map(tuple, ingest.observation_rows(log).collect()))
+    assert ingest.read_landing(spark, target, "raw_country_dim").count() == 3
+
+
+def test_one_run_split_over_two_streams(spark):
+    """The second session brings the rest of the run's pages; the result is that of the whole run."""
+    from indicata.streaming.ingest_stream import stream_ingest_pages
+
+    log = _log(spark).where("run_id = 'run-ok'")
+    source, target = tempfile.mkdtemp(prefix="pages-stream-"), tempfile.mkdtemp(prefix="landing-stream-")
+    log.where("page = 1").coalesce(1).write.parquet(f"{source}/part-a")
+    assert stream_ingest_pages(spark, f"{source}/*", target).count() == 4
+    log.where("page > 1").coalesce(1).write.parquet(f"{source}/part-b")
+    final = stream_ingest_pages(spark, f"{source}/*", target).collect()
+    assert Counter(map(tuple, final)) == Counter(map(tuple, ingest.observation_rows(log).collect()))
+    assert stream_ingest_pages(spark, f"{source}/*", target).count() == 5
+
+
+def test_saved_feed_is_fetched_page_by_page(spark):
+    rows, n = [], 0
+
+    def add(run, endpoint, page, attempt, status, body):
+        nonlocal n
+        n += 1
+        rows.append((n, run, endpoint, "u", page, attempt, status, T0 + timedelta(minutes=n), 1, body))
+
+    def meta(items, pages_):
+        return json.dumps([{"pages": pages_}, items])
+
+    for run in ("good", "short", "nameless"):
+        add(run, "country", 1, 1, 200, meta([_country("AAA")], 1 if run != "nameless" else None))
+        add(run, "indicator", 1, 1, 503, None)
+        add(run, "indicator", 1, 2, 200, meta([_obs("AAA", "2021")], 2))
+        if run != "short":
+            add(run, "indicator", 2, 1, 200, meta([_obs("AAA", "2022")], 9))
+            add(run, "indicator", 3, 1, 200, meta([_obs("AAA", "2023")], 9))  # beyond the number of pages
+    log, target = spark.createDataFrame(rows, PAGES_SCHEMA), tempfile.mkdtemp(prefix="feed-")
+    found = {(r.run_id, r.table_name): tuple(r)[2:] for r in ingest.ingest_saved_feed(log, target).collect()}
+    first = T0 + timedelta(minutes=1)
+    assert found[("good", "raw_country_dim")] == ("appended", 1, 0, 1, first)
+    assert found[("good", "raw_indicators_long")] == ("appended", 2, 1, 2, first)
+    assert {v for (run, _), v in found.items() if run != "good"} == {("failed", 0, 0, 0, None)} and len(found) == 6
+    assert {r.rows_appended for r in ingest.ingest_saved_feed(log, target).collect()} == {0}
 
 
 def test_newest_load_read_through_the_manifest(spark):
@@ -173,7 +249,7 @@ def test_newest_load_read_through_the_manifest(spark):
     later = log.where(F.col("run_id") == "run-ok").withColumn("run_id", F.lit("run-ok-2")).withColumn(
         "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
     ingest.ingest_runs(later, target)
-    stored = spark.read.parquet(os.path.join(target, "raw_indicators_long"))
+    stored = ingest.read_landing(spark, target, "raw_indicators_long")
     via_manifest = ingest.read_newest_load(spark, target, "raw_indicators_long")
     assert Counter(map(tuple, via_manifest.collect())) == Counter(
         map(tuple, latest_snapshot(stored).select(*via_manifest.columns).collect()))

@@ -9,6 +9,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from indicata.sources import pages, paged_api
 
 
@@ -66,3 +68,16 @@ def test_injected_fetcher_is_used(spark):
     rows = _read(spark, folder, run_id="r4", pages=2, fetcher="indicata.sources.paged_api:fetch_once").collect()
     assert sorted((r.page, r.attempt, r.status) for r in rows) == [(1, 1, 200), (2, 1, 404), (2, 2, 404)]
     assert paged_api.load_fetcher("os.path:exists") is os.path.exists
+
+
+def test_unknown_page_counts_are_errors(spark):
+    for body in ('[{"page": 1}, []]', "[]", "{}", '[{"pages": 0}, []]'):
+        with pytest.raises(ValueError):
+            paged_api.page_count(body)
+    with pytest.raises(Exception, match="could not be fetched"):
+        _read(spark, _folder([2])).collect()
+
+
+def test_attempt_ids_differ():
+    ids = {paged_api.attempt_id(run, end, page, attempt) for run in "ab" for end in "ci" for page in range(50) for attempt in (1, 2)}
+    assert len(ids) == 400 and min(ids) >= 0
