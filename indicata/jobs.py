@@ -8,10 +8,12 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from indicata.functions import columns as fn
-from indicata.operators import reshape, sketches, snapshot
+from indicata.operators import quality, reshape, sketches, snapshot
 from indicata.plans import checks, forecast, models, refresh, reports
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint, new_output_dir, shared_dir
@@ -67,9 +69,10 @@ def mart_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ refresh and checks
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the six models into a new folder; report materialization and row counts."""
-    ind, dim = _raw(spark, data_dir)
-    return refresh.refresh_models(spark, ind, dim, new_output_dir(spark, "models"))
+    """Rebuild the six models of a data folder, replacing the earlier ones; report materialization and row counts."""
+    target = f"{shared_dir(spark)}/models-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+    return refresh.refresh_models(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE),
+                                  tables.table_path(data_dir, tables.COUNTRY_TABLE), target)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +201,21 @@ def check_fetch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.overlapping_fetches(tables.read_pages(spark, data_dir))
 
 
+DATA_TESTS = [
+    check_not_null, check_unique, check_relationships, check_accepted_values, check_unique_combination,
+    check_expression_is_true, check_relationships_where, check_accepted_range, check_not_accepted_values,
+    check_at_least_one, check_not_constant, check_not_empty_string, check_not_null_proportion, check_recency,
+    check_cardinality_equality, check_equal_rowcount, check_fewer_rows_than, check_equality, check_sequential_years,
+    check_fetch_overlap,
+]
+
+
+def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures and status of all twenty data tests, each counted by its own formula; written as a table."""
+    report = checks.report_failures({test.__name__: test(spark, data_dir) for test in DATA_TESTS})
+    return _stored(report, f"{new_output_dir(spark, 'quality')}/data_test_report")
+
+
 # ------------------------------------------------------------------ snapshots and loads
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +263,12 @@ def year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.year_series(tables.read_indicators(spark, data_dir))
 
 
+def fetch_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts of the fetch log whose id does not follow the next lower one, a sign of lost rows."""
+    gaps = quality.sequential_values(tables.read_pages(spark, data_dir), "fetch_id")
+    return gaps.withColumnRenamed("_previous", "previous_fetch_id")
+
+
 def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct indicator codes, most frequent first, with their positions."""
     return reports.column_values(tables.read_indicators(spark, data_dir), "indicator_code")
@@ -529,7 +553,7 @@ def mart_ml_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "forecast")
     board = _leaderboard(spark, targets, out)
     best = forecast.winner(board)
-    if best != "last_value":
+    if best not in (None, "last_value"):
         forecast.refit_and_score(targets, features, best, model_path=f"{out}/winning_model")
     return board
 

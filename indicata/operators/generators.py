@@ -6,7 +6,7 @@ shuffle and no join.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +27,12 @@ def periods_between(datepart: str, start, end) -> int:
     unit = datepart.lower()
     s = start if isinstance(start, datetime) else datetime.combine(start, datetime.min.time())
     e = end if isinstance(end, datetime) else datetime.combine(end, datetime.min.time())
-    if unit == "day":
-        return (e.date() - s.date()).days
-    if unit == "week":
-        return ((e.date() - s.date()).days) // 7
-    if unit == "month":
-        return (e.year - s.year) * 12 + (e.month - s.month)
-    if unit == "quarter":
-        return (e.year - s.year) * 4 + ((e.month - 1) // 3 - (s.month - 1) // 3)
-    if unit == "year":
-        return e.year - s.year
-    seconds = {"hour": 3600, "minute": 60, "second": 1}[unit]
-    return int((e - s).total_seconds() // seconds)
+    if unit in ("month", "quarter", "year"):
+        months = {"month": 1, "quarter": 3, "year": 12}[unit]
+        return (12 * e.year + e.month - 1) // months - (12 * s.year + s.month - 1) // months
+    epoch = datetime(1, 1, 1, tzinfo=s.tzinfo)  # a Monday, so that weeks start on Mondays
+    length = timedelta(**{f"{unit}s": 1})
+    return (e - epoch) // length - (s - epoch) // length
 
 
 def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> DataFrame:

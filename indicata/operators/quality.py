@@ -2,6 +2,8 @@
 
 Each check takes tables and returns a DataFrame of violations: an empty result
 means the check passes; the number of violation rows is the failure count.
+Checks that compare row counts return all groups instead; ``FAILURES`` says how
+their failures add up.
 
 Checks that group (unique, counts per group) aggregate partially before they
 shuffle, so a hot key costs one row per task, not one row per occurrence.
@@ -13,10 +15,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import utc_timestamp
+from indicata.operators.ranking import with_beside
+
+
+#: How many failures the rows of a check stand for, where it is not one each.
+FAILURES = {
+    "equal_rowcount": "sum(diff_count)",
+    "fewer_rows_than": "sum(row_count_delta)",
+    "equality": "count(*) + abs(count_if(which_diff = 'a_minus_b') - count_if(which_diff = 'b_minus_a'))",
+}
 
 
 def _cond(c) -> Column:
@@ -162,27 +173,21 @@ def recency(model: DataFrame, field: str, datepart: str, interval: int, as_of=No
 
 # ------------------------------------------------------------ two-table checks
 
-def _one_sided(a: DataFrame, b: DataFrame, cols) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``a`` missing from ``b`` and of ``b`` missing from ``a`` (sets, NULL equals NULL).
+def _differences(a: DataFrame, b: DataFrame, cols) -> DataFrame:
+    """Distinct rows found on one side only, tagged ``which_diff`` (NULL equals NULL, NaN equals NaN).
 
-    One full outer join instead of two set differences, so each side is
-    computed once.
+    One grouping over both sides instead of two set differences or joins.
     """
-    left = a.select(*[F.col(c).alias(f"_a_{c}") for c in cols], F.lit(True).alias("_in_a"))
-    right = b.select(*[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
-    cond = reduce(lambda x, y: x & y, [F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in cols])
-    joined = left.join(right, cond, "full")
-    only_a = joined.where(F.col("_in_b").isNull()).select(*[F.col(f"_a_{c}").alias(c) for c in cols])
-    only_b = joined.where(F.col("_in_a").isNull()).select(*[F.col(f"_b_{c}").alias(c) for c in cols])
-    return only_a, only_b
+    both = a.select(*cols, F.lit("a_minus_b").alias("which_diff")).unionByName(b.select(*cols, F.lit("b_minus_a").alias("which_diff")))
+    sides = both.groupBy(*cols).agg(F.min("which_diff").alias("which_diff"), F.max("which_diff").alias("_other"))
+    return sides.where("which_diff = _other").drop("_other")
 
 
 def cardinality_equality(model: DataFrame, column_name: str, to: DataFrame, field: str) -> DataFrame:
     """(value, num_rows) pairs found on one side only, compared as sets."""
     a = model.groupBy(F.col(column_name).alias(column_name)).agg(F.count(F.lit(1)).alias("num_rows"))
     b = to.groupBy(F.col(field).alias(column_name)).agg(F.count(F.lit(1)).alias("num_rows"))
-    only_a, only_b = _one_sided(a, b, [column_name, "num_rows"])
-    return only_a.unionByName(only_b)
+    return _differences(a, b, [column_name, "num_rows"]).drop("which_diff")
 
 
 def _counts(df: DataFrame, group_by, name: str, suffix: str) -> DataFrame:
@@ -254,15 +259,11 @@ def equality(model: DataFrame, compare_model: DataFrame, compare_columns=None, e
         for c in cols:
             e = F.col(c)
             if precision and types.get(c) in ("double", "float"):
-                e = F.when(F.isnan(e), e).otherwise(
-                    F.round(e.cast("decimal(38,9)"), precision).cast("double"))
+                e = F.round(e, precision)
             exprs.append(e.alias(c))
         return df.select(*exprs)
 
-    a, b = project(model).distinct(), project(compare_model).distinct()
-    only_a, only_b = _one_sided(a, b, cols)
-    return (only_a.withColumn("which_diff", F.lit("a_minus_b"))
-            .unionByName(only_b.withColumn("which_diff", F.lit("b_minus_a"))))
+    return _differences(project(model), project(compare_model), cols)
 
 
 # ------------------------------------------------------------ ordered checks
@@ -273,18 +274,18 @@ def sequential_values(model: DataFrame, column_name: str, interval=1, datepart:
 
     Rows are ordered by the column within each group; the first row passes and
     a repeated value fails. Without a group the whole table is one ordered
-    sequence, which Spark evaluates in a single task; group when you can.
+    sequence, which is checked slice by slice in many tasks.
     """
     groups = list(group_by_columns)
-    w = Window.partitionBy(*groups).orderBy(column_name)
-    prev = F.lag(column_name).over(w)
+    rows = model.select(*dict.fromkeys([*groups, *keep, column_name]))
+    ordered = with_beside(rows, [column_name], column_name, groups)
     c = F.col(column_name)
     if datepart:
         expected = F.timestamp_add(datepart, F.lit(interval), F.col("_previous"))
     else:
         expected = F.col("_previous") + F.lit(interval)
-    return (model.select(*groups, *[k for k in keep if k not in groups], c, prev.alias("_previous"))
-            .where(F.col("_previous").isNotNull() & ~(c == expected)))
+    ordered = ordered.select(*rows.columns, F.col(f"_beside.{column_name}").alias("_previous"))
+    return ordered.where(F.col("_previous").isNotNull() & ~(c == expected))
 
 
 def mutually_exclusive_ranges(model: DataFrame, lower_bound_column: str, upper_bound_column: str,
@@ -301,11 +302,10 @@ def mutually_exclusive_ranges(model: DataFrame, lower_bound_column: str, upper_b
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     part_expr = F.col(parts[0]) if len(parts) == 1 else (F.struct(*parts) if parts else F.lit(None))
     lower, upper = F.col(lower_bound_column), F.col(upper_bound_column)
-    w = Window.partitionBy(*parts).orderBy(lower, upper)
-    w_all = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    base = model.select(part_expr.alias("partition_by_col"), lower.alias("lower_bound"), upper.alias("upper_bound"),
-                        F.lead(lower).over(w).alias("next_lower_bound"),
-                        (F.count(F.lit(1)).over(w_all) == 1).alias("is_last_record"))
+    base = model.select(part_expr.alias("partition_by_col"), lower.alias("lower_bound"), upper.alias("upper_bound"))
+    base = with_beside(base, ["lower_bound", "upper_bound"], "lower_bound", ["partition_by_col"] if parts else [], ahead=True)
+    base = base.select("partition_by_col", "lower_bound", "upper_bound", F.col("_beside.lower_bound").alias("next_lower_bound"),
+                       F.col("_beside").isNull().alias("is_last_record"))
     lb, ub, nlb = F.col("lower_bound"), F.col("upper_bound"), F.col("next_lower_bound")
     width_ok = (lb <= ub) if zero_length_range_allowed else (lb < ub)
     gap_ok = {"not_allowed": ub == nlb, "allowed": ub <= nlb, "required": ub < nlb}[gaps]

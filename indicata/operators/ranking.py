@@ -14,11 +14,6 @@ task:
 4. add each slice's offset, computed from a table with one row per
    (group, slice), which is tiny;
 5. join the counts back to the rows on (group, value).
-
-The plain window is kept as ``strategy="window"``: it is the better plan when
-every group fits comfortably in one task, and tests check the two agree. The
-default ``strategy="auto"`` materialises the input, sizes its largest group and
-picks the window up to ``AUTO_WINDOW_MAX_ROWS`` rows, the range plan beyond.
 """
 
 from __future__ import annotations
@@ -28,13 +23,6 @@ from pyspark.sql import functions as F
 
 from indicata.settings import checkpoint
 
-STRATEGIES = ("range", "window")
-DEFAULT_STRATEGY = "auto"
-# Largest group the ``auto`` strategy still ranks with a plain window (one task
-# sorts it); larger groups take the range plan.
-AUTO_WINDOW_MAX_ROWS = 2_000_000
-
-
 def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols) -> Column:
     cond = None
     for c in cols:
@@ -80,21 +68,13 @@ def rank_counts(keys: DataFrame, partition_cols, order_col: str, weight_col: str
                          (F.col("_offset") + F.col("_local")).alias("_before"), "_group_rows")
 
 
-def rows_before(df: DataFrame, partition_cols, order_col: str, strategy: str = "range",
-                descending: bool = False, num_slices: int | None = None) -> DataFrame:
+def rows_before(df: DataFrame, partition_cols, order_col: str, descending: bool = False,
+                num_slices: int | None = None) -> DataFrame:
     """Add ``_before`` (rows of the group strictly before) and ``_group_rows``.
 
-    ``rank() - 1`` and ``count(*)`` over ``Window.partitionBy(partition_cols)``,
-    computed either by that window or by the range plan described above.
+    Equal to ``rank() - 1`` and ``count(*)`` over ``Window.partitionBy(partition_cols)``.
     """
     partition_cols = list(partition_cols)
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}")
-    order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_first()
-    if strategy == "window":
-        w = Window.partitionBy(*partition_cols).orderBy(order)
-        return (df.withColumn("_before", (F.rank().over(w) - 1).cast("long"))
-                .withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*partition_cols))))
     keys = df.groupBy(*partition_cols, order_col).agg(F.count(F.lit(1)).alias("_w"))
     counts = rank_counts(keys, partition_cols, order_col, "_w", descending, num_slices).alias("_rk")
     base = df.alias("_df")
@@ -102,14 +82,30 @@ def rows_before(df: DataFrame, partition_cols, order_col: str, strategy: str = "
     return base.join(counts, cond, "inner").select("_df.*", "_rk._before", "_rk._group_rows")
 
 
+def with_beside(df: DataFrame, order_cols, value: str, groups=(), ahead: bool = False) -> DataFrame:
+    """Add ``_beside``: a struct with ``value`` of the previous (or next) row in order; NULL if there is none.
+
+    With ``groups`` the order is that of each group. Without, the table is
+    range-partitioned, every slice looks at its own rows, and the row beyond a
+    slice's edge comes from a table with one row per slice.
+    """
+    held, shift = F.struct(value), F.lead if ahead else F.lag
+    if groups:
+        return df.withColumn("_beside", shift(held).over(Window.partitionBy(*groups).orderBy(*order_cols)))
+    sliced = checkpoint(df.repartitionByRange(*order_cols).withColumn("_slice", F.spark_partition_id()))
+    edge = (F.min_by if ahead else F.max_by)(held, F.struct(*order_cols)).alias("_edge")
+    edges = sliced.groupBy("_slice").agg(edge).select("_slice", shift("_edge").over(Window.orderBy("_slice")).alias("_edge"))
+    own = shift(held).over(Window.partitionBy("_slice").orderBy(*order_cols))
+    return sliced.withColumn("_beside", own).join(edges, "_slice").select(*df.columns, F.coalesce("_beside", "_edge").alias("_beside"))
+
+
 def percent_rank_column(before: str = "_before", group_rows: str = "_group_rows") -> Column:
     """(rank - 1) / (rows - 1), 0 for a one-row group."""
     return F.when(F.col(group_rows) > 1,
                   F.col(before) / (F.col(group_rows) - 1)).otherwise(F.lit(0.0))
 
 
-def percentile_scores(df: DataFrame, keys, period: str, components: dict,
-                      strategy: str = DEFAULT_STRATEGY, carry=()) -> DataFrame:
+def percentile_scores(df: DataFrame, keys, period, components: dict, carry=()) -> DataFrame:
     """Score components 0-100 by percentile within each period.
 
     ``period`` is a column name or a list of them (e.g. load and year).
@@ -120,39 +116,21 @@ def percentile_scores(df: DataFrame, keys, period: str, components: dict,
     ranking, so it lifts the real values above it, but its own score is NULL.
     Ties share the lower rank. Returns ``keys``, ``carry`` and the scores.
     """
-    keys = list(keys)
-    carry = list(carry)
     periods = [period] if isinstance(period, str) else list(period)
     ids = list(dict.fromkeys([*keys, *periods, *carry]))
-    if strategy == "auto":
-        # Materialise the input once, then size its largest period: a group that
-        # fits one task is ranked by the plain window, a larger one by ranges.
-        sources = list(dict.fromkeys(src for src, _ in components.values() if src not in ids))
-        df = checkpoint(df.select(*ids, *sources))
-        biggest = df.groupBy(*periods).count().agg(F.max("count")).first()[0] or 0
-        strategy = "window" if biggest <= AUTO_WINDOW_MAX_ROWS else "range"
-
-    def score(pr: Column, value: Column, inverted: bool) -> Column:
-        s = F.lit(100.0) * (F.lit(1.0) - pr) if inverted else F.lit(100.0) * pr
-        return F.when(value.isNotNull(), s)
-
-    if strategy == "window":
-        out = df.select(*ids, *[F.col(src) for src, _ in components.values()])
-        for name, (src, inverted) in components.items():
-            w = Window.partitionBy(*periods).orderBy(F.col(src).asc_nulls_first())
-            out = out.withColumn(name, score(F.percent_rank().over(w), F.col(src), inverted))
-        return out.select(*ids, *components.keys())
-
-    # Long form: one row per (entity, period, component); rank all components at once.
-    long = df.select(*ids, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_metric"), F.col(src).cast("double").alias("_value"))
-        for name, (src, _) in components.items()])).alias("_m")).select(*ids, "_m._metric", "_m._value")
-    # The long rows feed both the key counts and the join back; materialise them
-    # once so the input (e.g. a pivot over raw loads) is not recomputed per branch.
-    long = checkpoint(long)
-    ranked = rows_before(long, ["_metric", *periods], "_value", strategy="range")
-    pr = percent_rank_column()
-    aggs = []
-    for name, (_, inverted) in components.items():
-        aggs.append(F.max(F.when(F.col("_metric") == name, score(pr, F.col("_value"), inverted))).alias(name))
-    return ranked.groupBy(*ids).agg(*aggs)
+    # One row per (entity, period, component), so that all components are ranked
+    # at once. They feed the counts and the join back, so they are stored.
+    long = checkpoint(df.select(*ids, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_metric"), F.col(src).cast("double").alias("_value"), F.lit(inverted).alias("_inverted"))
+        for name, (src, inverted) in components.items()])).alias("_m")).select(*ids, "_m.*"))
+    groups = ["_metric", *periods]
+    # NULLs count in the ranking as one key per group, but their rows need no rank.
+    counted = rank_counts(long.groupBy(*groups, "_value").agg(F.count(F.lit(1)).alias("_w")), groups, "_value", "_w")
+    some, values = long.where("_value is not null").alias("_df"), counted.where("_value is not null").alias("_rk")
+    rank = percent_rank_column()
+    score = F.lit(100.0) * F.when(F.col("_inverted"), F.lit(1.0) - rank).otherwise(rank)
+    scored = some.join(values, _null_safe_join_cond(some, values, [*groups, "_value"])).select(
+        *[F.col(f"_df.{c}") for c in [*ids, "_metric"]], score.alias("_score"))
+    unscored = long.where("_value is null").select(*ids, "_metric", F.lit(None).cast("double").alias("_score"))
+    return scored.union(unscored).groupBy(*ids).agg(
+        *[F.max(F.when(F.col("_metric") == name, F.col("_score"))).alias(name) for name in components])

@@ -42,17 +42,20 @@ def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", cmp: s
            "<=": lambda c, v: c <= v}
     if cmp not in ops:
         raise ValueError(f"unsupported comparison {cmp!r}")
-    fn = getattr(F, {"count": "count", "avg": "avg", "mean": "avg"}.get(agg, agg))
+    fn = getattr(F, agg)
+    if distinct:
+        once = {"count": F.count_distinct, "sum": F.sum_distinct, "min": F.min, "max": F.max}
+        once["avg"] = once["mean"] = lambda e: F.sum_distinct(e) / F.count_distinct(e)
+        if agg not in once:
+            raise ValueError(f"{agg} of distinct values is not supported")
+        fn = once[agg]
     lit = lambda v: v if isinstance(v, Column) else F.lit(v)
     aggs = []
     for v in values:
         name = f"{prefix}{v}{suffix}" if quote_identifiers else slugify(f"{prefix}{v}{suffix}")
         expr = F.when(ops[cmp](F.col(column), F.lit(v)), lit(then_value)).otherwise(
             lit(else_value) if else_value is not None else F.lit(None))
-        if distinct:
-            aggs.append(F.count_distinct(expr).alias(name) if agg == "count" else fn(expr).alias(name))
-        else:
-            aggs.append(fn(expr).alias(name))
+        aggs.append(fn(expr).alias(name))
     return df.groupBy(*group_by).agg(*aggs)
 
 
@@ -132,24 +135,33 @@ def union_relations(relations: dict, column_override: dict | None = None, includ
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _like(pattern: str) -> re.Pattern:
+    rx = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
+    return re.compile(f"^{rx}$", re.IGNORECASE | re.DOTALL)
+
+
 def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str = "",
-                         database: str | None = None) -> dict:
+                         database: str | None = None, schema_pattern: str | None = None) -> dict:
     """Catalog tables and views whose name matches a SQL LIKE pattern (case ignored).
 
-    Returns name -> DataFrame in name order, for ``union_relations``.
+    Returns name -> DataFrame in name order, for ``union_relations``. Without
+    ``database`` these are the current database's and the temporary views. With
+    ``schema_pattern`` all databases that match it are searched, and the names
+    are ``database.table``. Tables are opened only after their names match.
     """
-    def like(pattern: str) -> re.Pattern:
-        rx = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
-        return re.compile(f"^{rx}$", re.IGNORECASE)
-
-    inc, exc = like(table_pattern), like(exclude) if exclude else None
-    names = sorted({t.name for t in spark.catalog.listTables(database)
-                    if inc.match(t.name) and not (exc and exc.match(t.name))})
-    qualify = (lambda n: f"{database}.{n}") if database else (lambda n: n)
-    return {n: spark.table(qualify(n)) for n in names}
+    wanted, unwanted = _like(table_pattern), _like(exclude) if exclude else None
+    databases = [database]
+    if schema_pattern is not None:
+        databases = [d.name for d in spark.catalog.listDatabases() if _like(schema_pattern).match(d.name)]
+    found = {}
+    for name in databases:
+        for table in spark.catalog.listTables(name):
+            if wanted.match(table.name) and not (unwanted and unwanted.match(table.name)) and not (name and table.isTemporary):
+                found[f"{name}.{table.name}" if schema_pattern is not None else table.name] = f"`{name}`.`{table.name}`" if name else table.name
+    return {label: spark.table(found[label]) for label in sorted(found)}
 
 
 def relations_by_prefix(spark: SparkSession, prefix: str, exclude: str = "", database: str | None = None) -> dict:
     """Catalog tables and views whose name starts with a prefix (case ignored)."""
-    rels = relations_by_pattern(spark, "%", exclude, database)
-    return {n: df for n, df in rels.items() if n.lower().startswith(prefix.lower())}
+    found = relations_by_pattern(spark, prefix.replace("%", "_") + "%", exclude, database)
+    return {n: df for n, df in found.items() if n.lower().startswith(prefix.lower())}

@@ -1,35 +1,29 @@
 """Exact nearest neighbour on the sphere without comparing all pairs.
 
-Points become unit vectors and fall into cubic grid cells of side ``h``. A
-query compares itself only with points in its own and the 26 surrounding
-cells. When the best candidate lies within chord distance ``h`` the answer is
-exact, because every point that close is inside those cells. Queries that are
-not settled move to a coarser grid (``h`` times ``growth``); at ``h >= 2`` the
-neighbourhood spans the whole sphere, so every query is settled.
-
-The first grid is sized from the number of points (about the typical
-nearest-neighbour distance), so most queries settle on the first level or two;
-sparse places settle on coarser grids, where they meet few queries. Queries in
-a first-level cell holding more than ``DENSE_CELL`` points first climb a ladder
-starting at a few metres, so a tight cluster of many distinct points is split
-into small cells instead of being compared pair by pair. Identical
-coordinates are collapsed first, so a location shared by many entities costs
-one row. Each level's settled rows are checkpointed to the shared folder,
-which keeps lineage short and survives executor loss.
+Points become unit vectors and are sorted along a space-filling curve. A point's
+neighbours on the curve are usually near in space too, and the closer one gives
+an upper limit for the distance to its nearest neighbour. The point then looks
+only at the grid cells around it whose size is that limit, rounded up to a power
+of two: the nearest neighbour must be in one of them. Points in dense places get
+small cells and points in empty places large ones.
+
+Identical coordinates are collapsed first, so a location shared by many entities
+costs one row.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import haversine_distance
 from indicata.settings import checkpoint
 
 OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+#: Bits of the curve for each axis, and the smallest cell as a power of two (under a metre on the Earth).
+CURVE_BITS, FINEST = 20, -24
 
 
 def _unit_vector(lat: str, lon: str):
@@ -37,28 +31,29 @@ def _unit_vector(lat: str, lon: str):
     return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
 
 
-def _cells(df: DataFrame, h: float) -> DataFrame:
-    return df.withColumns({"_cx": F.floor(F.col("_x") / h), "_cy": F.floor(F.col("_y") / h),
-                           "_cz": F.floor(F.col("_z") / h)})
+def _spread_bits(value: Column) -> Column:
+    """Put two zero bits between neighbouring bits of a 21-bit number."""
+    for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+        value = value.bitwiseOR(F.shiftleft(value, shift)).bitwiseAND(F.lit(mask))
+    return value
 
 
-def start_cell_for(n_points: int, finest: float = 2.0 ** -16) -> float:
-    """A first grid size near the typical nearest-neighbour chord (about 1/sqrt(n)).
+def curve_position(x: Column, y: Column, z: Column) -> Column:
+    """Position of a unit vector on a Z-order curve through the cube around the sphere."""
+    axes = [_spread_bits(F.floor((a + 1) * 2 ** (CURVE_BITS - 1)).cast("long")) for a in (x, y, z)]
+    return axes[0].bitwiseOR(F.shiftleft(axes[1], 1)).bitwiseOR(F.shiftleft(axes[2], 2))
 
-    Powers of two keep cell edges aligned between levels.
-    """
-    if n_points <= 1:
-        return 2.0
-    return max(finest, 2.0 ** math.floor(math.log2(1.0 / math.sqrt(n_points))))
+
+def _chord(*other: Column) -> Column:
+    return F.sqrt(sum(F.pow(F.col(a) - b, 2) for a, b in zip(("_x", "_y", "_z"), other)))
 
 
-DENSE_CELL = 256  # points in one first-level cell above which its queries refine first
-FINEST_CELL = 2.0 ** -20  # about 6 m of chord on the Earth
+def _cells() -> list[Column]:
+    size = F.pow(F.lit(2.0), F.col("_level"))
+    return [F.floor(F.col(a) / size).alias(c) for a, c in (("_x", "_cx"), ("_y", "_cy"), ("_z", "_cz"))]
 
 
-def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
-                      start_cell: float | None = None, growth: float = 4.0,
-                      dense_cell: int = DENSE_CELL, finest_cell: float = FINEST_CELL) -> DataFrame:
+def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
     """For each point, the other point nearest by great-circle distance.
 
     ``points`` holds one row per key with non-NULL coordinates in degrees.
@@ -66,94 +61,35 @@ def nearest_neighbors(points: DataFrame, key: str, lat: str, lon: str,
     smaller key. Empty when fewer than two points exist.
     """
     near = f"nearest_{key}"
-    # Locations: distinct coordinates, represented by their smallest key.
     located = points.select(F.col(key).alias("_key"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))
-    locations = located.groupBy("_lat", "_lon").agg(F.min("_key").alias("_k1"), F.count(F.lit(1)).alias("_n"))
-    second = (located.join(locations.select("_lat", "_lon", "_k1"), ["_lat", "_lon"])
-              .where(F.col("_key") != F.col("_k1"))
-              .groupBy("_lat", "_lon").agg(F.min("_key").alias("_k2")))
-    # Keys sharing a location: nearest is the smallest other key there, at distance 0.
-    shared = (located.join(locations.where(F.col("_n") > 1), ["_lat", "_lon"])
-              .join(second, ["_lat", "_lon"])
-              .select(F.col("_key").alias(key),
-                      F.when(F.col("_key") == F.col("_k1"), F.col("_k2")).otherwise(F.col("_k1")).alias(near),
-                      haversine_distance("_lat", "_lon", "_lat", "_lon", "km").alias("distance_km")))
-
+    by_key = Window.partitionBy("_lat", "_lon").orderBy("_key")
+    lowest = located.withColumn("_n", F.row_number().over(by_key)).where("_n <= 2").groupBy("_lat", "_lon").agg(
+        F.min("_key").alias("_k1"), F.max("_key").alias("_k2"))
     x, y, z = _unit_vector("_lat", "_lon")
-    cands = locations.select("_k1", "_lat", "_lon", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-    queries = checkpoint(cands.join(locations.where(F.col("_n") == 1).select("_k1"), "_k1"))
-    h0 = start_cell if start_cell is not None else start_cell_for(queries.count() + 1)
-    settled = []
-    # Queries in over-full cells of the first grid climb a fine ladder first, so
-    # a tight cluster of many distinct points is split into small cells before
-    # its members are compared.
-    occupancy = _cells(cands, h0).groupBy("_cx", "_cy", "_cz").agg(F.count(F.lit(1)).alias("_occ"))
-    if (occupancy.agg(F.max("_occ")).first()[0] or 0) > dense_cell:
-        dense = _cells(queries, h0).join(occupancy.where(F.col("_occ") > dense_cell),
-                                         ["_cx", "_cy", "_cz"], "left_semi")
-        dense = checkpoint(dense.select(*queries.columns))
-        open_dense = dense.count()
-        h = finest_cell
-        while h < h0 and open_dense:
-            done, dense, n_done = _settle(dense, cands, h, final=False)
-            settled.append(done)
-            open_dense -= n_done
-            h *= growth
-        queries = checkpoint(queries.join(_settled_keys(settled), "_k1", "left_anti"))
-    open_queries = queries.count()
-    h = h0
-    while open_queries:
-        final = h >= 2.0
-        done, queries, n_done = _settle(queries, cands, h, final)
-        settled.append(done)
-        open_queries -= n_done
-        if final:
-            break
-        h *= growth
-    settled = [d.select(F.col("_k1").alias(key), F.col("_ck").alias(near), F.col("_km").alias("distance_km"))
-               for d in settled]
-    out = shared
-    for part in settled:
-        out = out.unionByName(part)
-    return out
-
-
-def _settled_keys(parts) -> DataFrame:
-    keys = [p.select("_k1") for p in parts]
-    out = keys[0]
-    for k in keys[1:]:
-        out = out.unionByName(k)
-    return out
-
-
-def _settle(queries: DataFrame, cands: DataFrame, h: float, final: bool):
-    """Compare queries with the points of their 27 neighbour cells at grid size ``h``.
-
-    Returns (settled rows, queries still open, number settled). A query is
-    settled when its best candidate is within chord ``h`` (or at the last level).
-    """
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                        for a, b, c in OFFSETS])
-    grid = _cells(cands, h).select(F.col("_k1").alias("_ck"), F.col("_lat").alias("_clat"),
-                                   F.col("_lon").alias("_clon"), "_x", "_y", "_z", "_cx", "_cy", "_cz")
-    probe = (_cells(queries, h)
-             .select("_k1", "_lat", "_lon", F.col("_x").alias("_qx"), F.col("_y").alias("_qy"),
-                     F.col("_z").alias("_qz"), F.explode(offsets).alias("_o"), "_cx", "_cy", "_cz")
-             .select("_k1", "_lat", "_lon", "_qx", "_qy", "_qz",
-                     (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
-                     (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-                     (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
-    pairs = (probe.join(grid, ["_cx", "_cy", "_cz"])
-             .where(F.col("_ck") != F.col("_k1"))
-             .select("_k1", "_lat", "_lon", "_ck",
-                     haversine_distance("_lat", "_lon", "_clat", "_clon", "km").alias("_km"),
-                     F.sqrt(F.pow(F.col("_x") - F.col("_qx"), 2) + F.pow(F.col("_y") - F.col("_qy"), 2)
-                            + F.pow(F.col("_z") - F.col("_qz"), 2)).alias("_chord")))
-    best = (pairs.groupBy("_k1", "_lat", "_lon")
-            .agg(F.min(F.struct("_km", "_ck", "_chord")).alias("_b"))
-            .select("_k1", "_lat", "_lon", "_b._km", "_b._ck", "_b._chord"))
-    # One materialisation per level: the settled rows. The open queries are the
-    # previous ones less those, a short chain over materialised tables.
-    done = checkpoint(best if final else best.where(F.col("_chord") <= F.lit(h)))
-    remaining = queries.join(done.select("_k1"), "_k1", "left_anti")
-    return done, remaining, done.count()
+    locations = checkpoint(lowest.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z")))
+    # Keys that share a location: the nearest is the smallest other key there, at distance 0.
+    shared = located.join(locations.where("_k1 != _k2"), ["_lat", "_lon"]).select(
+        F.col("_key").alias(key), F.when(F.col("_key") == F.col("_k1"), F.col("_k2")).otherwise(F.col("_k1")).alias(near),
+        F.lit(0.0).alias("distance_km"))
+
+    curve = curve_position(F.col("_x"), F.col("_y"), F.col("_z"))
+    sliced = locations.withColumn("_at", curve).repartitionByRange("_at", "_k1").withColumn("_slice", F.spark_partition_id())
+    along = Window.partitionBy("_slice").orderBy("_at", "_k1")
+    beside = [_chord(*[shift(c).over(along) for c in ("_x", "_y", "_z")]) for shift in (F.lag, F.lead)]
+    limit = F.coalesce(F.least(*beside), F.lit(2.0)) * (1 + 1e-9) + 1e-12
+    level = F.greatest(F.ceil(F.log2("_limit")), F.lit(FINEST)).cast("int")
+    queries = checkpoint(sliced.withColumn("_limit", limit).withColumn("_level", level).where("_k1 = _k2")
+                         .select("_k1", "_lat", "_lon", "_x", "_y", "_z", "_limit", "_level"))
+    levels = [r[0] for r in queries.select("_level").distinct().collect()]  # at most one for each power of two
+
+    offsets = F.explode(F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(o, "abc")]) for o in OFFSETS])).alias("_o")
+    probes = queries.select("*", *_cells()).select("*", offsets).select(
+        "_k1", "_lat", "_lon", "_x", "_y", "_z", "_limit", "_level",
+        *[(F.col(c) + F.col(f"_o.{o}")).alias(c) for c, o in (("_cx", "a"), ("_cy", "b"), ("_cz", "c"))])
+    grid = locations.select("*", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("_level")).select("*", *_cells()).select(
+        F.col("_k1").alias("_ck"), F.col("_lat").alias("_clat"), F.col("_lon").alias("_clon"),
+        F.col("_x").alias("_px"), F.col("_y").alias("_py"), F.col("_z").alias("_pz"), "_level", "_cx", "_cy", "_cz")
+    pairs = probes.join(grid, ["_level", "_cx", "_cy", "_cz"]).where(
+        (F.col("_ck") != F.col("_k1")) & (_chord(F.col("_px"), F.col("_py"), F.col("_pz")) <= F.col("_limit")))
+    best = pairs.groupBy("_k1").agg(F.min(F.struct(haversine_distance("_lat", "_lon", "_clat", "_clon", "km").alias("_km"), "_ck")).alias("_b"))
+    return shared.union(best.select(F.col("_k1").alias(key), F.col("_b._ck").alias(near), F.col("_b._km").alias("distance_km")))

@@ -194,6 +194,16 @@ def declared_checks(m: dict) -> DataFrame:
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
+def report_failures(results: dict) -> DataFrame:
+    """(check_name, failures, status) of finished checks, by name; a name ends in that of its check function."""
+    parts = []
+    for name, rows in results.items():
+        counted = q.FAILURES.get(name.removeprefix("check_"), "count(*)")
+        parts.append(rows.agg(F.coalesce(F.expr(counted), F.lit(0)).cast("long").alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
+    report = reduce(DataFrame.unionByName, parts)
+    return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+
+
 # ------------------------------------------------------------ configurable runs
 
 def evaluate(specs) -> DataFrame:
@@ -205,6 +215,8 @@ def evaluate(specs) -> DataFrame:
     ``where`` (filter applied to the model first) and optional thresholds
     ``warn_after`` / ``error_after`` (failures above them warn or fail; both
     default to 0, so any failure fails). Status is 'fail', 'warn' or 'pass'.
+    Each returned row is a failure, unless ``quality.FAILURES`` or the spec's own
+    ``failures`` expression counts them otherwise.
     """
     parts = []
     for spec_ in specs:
@@ -214,7 +226,8 @@ def evaluate(specs) -> DataFrame:
         violations = spec_["check"](df, **spec_.get("args", {}))
         warn_after = spec_.get("warn_after", 0)
         error_after = spec_.get("error_after", 0)
-        failures = F.count(F.lit(1)).cast("long")
+        counted = spec_.get("failures") or q.FAILURES.get(spec_["check"].__name__, "count(*)")
+        failures = F.coalesce(F.expr(counted), F.lit(0)).cast("long")
         parts.append(violations.agg(failures.alias("failures")).select(
             F.lit(spec_["model"]).alias("model"), F.lit(spec_["check"].__name__).alias("check_name"),
             F.lit(spec_.get("column_name", "")).alias("column_name"), "failures",

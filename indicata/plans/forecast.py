@@ -16,23 +16,27 @@ and ``gradient_boosted``.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicata.plans import panel_spec as spec
+from indicata.sources.tables import read_stored
 
 LABEL = spec.TARGET
 FEATURES = list(spec.FEATURES)
 MODELS = ["gradient_boosted", "last_value", "linear", "random_forest"]
 SEED = 42
 FOLD_THREADS = 4
+PREDICTIONS = f"fold_year bigint, country_code string, year bigint, {LABEL} double, prediction double, model string, n_train bigint"
 
 
 def temporal_split(targets: DataFrame, time: str = "year") -> DataFrame:
@@ -50,15 +54,6 @@ def temporal_split(targets: DataFrame, time: str = "year") -> DataFrame:
     return rows.select("fold_year", "country_code", F.col(time).alias("year"), role.alias("role"))
 
 
-def fill_with_means(df: DataFrame, means_source: DataFrame, features=None) -> DataFrame:
-    """Fill features of ``df`` with means computed on ``means_source`` (0 when none)."""
-    features = features or FEATURES
-    means = means_source.agg(*[F.avg(c).alias(f"_m_{c}") for c in features], F.avg(LABEL).alias("_mean_label"))
-    row = means.first()
-    return df.select("*", *[F.coalesce(F.col(c), F.lit(row[f"_m_{c}"]), F.lit(0.0)).alias(f"_f_{c}")
-                            for c in features], F.lit(row["_mean_label"]).alias("_mean_label"))
-
-
 def estimator(name: str, features_col: str = "features"):
     if name == "linear":
         return LinearRegression(featuresCol=features_col, labelCol=LABEL, regParam=0.1, elasticNetParam=0.0,
@@ -71,9 +66,17 @@ def estimator(name: str, features_col: str = "features"):
     raise ValueError(f"unknown model {name!r}")
 
 
-def pipeline(name: str, features=None) -> Pipeline:
+def pipeline(name: str, means: dict, features=None) -> Pipeline:
+    """Fill missing features with the given means (0 where one is missing), then fit ``name``.
+
+    The means are part of the fitted pipeline, so a saved model takes features
+    as the panel has them.
+    """
     features = features or FEATURES
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator(name)])
+    value = lambda c: repr(float(means[c])) if means.get(c) is not None else "0.0"
+    filled_columns = ", ".join(f"coalesce({c}, double('{value(c)}')) as _f_{c}" for c in features)
+    fill = SQLTransformer(statement=f"select *, {filled_columns} from __THIS__")
+    return Pipeline(stages=[fill, VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features"), estimator(name)])
 
 
 def fold_means(targets: DataFrame, features=None) -> dict:
@@ -100,29 +103,16 @@ def fold_means(targets: DataFrame, features=None) -> dict:
     return out
 
 
-def filled(df: DataFrame, means: dict, features=None) -> DataFrame:
-    """Features filled with the given means (0 where a mean is missing)."""
-    features = features or FEATURES
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(means.get(c)).cast("double"), F.lit(0.0))
-                           for c in features})
-
-
 def _fold_predictions(targets: DataFrame, fold_year: int, stats: dict, models) -> list[DataFrame]:
     means = stats["means"]
-    train = filled(targets.where(F.col("year") < fold_year), means)
-    valid = filled(targets.where(F.col("year") == fold_year), means)
+    train, valid = targets.where(F.col("year") < fold_year), targets.where(F.col("year") == fold_year)
     out = []
-    keep = ["country_code", "year", LABEL]
-    mean_label = F.lit(means.get(LABEL)).cast("double")
-    raw_growth = (targets.where(F.col("year") == fold_year)
-                  .select("country_code", "year", F.col(spec.TARGET_SOURCE).alias("_last_value")))
     for name in models:
         if name == "last_value":
-            pred = raw_growth.join(valid.select(*keep), ["country_code", "year"]).select(
-                *keep, F.coalesce("_last_value", mean_label).alias("prediction"))
+            pred = valid.withColumn("prediction", F.coalesce(spec.TARGET_SOURCE, F.lit(means.get(LABEL)).cast("double")))
         else:
-            pred = pipeline(name).fit(train).transform(valid).select(*keep, "prediction")
-        out.append(pred.select(F.lit(fold_year).cast("long").alias("fold_year"), *keep, "prediction",
+            pred = pipeline(name, means).fit(train).transform(valid)
+        out.append(pred.select(F.lit(fold_year).cast("long").alias("fold_year"), "country_code", "year", LABEL, "prediction",
                                F.lit(name).alias("model"), F.lit(stats["rows"]).cast("long").alias("n_train")))
     return out
 
@@ -140,35 +130,38 @@ def fold_predictions(targets: DataFrame, models=None, threads: int = FOLD_THREAD
         parts = list(pool.map(lambda v: _fold_predictions(targets, v, stats[v], models), fold_years))
     preds = [p for fold in parts for p in fold]
     if not preds:
-        schema = (f"fold_year bigint, country_code string, year bigint, {LABEL} double, prediction double, "
-                  "model string, n_train bigint")
-        return targets.sparkSession.createDataFrame([], schema)
+        return targets.sparkSession.createDataFrame([], PREDICTIONS)
     return reduce(DataFrame.unionByName, preds)
 
 
-MODEL_VERSION = "v2"  # bump when models or their settings change, so stored predictions are not reused
+def settings_of(models=None) -> str:
+    """All settings of the models as text; it changes when any of them does."""
+    used = {}
+    for name in sorted(set(models or MODELS) - {"last_value"}):
+        used[name] = {param.name: str(value) for param, value in estimator(name).extractParamMap().items()}
+    return json.dumps([sorted(models or MODELS), FEATURES, used], sort_keys=True)
 
 
-def fingerprint(targets: DataFrame) -> str:
-    """Content fingerprint of the target rows: row count and an order-free hash sum."""
+def fingerprint(targets: DataFrame, models=None) -> str:
+    """Fingerprint of the target rows (count and an order-free hash sum) and of the models' settings."""
     cols = [F.col(c) for c in targets.columns]
     row = targets.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
-    return f"{MODEL_VERSION}-{row['n']}-{row['h']}"
+    return f"{hashlib.sha256(settings_of(models).encode()).hexdigest()[:16]}-{row['n']}-{row['h']}"
 
 
 def stored_fold_predictions(targets: DataFrame, root: str, models=None) -> DataFrame:
     """Fold predictions, computed once per distinct target table and kept under ``root``.
 
-    Later calls with the same targets (same fingerprint) read the stored table
+    Later calls with the same targets and model settings read the stored table
     instead of refitting every fold.
     """
-    spark = targets.sparkSession
-    path = f"{root.rstrip('/')}/{fingerprint(targets)}-{'_'.join(sorted(models or MODELS))}"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    path = f"{root.rstrip('/')}/{fingerprint(targets, models)}"
+    schema = T.StructType.fromDDL(PREDICTIONS)
+    stored = read_stored(targets.sparkSession, path, schema)
+    if stored.isEmpty():
         fold_predictions(targets, models).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        stored = read_stored(targets.sparkSession, path, schema)
+    return stored
 
 
 def _errors(df: DataFrame) -> DataFrame:
@@ -186,66 +179,72 @@ def backtest_metrics(preds: DataFrame) -> DataFrame:
 
 def leaderboard(preds: DataFrame) -> DataFrame:
     """Pooled validation metrics per model, ranked by RMSE (ties by name)."""
-    e = _errors(preds)
-    mean_label = Window.partitionBy("model")
-    e = e.withColumn("_dev", F.col(LABEL) - F.avg(LABEL).over(mean_label))
-    board = e.groupBy("model").agg(
+    board = _errors(preds).groupBy("model").agg(
         F.count_distinct("fold_year").cast("long").alias("folds"),
         F.count(F.lit(1)).cast("long").alias("n_validation"),
         F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
         F.avg(F.abs("_err")).alias("mae"),
-        (F.lit(1.0) - F.try_divide(F.sum(F.col("_err") * F.col("_err")), F.sum(F.col("_dev") * F.col("_dev"))))
-        .alias("r2"))
+        (F.lit(1.0) - F.try_divide(F.sum(F.col("_err") * F.col("_err")), F.var_pop(LABEL) * F.count(LABEL))).alias("r2"))
     w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("model"))
     ranked = board.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.withColumn("is_best", F.col("rank") == 1)
 
 
-def winner(board: DataFrame) -> str:
-    """Name of the best model of a leaderboard (one row)."""
-    return board.where(F.col("is_best")).select("model").first()[0]
+def winner(board: DataFrame) -> str | None:
+    """Name of the best model of a leaderboard; None for an empty one."""
+    best = board.where(F.col("is_best")).select("model").first()
+    return best[0] if best else None
 
 
-def refit_and_score(targets: DataFrame, features_panel: DataFrame, model: str,
-                    model_path: str | None = None) -> DataFrame:
-    """Refit ``model`` on all target rows; forecast every feature-panel row."""
-    panel = fill_with_means(features_panel, targets)
-    train = fill_with_means(targets, targets)
-    cols = [f"_f_{c}" for c in FEATURES]
-    if model == "last_value":
-        pred = F.coalesce(F.col("gdp_pc_growth"), F.col("_mean_label"))
-        scored = panel.withColumn("prediction", pred)
+def training_means(targets: DataFrame) -> dict:
+    """Mean of every feature and of the label over all target rows."""
+    return targets.agg(*[F.avg(c).alias(c) for c in dict.fromkeys([*FEATURES, LABEL])]).first().asDict()
+
+
+def forecast_with(fitted: PipelineModel | None, panel: DataFrame, mean_label: float | None, model: str) -> DataFrame:
+    """Forecast every panel row with a fitted (or loaded) pipeline; without one the last value is the forecast."""
+    if fitted is None:
+        scored = panel.withColumn("prediction", F.coalesce(spec.TARGET_SOURCE, F.lit(mean_label).cast("double")))
     else:
-        fitted = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), estimator(model)]).fit(train)
-        if model_path:
-            fitted.write().overwrite().save(model_path)
         scored = fitted.transform(panel)
     return scored.select("country_code", "year", F.lit(model).alias("model"),
                          (F.col("year") + 1).cast("long").alias("forecast_year"),
                          F.col("prediction").alias("predicted_gdp_pc_growth_next_year"))
 
 
-def feature_importance(targets: DataFrame, model: str) -> DataFrame:
-    """Normalised importance per feature of ``model`` refitted on all target rows."""
-    spark = targets.sparkSession
-    train = fill_with_means(targets, targets)
-    cols = [f"_f_{c}" for c in FEATURES]
-    if model == "last_value":
-        weights = [1.0] * len(FEATURES)
-    else:
-        fitted = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), estimator(model)]).fit(train)
+def refit_and_score(targets: DataFrame, features_panel: DataFrame, model: str | None,
+                    model_path: str | None = None) -> DataFrame:
+    """Refit ``model`` on all target rows, keep it at ``model_path``, and forecast every feature-panel row.
+
+    Without a winning model (None) nothing is forecast.
+    """
+    if model is None:
+        return forecast_with(None, features_panel.where(F.lit(False)), None, "")
+    means = training_means(targets)
+    fitted = None if model == "last_value" else pipeline(model, means).fit(targets)
+    if fitted and model_path:
+        fitted.write().overwrite().save(model_path)
+    return forecast_with(fitted, features_panel, means[LABEL], model)
+
+
+def feature_importance(targets: DataFrame, model: str | None) -> DataFrame:
+    """Normalised importance per feature of ``model`` refitted on all target rows; empty without a model."""
+    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
+    weights = [1.0] * len(FEATURES)
+    if model not in (None, "last_value"):
+        fitted = pipeline(model, training_means(targets)).fit(targets)
         last = fitted.stages[-1]
         if model == "linear":
-            stds = train.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
-            weights = [abs(float(w)) * float(stds[c] or 0.0) for w, c in zip(last.coefficients.toArray(), cols)]
+            filled = fitted.stages[0].transform(targets)
+            stds = filled.agg(*[F.stddev_samp(f"_f_{c}").alias(c) for c in FEATURES]).first()
+            weights = [abs(float(w)) * float(stds[c] or 0.0) for w, c in zip(last.coefficients.toArray(), FEATURES)]
         else:
             weights = [float(w) for w in last.featureImportances.toArray()]
     total = sum(weights)
     norm = [w / total if total > 0 else 1.0 / len(weights) for w in weights]
-    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-    df = spark.createDataFrame(list(zip(FEATURES, norm)), schema)
+    df = targets.sparkSession.createDataFrame(list(zip(FEATURES, norm)) if model else [], schema)
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
-    return df.select("feature", F.lit(model).alias("model"), "importance",
+    return df.select("feature", F.lit(model).cast("string").alias("model"), "importance",
                      F.row_number().over(w).cast("long").alias("rank"))
 
 

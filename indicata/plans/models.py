@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import nan_to_null, utc_date
-from indicata.operators.ranking import DEFAULT_STRATEGY, percentile_scores
+from indicata.operators.ranking import percentile_scores
 from indicata.operators.snapshot import latest_snapshot
 from indicata.plans import panel_spec as spec
 from indicata.plans.risk import risk_blocks
@@ -104,23 +104,21 @@ def mart_targets(features: DataFrame) -> DataFrame:
     return next_row_target(features)
 
 
-def risk_subscores(wide: DataFrame, strategy: str = DEFAULT_STRATEGY, carry=()) -> DataFrame:
+def risk_subscores(wide: DataFrame, carry=()) -> DataFrame:
     """Five 0-100 percentile subscores per country-year, ranked within year."""
-    return percentile_scores(wide, ["country_code", "year"], "year", spec.RISK_COMPONENTS,
-                             strategy=strategy, carry=carry)
+    return percentile_scores(wide, ["country_code", "year"], "year", spec.RISK_COMPONENTS, carry=carry)
 
 
-def mart_risk_scores(wide: DataFrame, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+def mart_risk_scores(wide: DataFrame) -> DataFrame:
     """Internal, external and overall risk, high-risk flag and band."""
-    scored = risk_subscores(wide, strategy=strategy, carry=["date_loaded"])
+    scored = risk_subscores(wide, carry=["date_loaded"])
     return risk_blocks(scored).select(
         "country_code", "year", "date_loaded", "internal_components", "external_components",
         "risk_internal_score", "risk_external_score", "overall_components", "risk_overall_score",
         "high_risk_flag", "risk_band")
 
 
-def build_models(raw_indicators_long: DataFrame, raw_country_dim: DataFrame,
-                 strategy: str = DEFAULT_STRATEGY) -> dict:
+def build_models(raw_indicators_long: DataFrame, raw_country_dim: DataFrame) -> dict:
     """All six models as lazy DataFrames, keyed by name."""
     stg_c = stg_country(raw_country_dim)
     stg_i = stg_indicators(raw_indicators_long)
@@ -132,5 +130,5 @@ def build_models(raw_indicators_long: DataFrame, raw_country_dim: DataFrame,
         "int_country_year_wide": wide,
         "int_country_year_features": features,
         "mart_targets": mart_targets(features),
-        "mart_risk_scores": mart_risk_scores(wide, strategy=strategy),
+        "mart_risk_scores": mart_risk_scores(wide),
     }

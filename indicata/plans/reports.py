@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from indicata.functions.columns import haversine_distance, nan_to_null, utc_date, width_bucket
 from indicata.operators import reshape
 from indicata.operators.generators import date_spine_between, generate_series
-from indicata.operators.ranking import DEFAULT_STRATEGY, percentile_scores, rows_before
+from indicata.operators.ranking import percentile_scores, rows_before
 from indicata.operators.snapshot import newest_loads, rows_of_load
 from indicata.operators.spatial import nearest_neighbors
 from indicata.plans import models
@@ -74,9 +74,9 @@ def indicator_count_pivot(stg: DataFrame, codes=None) -> DataFrame:
 
 # ------------------------------------------------------------------ risk reports
 
-def risk_with_growth(wide: DataFrame, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+def risk_with_growth(wide: DataFrame) -> DataFrame:
     """Risk mart columns plus the row's per-person growth, in one plan."""
-    scored = models.risk_subscores(wide, strategy=strategy, carry=["date_loaded", "gdp_pc_growth"])
+    scored = models.risk_subscores(wide, carry=["date_loaded", "gdp_pc_growth"])
     return risk.risk_blocks(scored)
 
 
@@ -120,10 +120,9 @@ def risk_band_transitions(mart: DataFrame) -> DataFrame:
     return paired.where(F.col("from_year").isNotNull() & ~F.col("from_band").eqNullSafe(F.col("to_band")))
 
 
-def latest_country_profile(wide: DataFrame, stg_country: DataFrame,
-                           strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+def latest_country_profile(wide: DataFrame, stg_country: DataFrame) -> DataFrame:
     """Each country's newest scored year with growth, risk and dimension attributes."""
-    scored = risk_with_growth(wide, strategy)
+    scored = risk_with_growth(wide)
     newest = scored.groupBy("country_code").agg(F.max(F.struct(
         "year", "gdp_pc_growth", "risk_overall_score", "risk_band", "high_risk_flag")).alias("_r"))
     return (newest.select("country_code", "_r.*")
@@ -132,7 +131,7 @@ def latest_country_profile(wide: DataFrame, stg_country: DataFrame,
                     "risk_overall_score", "risk_band", "high_risk_flag"))
 
 
-def risk_scores_by_vintage(raw_indicators_long: DataFrame, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+def risk_scores_by_vintage(raw_indicators_long: DataFrame) -> DataFrame:
     """The risk mart recomputed for every stored load, in one plan keyed by load."""
     staged = (raw_indicators_long.where(F.col("country_iso3").isNotNull())
               .select("load_ts", F.col("country_iso3").alias("country_code"), "year", "indicator_code",
@@ -140,18 +139,18 @@ def risk_scores_by_vintage(raw_indicators_long: DataFrame, strategy: str = DEFAU
     wide = models.long_to_wide(staged, keys=("load_ts", "country_code", "year"),
                                extra_aggs=[F.max("date_loaded").alias("date_loaded")])
     scored = percentile_scores(wide, ["load_ts", "country_code", "year"], ["load_ts", "year"],
-                               spec.RISK_COMPONENTS, strategy=strategy, carry=["date_loaded"])
+                               spec.RISK_COMPONENTS, carry=["date_loaded"])
     return risk.risk_blocks(scored).select(
         "load_ts", "country_code", "year", "date_loaded", "internal_components", "external_components",
         "risk_internal_score", "risk_external_score", "overall_components", "risk_overall_score",
         "high_risk_flag", "risk_band")
 
 
-def weighted_scores(wide: DataFrame, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+def weighted_scores(wide: DataFrame) -> DataFrame:
     """All weighted-variant columns: growth score, stress, both blocks, flags."""
     components = dict(spec.RISK_COMPONENTS)
     components["growth_score"] = ("gdp_growth", True)
-    scored = percentile_scores(wide, ["country_code", "year"], "year", components, strategy=strategy)
+    scored = percentile_scores(wide, ["country_code", "year"], "year", components)
     return risk.weighted_flags(risk.weighted_external(risk.weighted_internal(scored)))
 
 
@@ -322,7 +321,7 @@ def indicator_outliers(stg: DataFrame, threshold: float = OUTLIER_THRESHOLD,
 BAND_ORDER = {"Low": 1, "Medium": 2, "High": 3}
 
 
-def risk_band_stability(raw_indicators_long: DataFrame, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
+def risk_band_stability(raw_indicators_long: DataFrame) -> DataFrame:
     """How risk bands moved between the marts of the two newest loads, per year.
 
     Rows present in both vintages are compared: ``unchanged`` keeps its band,
@@ -335,7 +334,7 @@ def risk_band_stability(raw_indicators_long: DataFrame, strategy: str = DEFAULT_
                 "coverage_changed bigint, share_unchanged double"
         return raw_indicators_long.sparkSession.createDataFrame([], empty)
     two = raw_indicators_long.where(F.col("load_ts").isin(loads[0], loads[1]))
-    marts = risk_scores_by_vintage(two, strategy).select("load_ts", "country_code", "year", "risk_band")
+    marts = risk_scores_by_vintage(two).select("load_ts", "country_code", "year", "risk_band")
     new = marts.where(F.col("load_ts") == F.lit(loads[0])).select("country_code", "year", F.col("risk_band").alias("_new"))
     old = marts.where(F.col("load_ts") == F.lit(loads[1])).select("country_code", "year", F.col("risk_band").alias("_old"))
     order = F.create_map(*[x for k, v in BAND_ORDER.items() for x in (F.lit(k), F.lit(v))])

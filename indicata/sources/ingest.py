@@ -21,7 +21,6 @@ from __future__ import annotations
 import time
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from indicata.functions.columns import to_whole_number, url_host
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint
 from indicata.sources import pages as pg
-from indicata.sources.tables import COUNTRY_SCHEMA, COUNTRY_TABLE, INDICATORS_SCHEMA, INDICATORS_TABLE, SCHEMAS
+from indicata.sources.tables import COUNTRY_SCHEMA, COUNTRY_TABLE, INDICATORS_SCHEMA, INDICATORS_TABLE, SCHEMAS, read_stored
 
 
 # ------------------------------------------------------------------ ingest steps
@@ -134,16 +133,6 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table with its declared types; empty if the path does not exist. Other errors are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(schema.names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def recorded_loads(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     """(run_id, load_ts, rows_appended) of the runs that a landing table holds, by their latest record."""
     rows = read_stored(spark, f"{target_dir.rstrip('/')}/{MANIFEST}", MANIFEST_SCHEMA).where(F.col("table_name") == table)

@@ -27,7 +27,7 @@ from indicata.operators.snapshot import timestamp_literal
 from indicata.plans import models
 from indicata.settings import checkpoint
 from indicata.sources import ingest
-from indicata.sources.tables import INDICATORS_SCHEMA, INDICATORS_TABLE, PAGES_SCHEMA
+from indicata.sources.tables import INDICATORS_SCHEMA, INDICATORS_TABLE, PAGES_SCHEMA, read_stored
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -54,16 +54,16 @@ def ingest_due_runs(spark: SparkSession, state_dir: str, target_dir: str, all_ru
     How far a run was ingested is recorded afterwards. A stop in between makes
     it due again, and the ingest replaces what it had written.
     """
-    spans = ingest.read_stored(spark, f"{state_dir}/spans", _schema(SPANS_SCHEMA))
+    spans = read_stored(spark, f"{state_dir}/spans", _schema(SPANS_SCHEMA))
     runs = spans.groupBy("run_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("batch").alias("batch"))
-    done = ingest.read_stored(spark, f"{state_dir}/ingested", _schema(INGESTED_SCHEMA)).groupBy("run_id").agg(F.max("batch").alias("upto"))
+    done = read_stored(spark, f"{state_dir}/ingested", _schema(INGESTED_SCHEMA)).groupBy("run_id").agg(F.max("batch").alias("upto"))
     due = runs.join(done, "run_id", "left").where(F.col("upto").isNull() | (F.col("batch") > F.col("upto")))
     if not all_runs:
         due = due.join(runs.agg(F.max("first").alias("newest")), F.col("last") < F.col("newest"), "left_semi")
     due = checkpoint(due.select("run_id", "batch"))
     if due.isEmpty():
         return
-    seen = ingest.read_stored(spark, f"{state_dir}/seen_pages", PAGES_SCHEMA)
+    seen = read_stored(spark, f"{state_dir}/seen_pages", PAGES_SCHEMA)
     ingest.ingest_runs(seen.join(due, "run_id", "left_semi"), target_dir, replace=True)
     due.write.mode("append").parquet(f"{state_dir}/ingested")
 
@@ -105,7 +105,7 @@ def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: s
     panel_path = f"{target_dir}/int_country_year_wide"
 
     def kept() -> DataFrame:
-        return ingest.read_stored(spark, f"{state}/rows", INDICATORS_SCHEMA)
+        return read_stored(spark, f"{state}/rows", INDICATORS_SCHEMA)
 
     def newest(rows: DataFrame) -> int | None:
         return rows.agg(F.unix_micros(F.max("load_ts"))).first()[0]
@@ -124,4 +124,4 @@ def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: s
              .trigger(availableNow=True).start())
     query.awaitTermination()
     empty = models.int_country_year_wide(models.stg_indicators(spark.createDataFrame([], INDICATORS_SCHEMA)))
-    return ingest.read_stored(spark, panel_path, empty.schema)
+    return read_stored(spark, panel_path, empty.schema)

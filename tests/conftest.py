@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime
 
 import pytest
 
@@ -46,54 +43,3 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def _norm(v, digits=6):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
-    return v
-
-
-def normalise(rows, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def duck_rows(data_dir, sql, tables=("raw_indicators_long", "raw_country_dim", "api_pages")):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("set TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"create view {t} as select * from read_parquet('{data_dir}/{t}.parquet')")
-    rows = con.execute(sql).fetchall()
-    con.close()
-    return rows
-
-
-def utc_naive(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(v.astimezone(tz=None).replace(tzinfo=None) if isinstance(v, datetime) and v.tzinfo
-                         else v for v in r))
-    return out
-
-
-def assert_same_rows(actual, expected, digits=6):
-    a, e = normalise(actual, digits), normalise(expected, digits)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
-        raise AssertionError(f"rows differ: {sum(a.values())} vs {sum(e.values())}; "
-                             f"missing {missing}; unexpected {extra}")

@@ -83,3 +83,13 @@ def test_command_line_lists_every_job():
 
     names = available_jobs()
     assert "mart_risk_scores" in names and "ingest_run" in names and len(names) >= 84
+
+
+def test_parameter_ends_at_the_next_separator_only(spark):
+    assert _one(spark, fn.url_parameter("u", "page"), [("h/?page=a?page=b",), ("h/?page=&x=1",), ("h/",), (None,)], "u string") == ["a?page=b", None, None, None]
+
+
+def test_numbers_in_other_notations_are_no_numbers(spark):
+    rows = [("2021d",), ("0x1p3",), ("1e3",), (" 7 ",), ("-1.5",), ("99999999999999999999",)]
+    assert _one(spark, fn.to_number("s"), rows, "s string") == [None, None, 1000.0, 7.0, -1.5, 1e20]
+    assert _one(spark, fn.to_whole_number("s"), rows, "s string") == [None, None, None, 7, None, None]

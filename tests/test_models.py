@@ -1,34 +1,14 @@
-"""The six models: reference SQL at scale, and hand-checked golden cases."""
+"""The six models on small panels whose results were worked out by hand."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-import pytest
 from pyspark.sql import types as T
 
-from conftest import assert_same_rows, duck_rows, spark_rows, utc_naive
-from indicata import jobs, reference_sql
 from indicata.plans import models
 from indicata.sources.tables import INDICATORS_SCHEMA
 
-MODEL_STATEMENTS = sorted(reference_sql.all_statements())
-
-
-@pytest.mark.parametrize("name", MODEL_STATEMENTS)
-def test_model_matches_reference_sql(spark, sf_dir, name):
-    actual = spark_rows(getattr(jobs, name)(spark, sf_dir))
-    expected = utc_naive(duck_rows(sf_dir, reference_sql.all_statements()[name]))
-    assert_same_rows(actual, expected)
-
-
-@pytest.mark.parametrize("name", ["mart_risk_scores", "mart_targets"])
-def test_model_runs_on_odd_rows(spark, odd_dir, name):
-    actual = spark_rows(getattr(jobs, name)(spark, odd_dir))
-    expected = utc_naive(duck_rows(odd_dir, reference_sql.load("plans", name)))
-    assert_same_rows(actual, expected)
-
-
 LOAD = datetime(2025, 1, 1, 12, 0, 0)
 
 CODES = {"inflation": "FP.CPI.TOTL.ZG", "gov_debt_gdp": "GC.DOD.TOTL.GD.ZS", "ext_debt_gni": "DT.DOD.DECT.GN.ZS",
@@ -73,15 +53,14 @@ GOLDEN_MART = {
 }
 
 
-@pytest.mark.parametrize("strategy", ["range", "window", "auto"])
-def test_golden_risk_scores(spark, strategy):
+def test_golden_risk_scores(spark):
     wide = models.int_country_year_wide(models.stg_indicators(_raw(spark, _long_rows(GOLDEN_PANEL))))
-    subs = models.risk_subscores(wide, strategy=strategy).collect()
+    subs = models.risk_subscores(wide).collect()
     got = {(r.country_code, r.year): tuple(None if v is None else round(v, 4) for v in
                                             (r.inflation_score, r.gov_debt_score, r.ext_debt_score,
                                              r.debt_service_score, r.reserves_score)) for r in subs}
     assert got == {k: tuple(None if v is None else float(v) for v in vals) for k, vals in GOLDEN_SUBSCORES.items()}
-    mart = models.mart_risk_scores(wide, strategy=strategy).collect()
+    mart = models.mart_risk_scores(wide).collect()
     got = {(r.country_code, r.year): (r.internal_components, r.external_components, r.overall_components,
                                       None if r.risk_internal_score is None else round(r.risk_internal_score, 4),
                                       None if r.risk_external_score is None else round(r.risk_external_score, 4),

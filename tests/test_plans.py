@@ -58,8 +58,8 @@ def test_bucketed_model_tables_need_no_shuffle(spark, small_dir):
     from indicata.sources import tables
 
     target = tempfile.mkdtemp(prefix="models-")
-    m = refresh.materialize_models(tables.read_indicators(spark, small_dir), tables.read_countries(spark, small_dir),
-                                   target)
+    m = refresh.materialize_models(spark, tables.table_path(small_dir, "raw_indicators_long"),
+                                   tables.table_path(small_dir, "raw_country_dim"), target)
     assert "Exchange" not in _plan(models.int_country_year_features(m["int_country_year_wide"]))
     assert "Exchange" not in _plan(models.mart_targets(m["int_country_year_features"]))
     key_check = checks.model_checks("t", m["mart_targets"], ["country_code", "year"], ["country_code", "year"])

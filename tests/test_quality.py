@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from datetime import date, datetime
 
@@ -80,6 +81,31 @@ def test_equality(spark):
     assert {r.which_diff for r in q.equality(a, b, precision=8).collect()} == {"a_minus_b", "b_minus_a"}
 
 
+def test_equality_rounds_large_infinite_and_nearly_half_values(spark):
+    values = [1e30, float("inf"), float("-inf"), 0.00004999999996, -0.00005, float("nan"), None]
+    a = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, f double")
+    rounded = {r.id: r.f for r in q.equality(a, a.where("id < 0"), precision=4).collect()}
+    assert [rounded[i] for i in (0, 1, 2, 3, 4, 6)] == [1e30, float("inf"), float("-inf"), 0.0, -0.0001, None]
+    assert rounded[5] != rounded[5] and q.equality(a, a, precision=4).count() == 0
+    assert "Join" not in q.equality(a, a)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ordered_checks_without_groups_use_many_tasks(spark):
+    rows = spark.range(0, 5000, numPartitions=8).selectExpr("id + if(id >= 4000, 1, 0) as v")
+    assert [r.v for r in q.sequential_values(rows, "v").collect()] == [4001]
+    ranges = spark.range(3000).selectExpr("id * 10 as lo", "id * 10 + if(id = 1700, 11, 10) as hi")
+    found = q.mutually_exclusive_ranges(ranges, "lo", "hi", gaps="not_allowed")
+    assert [(r.lower_bound, r.next_lower_bound) for r in found.collect()] == [(17000, 17010)]
+    assert q.mutually_exclusive_ranges(ranges.where("lo < 0"), "lo", "hi").count() == 0
+
+
+def test_range_check_is_linear_in_one_large_group(spark):
+    ranges = spark.range(80_000).selectExpr("1 as run", "id * 10 as lo", "id * 10 + 10 as hi")
+    start = time.monotonic()
+    assert q.mutually_exclusive_ranges(ranges, "lo", "hi", partition_by="run").count() == 0
+    assert time.monotonic() - start < 30
+
+
 def test_sequential_values(spark):
     df = spark.createDataFrame([("a", 2), ("a", 4), ("a", 6), ("b", 1), ("b", 3), ("b", 3)], "g string, v int")
     assert q.sequential_values(df.where("g = 'a'"), "v", 2).count() == 0
@@ -158,6 +184,15 @@ def test_evaluate_with_filters_and_thresholds(spark):
     assert got == [("not_null", 2, "fail"), ("not_null", 2, "warn"), ("not_null", 0, "pass"), ("unique", 0, "pass")]
 
 
+def test_evaluate_adds_up_row_count_checks(spark):
+    from indicata.plans.checks import evaluate
+
+    a, b = spark.range(5), spark.range(8)
+    specs = [{"model": "m", "df": df, "check": check, "args": {"compare_model": other}}
+             for check, df, other in ((q.equal_rowcount, a, a), (q.equal_rowcount, a, b), (q.fewer_rows_than, a, b), (q.fewer_rows_than, b, a))]
+    assert [(r.failures, r.status) for r in evaluate(specs).collect()] == [(0, "pass"), (3, "fail"), (0, "pass"), (3, "fail")]
+
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

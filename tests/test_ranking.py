@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from indicata.operators.ranking import percentile_scores, rows_before
@@ -12,6 +14,18 @@ from indicata.operators.sketches import approx_percentile_scores, approx_quantil
 COMPONENTS = {"s_up": ("v", False), "s_down": ("v", True)}
 
 
+def _by_window(df, descending=False):
+    """(rows before, rows of the year) of each key by a plain window."""
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_first()
+    year = Window.partitionBy("year")
+    rows = df.select("k", F.rank().over(year.orderBy(order)).alias("r"), F.count("*").over(year).alias("n"))
+    return {r.k: (r.r - 1, r.n) for r in rows.collect()}
+
+
+def _scores(df):
+    return {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS).collect()}
+
+
 def _panel(spark, n=400, seed=7):
     rng = random.Random(seed)
     rows = []
@@ -28,27 +42,23 @@ def _panel(spark, n=400, seed=7):
 def test_rows_before_matches_rank_window(spark):
     df = _panel(spark)
     for descending in (False, True):
-        a = {(r.k): (r._before, r._group_rows) for r in
-             rows_before(df, ["year"], "v", "range", descending=descending, num_slices=5).collect()}
-        b = {(r.k): (r._before, r._group_rows) for r in
-             rows_before(df, ["year"], "v", "window", descending=descending).collect()}
-        assert a == b
+        found = rows_before(df, ["year"], "v", descending=descending, num_slices=5).collect()
+        assert {r.k: (r._before, r._group_rows) for r in found} == _by_window(df, descending)
 
 
-def test_percentile_strategies_agree(spark):
+def test_percentile_scores_match_the_window(spark):
     df = _panel(spark)
-    a = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "range").collect()}
-    b = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "window").collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        for x, y in zip(a[k], b[k]):
-            assert (x is None and y is None) or abs(x - y) < 1e-9
-    assert a["ONLY"] == (0.0, 100.0)
+    values, found = {r.k: r.v for r in df.collect()}, _scores(df)
+    for k, (before, rows) in _by_window(df).items():
+        share = before / (rows - 1) if rows > 1 else 0.0
+        expected = (None, None) if values[k] is None else (100 * share, 100 * (1 - share))
+        assert found[k] == pytest.approx(expected) if values[k] is not None else found[k] == expected
+    assert found["ONLY"] == (0.0, 100.0) and len(found) == len(values)
 
 
 def test_approx_scores_within_one_point_and_monotone(spark):
     df = _panel(spark, n=3000, seed=11)
-    exact = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "window").collect()}
+    exact = _scores(df)
     approx = approx_percentile_scores(df, ["k"], "year", COMPONENTS)
     joined = approx.join(df, "k").collect()
     for r in joined:
@@ -85,7 +95,7 @@ def test_approx_quantiles_rank_bound(spark):
 
 def test_range_rank_plan_has_no_single_partition_exchange(spark):
     df = _panel(spark)
-    plan = rows_before(df, ["year"], "v", "range")._jdf.queryExecution().executedPlan().toString()
+    plan = rows_before(df, ["year"], "v")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     keys = df.groupBy("year", "v").agg(F.count(F.lit(1)).alias("_w"))
     ranged = keys.repartitionByRange(4, "year", "v")
@@ -102,19 +112,5 @@ VALUES = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.0, 2.5, -3.0]), st.fl
 @given(st.lists(st.tuples(st.sampled_from([2020, 2021]), VALUES), min_size=1, max_size=40))
 def test_range_rank_equals_window_on_random_input(spark, rows):
     df = spark.createDataFrame([(f"k{i}", y, v) for i, (y, v) in enumerate(rows)], "k string, year long, v double")
-    a = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", "range", num_slices=3).collect()}
-    b = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", "window").collect()}
-    assert a == b
-
-
-def test_auto_switches_to_ranges_for_large_groups(spark, monkeypatch):
-    from indicata.operators import ranking
-
-    df = _panel(spark)
-    window = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "window").collect()}
-    monkeypatch.setattr(ranking, "AUTO_WINDOW_MAX_ROWS", 10)
-    auto = {r.k: (r.s_up, r.s_down) for r in percentile_scores(df, ["k"], "year", COMPONENTS, "auto").collect()}
-    assert auto.keys() == window.keys()
-    for k in auto:
-        for x, y in zip(auto[k], window[k]):
-            assert (x is None and y is None) or abs(x - y) < 1e-9
+    a = {r.k: (r._before, r._group_rows) for r in rows_before(df, ["year"], "v", num_slices=3).collect()}
+    assert a == _by_window(df)

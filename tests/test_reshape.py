@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from indicata.operators import generators, reshape
 
@@ -90,3 +91,32 @@ def test_column_values_options(spark):
            .orderBy("position").collect()]
     assert got == ["a", "c", "e", "g"]
     assert column_values(df, "field", max_records=3).count() == 3
+
+
+def test_pivot_of_distinct_values(spark):
+    df = spark.createDataFrame([("a", "x", 2), ("a", "x", 2), ("a", "x", 4)], "g string, c string, v int")
+    for agg, expected in (("sum", 6), ("count", 2), ("avg", 3.0), ("max", 4)):
+        out = reshape.pivot(df, ["g"], "c", ["x"], agg=agg, then_value=F.col("v"), else_value=None, distinct=True)
+        assert out.first().x == expected
+
+
+def test_spine_counts_boundaries(spark):
+    hours = generators.date_spine(spark, "hour", datetime(2024, 1, 1, 0, 30), datetime(2024, 1, 1, 2, 10))
+    assert hours.count() == 2
+    weeks = generators.date_spine(spark, "week", date(2024, 1, 3), date(2024, 1, 9))  # Wednesday to Tuesday
+    assert [r[0] for r in weeks.collect()] == [date(2024, 1, 3)]
+    assert generators.periods_between("quarter", date(2024, 3, 31), date(2025, 1, 1)) == 4
+
+
+def test_relations_of_databases_and_temporary_views(spark):
+    for name in ("shard_one", "shard_two", "other"):
+        spark.sql(f"create database if not exists {name}")
+        spark.sql(f"create table if not exists {name}.visits_{name} using parquet as select 1 as n")
+    spark.range(3).createOrReplaceTempView("visits_view")
+    assert list(reshape.relations_by_pattern(spark, "visits%", database="other")) == ["visits_other"]
+    found = reshape.relations_by_pattern(spark, "VISITS_%", schema_pattern="shard%")
+    assert list(found) == ["shard_one.visits_shard_one", "shard_two.visits_shard_two"]
+    assert reshape.union_relations(found).count() == 2
+    assert "visits_view" in reshape.relations_by_prefix(spark, "visits_")
+    for name in ("shard_one", "shard_two", "other"):
+        spark.sql(f"drop database {name} cascade")

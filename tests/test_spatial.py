@@ -1,4 +1,4 @@
-"""Nearest neighbour by grid levels equals the brute-force answer."""
+"""Nearest neighbour equals the brute-force answer."""
 
 from __future__ import annotations
 
@@ -35,13 +35,13 @@ def test_single_point_has_no_neighbour(spark):
     assert nearest_neighbors(df, "code", "lat", "lon").count() == 0
 
 
-def test_tight_cluster_takes_the_fine_ladder(spark):
+def test_tight_cluster_among_scattered_points(spark):
     rng = random.Random(9)
     # 600 distinct points inside a few hundred metres, plus scattered ones
     pts = {f"D{i:03d}": (45.0 + rng.uniform(0, 0.004), 7.0 + rng.uniform(0, 0.004)) for i in range(600)}
     pts.update({f"R{i:03d}": (rng.uniform(-70, 70), rng.uniform(-180, 180)) for i in range(200)})
     df = spark.createDataFrame([(k, a, b) for k, (a, b) in pts.items()], "code string, lat double, lon double")
-    got = {r.code: r.nearest_code for r in nearest_neighbors(df, "code", "lat", "lon", dense_cell=64).collect()}
+    got = {r.code: r.nearest_code for r in nearest_neighbors(df, "code", "lat", "lon").collect()}
     assert set(got) == set(pts)
     for k, p in pts.items():
         best = min((round(_km(p, q), 9), other) for other, q in pts.items() if other != k)
