@@ -33,7 +33,7 @@ def main(argv=None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead of printing")
-    parser.add_argument("--master", default="local[*]", help="Spark master (default local[*])")
+    parser.add_argument("--master", help="Spark master (default: the submitted configuration, else local)")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.list or not args.job:

@@ -9,8 +9,10 @@ and return what they wrote.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indicata.functions import columns as fn
 from indicata.operators import quality, reshape, sketches, snapshot
@@ -274,6 +276,16 @@ def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.column_values(tables.read_indicators(spark, data_dir), "indicator_code")
 
 
+def column_values_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator codes to pivot by: as stored, of early years only, and of a missing table; the panel codes where there are none."""
+    stored = tables.read_indicators(spark, data_dir)
+    missing = tables.read_if_exists(spark, tables.table_path(data_dir, "raw_indicators_retired"))
+    requests = {"stored": (stored, None), "filtered": (stored, "year < 1900"), "missing": (missing, None)}
+    parts = [reports.column_values_or_default(df, "indicator_code", spec.PANEL_CODES, where).select(F.lit(name).alias("request"), "*")
+             for name, (df, where) in requests.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------------ reshaping
 
 def unpivot_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,6 +450,22 @@ def weighted_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "high_internal_risk_flag", "high_external_risk_flag", "high_overall_risk_flag", "coverage_flag")
 
 
+def risk_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contribution of each component to the overall risk score, and its change since the country's previous row."""
+    return reports.risk_score_drivers(_wide(spark, data_dir))
+
+
+def population_weighted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores weighted by population, overall and per region and income level, and people in high-risk countries."""
+    population = snapshot.latest_snapshot(tables.read_table(spark, data_dir, tables.POPULATION_TABLE))
+    return reports.population_weighted_risk(_mart(spark, data_dir), stg_country(spark, data_dir), population)
+
+
+def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every pair of panel indicators."""
+    return reports.indicator_correlations(checkpoint(_wide(spark, data_dir)))
+
+
 # ------------------------------------------------------------------ approximate answers
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,6 +595,15 @@ def mart_ml_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(scored, f"{out}/mart_ml_scoring")
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning model's forecasts with a 90% interval from its validation errors."""
+    targets, features = _targets_and_features(spark, data_dir)
+    out = new_output_dir(spark, "forecast")
+    best = forecast.winner(_leaderboard(spark, targets, out))
+    scored = forecast.refit_and_score(targets, features, best)
+    return _stored(forecast.with_intervals(scored, _fold_predictions(spark, targets), best), f"{out}/forecast_intervals")
+
+
 def mart_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised feature importance of the winning model refitted on all targets."""
     targets, _ = _targets_and_features(spark, data_dir)

@@ -38,7 +38,7 @@ def rank_counts(keys: DataFrame, partition_cols, order_col: str, weight_col: str
     ``keys`` holds one row per distinct (partition_cols, order_col) with an
     optional ``weight_col`` row count (1 when absent). Order is ascending with
     NULLs first, or descending with NULLs last. Returns the key columns plus
-    ``_before`` and ``_group_rows``.
+    ``_before``, ``_group_rows`` and the key's own rows, ``_same``.
     """
     partition_cols = list(partition_cols)
     spark = keys.sparkSession
@@ -65,7 +65,7 @@ def rank_counts(keys: DataFrame, partition_cols, order_col: str, weight_col: str
                .drop("_slice_rows"))
     joined = local.join(offsets, on=[*partition_cols, "_slice"], how="inner")
     return joined.select(*partition_cols, order_col,
-                         (F.col("_offset") + F.col("_local")).alias("_before"), "_group_rows")
+                         (F.col("_offset") + F.col("_local")).alias("_before"), "_group_rows", F.col("_w").alias("_same"))
 
 
 def rows_before(df: DataFrame, partition_cols, order_col: str, descending: bool = False,

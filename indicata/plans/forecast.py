@@ -227,6 +227,15 @@ def refit_and_score(targets: DataFrame, features_panel: DataFrame, model: str |
     return forecast_with(fitted, features_panel, means[LABEL], model)
 
 
+def with_intervals(scored: DataFrame, preds: DataFrame, model: str | None, coverage: float = 0.9, accuracy: int = 10_000) -> DataFrame:
+    """Add ``lower``, ``upper`` and ``residuals``: the interval that held the given share of the model's validation errors."""
+    tail = (1 - coverage) / 2
+    errors = preds.where(F.col("model") == F.lit(model)).select((F.col(LABEL) - F.col("prediction")).alias("_e"))
+    spread = errors.agg(F.percentile_approx("_e", [tail, 1 - tail], accuracy).alias("_q"), F.count("_e").alias("residuals"))
+    center = F.col("predicted_gdp_pc_growth_next_year")
+    return scored.join(F.broadcast(spread)).select(*scored.columns, (center + F.col("_q")[0]).alias("lower"), (center + F.col("_q")[1]).alias("upper"), "residuals")
+
+
 def feature_importance(targets: DataFrame, model: str | None) -> DataFrame:
     """Normalised importance per feature of ``model`` refitted on all target rows; empty without a model."""
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])

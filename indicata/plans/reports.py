@@ -8,13 +8,13 @@ entity holding a large share of the raw rows costs a handful of rows here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import haversine_distance, nan_to_null, utc_date, width_bucket
 from indicata.operators import reshape
 from indicata.operators.generators import date_spine_between, generate_series
-from indicata.operators.ranking import percentile_scores, rows_before
+from indicata.operators.ranking import percentile_scores, rank_counts, rows_before
 from indicata.operators.snapshot import newest_loads, rows_of_load
 from indicata.operators.spatial import nearest_neighbors
 from indicata.plans import models
@@ -120,6 +120,67 @@ def risk_band_transitions(mart: DataFrame) -> DataFrame:
     return paired.where(F.col("from_year").isNotNull() & ~F.col("from_band").eqNullSafe(F.col("to_band")))
 
 
+def risk_score_drivers(wide: DataFrame) -> DataFrame:
+    """What each of the five components adds to the overall score, and how that changed since the country's previous row.
+
+    A component's share is its subscore divided by the present subscores of its
+    block and by the present blocks, so a row's shares add up to its score.
+    """
+    scored = risk.risk_blocks(models.risk_subscores(wide))
+    blocks = risk.present_count(["risk_internal_score", "risk_external_score"])
+    parts = [F.struct(F.lit(name.removesuffix("_score")).alias("component"), F.col(name).alias("subscore"),
+                      F.coalesce(F.try_divide(F.col(name), F.col(present) * blocks), F.lit(0.0)).alias("contribution"))
+             for block, present in ((spec.INTERNAL_BLOCK, "internal_components"), (spec.EXTERNAL_BLOCK, "external_components")) for name in block]
+    rows = scored.select("country_code", "year", F.explode(F.array(*parts)).alias("_p")).select("country_code", "year", "_p.*")
+    before = F.lag("contribution").over(Window.partitionBy("country_code", "component").orderBy("year"))
+    return rows.withColumn("change", F.col("contribution") - before)
+
+
+POPULATION_CODE = "SP.POP.TOTL"
+
+
+def population_weighted_risk(mart: DataFrame, stg_country: DataFrame, population: DataFrame) -> DataFrame:
+    """Risk weighted by population per year: overall, by region and by income level.
+
+    ``population`` is the newest load of the population table. Countries
+    without a known population count as countries only.
+    """
+    people = population.where((F.col("indicator_code") == POPULATION_CODE) & (F.col("value") > 0) & (F.col("value") < float("inf")))
+    people = people.groupBy(F.col("country_iso3").alias("country_code"), "year").agg(F.max("value").alias("people"))
+    places = stg_country.groupBy("country_code").agg(F.min("region").alias("region"), F.min("income_level").alias("income_level"))
+    levels = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), name.alias("group_name")) for level, name in (
+        ("all", F.lit("all")), ("region", F.col("region")), ("income_level", F.col("income_level")))])).alias("_l")
+    rows = mart.join(people, ["country_code", "year"], "left").join(places, "country_code", "left")
+    rows = rows.select("year", "people", "risk_overall_score", "high_risk_flag", levels).select("*", "_l.*")
+    scored = F.when(F.col("risk_overall_score").isNotNull(), F.col("people"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return rows.groupBy("level", "group_name", "year").agg(
+        F.count(F.lit(1)).alias("countries"), total("people").alias("population"), total(scored).alias("scored_population"),
+        total(F.when(F.col("high_risk_flag") == 1, F.col("people"))).alias("high_risk_population"),
+        F.try_divide(F.sum(F.col("risk_overall_score") * F.col("people")), F.sum(scored)).alias("weighted_score"))
+
+
+def indicator_correlations(wide: DataFrame, indicators=None) -> DataFrame:
+    """Rank correlation of every pair of indicators over the rows that have both.
+
+    Equal values share the mean of their ranks. Ranks come from the distributed
+    ranking of each pair's values, so no pair is sorted in one task.
+    """
+    names = sorted(indicators or spec.INDICATOR_NAMES)
+    pairs = [(a, b) for k, a in enumerate(names) for b in names[k + 1 :]]
+    cells = F.explode(F.array(*[F.struct(F.lit(a).alias("indicator_a"), F.lit(b).alias("indicator_b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]))
+    key = ["indicator_a", "indicator_b"]
+    rows = checkpoint(wide.select(cells.alias("_c")).select("_c.*").where("x is not null and y is not null"))
+    ranked = rows
+    for side in ("x", "y"):
+        counts = rank_counts(rows.groupBy(*key, side).agg(F.count(F.lit(1)).alias("_w")), key, side, "_w")
+        ranked = ranked.join(counts.select(*key, side, (F.col("_before") + (F.col("_same") + 1) / 2).alias(f"rank_{side}")), [*key, side])
+    correlation = F.try_divide(F.covar_pop("rank_x", "rank_y"), F.stddev_pop("rank_x") * F.stddev_pop("rank_y"))
+    found = ranked.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), correlation.alias("rank_correlation"))
+    every = wide.sparkSession.createDataFrame(pairs, "indicator_a string, indicator_b string")
+    return every.join(found, key, "left").select(*key, F.coalesce("n", F.lit(0)).alias("n"), "rank_correlation")
+
+
 def latest_country_profile(wide: DataFrame, stg_country: DataFrame) -> DataFrame:
     """Each country's newest scored year with growth, risk and dimension attributes."""
     scored = risk_with_growth(wide)
@@ -269,6 +330,21 @@ def column_values(df: DataFrame, column: str, where=None, max_records: int | Non
     return out.where(F.col("position") <= max_records) if max_records else out
 
 
+def column_values_or_default(df: DataFrame | None, column: str, default: list | None = None, where=None) -> DataFrame:
+    """(position, value, is_default): a column's distinct values, or the default list for a missing table or no rows.
+
+    ``df`` is None for a missing table, which is an error without a default.
+    """
+    if df is None and default is None:
+        raise ValueError("the table is missing and no default is given")
+    spark = df.sparkSession if df is not None else SparkSession.active()
+    usual = spark.createDataFrame(list(enumerate(default or [], 1)), f"position long, {column} string").withColumn("is_default", F.lit(True))
+    if df is None:
+        return usual
+    found = checkpoint(column_values(df, column, where).select("position", column, F.lit(False).alias("is_default")))
+    return usual if found.isEmpty() else found
+
+
 def year_series(raw_indicators_long: DataFrame) -> DataFrame:
     """Gap-free numbers covering the observed year span, with the year of each."""
     lo, hi = raw_indicators_long.agg(F.min("year"), F.max("year")).first()

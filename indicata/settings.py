@@ -3,8 +3,8 @@
 Jobs that write tables (landing appends, model refreshes, quarantine and report
 tables) or cut lineage need a folder every executor can reach. On a cluster that
 is the folder named by ``spark.checkpoint.dir``; this module reads it from the
-session and only sets one itself when it is unset (local runs and tests), in
-which case it falls back to a folder beside the session's warehouse directory.
+session, and only in local runs and tests does it choose one itself when it is
+unset.
 """
 
 from __future__ import annotations
@@ -22,17 +22,24 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "indicata",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "indicata",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    Without ``master`` and ``shuffle_partitions`` the submitted configuration holds.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -45,9 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` when the session names one, else a checkpoint
-    folder already set on the context. Otherwise it derives a folder from
-    ``spark.sql.warehouse.dir`` and sets it as the context's checkpoint folder,
-    so later calls and ``DataFrame.checkpoint`` agree.
+    folder already set on the context. A local session without either gets a
+    folder in its warehouse, which is set as the context's checkpoint folder. On
+    a cluster that folder might not be shared, so there it is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
@@ -59,6 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # The context appends a unique subfolder; use its parent as the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     path = os.path.join(warehouse, "_indicata_shared")
     sc.setCheckpointDir(path)

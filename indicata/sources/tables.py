@@ -15,6 +15,7 @@ INDICATORS_TABLE = "raw_indicators_long"
 COUNTRY_TABLE = "raw_country_dim"
 PAGES_TABLE = "api_pages"
 FEED_TABLE = "feed_pages"
+POPULATION_TABLE = "population_long"
 
 INDICATORS_SCHEMA = T.StructType([
     T.StructField("country_iso3", T.StringType(), False),
@@ -77,6 +78,16 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if the path does not exist. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INDICATORS_TABLE)
 

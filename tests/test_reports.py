@@ -132,3 +132,38 @@ def test_snapshot_as_of_and_union_of_newest_loads(spark):
     both = reshape.union_relations({"dim": snapshot.latest_snapshot(dim), "obs": snapshot.latest_snapshot(raw)})
     assert both.columns == ["_source_relation", *dim.columns, "year", "indicator_code", "value", "indicator_name"]
     same(both, [("dim", "A", 1.0, None, naive(D2)), ("obs", "A", None, 2.0, naive(D3))], "_source_relation", "country_iso3", "capital_lat", "value", "load_ts")
+
+
+def test_score_drivers_add_up(spark):
+    wide = panel(spark)
+    found = reports.risk_score_drivers(wide)
+    same(found.where("component = 'gov_debt'"), [("A", 2020, "gov_debt", 50.0, 50.0, None), ("A", 2021, "gov_debt", None, 0.0, -50.0),
+                                                 ("B", 2020, "gov_debt", 100.0, 100.0, None), ("C", 2020, "gov_debt", None, 0.0, None)])
+    assert found.count() == 20
+
+
+def test_population_weights(spark):
+    stg = models.stg_country(countries(spark, ("A", "North", "Low", 0.0, 0.0, D1), ("B", "North", None, 0.0, 0.0, D1), ("B", None, "High", 0.0, 0.0, D1)))
+    people = observations(spark, ("A", 2020, "SP.POP.TOTL", 30.0, D1), ("A", 2020, "SP.POP.TOTL", 10.0, D1), ("C", 2020, "SP.POP.TOTL", 10.0, D1),
+                          ("B", 2020, "SP.POP.TOTL", float("nan"), D1), ("D", 2020, "SP.POP.TOTL", 5.0, D1), ("A", 2022, GROWTH, 5.0, D1))
+    found = reports.population_weighted_risk(mart(spark).where("year = 2020"), stg, people)
+    same(found, [("all", "all", 2020, 4, 45.0, 40.0, 30.0, 62.5), ("region", "North", 2020, 2, 30.0, 30.0, 30.0, 80.0), ("region", None, 2020, 2, 15.0, 10.0, 0.0, 10.0),
+                 ("income_level", "Low", 2020, 1, 30.0, 30.0, 30.0, 80.0), ("income_level", "High", 2020, 1, 0.0, 0.0, 0.0, None), ("income_level", None, 2020, 2, 15.0, 10.0, 0.0, 10.0)])
+
+
+def test_rank_correlations(spark):
+    rows = [(1.0, 10.0, 1.0, None), (2.0, 1000.0, 1.0, 1.0), (2.0, 20.0, 1.0, None), (4.0, 5.0, 1.0, None), (None, 7.0, 1.0, None)]
+    found = reports.indicator_correlations(spark.createDataFrame(rows, "b double, a double, c double, d double"), list("abcd"))
+    found = {(r.indicator_a, r.indicator_b): (r.n, r.rank_correlation) for r in found.collect()}
+    # Ranks of b: 1, 2.5, 2.5, 4 and of a: 2, 4, 3, 1 among the four rows with both.
+    assert found["a", "b"][0] == 4 and found["a", "b"][1] == pytest.approx(-1.5 / (4.5 * 5) ** 0.5)
+    assert found["a", "c"] == (5, None) and found["a", "d"] == (1, None) and len(found) == 6
+
+
+def test_default_column_values(spark):
+    raw = observations(spark, ("A", 2020, GROWTH, 1.0, D1), ("A", 2020, DEBT, 1.0, D1), ("A", 2021, DEBT, 1.0, D1))
+    same(reports.column_values_or_default(raw, "indicator_code", ["x"]), [(1, DEBT, False), (2, GROWTH, False)])
+    same(reports.column_values_or_default(raw, "indicator_code", ["x", "y"], "year < 1900"), [(1, "x", True), (2, "y", True)])
+    same(reports.column_values_or_default(None, "indicator_code", ["x"]), [(1, "x", True)])
+    with pytest.raises(ValueError):
+        reports.column_values_or_default(None, "indicator_code")
