@@ -1,7 +1,7 @@
 """Replace personal data by keyed surrogates of the same type and format.
 
-Found are e-mail and IPv4 addresses, telephone, card and social security
-numbers, access tokens, and names that follow a title or a common given name.
+Found are e-mail and IPv4 addresses, telephone, card, bank account and social
+security numbers, access tokens, and names that follow a title or a common given name.
 The same entity gets the same surrogate wherever and however it is written, so
 references stay intact; different entities get different surrogates, and none
 gets a value that really occurs. Without the key nobody can tell which entity a
@@ -35,11 +35,12 @@ CYRILLIC = "бар ден фел гор хан кел лим мар нор па
 #: Patterns by type, in the order in which they are tried at each place.
 TYPES = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "token": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16})(?![\p{L}\p{N}])",
+    "token": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|pk|gh[opsu]|xox[abp])[-_][\w-]{16,})(?![\p{L}\p{N}])",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])",
+    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\p{L}\p{N}])",
     "name": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? (?:(?:{'|'.join(sum(GIVEN, []))}) )?|(?:{'|'.join(sum(GIVEN, []))}) )\p{{Lu}}[\p{{L}}'’-]*\p{{L}}",
 }
 PATTERN = "|".join(TYPES.values())
@@ -53,7 +54,8 @@ def _entity_type(surface: Column) -> Column:
 def _normal(kind: Column, surface: Column) -> Column:
     """What all spellings of an entity share: the digits of a number, the family name of a person, else lower case."""
     return (F.when(kind.isin(*NUMBERS), F.regexp_replace(surface, r"\D", ""))
-            .when(kind == "name", F.lower(F.regexp_extract(surface, r"[^ ]+$", 0))).otherwise(F.lower(surface)))
+            .when(kind == "name", F.lower(F.regexp_extract(surface, r"[^ ]+$", 0)))
+            .when(kind == "iban", F.lower(F.replace(surface, F.lit(" ")))).otherwise(F.lower(surface)))
 
 
 def _luhn_rest(digits: Column) -> Column:
@@ -84,7 +86,7 @@ def _draw(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
                 .when(c.rlike(r"\p{IsLatin}"), one_of("àáâäçèéêëíîïñóôöùúûü", i)).otherwise(c))
 
     stem = F.length(F.regexp_extract(normal, r"\.\p{L}+$", 0))
-    written = F.array_join(F.transform(chars, lambda c, i: F.when((kind == "email") & (i >= F.length(normal) - stem), c).otherwise(letter(c, i))), "")
+    written = F.array_join(F.transform(chars, lambda c, i: F.when(((kind == "email") & (i >= F.length(normal) - stem)) | ((kind == "iban") & (i < 2)), c).otherwise(letter(c, i))), "")
     syllables = [F.concat(*[one_of(s, i) for i in range(4)]) for s in (LATIN, CYRILLIC)]
     return (F.when(kind == "card", F.array_join(card.cast("array<string>"), "")).when(kind.isin(*NUMBERS), F.array_join(digits.cast("array<string>"), ""))
             .when(kind == "ip", F.concat_ws(".", *[(pick(i, 254) + 1).cast("string") for i in range(4)]))
@@ -93,17 +95,21 @@ def _draw(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
 
 def _write(kind: Column, surface: Column, surrogate: Column) -> Column:
     """The surrogate in the spelling of one surface form: its separators, its upper case, its title and gender."""
-    chars = F.split(surface, "")
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
-    number = F.aggregate(chars, start, lambda a, c: F.when(c.rlike("[0-9]"), F.struct(F.concat(a["text"], F.substring(surrogate, a["at"], F.lit(1))).alias("text"), (a["at"] + 1).alias("at")))
-                         .otherwise(F.struct(F.concat(a["text"], c).alias("text"), a["at"].alias("at"))))["text"]
-    cased = F.array_join(F.transform(chars, lambda c, i: F.when(c != F.lower(c), F.upper(F.substring(surrogate, i + 1, F.lit(1)))).otherwise(F.substring(surrogate, i + 1, F.lit(1)))), "")
+
+    def spell(a: Column, c: Column) -> Column:
+        new = F.substring(surrogate, a["at"], F.lit(1))
+        new = F.when(c != F.lower(c), F.upper(new)).otherwise(new)
+        own = (kind.isin(*NUMBERS) & ~c.rlike("[0-9]")) | ((kind == "iban") & (c == " "))
+        return F.struct(F.concat(a["text"], F.when(own, c).otherwise(new)).alias("text"), (a["at"] + F.when(own, 0).otherwise(1)).alias("at"))
+
+    spelled = F.aggregate(F.split(surface, ""), start, spell)["text"]
     words = F.split(surface, " ")
     place = F.crc32(surrogate)
     given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), F.get(F.array(*map(F.lit, row)), (place + F.crc32(w)) % len(row))).otherwise(rest), GIVEN, w)
     family = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     name = F.concat_ws(" ", F.transform(F.slice(words, F.lit(1), F.size(words) - 1), given), family)
-    return F.when(kind.isin(*NUMBERS), number).when(kind == "ip", surrogate).when(kind == "name", name).otherwise(cased)
+    return F.when(kind == "ip", surrogate).when(kind == "name", name).otherwise(spelled)
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
