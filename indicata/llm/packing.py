@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Tokens that a task packs together.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 #: Histogram bins of a sequence; a combination of bins wastes less than three bin widths.
 BINS = 128
 
@@ -34,40 +34,30 @@ BINS = 128
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class CachedTokenizer:
-    """Byte-level BPE from a file of ranks that merges each repeated chunk of a text only once.
+def load_encoding(path: str):
+    """Byte-level BPE from a file of ranks, without special tokens: their strings in a text are ordinary text."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
+#: Long runs of white space, which the splitting rule can't take in one go.
+BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 
-    The splitting rule starts a new piece at every single space or line feed
-    between two visible characters, so texts can be cut there.
-    """
 
-    MOST = 500_000
-    UNEVEN = re.compile(r"\s[ \n]|[ \n]\s|\0")
-
-    def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.coder = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of the text as little-endian unsigned 32-bit integers."""
-        if self.UNEVEN.search(text):
-            return array("I", self.coder.encode_ordinary(text)).tobytes()
-        chunks, known = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"), self.known
-        if len(known) > self.MOST:
-            known.clear()
-        out = []
-        for c in chunks:
-            ids = known.get(c)
-            if ids is None:
-                ids = array("I", self.coder.encode_ordinary(c)).tobytes()
-                if len(c) < 64:
-                    known[c] = ids
-            out.append(ids)
-        return b"".join(out)
+def encode(encoding, text: str) -> bytes:
+    """Ids of the text as little-endian unsigned 32-bit integers."""
+    ids, at = array("I"), 0
+    for run in BLANK.finditer(text):
+        # A run is one piece, but for its last character if a word follows.
+        end = run.end() - (run.end() < len(text))
+        ids.extend(encoding.encode_ordinary(text[at : run.start()]))
+        ids.extend(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    ids.extend(encoding.encode_ordinary(text[at:]))
+    return ids.tobytes()
 
 
 @cache
@@ -193,13 +183,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def pack(batches):
         from pyspark import TaskContext
 
-        tokenizer, end = CachedTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoding, end = load_encoding(tokenizer_path), np.array([end_id], "<u4").tobytes()
         base = TaskContext.get().partitionId() << 33
         ids, tokens, size = [], [], 0
         for batch in batches:
             for own, text in zip(batch.column(0), batch.column(1)):
                 ids.append(own.as_py())
-                tokens.append(tokenizer.encode(text.as_py() or "") + end)
+                tokens.append(encode(encoding, text.as_py() or "") + end)
                 size += len(tokens[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     base = yield from _pack_block(ids, tokens, window, base)
