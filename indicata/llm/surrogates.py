@@ -8,7 +8,8 @@ gets a value that really occurs. Without the key nobody can tell which entity a
 surrogate stands for.
 
 Surrogates are drawn once for each distinct entity. Those that collide are
-drawn again, and the loop ends when every surrogate is unique.
+drawn again from a larger space (longer family names, more digits), so the loop
+ends with unique surrogates however many entities there are.
 """
 
 from __future__ import annotations
@@ -31,6 +32,24 @@ GIVEN = [
 #: Syllables of surrogate family names, by script.
 LATIN = "bar den fel gor han kel lim mar nor pas rin sol tam ver wal zan".split()
 CYRILLIC = "бар ден фел гор хан кел лим мар нор пас рин сол там вер вал зан".split()
+#: Letters that stand for those of e-mail addresses and tokens, by what they replace; any other letter becomes one of a-z.
+ALPHABETS = {
+    "[a-z]": "abcdefghijklmnopqrstuvwxyz",
+    r"\p{IsLatin}": "àáâäçèéêëíîïñóôöùúûü",
+    r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsHan}": "安白成大方高光国海和华江金林明南平青山石天文新星阳永玉云中",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてと",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテト",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsDevanagari}": "कखगघचछजझटठडढणतथदधनपफबभमयरलवशसह",
+    r"\p{IsThai}": "กขคงจชซดตถทธนบปผพฟมยรลวสห",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+}
+#: Redraws of a number that keep its length; later ones add digits.
+SAME_LENGTH = 8
 
 #: Patterns by type, in the order in which they are tried at each place.
 TYPES = {
@@ -81,21 +100,25 @@ def _draw(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
     card = F.when(valid, F.concat(F.slice(digits, F.lit(1), F.size(digits) - 1), F.array(check))).otherwise(digits)
 
     def letter(c: Column, i: Column) -> Column:
-        return (F.when(c.rlike("[0-9]"), pick(i, 10).cast("string")).when(c.rlike("[a-f]") & (kind == "token"), one_of("abcdef", i))
-                .when(c.rlike("[a-z]"), one_of("abcdefghijklmnopqrstuvwxyz", i)).when(c.rlike("[а-я]"), one_of("абвгдежзиклмнопрстуфхцчшэюя", i))
-                .when(c.rlike(r"\p{IsLatin}"), one_of("àáâäçèéêëíîïñóôöùúûü", i)).otherwise(c))
+        drawn = reduce(lambda rest, own: F.when(c.rlike(own[0]), one_of(own[1], i)).otherwise(rest), reversed(ALPHABETS.items()), c)
+        return F.when(c.rlike(r"\p{N}"), pick(i, 10).cast("string")).when(c.rlike("[a-f]") & (kind == "token"), one_of("abcdef", i)).otherwise(drawn)
 
     stem = F.length(F.regexp_extract(normal, r"\.\p{L}+$", 0))
     written = F.array_join(F.transform(chars, lambda c, i: F.when(((kind == "email") & (i >= F.length(normal) - stem)) | ((kind == "iban") & (i < 2)), c).otherwise(letter(c, i))), "")
-    syllables = [F.concat(*[one_of(s, i) for i in range(4)]) for s in (LATIN, CYRILLIC)]
-    return (F.when(kind == "card", F.array_join(card.cast("array<string>"), "")).when(kind.isin(*NUMBERS), F.array_join(digits.cast("array<string>"), ""))
+    syllables = [F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: one_of(s, i)), "") for s in (LATIN, CYRILLIC)]
+    more = F.translate(F.reverse(digest), "abcdef", "012345")
+    number = F.array_join(F.when(kind == "card", card).otherwise(digits).cast("array<string>"), "")
+    return (F.when(kind.isin(*NUMBERS), F.concat(number, F.left(more, attempt - SAME_LENGTH)))
             .when(kind == "ip", F.concat_ws(".", *[(pick(i, 254) + 1).cast("string") for i in range(4)]))
-            .when(kind == "name", F.when(normal.rlike(r"\p{IsCyrillic}"), syllables[1]).otherwise(syllables[0])).otherwise(written))
+            .when(kind == "name", F.when(normal.rlike(r"\p{IsCyrillic}"), syllables[1]).otherwise(syllables[0]))
+            .when(kind == "email", F.concat(F.left(more, attempt), written)).when(kind == "token", F.concat(written, F.left(more, attempt))).otherwise(written))
 
 
 def _write(kind: Column, surface: Column, surrogate: Column) -> Column:
     """The surrogate in the spelling of one surface form: its separators, its upper case, its title and gender."""
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+    # What a surrogate is longer than the real value stands first in an e-mail address, and last elsewhere.
+    ahead = F.when(kind == "email", F.greatest(F.length(surrogate) - F.length(surface), F.lit(0))).otherwise(0)
+    start = F.struct(F.left(surrogate, ahead).alias("text"), (ahead + 1).alias("at"))
 
     def spell(a: Column, c: Column) -> Column:
         new = F.substring(surrogate, a["at"], F.lit(1))
@@ -103,7 +126,7 @@ def _write(kind: Column, surface: Column, surrogate: Column) -> Column:
         own = (kind.isin(*NUMBERS) & ~c.rlike("[0-9]")) | ((kind == "iban") & (c == " "))
         return F.struct(F.concat(a["text"], F.when(own, c).otherwise(new)).alias("text"), (a["at"] + F.when(own, 0).otherwise(1)).alias("at"))
 
-    spelled = F.aggregate(F.split(surface, ""), start, spell)["text"]
+    spelled = F.aggregate(F.split(surface, ""), start, spell, lambda a: F.concat(a["text"], F.substr(surrogate, a["at"])))
     words = F.split(surface, " ")
     place = F.crc32(surrogate)
     given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), F.get(F.array(*map(F.lit, row)), (place + F.crc32(w)) % len(row))).otherwise(rest), GIVEN, w)
