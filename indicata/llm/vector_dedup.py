@@ -1,10 +1,16 @@
 """Near-duplicate vectors by sorted passes over random projections.
 
-Each pass hashes a vector to the signs of its projections on random directions
-and sorts all vectors of a label by the concatenated signs. Near-duplicates
-agree in most signs, so they often stand close together: every vector is
-compared with a bounded number of those after it. Pairs that are near enough
-are linked, and the links of all passes are united into components.
+Each pass hashes a vector to the signs of its projections on random directions,
+seen from the mean of its label, and sorts all vectors of a label by the
+concatenated signs. Near-duplicates agree in most signs, so they often stand
+close together: every vector is compared with a bounded number of those after
+it. Pairs that are near enough are linked, and the links of all passes are
+united into components. Rounds of passes with new directions follow until one
+unites nothing more.
+
+An original may have many copies that are not near each other, more than any
+window holds. So from the second round on, vectors with many links are hubs, and
+every vector is also compared with the closest hubs before and after its window.
 
 A large component has more links than the bounded windows see. All links of a
 vector lie in its component, so they are counted there exactly, block against
@@ -24,7 +30,10 @@ from indicata.llm.components import connected_components, local_roots
 from indicata.llm.vectors import is_finite, matrix
 from indicata.settings import checkpoint
 
-PASSES, BITS, NEIGHBOURS = 12, 62, 48
+#: Passes of a round, signs of a key, and vectors that each vector is compared with at least.
+PASSES, BITS, NEIGHBOURS = 12, 62, 512
+#: Links that make a hub, members of a component for each of its hubs, and hubs on either side of a window.
+HUB_LINKS, HUB_MEMBERS, HUBS = 32, 256, 256
 #: Vectors of a component that are compared with each other in one piece.
 BLOCK = 1024
 
@@ -34,15 +43,36 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def sign_keys(unit: np.ndarray, passes: int, seed: int) -> np.ndarray:
+def _by_size(work, *columns: pa.Array) -> list:
+    """Rows of ``work`` for unit vectors (and further vectors of the same lengths), which may differ in length from row to row."""
+    sizes, out = np.diff(columns[0].offsets.to_numpy()), [None] * len(columns[0])
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        first, *others = (matrix(c.take(pa.array(at))) for c in columns)
+        for k, row in zip(at, work(_unit(first), *others)):
+            out[k] = row
+    return out
+
+
+def sign_keys(x: np.ndarray, passes: int, seed: list[int]) -> np.ndarray:
     """(vector, pass) keys that sort like the signs of the projections, first direction first."""
-    directions = np.random.default_rng([seed, unit.shape[1]]).standard_normal((unit.shape[1], passes * BITS))
-    signs = (unit @ directions > 0).reshape(len(unit), passes, BITS)
+    directions = np.random.default_rng([*seed, x.shape[1]]).standard_normal((x.shape[1], passes * BITS))
+    signs = (x @ directions > 0).reshape(len(x), passes, BITS)
     return signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
 
+def _keys(passes: int, seed: list[int]):
+    """Keys of vectors for one round, as a function of the vector and the mean of its label."""
+
+    @F.arrow_udf("array<long>")
+    def keys(x: pa.Array, mean: pa.Array) -> pa.Array:
+        return pa.array(_by_size(lambda unit, centre: sign_keys(unit - centre, passes, seed), x, mean), pa.list_(pa.int64()))
+
+    return keys
+
+
 def _windows(cosine: float, neighbours: int):
-    """Links between close vectors of one sorted range, reduced to one per vector."""
+    """Links between close vectors of one sorted range, reduced to one per vector, and how many each vector had."""
 
     def link(batches):
         table = pa.Table.from_batches(list(batches))
@@ -50,20 +80,26 @@ def _windows(cosine: float, neighbours: int):
             return
         table = table.combine_chunks()
         node, turn = table["node"].to_numpy(), table["turn"].to_numpy()
-        label, size = table["label"].to_numpy(), table["size"].to_numpy()
+        label, size, hub = table["label"].to_numpy(), table["size"].to_numpy(), table["hub"].to_numpy()
         starts = np.flatnonzero(np.concatenate(([True], (turn[1:] != turn[:-1]) | (label[1:] != label[:-1]) | (size[1:] != size[:-1]))))
         left, right = [], []
         for a, b in zip(starts, np.append(starts[1:], len(node))):
             unit = _unit(matrix(table["vector"].slice(a, b - a).combine_chunks()))
+            hubs = np.flatnonzero(hub[a:b])
             for i in range(0, b - a, 512):
-                near = unit[i : i + 512] @ unit[i : i + 512 + neighbours].T >= cosine
-                p, q = np.nonzero(np.triu(near, 1) & ~np.triu(near, neighbours + 1))
-                left.append(p + a + i)
-                right.append(q + a + i)
+                end = min(i + 512 + neighbours, b - a)
+                before, after = np.searchsorted(hubs, (i, end))
+                others = np.concatenate((np.arange(i, end), hubs[max(before - HUBS, 0) : before], hubs[after : after + HUBS]))
+                p, q = np.nonzero(unit[i : i + 512] @ unit[others].T >= cosine)
+                p, q = p + i, others[q]
+                once = (q > p) | (q < i)
+                left.append(p[once] + a)
+                right.append(q[once] + a)
         names, code = np.unique(node, return_inverse=True)
-        root = local_roots(len(names), code[np.concatenate(left)], code[np.concatenate(right)])
-        moved = root != np.arange(len(names))
-        yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[root[moved]])], ["src", "dst"])
+        left, right = code[np.concatenate(left)], code[np.concatenate(right)]
+        root, seen = local_roots(len(names), left, right), np.bincount(left, minlength=len(names)) + np.bincount(right, minlength=len(names))
+        near = seen > 0
+        yield pa.RecordBatch.from_arrays([pa.array(names[near]), pa.array(names[root[near]]), pa.array(seen[near])], ["src", "dst", "seen"])
 
     return link
 
@@ -100,6 +136,37 @@ def _count_links(cosine: float):
     return count
 
 
+def _find_groups(nodes: DataFrame, cosine: float, passes: int, neighbours: int, seed: int) -> DataFrame:
+    """(node, component) of every vector that is linked with another one."""
+
+    @F.arrow_udf("array<double>")
+    def unit(x: pa.Array) -> pa.Array:
+        return pa.array(_by_size(lambda u: u, x), pa.list_(pa.float64()))
+
+    means = nodes.select("label", "size", F.posexplode(unit("vector")).alias("at", "x")).groupBy("label", "size", "at").agg(F.avg("x").alias("x"))
+    means = means.groupBy("label", "size").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "x"))), lambda m: m["x"]).alias("mean"))
+    placed = checkpoint(nodes.join(means, ["label", "size"]))
+    order = ["turn", "label", "size", "sign", "node"]
+    hubs = nodes.select("node").limit(0)
+    links, united, turn = None, 0, 0
+    while True:
+        marked = placed.join(hubs.withColumn("hub", F.lit(1)), "node", "left").fillna(0, "hub")
+        turns = marked.select("node", "label", "size", "hub", "vector", F.posexplode(_keys(passes, [seed, turn])("vector", "mean")).alias("turn", "sign"))
+        found = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_windows(cosine, neighbours), "src long, dst long, seen long")
+        links = checkpoint(found if links is None else links.union(found))
+        groups = checkpoint(connected_components(links.select("src", "dst")))
+        sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+        before, united = united, sizes.agg(F.coalesce(F.sum(F.col("members") - 1), F.lit(0))).first()[0]
+        if united == before:
+            return groups
+        turn += 1
+        # The best linked vector of each random part of a component, so that a component of several originals has them all in time.
+        linked = links.groupBy("src").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= HUB_LINKS)
+        part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("members") / HUB_MEMBERS))
+        hubs = checkpoint(linked.withColumnRenamed("src", "node").join(groups.join(sizes, "component"), "node")
+                          .groupBy("component", part.alias("part")).agg(F.max_by("node", F.struct("seen", "node")).alias("node")).select("node"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "id", vector_col: str = "vector", label_col: str = "label",
                            passes: int = PASSES, neighbours: int = NEIGHBOURS, seed: int = 0) -> DataFrame:
     """(id, n_links, component) of every row: how many rows of its label are near, and the smallest id reachable over links.
@@ -117,20 +184,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str
                           F.xxhash64(label_col).alias("label"), vector.alias("vector"))
     nodes = checkpoint(rows.where("key is not null").groupBy("key").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")))
 
-    @F.arrow_udf("array<long>")
-    def keys(x: pa.Array) -> pa.Array:
-        sizes = np.diff(x.offsets.to_numpy())
-        out: list = [None] * len(x)
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            for k, row in zip(at, sign_keys(_unit(matrix(x.take(pa.array(at)))), passes, seed)):
-                out[k] = row
-        return pa.array(out, pa.list_(pa.int64()))
-
-    turns = nodes.select("node", "label", F.size("vector").alias("size"), "vector", F.posexplode(keys(F.col("vector"))).alias("turn", "sign"))
-    order = ["turn", "label", "size", "sign", "node"]
-    links = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_windows(cosine, neighbours), "src long, dst long")
-    groups = checkpoint(connected_components(links))
+    groups = _find_groups(nodes.select("node", "label", F.size("vector").alias("size"), "vector"), cosine, passes, neighbours, seed)
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = nodes.join(groups.join(sizes, "component"), "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
