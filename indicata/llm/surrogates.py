@@ -114,7 +114,7 @@ def _draw(key: str, kind: Column, normal: Column, attempt: Column) -> Column:
             .when(kind == "email", F.concat(F.left(more, attempt), written)).when(kind == "token", F.concat(written, F.left(more, attempt))).otherwise(written))
 
 
-def _write(kind: Column, surface: Column, surrogate: Column) -> Column:
+def _write(key: str, kind: Column, surface: Column, surrogate: Column) -> Column:
     """The surrogate in the spelling of one surface form: its separators, its upper case, its title and gender."""
     # What a surrogate is longer than the real value stands first in an e-mail address, and last elsewhere.
     ahead = F.when(kind == "email", F.greatest(F.length(surrogate) - F.length(surface), F.lit(0))).otherwise(0)
@@ -128,8 +128,14 @@ def _write(kind: Column, surface: Column, surrogate: Column) -> Column:
 
     spelled = F.aggregate(F.split(surface, ""), start, spell, lambda a: F.concat(a["text"], F.substr(surrogate, a["at"])))
     words = F.split(surface, " ")
-    place = F.crc32(surrogate)
-    given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), F.get(F.array(*map(F.lit, row)), (place + F.crc32(w)) % len(row))).otherwise(rest), GIVEN, w)
+    # A keyed shift within the row: different given names of a family stay different, and none stays as it is.
+    shift = F.conv(F.substring(F.sha2(F.concat_ws("\n", F.sha2(F.lit(key), 256), F.lit("given"), surrogate), 256), 1, 7), 16, 10).cast("long")
+
+    def moved(w: Column, row: list[str]) -> Column:
+        names = F.array(*map(F.lit, row))
+        return F.get(names, ((F.array_position(names, w) + shift % (len(row) - 1)) % len(row)).cast("int"))
+
+    given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), moved(w, row)).otherwise(rest), GIVEN, w)
     family = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     name = F.concat_ws(" ", F.transform(F.slice(words, F.lit(1), F.size(words) - 1), given), family)
     return F.when(kind == "ip", surrogate).when(kind == "name", name).otherwise(spelled)
@@ -163,7 +169,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = checkpoint(found.distinct())
     surfaces = checkpoint(found.select("surface").distinct().withColumn("kind", _entity_type(F.col("surface")))
                           .withColumn("normal", _normal(F.col("kind"), F.col("surface"))))
-    spelled = surfaces.join(draw_surrogates(surfaces, key), ["kind", "normal"]).select("surface", _write(F.col("kind"), F.col("surface"), F.col("surrogate")).alias("new"))
+    spelled = surfaces.join(draw_surrogates(surfaces, key), ["kind", "normal"]).select("surface", _write(key, F.col("kind"), F.col("surface"), F.col("surrogate")).alias("new"))
     new = found.join(spelled, "surface").groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("new"))
     rows = docs.select(F.struct("*").alias("row"), *own).alias("d").join(
         new.alias("n"), F.col("d.id").eqNullSafe(F.col("n.id")) & (F.col("d.hash") == F.col("n.hash")), "left")
