@@ -2,6 +2,7 @@
 
 Found are e-mail and IPv4 addresses, telephone, card, bank account and social
 security numbers, access tokens, and names that follow a title or a common given name.
+Where a text names a family so, its bare mentions anywhere in that text are replaced too.
 The same entity gets the same surrogate wherever and however it is written, so
 references stay intact; different entities get different surrogates, and none
 gets a value that really occurs. Without the key nobody can tell which entity a
@@ -24,11 +25,28 @@ from indicata.settings import checkpoint
 #: Titles, and given names by gender and script; surrogate given names come from the same row.
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|господин|госпожа|г-н|г-жа"
 GIVEN = [
-    "James John Robert Michael William David Thomas Peter Paul Hans Klaus Jürgen Pierre Jean Luc José Juan Carlos".split(),
-    "Mary Patricia Jennifer Linda Elizabeth Susan Sarah Anna Julia Ursula Monika Petra Marie Sophie Claire María Carmen Lucía".split(),
-    "Иван Сергей Алексей Дмитрий Николай Михаил Андрей Павел".split(),
-    "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
+    """James John Robert Michael William David Thomas Peter Paul Hans Klaus Jürgen Pierre Jean Luc José Juan Carlos Richard Joseph Charles Christopher Daniel
+    Matthew Anthony Mark Donald Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan
+    Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Henry Adam Douglas Nathan
+    Zachary Kyle Walter Ethan Jeremy Harold Keith Christian Roger Noah Gerald Terry Sean Arthur Austin Carl Lawrence Dylan Jesse Bryan Joe Albert Bruce
+    Gabriel Logan Alan Ralph Eugene Russell Philip Harry Oliver Simon Martin Stefan Wolfgang Andreas Matthias Jens Uwe Bernd Heinz Günter Helmut Dieter
+    Manfred Gerhard Werner Horst Karl Otto Felix Lukas Jonas Jan François Jacques Michel Philippe Alain Nicolas Laurent Olivier Antoine Louis Henri Marcel
+    Luis Miguel Javier Antonio Manuel Francisco Pedro Jorge Diego Fernando Rafael Alejandro Pablo Sergio Marco Giovanni Giuseppe Mario Luca Mohammed Ahmed
+    Ali Omar""".split(),
+    """Mary Patricia Jennifer Linda Elizabeth Susan Sarah Anna Julia Ursula Monika Petra Marie Sophie Claire María Carmen Lucía Barbara Jessica Karen Lisa
+    Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Laura Cynthia Dorothy Amy
+    Kathleen Angela Shirley Emma Brenda Pamela Nicole Samantha Katherine Christine Debra Rachel Carolyn Janet Maria Olivia Heather Helen Catherine Diane
+    Julie Victoria Joyce Lauren Kelly Christina Ruth Joan Virginia Judith Evelyn Hannah Andrea Megan Cheryl Jacqueline Madison Teresa Abigail Sophia
+    Martha Sara Gloria Janice Kathryn Ann Anne Isabella Judy Charlotte Alice Lucy Jane Sabine Renate Helga Karin Brigitte Ingrid Erika Christa Gisela
+    Susanne Claudia Birgit Heike Katrin Anja Lena Leonie Nathalie Isabelle Sylvie Françoise Monique Camille Juliette Chloé Ana Isabel Pilar Rosa Elena
+    Marta Paula Sofía Giulia Francesca Chiara Fatima Aisha""".split(),
+    """Иван Сергей Алексей Дмитрий Николай Михаил Андрей Павел Александр Владимир Виктор Юрий Олег Игорь Евгений Антон Максим Артём Роман Денис Кирилл Борис
+    Пётр Василий Константин Григорий Анатолий Валерий Вячеслав Станислав""".split(),
+    """Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Анастасия Юлия Людмила Галина Марина Надежда Валентина Оксана Дарья Ксения Виктория
+    Александра Полина Алина Евгения Лариса Тамара Нина Вера Софья Алла""".split(),
 ]
+#: Initials of further given names, by script.
+INITIALS = [[f"{c}." for c in letters] for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")]
 #: Syllables of surrogate family names, by script.
 LATIN = "bar den fel gor han kel lim mar nor pas rin sol tam ver wal zan".split()
 CYRILLIC = "бар ден фел гор хан кел лим мар нор пас рин сол там вер вал зан".split()
@@ -51,6 +69,16 @@ ALPHABETS = {
 #: Redraws of a number that keep its length; later ones add digits.
 SAME_LENGTH = 8
 
+def _one_of_words(words: list[str]) -> str:
+    """Pattern of any of the words, grouped by first letter, so that most places fail at once."""
+    return "|".join(f"{first}(?:{'|'.join(w[1:] for w in words if w[0] == first)})" for first in sorted({w[0] for w in words}))
+
+
+FIRST = _one_of_words(sum(GIVEN, []))
+#: A family name, without a possessive ending.
+FAMILY = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
+BARE = rf"(?<!\p{{L}}){FAMILY}"
+
 #: Patterns by type, in the order in which they are tried at each place.
 TYPES = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -60,7 +88,7 @@ TYPES = {
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? (?:(?:{'|'.join(sum(GIVEN, []))}) )?|(?:{'|'.join(sum(GIVEN, []))}) )\p{{Lu}}[\p{{L}}'’-]*\p{{L}}",
+    "name": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? (?:(?:{FIRST}) )*|(?:(?:{FIRST}) )+)(?:\p{{Lu}}\. )*{FAMILY}",
 }
 PATTERN = "|".join(TYPES.values())
 NUMBERS = ("card", "ssn", "phone")
@@ -135,12 +163,23 @@ def _write(key: str, kind: Column, surface: Column, surrogate: Column) -> Column
         names = F.array(*map(F.lit, row))
         return F.get(names, ((F.array_position(names, w) + shift % (len(row) - 1)) % len(row)).cast("int"))
 
-    given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), moved(w, row)).otherwise(rest), GIVEN, w)
+    given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), moved(w, row)).otherwise(rest), GIVEN + INITIALS, w)
     family = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     name = F.concat_ws(" ", F.transform(F.slice(words, F.lit(1), F.size(words) - 1), given), family)
     return F.when(kind == "ip", surrogate).when(kind == "name", name).otherwise(spelled)
 
 
+def _write_bare(word: Column, families: Column) -> Column:
+    """A capitalised word with the surrogate of the family that it, or a part between hyphens, names; else the word itself."""
+
+    def own(w: Column) -> Column:
+        new = families[F.lower(w)]
+        return F.when(w == F.upper(w), F.upper(new)).otherwise(F.initcap(new))
+
+    parts = F.array_join(F.transform(F.split(word, "-"), lambda w: F.coalesce(own(w), w)), "-")
+    return F.coalesce(own(word), parts)
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, normal, surrogate) for distinct (kind, normal): unique within a type, and never the value of a real entity."""
     real = checkpoint(entities.select("kind", "normal").distinct())
@@ -169,11 +208,22 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = checkpoint(found.distinct())
     surfaces = checkpoint(found.select("surface").distinct().withColumn("kind", _entity_type(F.col("surface")))
                           .withColumn("normal", _normal(F.col("kind"), F.col("surface"))))
-    spelled = surfaces.join(draw_surrogates(surfaces, key), ["kind", "normal"]).select("surface", _write(key, F.col("kind"), F.col("surface"), F.col("surrogate")).alias("new"))
-    new = found.join(spelled, "surface").groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("new"))
+    spelled = surfaces.join(draw_surrogates(surfaces, key), ["kind", "normal"]).select(
+        "surface", _write(key, F.col("kind"), F.col("surface"), F.col("surrogate")).alias("new"), F.when(F.col("kind") == "name", F.struct("normal", "surrogate")).alias("family"))
+    new = found.join(spelled, "surface").groupBy("id", "hash").agg(
+        F.sort_array(F.collect_list(F.struct("at", "new"))).alias("new"), F.map_from_entries(F.collect_set("family")).alias("families"))
     rows = docs.select(F.struct("*").alias("row"), *own).alias("d").join(
         new.alias("n"), F.col("d.id").eqNullSafe(F.col("n.id")) & (F.col("d.hash") == F.col("n.hash")), "left")
     gaps = F.split(F.col(f"row.{text_col}"), PATTERN)
-    joined = F.array_join(F.zip_with(gaps, F.col("new.new"), lambda gap, mention: F.concat(gap, F.coalesce(mention, F.lit("")))), "")
+    families = F.col("families")
+
+    def rewrite(gap: Column) -> Column:
+        words = F.transform(F.regexp_extract_all(gap, F.lit(BARE), F.lit(0)), lambda w: _write_bare(w, families))
+        new = F.array_join(F.zip_with(F.split(gap, BARE), words, lambda part, word: F.concat(part, F.coalesce(word, F.lit("")))), "")
+        return F.when(F.size(families) > 0, new).otherwise(gap)
+
+    joined = F.array_join(F.zip_with(gaps, F.col("new.new"), lambda gap, mention: F.concat(rewrite(gap), F.coalesce(mention, F.lit("")))), "")
+    bare = F.filter(F.regexp_extract_all(F.array_join(gaps, "\n"), F.lit(BARE), F.lit(0)), lambda w: _write_bare(w, families) != w)
+    n_bare = F.when(F.size(families) > 0, F.size(bare)).otherwise(0)
     text = F.when(F.col("new").isNull(), F.col(f"row.{text_col}")).otherwise(joined)
-    return rows.select(F.col("row").withField(text_col, text).alias("row"), F.coalesce(F.array_size("new"), F.lit(0)).alias("n_replaced"))
+    return rows.select(F.col("row").withField(text_col, text).alias("row"), F.coalesce(F.array_size("new") + n_bare, F.lit(0)).alias("n_replaced"))
