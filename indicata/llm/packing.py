@@ -14,6 +14,8 @@ shuffled and a block's histogram is all that the solver sees.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from array import array
 from collections import deque
@@ -35,12 +37,14 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 def load_encoding(path: str):
-    """Byte-level BPE from a file of ranks, without special tokens: their strings in a text are ordinary text."""
+    """Byte-level BPE from a file of ranks, with the added tokens of the JSON file of the same name beside it."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
 
 
 #: Long runs of white space, which the splitting rule can't take in one go.
@@ -48,15 +52,15 @@ BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u20
 
 
 def encode(encoding, text: str) -> bytes:
-    """Ids of the text as little-endian unsigned 32-bit integers."""
-    ids, at = array("I"), 0
+    """Ids of the text as little-endian unsigned 32-bit integers; the string of an added token gives its single id."""
+    ids, at, added = array("I"), 0, tuple(encoding.special_tokens_set)
     for run in BLANK.finditer(text):
         # A run is one piece, but for its last character if a word follows.
-        end = run.end() - (run.end() < len(text))
-        ids.extend(encoding.encode_ordinary(text[at : run.start()]))
+        end = run.end() - (run.end() < len(text) and not text.startswith(added, run.end()))
+        ids.extend(encoding.encode(text[at : run.start()], allowed_special="all"))
         ids.extend(encoding._encode_single_piece(text[run.start() : end]))
         at = end
-    ids.extend(encoding.encode_ordinary(text[at:]))
+    ids.extend(encoding.encode(text[at:], allowed_special="all"))
     return ids.tobytes()
 
 
@@ -176,8 +180,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     sequence of a block is cut into lengths that are powers of two, which need
     no padding. A null or empty text gives one piece with the end id alone;
     rows that repeat an id are packed one by one; no rows give no pieces. Other
-    columns of the input are not read. ``tokenizer_path`` must be readable on
-    every executor.
+    columns of the input are not read. ``tokenizer_path`` and the JSON file
+    beside it must be readable on every executor.
     """
 
     def pack(batches):

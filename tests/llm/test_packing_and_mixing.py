@@ -27,7 +27,8 @@ def made_up_documents(count):
     rng = random.Random(4)
     texts = [" ".join("".join(rng.choices("abcdeé, ", k=rng.randint(1, 9))) for _ in range(int(rng.lognormvariate(5, 1)))) for _ in range(count)]
     texts += [None, "", " ", "  two  spaces ", "line\n\nline \n x", "<|endoftext|> it's 12'3", "a\0b c", "x" * 500, "many words " * 20_000,
-              " " * 300_000 + "x", "x" + "\n" * 3000, "a" + " \n" * 900 + " b" + " " * 1500 + ".", "\t" * 2000 + "\nc"]
+              " " * 300_000 + "x", "x" + "\n" * 3000, "a" + " \n" * 900 + " b" + " " * 1500 + ".", "\t" * 2000 + "\nc",
+              "a  <|endoftext|><|endoftext|>  b", "a" + " " * 1500 + "<|endoftext|>" + " " * 1500 + "b"]
     return [(i, t, f"s{min(int(rng.expovariate(0.7)), 4)}", 1, 1) for i, t in enumerate(texts)]
 
 
@@ -35,7 +36,6 @@ def test_packed_pieces_restore_every_document(spark, ranks):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
-    plain.encode_special_tokens = True
     rows = made_up_documents(500)
     pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(2), ranks).collect()
     own, sequences = defaultdict(list), defaultdict(list)
