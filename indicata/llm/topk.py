@@ -13,6 +13,8 @@ few annuli are read; for vectors without any structure nearly all are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -76,15 +78,22 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_col: str
 
     Equal scores are ranked by the smaller id. If there are fewer than k other
     rows, all are returned. Rows without an id, and vectors that are null, empty
-    or have a null, NaN or infinite component, take no part; neither do vectors
-    whose length is not that of the first pivot. Rows that repeat a query's id
-    are not its candidates. Other columns of the input are not read.
+    or have a null, NaN or infinite component, take no part. Vectors of different
+    lengths have no inner product, so each length is searched by itself. Rows that
+    repeat a query's id are not its candidates. Other columns of the input are not read.
     """
     fine = vectors.where(is_finite(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    sizes = sorted(row[0] for row in fine.select(F.size("vector")).distinct().collect())
+    found = reduce(DataFrame.union, [_search_length(fine.where(F.size("vector") == size), size, k) for size in sizes or [0]])
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _search_length(fine: DataFrame, size: int, k: int) -> DataFrame:
+    """(query_id, id, score) with at least the k best of every query, for vectors of one length."""
     chosen = fine.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").toPandas()["vector"]
-    size = len(chosen.iloc[0]) if len(chosen) else 0
-    pivots = np.array([v for v in chosen if len(v) == size], float).reshape(-1, max(size, 1))
+    pivots = np.array(list(chosen), float).reshape(-1, max(size, 1))
 
     @F.arrow_udf("struct<pivot: int, away: double, norm: double>")
     def place(x: pa.Array) -> pa.Array:
@@ -93,7 +102,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_col: str
         nearest = away.argmin(axis=1)
         return pa.StructArray.from_arrays([pa.array(nearest.astype(np.int32)), pa.array(away.min(axis=1)), pa.array(np.linalg.norm(x, axis=1))], ["pivot", "away", "norm"])
 
-    fine = fine.where(F.size("vector") == size)
     keyed = fine.withColumn("key", place(F.col("vector"))).select("id", "vector", "asks", "key.*")
     parts = max(1, -(-fine.count() // PART_ROWS))
     index = checkpoint(keyed.repartitionByRange(parts, "pivot", "away", "id").withColumn("part", F.spark_partition_id()))
@@ -138,9 +146,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, id_col: str
         together = own.union(queries).repartitionById(parts, F.col("part")).sortWithinPartitions("guest", "pivot", "away", "id")
         return together.mapInArrow(search, "query_id long, id long, score double")
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     near = checkpoint(answers(asked))
     floors = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(float("-inf")).alias("floor"))
     waiting = asked.drop("floor").join(floors, asked["id"] == floors["query_id"], "left").select(*asked.columns[:-1], F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
-    both = near.union(answers(waiting.mapInArrow(visits, PART))) if parts > 1 else near
-    return both.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return near.union(answers(waiting.mapInArrow(visits, PART))) if parts > 1 else near
