@@ -8,7 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import language, line_dedup, line_quality, mixing, packing, passage_dedup, simhash, surrogates, topk, vector_dedup, vectors
+from indicata.llm import (chat, infilling, language, line_dedup, line_quality, mixing, packing, passage_dedup, resampling, simhash, surrogates, topk,
+                          vector_dedup, vectors)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,31 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links and group of every embedding, to keep one vector of each group."""
     found = vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), id_col="vec_id", vector_col="embedding")
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What a reader gets back from the training examples of each conversation: its turns, and the text that is learnt."""
+    examples = chat.reply_examples(turns)
+    read = examples.select("conversation", "n_turns", F.length("text").alias("chars"), chat.trained_text().alias("reply"),
+                           F.when(F.col("whole"), F.col("text")).alias("whole"))
+    read = read.groupBy("conversation").agg(F.sum("chars").alias("formatted_chars"), F.max("whole").alias("whole"),
+                                            F.array_sort(F.collect_list(F.struct("n_turns", "reply"))).alias("replies"))
+    read = read.select("conversation", "formatted_chars", chat.read_turns(F.col("whole")).alias("turns"),
+                       F.array_join("replies.reply", "").alias("learnt"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                       F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the twentieth of the documents drawn by that."""
+    scores = resampling.target_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return scores.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    examples = infilling.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = infilling.restore_text(F.col("row.text"), F.col("form"))
+    return examples.select("row.doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2("row.text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
