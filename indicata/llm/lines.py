@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER, UPPER, DIGIT, SPACE, MARK, SYMBOL = range(6)
 #: Class of each byte. Bytes of non-ASCII characters count as lower-case letters.
@@ -19,7 +20,7 @@ FEATURES = ("log_words", "word_length", "upper", "digit", "mark", "symbol", "sam
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by a line feed, and the end of each text; nulls count as empty."""
     joined = b"".join([s + b"\n" for s in texts.cast(pa.binary()).fill_null(b"").to_pylist()])
-    sizes = pa.compute.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False)
     return np.frombuffer(joined, np.uint8), np.cumsum(sizes + 1)
 
 

@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ RUN = 3
 #: Longest span whose bytes are looked up by their distance from the end; longer ones are taken in blocks of this size.
 SPAN = 64
 #: Bytes of features that are looked up together.
-STRETCH = 1 << 20
+STRETCH = 1 << 17
 POLYNOMIAL = 0xEDB88320
 
 
@@ -136,7 +137,7 @@ def text_features(texts: pa.Array, buckets: int):
 
 def _parts(texts: pa.Array, size: int = 1 << 22):
     """Slices of at most about ``size`` bytes, or of a single text."""
-    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     low = 0
     while low < len(texts):
         high = max(int(np.searchsorted(ends, (ends[low - 1] if low else 0) + size, "right")), low + 1)
