@@ -9,6 +9,7 @@ and return what they wrote.
 from __future__ import annotations
 
 import hashlib
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from indicata.functions import columns as fn
 from indicata.operators import quality, reshape, sketches, snapshot
-from indicata.plans import checks, forecast, models, refresh, reports
+from indicata.plans import checks, forecast, models, publish, refresh, reports, risk_forecast
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint, new_output_dir, shared_dir
 from indicata.sources import ingest, pages, tables
-from indicata.streaming import ingest_stream
+from indicata.streaming import ingest_stream, live_scores
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -72,9 +73,20 @@ def mart_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six models of a data folder, replacing the earlier ones; report materialization and row counts."""
-    target = f"{shared_dir(spark)}/models-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
     return refresh.refresh_models(spark, tables.table_path(data_dir, tables.INDICATORS_TABLE),
-                                  tables.table_path(data_dir, tables.COUNTRY_TABLE), target)
+                                  tables.table_path(data_dir, tables.COUNTRY_TABLE), _own_dir(spark, "models", data_dir))
+
+
+def _own_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The shared folder of a job that goes on where its last run over the same data ended."""
+    return f"{shared_dir(spark)}/{purpose}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly fetched runs ingested, models, checks and forecasts rebuilt, and all published at once; risk scores with forecasts."""
+    ind, dim = _raw(spark, data_dir)
+    stored = {tables.INDICATORS_TABLE: ind, tables.COUNTRY_TABLE: dim}
+    return publish.refresh_and_publish(tables.read_pages(spark, data_dir), stored, _own_dir(spark, "published", data_dir), f"{shared_dir(spark)}/fold_predictions")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,8 +521,9 @@ def _append_only(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     target = new_output_dir(spark, "landing")
     prepared = ingest.prepare(api)
     rows_of = ingest.country_rows if table == tables.COUNTRY_TABLE else ingest.observation_rows
-    ingest.write_runs(rows_of(api, prepared=prepared), target, table)
-    ingest.record_runs(prepared["outcomes"], target, [table])
+    version = time.time_ns()
+    ingest.write_runs(rows_of(api, prepared=prepared), target, table, version)
+    ingest.record_runs(prepared["outcomes"], target, [table], version)
     return ingest.read_landing(spark, target, table)
 
 
@@ -612,8 +625,23 @@ def mart_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(forecast.feature_importance(targets, best), f"{out}/mart_feature_importance")
 
 
+def high_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each country's next row is high risk; the forecasts and their error per year are written as tables."""
+    wide = checkpoint(_wide(spark, data_dir))
+    out = new_output_dir(spark, "forecast")
+    found = _stored(risk_forecast.forecast_high_risk(models.mart_risk_scores(wide), models.int_country_year_features(wide)), f"{out}/high_risk_forecast")
+    _stored(risk_forecast.validation_error(found), f"{out}/high_risk_validation")
+    return found.drop(risk_forecast.SHARE)
+
+
 # ------------------------------------------------------------------ streaming
 
+def live_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores kept current while the pages of several overlapping runs arrive in the order of time."""
+    log = tables.read_pages(spark, data_dir).unionByName(tables.read_table(spark, data_dir, tables.FEED_TABLE))
+    return live_scores.replay_feed(log, new_output_dir(spark, "live"))
+
+
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch-log rows ingested as a stream; the observation rows appended in the end."""
     return ingest_stream.stream_ingest_pages(spark, tables.table_path(data_dir, tables.PAGES_TABLE),

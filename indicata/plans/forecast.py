@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicata.plans import panel_spec as spec
-from indicata.sources.tables import read_stored
+from indicata.sources.releases import build_table
 
 LABEL = spec.TARGET
 FEATURES = list(spec.FEATURES)
@@ -153,15 +153,11 @@ def stored_fold_predictions(targets: DataFrame, root: str, models=None) -> DataF
     """Fold predictions, computed once per distinct target table and kept under ``root``.
 
     Later calls with the same targets and model settings read the stored table
-    instead of refitting every fold.
+    instead of refitting every fold. A table that a stop left incomplete is not
+    read.
     """
-    path = f"{root.rstrip('/')}/{fingerprint(targets, models)}"
-    schema = T.StructType.fromDDL(PREDICTIONS)
-    stored = read_stored(targets.sparkSession, path, schema)
-    if stored.isEmpty():
-        fold_predictions(targets, models).write.mode("overwrite").parquet(path)
-        stored = read_stored(targets.sparkSession, path, schema)
-    return stored
+    return build_table(targets.sparkSession, root.rstrip("/"), fingerprint(targets, models), "fold_predictions",
+                       lambda: fold_predictions(targets, models))
 
 
 def _errors(df: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ run's ``run_id`` and ``load_ts`` (its earliest fetch), and append.
 A run is appended only when every page was counted and every country item has
 an id; otherwise it appends nothing to either table.
 
-Landing tables are written partitioned by ``run_id``: one folder per load, so
-reading one load (the staging layer's newest-load filter) prunes the others. A
-run's folders are overwritten whole, country rows before observation rows, and
-one small write to the loads manifest then records both. Readers see recorded
-runs only. A stop at any point before that record leaves nothing visible, and
-the next ingest writes the run again.
+Landing tables are written partitioned by ``run_id`` and ``version``: one folder
+per load and ingest, so reading one load (the staging layer's newest-load filter)
+prunes the others. Country rows are written before observation rows, and one
+small write to the loads manifest then records the new version of both. Readers
+see each run's recorded version only. A stop at any point before that record
+changes nothing that is visible, and the next ingest writes the run again.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,16 +134,21 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def recorded_loads(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
-    """(run_id, load_ts, rows_appended) of the runs that a landing table holds, by their latest record."""
+    """(run_id, load_ts, rows_appended, version) of the runs that a landing table holds, by their latest record."""
     rows = read_stored(spark, f"{target_dir.rstrip('/')}/{MANIFEST}", MANIFEST_SCHEMA).where(F.col("table_name") == table)
-    latest = rows.groupBy("run_id").agg(F.max_by(F.struct("load_ts", "rows_appended"), "recorded").alias("_load"))
+    latest = rows.groupBy("run_id").agg(F.max_by(F.struct("load_ts", "rows_appended", F.col("recorded").alias("version")), "recorded").alias("_load"))
     return latest.select("run_id", "_load.*").where(F.col("load_ts").isNotNull())
 
 
+def _every_version(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField("version", T.LongType())])
+    return read_stored(spark, f"{target_dir.rstrip('/')}/{table}", schema)
+
+
 def read_landing(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     """The recorded runs of a landing table; an empty typed table when nothing was appended."""
-    stored = read_stored(spark, f"{target_dir.rstrip('/')}/{table}", SCHEMAS[table])
-    return stored.join(recorded_loads(spark, target_dir, table).select("run_id"), "run_id", "left_semi").select(SCHEMAS[table].names)
+    recorded = recorded_loads(spark, target_dir, table).select("run_id", "version")
+    return _every_version(spark, target_dir, table).join(recorded, ["run_id", "version"], "left_semi").select(SCHEMAS[table].names)
 
 
 def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
@@ -155,19 +160,19 @@ def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFr
     """
     loads = recorded_loads(spark, target_dir, table).where("rows_appended > 0")
     newest = loads.agg(F.max("load_ts").alias("load_ts"))
-    runs = [r[0] for r in loads.join(newest, "load_ts", "left_semi").select("run_id").collect()]
-    stored = read_stored(spark, f"{target_dir.rstrip('/')}/{table}", SCHEMAS[table])
-    return stored.where(F.col("run_id").isin(runs)).select(SCHEMAS[table].names)
+    runs = loads.join(newest, "load_ts", "left_semi").select("run_id", "version").collect()
+    chosen = reduce(Column.__or__, [(F.col("run_id") == r["run_id"]) & (F.col("version") == r["version"]) for r in runs], F.lit(False))
+    return _every_version(spark, target_dir, table).where(chosen).select(SCHEMAS[table].names)
 
 
-def write_runs(rows: DataFrame, target_dir: str, table: str) -> None:
-    """Write the folders of the runs in ``rows``, replacing earlier ones; readers see them once they are recorded."""
-    (enforce_required(rows, SCHEMAS[table]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{target_dir.rstrip('/')}/{table}"))
+def write_runs(rows: DataFrame, target_dir: str, table: str, version: int) -> None:
+    """Write a new version of the runs in ``rows``; readers see it once it is recorded."""
+    (enforce_required(rows, SCHEMAS[table]).withColumn("version", F.lit(version)).write.mode("append")
+     .partitionBy("run_id", "version").parquet(f"{target_dir.rstrip('/')}/{table}"))
 
 
-def record_runs(outcomes: DataFrame, target_dir: str, tables_: list[str]) -> DataFrame:
-    """Record all tables of the given runs in one write; returns what was recorded.
+def record_runs(outcomes: DataFrame, target_dir: str, tables_: list[str], version: int) -> DataFrame:
+    """Record a version of all tables of the given runs in one write; returns what was recorded.
 
     ``outcomes`` has ``run_id``, ``load_ts`` and ``ok``. A failed run is recorded
     without a load time, which hides rows that an earlier ingest of it left.
@@ -176,12 +181,12 @@ def record_runs(outcomes: DataFrame, target_dir: str, tables_: list[str]) -> Dat
     parts = []
     for table in tables_:
         # Counting by the partition column reads no data, only the files' footers.
-        stored = read_stored(spark, f"{root}/{table}", SCHEMAS[table]).select("run_id")
+        stored = _every_version(spark, target_dir, table).where(F.col("version") == version).select("run_id")
         counts = stored.join(outcomes.where("ok").select("run_id"), "run_id", "left_semi").groupBy("run_id").count()
         parts.append(outcomes.join(counts, "run_id", "left").select(
             F.lit(table).alias("table_name"), "run_id", F.when(F.col("ok"), F.col("load_ts")).alias("load_ts"),
             F.when(F.col("ok"), F.coalesce("count", F.lit(0))).otherwise(0).cast("long").alias("rows_appended"),
-            F.lit(time.time_ns()).alias("recorded")))
+            F.lit(version).alias("recorded")))
     records = checkpoint(reduce(DataFrame.unionByName, parts))
     records.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return records
@@ -201,9 +206,10 @@ def ingest_runs(api_pages: DataFrame, target_dir: str, codes=None, start_year: i
     fresh = outcomes
     if not replace:
         fresh = checkpoint(outcomes.join(recorded_loads(spark, target_dir, INDICATORS_TABLE), "run_id", "left_anti"))
-    write_runs(country_rows(api_pages, fresh, prepared), target_dir, COUNTRY_TABLE)
-    write_runs(observation_rows(api_pages, fresh, codes, start_year, end_year, prepared), target_dir, INDICATORS_TABLE)
-    appended = record_runs(fresh, target_dir, names).select("run_id", "table_name", "rows_appended")
+    version = time.time_ns()
+    write_runs(country_rows(api_pages, fresh, prepared), target_dir, COUNTRY_TABLE, version)
+    write_runs(observation_rows(api_pages, fresh, codes, start_year, end_year, prepared), target_dir, INDICATORS_TABLE, version)
+    appended = record_runs(fresh, target_dir, names, version).select("run_id", "table_name", "rows_appended")
     every = outcomes.withColumn("table_name", F.explode(F.array(*map(F.lit, names))))
     return every.join(appended, ["run_id", "table_name"], "left").select(
         "run_id", "table_name", F.when(F.col("ok"), F.lit("appended")).otherwise(F.lit("failed")).alias("outcome"),

@@ -16,8 +16,8 @@ Options:
   ``url``        page URL without the ``page`` parameter (required)
   ``endpoint``   label stored with each row (default ``indicator``)
   ``run_id``     run label stored with each row (default: a new UUID)
-  ``pages``      number of pages; when absent, page 1 is fetched on the
-                 driver and its ``meta.pages`` is used
+  ``pages``      number of pages to read; when absent, the first page is
+                 fetched on the driver and its ``meta.pages`` names the last
   ``first_page`` first page number (default 1)
   ``attempts``   attempts per page (default 2)
   ``backoff``    first pause in seconds (default 0.8)
@@ -143,9 +143,9 @@ class PagedJsonReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 60))
         self.fetcher = options.get("fetcher")
         pages = options.get("pages")
-        self.pages = int(pages) if pages else self._discover_pages()
+        self.last = self.first + int(pages) - 1 if pages else self._discover_last_page()
 
-    def _discover_pages(self) -> int:
+    def _discover_last_page(self) -> int:
         for _, status, _, _, body in fetch_with_retry(page_url(self.url, self.first), self.attempts,
                                                       self.backoff, self.timeout, load_fetcher(self.fetcher)):
             if is_good(status, body):
@@ -153,7 +153,7 @@ class PagedJsonReader(DataSourceReader):
         raise ValueError(f"the first page of {self.url} could not be fetched")
 
     def partitions(self):
-        return [PagePartition(p) for p in range(self.first, self.first + self.pages)]
+        return [PagePartition(p) for p in range(self.first, self.last + 1)]
 
     def read(self, partition: PagePartition):
         url = page_url(self.url, partition.page)

@@ -101,6 +101,22 @@ def test_ingest_is_idempotent(spark):
     assert ingest.read_landing(spark, target, "raw_indicators_long").count() == 5
 
 
+def test_a_replaced_run_is_what_a_fresh_ingest_gives(spark):
+    """A late first attempt turns the only country into an aggregate, so the run has no rows any more."""
+    def run(fetch_id, attempt, region):
+        pages_ = [(fetch_id, "r", "country", "u", 1, attempt, 200, T0, 1, _body([_country("AAA", region)])),
+                  (fetch_id + 1, "r", "indicator", "u", 1, attempt, 200, T0, 1, _body([_obs("AAA", "2021")]))]
+        return spark.createDataFrame(pages_, PAGES_SCHEMA)
+
+    target = tempfile.mkdtemp(prefix="ingest-")
+    names, late = ("raw_country_dim", "raw_indicators_long"), run(3, 2, "R1")
+    ingest.ingest_runs(late, target)
+    assert [ingest.read_landing(spark, target, n).count() for n in names] == [1, 1]
+    ingest.ingest_runs(late.union(run(1, 1, "NA")), target, replace=True)
+    assert [ingest.read_landing(spark, target, n).count() for n in names] == [0, 0]
+    assert ingest.read_newest_load(spark, target, names[1]).count() == 0
+
+
 def test_run_report(spark):
     rep = {(r.run_id, r.endpoint): r for r in ingest.run_report(_log(spark)).collect()}
     ind = rep[("run-ok", "indicator")]
@@ -162,7 +178,8 @@ def test_odd_items_lose_no_neighbours(spark):
 
 
 def test_any_single_json_value_is_a_successful_body(spark):
-    bodies = {"{}": True, "7": True, '"x"': True, "[1, 2]": True, "[1, 2] junk": False, "1, 2": False, "": False, " ": False, "[1": False, None: False}
+    bodies = {"{}": True, "7": True, '"x"': True, "[1, 2]": True, "[1, 2] junk": False, "1, 2": False, "": False, " ": False, "[1": False, None: False,
+              '[{"pages":1},[1]]]': False, '{"a":1}] junk': False, "1],[2": False, '1,"w":2': False, '1} {"v":1': False, ' [1, {"a": 1, "a": 2}]\n': True}
     frame = spark.createDataFrame([(b,) for b in bodies], "b string").coalesce(1)
     assert [r[0] for r in frame.select(pages.is_json(F.col("b"))).collect()] == list(bodies.values())
 

@@ -70,6 +70,11 @@ def test_injected_fetcher_is_used(spark):
     assert paged_api.load_fetcher("os.path:exists") is os.path.exists
 
 
+def test_a_later_first_page_ends_at_the_last_page(spark):
+    rows = _read(spark, _folder([1, 2, 3], total=3), run_id="r5", first_page=2).collect()
+    assert sorted((r.page, r.status) for r in rows) == [(2, 200), (3, 200)]
+
+
 def test_unknown_page_counts_are_errors(spark):
     for body in ('[{"page": 1}, []]', "[]", "{}", '[{"pages": 0}, []]'):
         with pytest.raises(ValueError):
