@@ -47,6 +47,19 @@ def test_odd_texts_keep_their_lines(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "a\nb\nc", 0, "", ""), (8, "a\nb\nc\nx", 0, "", ""), (8, "p\nq\nr\ns", 0, "", "")]
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["row"]["doc_id"], r["row"]["text"]) for r in cut) == [(1, "a\nb\nc"), (8, "p\nq\nr\ns"), (8, "x")]
+
+
+def test_lines_that_most_documents_share(spark):
+    """One header holds nearly all windows, so its rows are dealt over many tasks."""
+    rows = [(i, f"licence\nof\nall\nown {i}", 0, "", "") for i in range(3000)]
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).select("row.doc_id", "row.text").collect()
+    assert {tuple(r) for r in cut} == {(i, f"own {i}" if i else rows[0][1]) for i in range(3000)}
+
+
 def cut_passages(rows, window):
     first = {}
     for i, text, *_ in rows:
