@@ -1,7 +1,9 @@
 """Replace personal data by keyed surrogates of the same type and format.
 
 Found are e-mail and IPv4 addresses, telephone, card, bank account and social
-security numbers, access tokens, and names that follow a title or a common given name.
+security numbers, access tokens, and names: those that follow a title or a common
+given name, and any two capitalised words beside a verb that only people do. Words
+that begin sentences or name places are no family names.
 Where a text names a family so, its bare mentions anywhere in that text are replaced too.
 The same entity gets the same surrogate wherever and however it is written, so
 references stay intact; different entities get different surrogates, and none
@@ -38,12 +40,16 @@ GIVEN = [
     Kathleen Angela Shirley Emma Brenda Pamela Nicole Samantha Katherine Christine Debra Rachel Carolyn Janet Maria Olivia Heather Helen Catherine Diane
     Julie Victoria Joyce Lauren Kelly Christina Ruth Joan Virginia Judith Evelyn Hannah Andrea Megan Cheryl Jacqueline Madison Teresa Abigail Sophia
     Martha Sara Gloria Janice Kathryn Ann Anne Isabella Judy Charlotte Alice Lucy Jane Sabine Renate Helga Karin Brigitte Ingrid Erika Christa Gisela
-    Susanne Claudia Birgit Heike Katrin Anja Lena Leonie Nathalie Isabelle Sylvie Françoise Monique Camille Juliette Chloé Ana Isabel Pilar Rosa Elena
+    Grace Susanne Claudia Birgit Heike Katrin Anja Lena Leonie Nathalie Isabelle Sylvie Françoise Monique Camille Juliette Chloé Ana Isabel Pilar Rosa Elena
     Marta Paula Sofía Giulia Francesca Chiara Fatima Aisha""".split(),
     """Иван Сергей Алексей Дмитрий Николай Михаил Андрей Павел Александр Владимир Виктор Юрий Олег Игорь Евгений Антон Максим Артём Роман Денис Кирилл Борис
     Пётр Василий Константин Григорий Анатолий Валерий Вячеслав Станислав""".split(),
     """Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Анастасия Юлия Людмила Галина Марина Надежда Валентина Оксана Дарья Ксения Виктория
     Александра Полина Алина Евгения Лариса Тамара Нина Вера Софья Алла""".split(),
+    """Wei Ming Jun Hao Lei Hiroshi Kenji Takashi Haruto Satoshi Raj Arjun Ravi Amit Sanjay Vijay Rahul Anil Suresh Ramesh Deepak Rajesh Vikram Rohan Nikhil
+    Krishna Imran Hassan Hussein Yusuf Ibrahim Khalid Mustafa Tariq Chinedu Kwame Kofi Emeka Tunde""".split(),
+    """Priya Ananya Lakshmi Sunita Anjali Pooja Kavita Neha Deepika Shreya Meera Asha Mei Ling Xiu Yan Yuki Sakura Akiko Yoko Keiko Naoko Zainab Khadija
+    Maryam Layla Amina Noor Ngozi Chioma Adaeze Ama Abena""".split(),
 ]
 #: Initials of further given names, by script.
 INITIALS = [[f"{c}." for c in letters] for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")]
@@ -74,9 +80,20 @@ def _one_of_words(words: list[str]) -> str:
     return "|".join(f"{first}(?:{'|'.join(w[1:] for w in words if w[0] == first)})" for first in sorted({w[0] for w in words}))
 
 
+#: Capitalised words that are no family names: those that begin sentences, and those that follow the names of places.
+ORDINARY = """A An And Are As At But By Can Did Do Does For From Had Has Have He Her His How I If In Is It Its My No Not Of On Or Our She So That The Their Then
+    There These They This Those To Was We Were What When Where Which While Who Why Will With You Your
+    Das Dem Den Der Des Die Ein Eine Er Es Ich Im Ist Mit Sie Und Von Wir Zu Zum Zur
+    Au Aux Ce Cette Dans Du Elle En Est Et Il Ils Je La Le Les Mais Nous Ou Pour Sur Un Une Vous
+    Con Del El Ella Ellos Es Esta Este Las Los Para Pero Por Que Se Su Una Y Yo
+    Airport Avenue Bay Beach Bridge California Carolina Castle Church City College County Dakota District Falls Florida Georgia High Hill Hospital Hotel
+    Island Islands Lake Lane Mountain Mountains Museum North Park Place Port River Road School South Square State States Station Street Texas Tower
+    University Valley Village West East""".split()
 FIRST = _one_of_words(sum(GIVEN, []))
 #: A family name, without a possessive ending.
-FAMILY = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
+FAMILY = rf"(?!(?:{_one_of_words(sorted(set(ORDINARY)))})(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))+"
+#: What people do, and what is done to them.
+DOES, DONE = "says|said|told|wrote|writes|asked|asks|met|meets|thinks|thought|replied|explained|married|argued|sagte|schrieb|dit|écrit|dijo|escribió", "met|told|asked|married|thanked|hired|named"
 BARE = rf"(?<!\p{{L}}){FAMILY}"
 
 #: Patterns by type, in the order in which they are tried at each place.
@@ -85,10 +102,12 @@ TYPES = {
     "token": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|pk|gh[opsu]|xox[abp])[-_][\w-]{16,})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}])(?<!\d[.,])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])(?![.,]\d)",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:(?:{TITLES})\.? (?:(?:{FIRST}) )*|(?:(?:{FIRST}) )+)(?:\p{{Lu}}\. )*{FAMILY}",
+    "phone": (r"(?<![\p{L}\p{N}+])(?<!\d[.,])(?:\+\d(?:[ .()-]{0,2}\d){7,14}|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
+              r"|(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|\d{3} \d{3} )\d{4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\p{L}\p{N}])(?![.,]\d)"),
+    "name": (rf"(?<!\p{{L}})(?:(?:(?:{TITLES})\.? (?:(?:{FIRST}) )*|(?:(?:{FIRST}) )+)(?:\p{{Lu}}\. )*{FAMILY}"
+             rf"|{FAMILY} (?:\p{{Lu}}\. )*{FAMILY}(?= (?:{DOES})(?!\p{{L}}))|(?<=(?<!\p{{L}})(?:{DONE}) ){FAMILY} (?:\p{{Lu}}\. )*{FAMILY})"),
 }
 PATTERN = "|".join(TYPES.values())
 NUMBERS = ("card", "ssn", "phone")
@@ -163,7 +182,13 @@ def _write(key: str, kind: Column, surface: Column, surrogate: Column) -> Column
         names = F.array(*map(F.lit, row))
         return F.get(names, ((F.array_position(names, w) + shift % (len(row) - 1)) % len(row)).cast("int"))
 
-    given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), moved(w, row)).otherwise(rest), GIVEN + INITIALS, w)
+
+    def unlisted(w: Column) -> Column:
+        digest = F.sha2(F.concat_ws("\n", F.sha2(F.lit(key), 256), F.lit("unlisted"), w), 256)
+        spoken = [F.concat(*[F.get(F.array(*map(F.lit, s)), F.conv(F.substring(digest, 4 * i + 1, 4), 16, 10).cast("int") % len(s)) for i in range(3)]) for s in (LATIN, CYRILLIC)]
+        return F.when(w.rlike(rf"^(?:{TITLES})\.?$"), w).otherwise(F.initcap(F.when(w.rlike(r"\p{IsCyrillic}"), spoken[1]).otherwise(spoken[0])))
+
+    given = lambda w: reduce(lambda rest, row: F.when(w.isin(*row), moved(w, row)).otherwise(rest), GIVEN + INITIALS, unlisted(w))
     family = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     name = F.concat_ws(" ", F.transform(F.slice(words, F.lit(1), F.size(words) - 1), given), family)
     return F.when(kind == "ip", surrogate).when(kind == "name", name).otherwise(spelled)
