@@ -38,8 +38,20 @@ def _contract(batches):
     yield pd.DataFrame({"src": nodes[moved], "dst": nodes[root[moved]]})
 
 
-def _min_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src").agg(F.min("dst").alias("low"))
+#: Tasks over which the links of one node are dealt.
+PARTS = 32
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """Every edge with the smallest neighbour of its source, ``low``.
+
+    The links of a node are dealt over tasks by their other end. Each of these
+    finds its own smallest neighbour, and gets the smallest of all back.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(PARTS)))
+    parts = dealt.groupBy("src", "part").agg(F.min("dst").alias("own"))
+    lowest = parts.join(parts.groupBy("src").agg(F.min("own").alias("low")), "src").drop("own")
+    return dealt.join(lowest, ["src", "part"]).drop("part")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,8 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two star contractions until the edge table stops changing: every
     node hands its larger neighbours, then its smaller ones, to its smallest
-    neighbour. Each step is a grouped minimum and a join, so a node with many
-    neighbours is never gathered in one task, and the number of steps grows
+    neighbour. The links of a node with many neighbours are dealt over tasks, and the number of steps grows
     with the logarithm of the longest chain. Nulls and self-links are ignored;
     an empty edge table gives an empty result.
     """
@@ -62,9 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 stars.select("dst", "dst").distinct())
         before = state
         both = stars.union(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        low = _min_neighbour(both).select("src", F.least("src", "low").alias("low"))
-        large = both.join(low, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        large = large.where("src != dst").distinct()
-        low = _min_neighbour(large)
-        small = large.join(low, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        stars = checkpoint(small.union(low.select("src", F.col("low").alias("dst"))).distinct())
+        large = _with_lowest(both).where("dst > src").select(F.col("dst").alias("src"), F.least("src", "low").alias("dst"))
+        large = _with_lowest(large.where("src != dst").distinct())
+        small = large.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        stars = checkpoint(small.union(large.select("src", F.col("low").alias("dst"))).distinct())

@@ -19,6 +19,8 @@ from indicata.settings import checkpoint
 
 #: Blocks of a source; a source's budget is met within one block.
 BLOCKS = 256
+#: Rows of a plan (sources, blocks and epochs) that are broadcast.
+SMALL_PLAN = 200_000
 #: Exponents that one pass over the shares tries, and passes: the exponent is exact to STEPS ** -PASSES.
 STEPS, PASSES = 32, 4
 
@@ -95,5 +97,14 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     read = read.withColumn("place", (F.row_number().over(turn) - 1) / F.lit(BLOCKS))
     left = (F.col("repeats") - F.col("epoch") + 1) * F.col("all")
     read = read.where((F.col("epoch") <= F.col("repeats")) | (F.col("before") + F.col("size") / 2 < left))
+    read = checkpoint(read.select("name", "unnamed", "block", "epoch", "place"))
+    # Where the plan is small, texts stay where they are; with very many sources none of them is large, so they can be shuffled.
+    read = F.broadcast(read) if read.count() <= SMALL_PLAN else read
     rows = docs.select(F.struct("*").alias("row"), *own, tokens, block)
-    return rows.join(read.select("name", "unnamed", "block", "epoch", "place"), ["name", "unnamed", "block"]).select("row", "tokens", "epoch", "place")
+    return rows.join(read, ["name", "unnamed", "block"]).select("row", "tokens", "epoch", "place")
+
+
+def in_order(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of a mixture as they are to be read: by epoch and place, over all partitions; without the mixture's own columns."""
+    order = ["epoch", "place", F.xxhash64(f"row.{id_col}")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
