@@ -21,26 +21,35 @@ REPEAT_LIMIT = 2.0
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose lines are mostly good, by a model fitted to the labelled documents."""
+    """Documents whose lines are mostly good, by a model fitted to the labelled documents.
+
+    Null and empty texts are scored as one empty line. Without labels every document is scored 0.5 and goes.
+    """
     model = line_quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(line_quality.quality_score(F.col("text"), model) >= GOOD)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of three and more lines that an earlier one has; emptied documents go."""
+    """Documents without the passages of three and more lines that an earlier one has; emptied documents go.
+
+    Rows without an id or a text stay as they are, and repeated rows keep their lines.
+    """
     cut = line_dedup.drop_repeated_lines(docs)
     chars = F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length("row.text"))
     return cut.where("n_removed = 0 or row.text != ''").select(F.col("row").withField("n_chars", chars).alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
+    """The first document of each group of near-duplicates; repeated rows and texts without words form groups as well."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and those of small sources again until the limit on repetition."""
-    return mixing.mix_sources(docs, repeat_limit=REPEAT_LIMIT).select("row.*")
+    """Every document once, and those of small sources again until the limit on repetition; in the order of the mixture.
+
+    Without documents there is nothing to mix, and a null source is a source of its own.
+    """
+    return mixing.in_order(mixing.mix_sources(docs, repeat_limit=REPEAT_LIMIT))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
