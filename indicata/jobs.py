@@ -14,9 +14,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicata.functions import columns as fn
-from indicata.operators import quality, reshape, sketches, snapshot
+from indicata.operators import quality, reshape, segments, sketches, snapshot
+from indicata.operators.history import LoadHistory
 from indicata.plans import checks, forecast, models, publish, refresh, reports, risk_forecast
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint, new_output_dir, shared_dir
@@ -246,6 +248,14 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stage_indicators(snapshot.snapshot_as_of(raw, SNAPSHOT_AS_OF))
 
 
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All observation loads as validity ranges; loads that an earlier run has stored are not read again."""
+    content = T.StructType([f for f in tables.INDICATORS_SCHEMA.fields if f.name not in ("load_ts", "run_id")])
+    history = LoadHistory(spark, _own_dir(spark, "observation-history", data_dir), content)
+    history.add(tables.read_indicators(spark, data_dir))
+    return history.ranges()
+
+
 def dedupe_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per observation key, from that key's own most recent load."""
     return snapshot.latest_row_per_key(tables.read_indicators(spark, data_dir))
@@ -656,6 +666,12 @@ def stream_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ feed diagnostics
 
+def indicator_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a country's indicator moved to a new lasting level, over all years ever loaded."""
+    newest = snapshot.latest_row_per_key(tables.read_indicators(spark, data_dir))
+    return segments.level_segments(newest, ["country_iso3", "indicator_code"], "year", "value")
+
+
 def indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest-load observations more than five robust deviations from their indicator-year median."""
     return reports.indicator_outliers(stg_indicators(spark, data_dir))

@@ -161,6 +161,19 @@ def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str =
     return {label: spark.table(found[label]) for label in sorted(found)}
 
 
+def union_by_schema_pattern(spark: SparkSession, schema_pattern: str, table_pattern: str, columns: T.StructType, exclude: str = "") -> DataFrame:
+    """All catalog tables whose schema and name match LIKE patterns as one relation.
+
+    ``_source_schema`` and ``_source_relation`` tell, in lower case, where a row
+    comes from. ``columns`` are the result's columns; a table without one of them
+    has NULL there. Without a matching table there are no rows.
+    """
+    found = relations_by_pattern(spark, table_pattern, exclude, schema_pattern=schema_pattern)
+    together = union_relations({"": spark.createDataFrame([], columns), **found}, source_column_name="_source", include=columns.names)
+    source = F.lower(F.col("_source"))
+    return together.select(F.substring_index(source, ".", 1).alias("_source_schema"), F.substring_index(source, ".", -1).alias("_source_relation"), *columns.names)
+
+
 def relations_by_prefix(spark: SparkSession, prefix: str, exclude: str = "", database: str | None = None) -> dict:
     """Catalog tables and views whose name starts with a prefix (case ignored)."""
     found = relations_by_pattern(spark, prefix.replace("%", "_") + "%", exclude, database)

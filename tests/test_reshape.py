@@ -120,3 +120,15 @@ def test_relations_of_databases_and_temporary_views(spark):
     assert "visits_view" in reshape.relations_by_prefix(spark, "visits_")
     for name in ("shard_one", "shard_two", "other"):
         spark.sql(f"drop database {name} cascade")
+
+
+def test_union_by_schema_and_table_patterns(spark):
+    from pyspark.sql import types as T
+
+    columns = T.StructType().add("a", "long").add("b", "string")
+    for schema, table, rows in (("past_01", "raw_x", "1L as a, 'u' as b"), ("past_02", "raw_x", "2L as a, 3 as c"), ("past_02", "raw_dim", "4L as a"), ("now", "raw_x", "5L as a")):
+        spark.sql(f"create database if not exists {schema}")
+        spark.sql(f"create or replace view {schema}.{table} as select {rows}")
+    read = lambda schema: sorted(map(tuple, reshape.union_by_schema_pattern(spark, schema, "RAW_%", columns, exclude="%_Dim").collect()))
+    assert read("PAST%") == read("past___") == [("past_01", "raw_x", 1, "u"), ("past_02", "raw_x", 2, None)]
+    assert read("none%") == []
