@@ -38,19 +38,22 @@ def _contract(batches):
     yield pd.DataFrame({"src": nodes[moved], "dst": nodes[root[moved]]})
 
 
-#: Tasks over which the links of one node are dealt.
-PARTS = 32
+#: Links of one node that a single task may read.
+LINKS_A_TASK = 1_000_000
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
+def _with_lowest(edges: DataFrame, parts: int) -> DataFrame:
     """Every edge with the smallest neighbour of its source, ``low``.
 
-    The links of a node are dealt over tasks by their other end. Each of these
-    finds its own smallest neighbour, and gets the smallest of all back.
+    With several ``parts``, the links of a node are dealt over as many tasks by
+    their other end. Each of these finds its own smallest neighbour, and gets the
+    smallest of all back.
     """
-    dealt = edges.withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(PARTS)))
-    parts = dealt.groupBy("src", "part").agg(F.min("dst").alias("own"))
-    lowest = parts.join(parts.groupBy("src").agg(F.min("own").alias("low")), "src").drop("own")
+    if parts == 1:
+        return edges.join(edges.groupBy("src").agg(F.min("dst").alias("low")), "src")
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(parts)))
+    own = dealt.groupBy("src", "part").agg(F.min("dst").alias("own"))
+    lowest = own.join(own.groupBy("src").agg(F.min("own").alias("low")), "src").drop("own")
     return dealt.join(lowest, ["src", "part"]).drop("part")
 
 
@@ -59,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two star contractions until the edge table stops changing: every
     node hands its larger neighbours, then its smaller ones, to its smallest
-    neighbour. The links of a node with many neighbours are dealt over tasks, and the number of steps grows
+    neighbour. A node with very many neighbours has its links dealt over tasks, and the number of steps grows
     with the logarithm of the longest chain. Nulls and self-links are ignored;
     an empty edge table gives an empty result.
     """
@@ -71,9 +74,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state[0] == 0 or state == before:
             return stars.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
                 stars.select("dst", "dst").distinct())
-        before = state
+        before, parts = state, -(-2 * state[0] // LINKS_A_TASK)
         both = stars.union(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        large = _with_lowest(both).where("dst > src").select(F.col("dst").alias("src"), F.least("src", "low").alias("dst"))
-        large = _with_lowest(large.where("src != dst").distinct())
-        small = large.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        stars = checkpoint(small.union(large.select("src", F.col("low").alias("dst"))).distinct())
+        large = _with_lowest(both, parts).where("dst > src").select(F.col("dst").alias("src"), F.least("src", "low").alias("dst"))
+        large = large.where("src != dst").distinct()
+        small = _with_lowest(large, parts).where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        stars = checkpoint(small.union(large.groupBy("src").agg(F.min("dst").alias("dst"))).distinct())

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
-from indicata.llm import simhash
+from indicata.llm import components, simhash
 from indicata.llm.components import connected_components, local_roots
 
 SCHEMA = "doc_id long, text string, code int, id string"
@@ -65,7 +66,9 @@ def test_dense_groups_of_codes(spark):
     assert [found.get(int(c), int(c)) for c in codes] == root.tolist()
 
 
-def test_components_of_chains_stars_and_odd_edges(spark):
+@pytest.mark.parametrize("links_a_task", [200, 1_000_000])
+def test_components_of_chains_stars_and_odd_edges(spark, monkeypatch, links_a_task):
+    monkeypatch.setattr(components, "LINKS_A_TASK", links_a_task)
     edges = [(i, i + 1) for i in range(100, 180)] + [(7, k) for k in range(300, 900)] + [(5, 5), (None, 3), (6, None)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "src long, dst long").repartition(7)).collect()}
     assert found == {k: 100 for k in range(100, 181)} | {k: 7 for k in (7, *range(300, 900))}
