@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from indicata.functions import columns as fn
 from indicata.operators import quality, reshape, segments, sketches, snapshot
 from indicata.operators.history import LoadHistory
-from indicata.plans import checks, forecast, models, publish, refresh, reports, risk_forecast
+from indicata.plans import checks, completion, forecast, models, publish, realtime, refresh, reports, risk_forecast, risk_validation
 from indicata.plans import panel_spec as spec
 from indicata.settings import checkpoint, new_output_dir, shared_dir
 from indicata.sources import ingest, pages, tables
@@ -488,6 +488,19 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.indicator_correlations(checkpoint(_wide(spark, data_dir)))
 
 
+def risk_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each risk row would be low, medium or high under any other weighting of its subscores."""
+    wide = checkpoint(_wide(spark, data_dir))
+    return risk_validation.weight_sensitivity(models.risk_subscores(wide), models.mart_risk_scores(wide))
+
+
+def risk_score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the built and the weighted risk scores tell, year by year, whose output per person shrinks next."""
+    wide = checkpoint(_wide(spark, data_dir))
+    targets = models.mart_targets(models.int_country_year_features(wide))
+    return risk_validation.score_validation(targets, models.mart_risk_scores(wide), reports.weighted_scores(wide))
+
+
 # ------------------------------------------------------------------ approximate answers
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,6 +657,23 @@ def high_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop(risk_forecast.SHARE)
 
 
+def realtime_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts that each stored load would have given at its time, against later reports; the error per load is written as a table."""
+    out = new_output_dir(spark, "forecast")
+    found = _stored(realtime.realtime_backtest(tables.read_indicators(spark, data_dir), f"{shared_dir(spark)}/fold_predictions"), f"{out}/realtime_backtest")
+    _stored(realtime.error_by_load(found), f"{out}/realtime_error")
+    return found
+
+
+def completed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel cell with an estimate that doesn't use its own value; the filled panel and the error on known values are written as tables."""
+    out = new_output_dir(spark, "completed")
+    cells = _stored(completion.estimate_cells(_wide(spark, data_dir)), f"{out}/cells")
+    _stored(completion.completed_wide(cells), f"{out}/panel")
+    _stored(completion.estimation_error(cells), f"{out}/error")
+    return cells.drop(completion.CARRIED)
+
+
 # ------------------------------------------------------------------ streaming
 
 def live_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
