@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 #: Tokens that a task packs together.
 BLOCK_TOKENS = 4_000_000
-#: Histogram bins of a sequence; a combination of bins wastes less than three bin widths.
+#: Most histogram bins of a sequence; a combination of bins wastes less than three bin widths.
 BINS = 128
 
 
@@ -65,11 +65,11 @@ def encode(encoding, text: str) -> bytes:
 
 
 @cache
-def combinations() -> tuple[np.ndarray, np.ndarray]:
-    """(combination, 3) bins that fill a sequence, padded with bin 0, and the Gram matrix of their count vectors."""
-    found = [(BINS - b - c, b, c) for b in range(BINS // 2 + 1) for c in range(b + 1) if BINS - b - c >= b]
+def combinations(total: int) -> tuple[np.ndarray, np.ndarray]:
+    """(combination, 3) bins that fill a sequence of ``total`` bins, padded with bin 0, and the Gram matrix of their count vectors."""
+    found = [(total - b - c, b, c) for b in range(total // 2 + 1) for c in range(b + 1) if total - b - c >= b]
     bins = np.array(found)
-    counts = np.zeros((len(bins), BINS + 1))
+    counts = np.zeros((len(bins), total + 1))
     for k in range(3):
         np.add.at(counts, (np.arange(len(bins)), bins[:, k]), 1)
     counts[:, 0] = 0
@@ -78,7 +78,7 @@ def combinations() -> tuple[np.ndarray, np.ndarray]:
 
 def solve_counts(histogram: np.ndarray) -> np.ndarray:
     """How often to use each combination: non-negative least squares against the histogram (active set method)."""
-    _, counts = combinations()
+    _, counts = combinations(len(histogram) - 1)
     target = histogram.astype(float)
     target[0] = 0
     x, active = np.zeros(len(counts)), np.zeros(len(counts), bool)
@@ -112,13 +112,14 @@ def solve_counts(histogram: np.ndarray) -> np.ndarray:
 def plan_sequences(lengths: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
     """Sequences of (piece, start, length) that hold every token of pieces shorter than ``window`` once."""
     width = -(-window // BINS)
+    total = window // width  # where this leaves tokens over, pieces of the last bin, total + 1, fit no combination
     bins = -(-lengths // width)
     order = np.argsort(bins, kind="stable")
-    stacks = np.split(order, np.searchsorted(bins[order], np.arange(1, BINS + 1)))
+    stacks = np.split(order, np.searchsorted(bins[order], np.arange(1, total + 2)))
     left = np.array([len(s) for s in stacks])
-    used, sequences = np.zeros(BINS + 1, int), []
-    shapes, counts = combinations()
-    wanted = solve_counts(np.bincount(bins, minlength=BINS + 1)) if width * BINS == window else np.zeros(len(shapes))
+    used, sequences = np.zeros(total + 2, int), []
+    shapes, counts = combinations(total)
+    wanted = solve_counts(np.bincount(bins, minlength=total + 2)[: total + 1])
     for k in np.argsort(-wanted, kind="stable")[: int((wanted >= 1).sum())]:
         need = counts[k].astype(int)
         own = np.flatnonzero(need)

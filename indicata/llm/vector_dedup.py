@@ -6,7 +6,13 @@ concatenated signs. Near-duplicates agree in most signs, so they often stand
 close together: every vector is compared with a bounded number of those after
 it. Pairs that are near enough are linked, and the links of all passes are
 united into components. Rounds of passes with new directions follow until one
-unites nothing more.
+unites nothing more and enough trial vectors were found.
+
+A label with few near-duplicates says little about those that are still missing.
+So every label larger than a window gets trial vectors: each is made from one of
+its vectors, as far from it as a link allows. A trial is found once it meets the
+component of its original. Labels that find too few go on alone. Trials never
+link anything themselves.
 
 An original may have many copies that are not near each other, more than any
 window holds. So from the second round on, vectors with many links are hubs, and
@@ -34,6 +40,8 @@ from indicata.settings import checkpoint
 PASSES, BITS, NEIGHBOURS = 12, 62, 512
 #: Links that make a hub, members of a component for each of its hubs, and hubs on either side of a window.
 HUB_LINKS, HUB_MEMBERS, HUBS = 32, 256, 256
+#: Trial vectors of a label, and the share of them that must be found.
+TRIALS, RECALL = 100, 0.9
 #: Vectors of a component that are compared with each other in one piece.
 BLOCK = 1024
 
@@ -71,8 +79,28 @@ def _keys(passes: int, seed: list[int]):
     return keys
 
 
+def _trials(cosine: float, seed: int):
+    """A vector for each given one that is just near enough to it, in a random direction."""
+
+    @F.arrow_udf("array<double>")
+    def trial(x: pa.Array) -> pa.Array:
+        near = min(cosine + 1e-9, 1.0)  # on the near side of rounding errors
+
+        def move(unit):
+            away = np.random.default_rng([seed, unit.shape[1]]).standard_normal(unit.shape)
+            away -= (away * unit).sum(axis=1, keepdims=True) * unit
+            return near * unit + (1 - near**2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+        return pa.array(_by_size(move, x), pa.list_(pa.float64()))
+
+    return trial
+
+
 def _windows(cosine: float, neighbours: int):
-    """Links between close vectors of one sorted range, reduced to one per vector, and how many each vector had."""
+    """Links between close vectors of one sorted range, reduced to one per vector, and how many each vector had.
+
+    Rows marked ``trial`` say which vectors a trial (``src``, named after its original) met.
+    """
 
     def link(batches):
         table = pa.Table.from_batches(list(batches))
@@ -80,7 +108,8 @@ def _windows(cosine: float, neighbours: int):
             return
         table = table.combine_chunks()
         node, turn = table["node"].to_numpy(), table["turn"].to_numpy()
-        label, size, hub = table["label"].to_numpy(), table["size"].to_numpy(), table["hub"].to_numpy()
+        label, size, trial = table["label"].to_numpy(), table["size"].to_numpy(), table["trial"].to_numpy()
+        hub = (table["hub"].to_numpy() == 1) & ~trial
         starts = np.flatnonzero(np.concatenate(([True], (turn[1:] != turn[:-1]) | (label[1:] != label[:-1]) | (size[1:] != size[:-1]))))
         left, right = [], []
         for a, b in zip(starts, np.append(starts[1:], len(node))):
@@ -96,10 +125,15 @@ def _windows(cosine: float, neighbours: int):
                 left.append(p[once] + a)
                 right.append(q[once] + a)
         names, code = np.unique(node, return_inverse=True)
-        left, right = code[np.concatenate(left)], code[np.concatenate(right)]
+        left, right = np.concatenate(left), np.concatenate(right)
+        tried, met = np.where(trial[left], left, right), np.where(trial[left], right, left)
+        real, mixed = ~trial[tried], trial[tried] & ~trial[met]
+        tried, met, left, right = code[tried[mixed]], code[met[mixed]], code[left[real]], code[right[real]]
         root, seen = local_roots(len(names), left, right), np.bincount(left, minlength=len(names)) + np.bincount(right, minlength=len(names))
         near = seen > 0
-        yield pa.RecordBatch.from_arrays([pa.array(names[near]), pa.array(names[root[near]]), pa.array(seen[near])], ["src", "dst", "seen"])
+        tried, met = np.unique(np.stack([tried, root[met]]), axis=1)
+        for src, dst, count, made in ((near, root[near], seen[near], False), (tried, met, np.zeros(len(tried), int), True)):
+            yield pa.RecordBatch.from_arrays([pa.array(names[src]), pa.array(names[dst]), pa.array(count), pa.array(np.full(len(dst), made))], ["src", "dst", "seen", "trial"])
 
     return link
 
@@ -136,6 +170,16 @@ def _count_links(cosine: float):
     return count
 
 
+def _lagging(trials: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """(label, size) of the labels that found too few of their trials."""
+    met = links.where("trial").select("src", "dst").distinct()
+    for end in ("src", "dst"):
+        met = met.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
+    met = met.where(F.coalesce("src_component", "src") == F.coalesce("dst_component", "dst")).select(F.col("src").alias("node"), F.lit(1).alias("found")).distinct()
+    found = trials.select("node", "label", "size").join(met, "node", "left").groupBy("label", "size").agg((F.count("found") / F.count("*")).alias("share"))
+    return found.where(F.col("share") < RECALL).select("label", "size")
+
+
 def _find_groups(nodes: DataFrame, cosine: float, passes: int, neighbours: int, seed: int) -> DataFrame:
     """(node, component) of every vector that is linked with another one."""
 
@@ -143,25 +187,31 @@ def _find_groups(nodes: DataFrame, cosine: float, passes: int, neighbours: int,
     def unit(x: pa.Array) -> pa.Array:
         return pa.array(_by_size(lambda u: u, x), pa.list_(pa.float64()))
 
-    means = nodes.select("label", "size", F.posexplode(unit("vector")).alias("at", "x")).groupBy("label", "size", "at").agg(F.avg("x").alias("x"))
-    means = means.groupBy("label", "size").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "x"))), lambda m: m["x"]).alias("mean"))
+    means = nodes.select("label", "size", F.posexplode(unit("vector")).alias("at", "x")).groupBy("label", "size", "at").agg(F.avg("x").alias("x"), F.count("*").alias("rows"))
+    means = means.groupBy("label", "size").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "x"))), lambda m: m["x"]).alias("mean"), F.max("rows").alias("rows"))
     placed = checkpoint(nodes.join(means, ["label", "size"]))
+    chosen = placed.where((F.col("rows") > neighbours) & (F.col("size") > 1) & (F.pmod(F.xxhash64("node", F.lit(seed)), "rows") < TRIALS))
+    trials = checkpoint(chosen.withColumn("vector", _trials(cosine, seed)("vector")))
+    placed = placed.withColumn("trial", F.lit(False)).union(trials.withColumn("trial", F.lit(True)))
     order = ["turn", "label", "size", "sign", "node"]
     hubs = nodes.select("node").limit(0)
     links, united, turn = None, 0, 0
     while True:
         marked = placed.join(hubs.withColumn("hub", F.lit(1)), "node", "left").fillna(0, "hub")
-        turns = marked.select("node", "label", "size", "hub", "vector", F.posexplode(_keys(passes, [seed, turn])("vector", "mean")).alias("turn", "sign"))
-        found = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_windows(cosine, neighbours), "src long, dst long, seen long")
+        turns = marked.select("node", "label", "size", "hub", "trial", "vector", F.posexplode(_keys(passes, [seed, turn])("vector", "mean")).alias("turn", "sign"))
+        found = turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_windows(cosine, neighbours), "src long, dst long, seen long, trial boolean")
         links = checkpoint(found if links is None else links.union(found))
-        groups = checkpoint(connected_components(links.select("src", "dst")))
+        groups = checkpoint(connected_components(links.where("not trial").select("src", "dst")))
         sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
         before, united = united, sizes.agg(F.coalesce(F.sum(F.col("members") - 1), F.lit(0))).first()[0]
         if united == before:
-            return groups
+            lagging = checkpoint(_lagging(trials, links, groups))
+            if lagging.isEmpty():
+                return groups
+            placed = placed.join(lagging, ["label", "size"], "left_semi")
         turn += 1
         # The best linked vector of each random part of a component, so that a component of several originals has them all in time.
-        linked = links.groupBy("src").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= HUB_LINKS)
+        linked = links.where("not trial").groupBy("src").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= HUB_LINKS)
         part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("members") / HUB_MEMBERS))
         hubs = checkpoint(linked.withColumnRenamed("src", "node").join(groups.join(sizes, "component"), "node")
                           .groupBy("component", part.alias("part")).agg(F.max_by("node", F.struct("seen", "node")).alias("node")).select("node"))
@@ -176,7 +226,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str
     vectors that are null, empty, zero or have a null, NaN or infinite
     component, are linked with nothing; so are vectors of different lengths.
     Rows that share an id are told apart by their vectors, and share links to
-    others. Other columns of the input are not read.
+    others. Other columns of the input are not read. The search goes on until
+    every label finds at least ``RECALL`` of its trial vectors.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = is_finite(vector) & F.exists(vector, lambda x: x != 0) & F.col(label_col).isNotNull() & F.col(id_col).isNotNull()

@@ -61,8 +61,27 @@ def test_no_documents_to_pack(spark, ranks):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), ranks).collect() == []
 
 
+@pytest.mark.parametrize("window", [1, 2, 100, 129, 1000, 2000, 2048, 5000])
+def test_any_window_is_planned_with_combinations(window):
+    lengths = np.random.default_rng(window).integers(0, window, 20_000)
+    sequences = packing.plan_sequences(lengths, window)
+    own = defaultdict(list)
+    for row in sequences:
+        assert 0 < sum(n for *_, n in row) <= window
+        for piece, start, length in row:
+            own[piece].append((start, length))
+    for piece, length in enumerate(lengths):
+        at = 0
+        for start, part in sorted(own[piece]):
+            assert start == at and part > 0
+            at += part
+        assert at == length
+    assert sum(len(parts) > 1 for parts in own.values()) < 0.2 * len(lengths)  # greedy packing alone cuts more
+    assert len(sequences) * window <= 1.02 * lengths.sum() + window
+
+
 def test_solver_uses_up_an_exact_histogram():
-    bins, counts = packing.combinations()
+    bins, counts = packing.combinations(packing.BINS)
     wanted = np.zeros(len(bins))
     wanted[[3, 200, 700]] = 40, 7, 12
     found = packing.solve_counts(wanted @ counts)
