@@ -8,6 +8,9 @@ run's ``run_id`` and ``load_ts`` (its earliest fetch), and append.
 A run is appended only when every page was counted and every country item has
 an id; otherwise it appends nothing to either table.
 
+What is known of whole runs (one short row each) is broadcast to the rows of the
+runs. A shuffle by ``run_id`` would send all rows of a run to one task.
+
 Landing tables are written partitioned by ``run_id`` and ``version``: one folder
 per load and ingest, so reading one load (the staging layer's newest-load filter)
 prunes the others. Country rows are written before observation rows, and one
@@ -148,7 +151,7 @@ def _every_version(spark: SparkSession, target_dir: str, table: str) -> DataFram
 def read_landing(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     """The recorded runs of a landing table; an empty typed table when nothing was appended."""
     recorded = recorded_loads(spark, target_dir, table).select("run_id", "version")
-    return _every_version(spark, target_dir, table).join(recorded, ["run_id", "version"], "left_semi").select(SCHEMAS[table].names)
+    return _every_version(spark, target_dir, table).join(F.broadcast(recorded), ["run_id", "version"], "left_semi").select(SCHEMAS[table].names)
 
 
 def read_newest_load(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
@@ -182,7 +185,7 @@ def record_runs(outcomes: DataFrame, target_dir: str, tables_: list[str], versio
     for table in tables_:
         # Counting by the partition column reads no data, only the files' footers.
         stored = _every_version(spark, target_dir, table).where(F.col("version") == version).select("run_id")
-        counts = stored.join(outcomes.where("ok").select("run_id"), "run_id", "left_semi").groupBy("run_id").count()
+        counts = stored.join(F.broadcast(outcomes.where("ok").select("run_id")), "run_id", "left_semi").groupBy("run_id").count()
         parts.append(outcomes.join(counts, "run_id", "left").select(
             F.lit(table).alias("table_name"), "run_id", F.when(F.col("ok"), F.col("load_ts")).alias("load_ts"),
             F.when(F.col("ok"), F.coalesce("count", F.lit(0))).otherwise(0).cast("long").alias("rows_appended"),

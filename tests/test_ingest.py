@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 import os
+import re
 import tempfile
 from datetime import datetime, timedelta
 
@@ -300,3 +301,23 @@ def test_stream_panel_ignores_late_older_loads_and_resumes(spark, small_dir):
         time.sleep(1.1)
     final = stream_latest_panel(spark, os.path.join(source, "*"), target).select(*cols)
     assert Counter(map(tuple, final.collect())) == expected
+
+
+def _joins_by_sorting(frame):
+    return re.findall(r"SortMergeJoin[^\[]*\[([^\]]*)\]", frame._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Nothing counts as small enough to be broadcast unless the code says so."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_landed_rows_of_a_run_are_not_gathered_in_one_task(spark, no_small_tables):
+    target = tempfile.mkdtemp(prefix="landing-")
+    ingest.ingest_runs(_log(spark), target)
+    rows = ingest.read_landing(spark, target, "raw_indicators_long")
+    assert rows.count() > 0 and _joins_by_sorting(rows) == []
