@@ -68,7 +68,7 @@ def run_outcomes(api_pages: DataFrame, prepared: dict | None = None) -> DataFram
 
 def _stamped(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     good = outcomes.where(F.col("ok")).select("run_id", "load_ts")
-    return rows.join(good, "run_id")
+    return rows.join(F.broadcast(good), "run_id")
 
 
 def country_rows(api_pages: DataFrame, outcomes: DataFrame | None = None, prepared: dict | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def country_rows(api_pages: DataFrame, outcomes: DataFrame | None = None, prepar
 
 def _classified_observations(prepared: dict, outcomes: DataFrame, codes, start_year: int,
                              end_year: int) -> DataFrame:
-    parsed = prepared["observations"].join(outcomes.where(F.col("ok")).select("run_id", "load_ts"), "run_id")
+    parsed = _stamped(prepared["observations"], outcomes)
     known = (country_rows(None, outcomes, prepared).select("run_id", "country_iso3").distinct()
              .withColumn("_is_known", F.lit(True)))
     joined = parsed.join(known, ["run_id", "country_iso3"], "left")

@@ -321,3 +321,9 @@ def test_landed_rows_of_a_run_are_not_gathered_in_one_task(spark, no_small_table
     ingest.ingest_runs(_log(spark), target)
     rows = ingest.read_landing(spark, target, "raw_indicators_long")
     assert rows.count() > 0 and _joins_by_sorting(rows) == []
+
+
+def test_rejects_of_a_run_are_not_gathered_in_one_task(spark, no_small_tables):
+    prepared = ingest.prepare(_log(spark))
+    rejects = ingest.observation_rejects(None, prepared["outcomes"].localCheckpoint(), prepared=prepared)
+    assert rejects.count() > 0 and all("country_iso3" in keys for keys in _joins_by_sorting(rejects))
