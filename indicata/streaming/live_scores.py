@@ -95,7 +95,7 @@ def ingest_ended_runs(log: DataFrame, ended: DataFrame, root: str) -> None:
     fresh = checkpoint(attempts.join(ingested_runs(spark, root), "run_id", "left").where("done is null or done < attempts").select("run_id", "attempts"))
     if fresh.isEmpty():
         return
-    ingest.ingest_runs(due.join(fresh, "run_id", "left_semi"), f"{root}/landing", replace=True)
+    ingest.ingest_runs(due.join(F.broadcast(fresh), "run_id", "left_semi"), f"{root}/landing", replace=True)
     fresh.coalesce(1).write.mode("append").parquet(f"{root}/ingested")
     publish_scores(spark, root)
 

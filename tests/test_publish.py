@@ -92,3 +92,15 @@ def test_no_outcomes_give_no_forecast(spark):
     risk, features = made_up_panel(spark, 2018)
     assert {r["high_risk_probability"] for r in risk_forecast.forecast_high_risk(risk, features).collect()} == {None}
     assert risk_forecast.forecast_high_risk(risk.where("false"), features).collect() == []
+
+
+def test_pages_of_a_run_are_not_gathered_in_one_task(spark, small_dir, monkeypatch):
+    before, taken = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+    monkeypatch.setattr(ingest, "ingest_runs", lambda pages, _: taken.append(pages._jdf.queryExecution().executedPlan().toString()))
+    stored = {name: tables.read_table(spark, small_dir, name) for name in (tables.INDICATORS_TABLE, tables.COUNTRY_TABLE)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        publish.add_new_runs(tables.read_pages(spark, small_dir), stored, tempfile.mkdtemp(prefix="landing-"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in taken[0] and "SortMergeJoin" not in taken[0]
