@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from indicata.operators.history import LoadHistory
 from indicata.operators.segments import best_cuts, level_segments
+from indicata.operators.snapshot import latest_row_per_key
+from indicata.sources.tables import INDICATORS_SCHEMA
 
 CONTENT = T.StructType().add("code", "string").add("year", "long").add("value", "double")
 T0 = datetime(2025, 1, 1)
@@ -115,3 +117,15 @@ def test_segments_of_series(spark):
     found = level_segments(spark.createDataFrame(rows, "k string, year long, v double"), ["k"], "year", "v").orderBy("k", "first_year").collect()
     assert [tuple(r)[:4] for r in found] == [("a", 2014, 2017, 4), ("a", 2018, 2021, 4), ("b", 2020, 2020, 1)]
     assert [r["level"] for r in found] == pytest.approx([1.0, 9.0, 5.0]) and [r["change"] for r in found] == [None, pytest.approx(8.0), None]
+
+
+def _sorts_before_dealing(frame):
+    """Whether the plan sorts rows in the tasks that read them."""
+    return "Sort [" in frame._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_newest_rows_are_dealt_before_they_are_sorted(spark):
+    rows = [("A", 2020, "x", v, "n", "c", T0 + timedelta(days=d), "r") for d, v in ((0, 1.0), (1, None), (1, 3.0))]
+    table = spark.createDataFrame(rows, INDICATORS_SCHEMA)
+    newest = latest_row_per_key(table)
+    assert [r["value"] for r in newest.collect()] == [3.0] and not _sorts_before_dealing(newest)
