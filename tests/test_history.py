@@ -119,6 +119,15 @@ def test_segments_of_series(spark):
     assert [r["level"] for r in found] == pytest.approx([1.0, 9.0, 5.0]) and [r["change"] for r in found] == [None, pytest.approx(8.0), None]
 
 
+def test_first_update_deals_rows_once(spark):
+    """Ranges of loads that came together are read as stored, without a shuffle."""
+    rows, loads = made_up_loads()
+    history = LoadHistory(spark, tempfile.mkdtemp(prefix="history-"), CONTENT)
+    history.add(spark.createDataFrame(rows, "code string, year long, value double, load_ts timestamp"))
+    assert "hashpartitioning" not in history.ranges()._jdf.queryExecution().executedPlan().toString()
+    assert found_ranges(history) == ranges_by_hand(loads)
+
+
 def _sorts_before_dealing(frame):
     """Whether the plan sorts rows in the tasks that read them."""
     return "Sort [" in frame._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
