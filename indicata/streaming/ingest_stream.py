@@ -10,9 +10,10 @@ load:
   run. A run is due once a later run has started after its last page, or when
   the input is exhausted; it is then ingested exactly as the batch ingest does.
   Pages that arrive later make their run due again, and it is written anew.
-* ``stream_latest_panel`` keeps the rows of loads at least as new as the newest
-  load seen so far and rebuilds the wide panel from the newest load. An older
-  load arriving late changes nothing.
+* ``stream_latest_panel`` reduces what each micro-batch brings of the newest load
+  seen so far to a part of the wide panel, and ``latest_panel`` merges the parts of
+  the newest load. So a batch costs as much as its own rows, however large the
+  panel has grown. An older load arriving late changes nothing.
 
 Every micro-batch overwrites its own folder, so a replayed one repeats nothing.
 """
@@ -29,14 +30,19 @@ from indicata.settings import checkpoint
 from indicata.sources import ingest
 from indicata.sources.tables import INDICATORS_SCHEMA, INDICATORS_TABLE, PAGES_SCHEMA, read_stored
 
+#: Size of the files that one micro-batch of observations takes together; a larger file comes alone.
+BATCH_BYTES = 64 << 20
 
-def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
     """A Parquet table as a file stream, new files first to last.
 
     A table stored as one file is streamed from its folder with a file-name
     filter (file sources watch folders); a folder table is streamed directly.
+    Without ``max_files_per_trigger`` a micro-batch takes files up to ``BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     folder, _, name = path.rstrip("/").rpartition("/")
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}"):
@@ -64,7 +70,7 @@ def ingest_due_runs(spark: SparkSession, state_dir: str, target_dir: str, all_ru
     if due.isEmpty():
         return
     seen = read_stored(spark, f"{state_dir}/seen_pages", PAGES_SCHEMA)
-    ingest.ingest_runs(seen.join(due, "run_id", "left_semi"), target_dir, replace=True)
+    ingest.ingest_runs(seen.join(F.broadcast(due), "run_id", "left_semi"), target_dir, replace=True)
     due.write.mode("append").parquet(f"{state_dir}/ingested")
 
 
@@ -93,35 +99,46 @@ def stream_ingest_pages(spark: SparkSession, pages_path: str, target_dir: str,
     return ingest.read_landing(spark, target_dir, INDICATORS_TABLE)
 
 
-def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Keep the newest-load wide panel under ``target_dir`` while loads stream in.
+PANEL = "int_country_year_wide"
 
-    Rows of loads at least as new as the newest seen, and as the newest of
-    their own batch, are kept. Each batch rebuilds the panel from the newest
-    load, which the Parquet statistics of ``load_ts`` separate from older ones.
-    """
-    state = f"{target_dir}/_stream_state"
-    panel_path = f"{target_dir}/int_country_year_wide"
 
-    def kept() -> DataFrame:
-        return read_stored(spark, f"{state}/rows", INDICATORS_SCHEMA)
+def _panel_parts(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Parts of wide panels with the load (its time in microseconds) that each belongs to."""
+    panel = models.int_country_year_wide(models.stage_indicators(spark.createDataFrame([], INDICATORS_SCHEMA)))
+    return read_stored(spark, f"{target_dir}/{PANEL}", T.StructType([*panel.schema.fields, T.StructField("load", T.LongType())]))
+
 
-    def newest(rows: DataFrame) -> int | None:
-        return rows.agg(F.unix_micros(F.max("load_ts"))).first()[0]
+def latest_panel(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The wide panel of the newest load that has been streamed into ``target_dir`` so far."""
+    parts = _panel_parts(spark, target_dir)
+    newest = parts.agg(F.max("load")).first()[0]
+    keys = ["country_code", "year"]
+    values = [F.max(c).alias(c) for c in parts.columns if c not in (*keys, "load")]
+    return parts.where(F.col("load") == F.lit(newest)).groupBy(*keys).agg(*values)
+
+
+def stream_latest_panel(spark: SparkSession, indicators_path: str, target_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the newest-load wide panel under ``target_dir`` while loads stream in; returns it.
+
+    A batch adds a part of the panel if it has rows of a load at least as new as
+    the newest seen. The columns are greatest values, so parts of one load merge
+    into its panel in any order.
+    """
+    newest = _panel_parts(spark, target_dir).agg(F.max("load")).first()[0]
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        top = max((t for t in (newest(batch), newest(kept())) if t is not None), default=None)
-        if top is None:
+        nonlocal newest
+        top = batch.agg(F.unix_micros(F.max("load_ts"))).first()[0]
+        if top is None or (newest is not None and top < newest):
             return
-        batch.where(F.col("load_ts") >= timestamp_literal(top)).write.mode("overwrite").parquet(f"{state}/rows/batch={epoch_id}")
-        panel = models.int_country_year_wide(models.stg_indicators(kept().where(F.col("load_ts") == timestamp_literal(top))))
-        panel.write.mode("overwrite").parquet(panel_path)
+        part = models.int_country_year_wide(models.stage_indicators(batch.where(F.col("load_ts") == timestamp_literal(top))))
+        part.write.mode("overwrite").parquet(f"{target_dir}/{PANEL}/load={top}/batch={epoch_id}")
+        newest = top
 
     query = (stream_table(spark, indicators_path, INDICATORS_SCHEMA, max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{state}/checkpoint")
+             .option("checkpointLocation", f"{target_dir}/_stream_state/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    empty = models.int_country_year_wide(models.stg_indicators(spark.createDataFrame([], INDICATORS_SCHEMA)))
-    return read_stored(spark, panel_path, empty.schema)
+    return latest_panel(spark, target_dir)

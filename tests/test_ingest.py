@@ -327,3 +327,20 @@ def test_rejects_of_a_run_are_not_gathered_in_one_task(spark, no_small_tables):
     prepared = ingest.prepare(_log(spark))
     rejects = ingest.observation_rejects(None, prepared["outcomes"].localCheckpoint(), prepared=prepared)
     assert rejects.count() > 0 and all("country_iso3" in keys for keys in _joins_by_sorting(rejects))
+
+
+def test_stream_panel_batches_store_only_their_own_rows(spark):
+    from indicata.sources.tables import INDICATORS_SCHEMA
+    from indicata.streaming.ingest_stream import latest_panel, stream_latest_panel
+
+    source, target = tempfile.mkdtemp(prefix="loads-stream-"), tempfile.mkdtemp(prefix="panel-stream-")
+    row = lambda country, code, value, day: (country, 2021, code, value, None, None, T0.replace(day=day), "r")
+    files = [[row("AAA", "NY.GDP.PCAP.KD.ZG", 1.0, 2)], [row("BBB", "NY.GDP.PCAP.KD.ZG", 2.0, 2)],
+             [row("CCC", "NY.GDP.PCAP.KD.ZG", 9.0, 1)], [row("AAA", "FP.CPI.TOTL.ZG", 3.0, 2)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, INDICATORS_SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"file-{i}"))
+    stream_latest_panel(spark, os.path.join(source, "*"), target, max_files_per_trigger=1)
+    panel = latest_panel(spark, target).orderBy("country_code").select("country_code", "gdp_pc_growth", "inflation").collect()
+    assert panel == [("AAA", 1.0, 3.0), ("BBB", 2.0, None)]
+    stored = spark.read.parquet(f"{target}/int_country_year_wide").groupBy("batch").count().collect()
+    assert [r["count"] for r in stored] == [1, 1, 1]
