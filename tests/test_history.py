@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
+from indicata import jobs
 from indicata.operators.history import LoadHistory
 from indicata.operators.segments import best_cuts, level_segments
 from indicata.operators.snapshot import latest_row_per_key
@@ -138,3 +139,12 @@ def test_newest_rows_are_dealt_before_they_are_sorted(spark):
     table = spark.createDataFrame(rows, INDICATORS_SCHEMA)
     newest = latest_row_per_key(table)
     assert [r["value"] for r in newest.collect()] == [3.0] and not _sorts_before_dealing(newest)
+
+
+def test_breaks_deal_rows_before_they_are_sorted(spark):
+    data_dir = tempfile.mkdtemp(prefix="breaks-")
+    rows = [("A", 2014 + y, "x", v, "n", "c", T0 + timedelta(days=d), "r") for d in (0, 1) for y, v in enumerate([1.0, 1.1, 0.9, 9.0, 9.1, 8.9 + d])]
+    spark.createDataFrame(rows, INDICATORS_SCHEMA).write.parquet(f"{data_dir}/raw_indicators_long.parquet")
+    found = jobs.indicator_breaks(spark, data_dir)
+    assert [(r["first_year"], r["n_values"]) for r in found.orderBy("first_year").collect()] == [(2014, 3), (2017, 3)]
+    assert not _sorts_before_dealing(found)
