@@ -36,7 +36,7 @@ class LoadHistory:
 
     def loads(self) -> dict[int, int]:
         """Version of the changes of every stored load, by load time in microseconds."""
-        log = read_stored(self.spark, f"{self.root}/log", LOG_SCHEMA)
+        log = read_stored(self.spark, f"{self.root}/updates", LOG_SCHEMA)
         return {r["load"]: r["version"] for r in log.groupBy("load").agg(F.max("version").alias("version")).collect()}
 
     def _valid_changes(self, loads: dict[int, int]) -> DataFrame:
@@ -106,5 +106,5 @@ class LoadHistory:
         changes = compared.where("copies != before").drop("before").withColumn("until", F.lead("load").over(self._in_time()))
         (changes.withColumn("version", F.lit(version))
          .write.mode("append").partitionBy("load", "version").parquet(f"{self.root}/changes"))
-        self.spark.createDataFrame([(x, version) for x in changed], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self.spark.createDataFrame([(x, version) for x in changed], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/updates")
         return new
