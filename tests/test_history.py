@@ -10,9 +10,11 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indicata import jobs
+from indicata.operators import snapshot
 from indicata.operators.history import LoadHistory
 from indicata.operators.segments import best_cuts, level_segments
 from indicata.operators.snapshot import latest_row_per_key
@@ -141,6 +143,14 @@ def test_newest_rows_are_dealt_before_they_are_sorted(spark):
     assert [r["value"] for r in newest.collect()] == [3.0] and not _sorts_before_dealing(newest)
 
 
+def test_a_task_sorts_no_more_rows_of_a_longer_table(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("id % 2500 as k", "id as v")
+    newest = snapshot.deduplicate(rows, ["k"], [F.col("v").desc()])
+    assert newest.rdd.getNumPartitions() == 50
+    assert newest.agg(F.count("*"), F.min("v"), F.max("v")).first() == (2500, 2500, 4999)
+
+
 def test_breaks_deal_rows_before_they_are_sorted(spark):
     data_dir = tempfile.mkdtemp(prefix="breaks-")
     rows = [("A", 2014 + y, "x", v, "n", "c", T0 + timedelta(days=d), "r") for d in (0, 1) for y, v in enumerate([1.0, 1.1, 0.9, 9.0, 9.1, 8.9 + d])]
