@@ -5,9 +5,11 @@ but the first) models train on rows of earlier years and are scored on rows of
 year ``v``, so no fold sees its own year or later. Missing features are filled
 with means of that fold's training rows only; the means of all folds come from
 one per-year aggregate (cumulative over earlier years), and each fold reads the
-target table through a year filter, so no fold is materialised. Each fold's
-fits are ordinary distributed Spark ML fits; folds run concurrently from a
-small thread pool, since each fit on its own leaves most of a cluster idle.
+target table through a year filter. Each fold's fits are ordinary distributed Spark ML
+fits that share one cached set of training vectors, in no more partitions than
+its rows need: boosting starts hundreds of short jobs, whose tasks would
+otherwise cost more than their work. Folds and models are fitted concurrently
+from thread pools, since each fit on its own leaves most of a cluster idle.
 
 Models: ``last_value`` (this year's growth, or the training mean label when it
 is missing), ``linear`` (ridge-regularised least squares), ``random_forest``
@@ -36,6 +38,7 @@ FEATURES = list(spec.FEATURES)
 MODELS = ["gradient_boosted", "last_value", "linear", "random_forest"]
 SEED = 42
 FOLD_THREADS = 4
+ROWS_PER_TASK = 50_000
 PREDICTIONS = f"fold_year bigint, country_code string, year bigint, {LABEL} double, prediction double, model string, n_train bigint"
 
 
@@ -66,17 +69,22 @@ def estimator(name: str, features_col: str = "features"):
     raise ValueError(f"unknown model {name!r}")
 
 
+def assembly(means: dict, features=None) -> list:
+    """Stages that fill missing features with the given means (0 where one is missing) and assemble one vector."""
+    features = features or FEATURES
+    value = lambda c: repr(float(means[c])) if means.get(c) is not None else "0.0"
+    filled_columns = ", ".join(f"coalesce({c}, double('{value(c)}')) as _f_{c}" for c in features)
+    fill = SQLTransformer(statement=f"select *, {filled_columns} from __THIS__")
+    return [fill, VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features")]
+
+
 def pipeline(name: str, means: dict, features=None) -> Pipeline:
-    """Fill missing features with the given means (0 where one is missing), then fit ``name``.
+    """Fill missing features with the given means, then fit ``name``.
 
     The means are part of the fitted pipeline, so a saved model takes features
     as the panel has them.
     """
-    features = features or FEATURES
-    value = lambda c: repr(float(means[c])) if means.get(c) is not None else "0.0"
-    filled_columns = ", ".join(f"coalesce({c}, double('{value(c)}')) as _f_{c}" for c in features)
-    fill = SQLTransformer(statement=f"select *, {filled_columns} from __THIS__")
-    return Pipeline(stages=[fill, VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features"), estimator(name)])
+    return Pipeline(stages=[*assembly(means, features), estimator(name)])
 
 
 def fold_means(targets: DataFrame, features=None) -> dict:
@@ -103,32 +111,50 @@ def fold_means(targets: DataFrame, features=None) -> dict:
     return out
 
 
-def _fold_predictions(targets: DataFrame, fold_year: int, stats: dict, models) -> list[DataFrame]:
-    means = stats["means"]
-    train, valid = targets.where(F.col("year") < fold_year), targets.where(F.col("year") == fold_year)
-    out = []
-    for name in models:
-        if name == "last_value":
-            pred = valid.withColumn("prediction", F.coalesce(spec.TARGET_SOURCE, F.lit(means.get(LABEL)).cast("double")))
-        else:
-            pred = pipeline(name, means).fit(train).transform(valid)
-        out.append(pred.select(F.lit(fold_year).cast("long").alias("fold_year"), "country_code", "year", LABEL, "prediction",
-                               F.lit(name).alias("model"), F.lit(stats["rows"]).cast("long").alias("n_train")))
-    return out
+def training_vectors(targets: DataFrame, fold_year: int, stats: dict) -> DataFrame:
+    """Features and label of a fold's training rows, in no more partitions than one per ``ROWS_PER_TASK`` rows."""
+    rows = PipelineModel(assembly(stats["means"])).transform(targets.where(F.col("year") < fold_year))
+    return rows.select("features", LABEL).coalesce(max(1, -(-stats["rows"] // ROWS_PER_TASK)))
+
+
+def _fitted(targets: DataFrame, fold_year: int, stats: dict, models) -> dict:
+    """The models fitted on a fold's training rows, by name; they are fitted at the same time."""
+    if not models:
+        return {}
+    train = training_vectors(targets, fold_year, stats).persist()
+    try:
+        train.count()  # else every fit would compute the vectors for itself
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            return dict(zip(models, pool.map(lambda name: estimator(name).fit(train), models)))
+    finally:
+        train.unpersist()
+
+
+def _fold_predictions(targets: DataFrame, fold_year: int, stats: dict, models) -> DataFrame:
+    """Predictions of all models for the rows of the fold's year, which are read once."""
+    mean_label = F.lit(stats["means"].get(LABEL)).cast("double")
+    scored = PipelineModel(assembly(stats["means"])).transform(targets.where(F.col("year") == fold_year))
+    predictions = {"last_value": F.coalesce(spec.TARGET_SOURCE, mean_label)}
+    for name, model in _fitted(targets, fold_year, stats, [m for m in models if m != "last_value"]).items():
+        scored = model.setPredictionCol(f"_p_{name}").transform(scored)
+        predictions[name] = F.col(f"_p_{name}")
+    each = F.explode(F.array(*[F.struct(predictions[m].alias("prediction"), F.lit(m).alias("model")) for m in models])).alias("_each")
+    return scored.select("country_code", "year", LABEL, each).select(
+        F.lit(fold_year).cast("long").alias("fold_year"), "country_code", "year", LABEL, "_each.prediction", "_each.model",
+        F.lit(stats["rows"]).cast("long").alias("n_train"))
 
 
 def fold_predictions(targets: DataFrame, models=None, threads: int = FOLD_THREADS) -> DataFrame:
     """Validation predictions of every model on every fold, with each fold's training size.
 
-    Each fold reads the target table with a year filter; no fold is
-    materialised. Folds are fitted concurrently from a small thread pool.
+    Each fold reads the target table with a year filter. Folds are fitted
+    concurrently from a small thread pool, those with most training rows first.
     """
     models = models or MODELS
     stats = fold_means(targets)
     fold_years = sorted(stats)[1:]
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        parts = list(pool.map(lambda v: _fold_predictions(targets, v, stats[v], models), fold_years))
-    preds = [p for fold in parts for p in fold]
+        preds = list(pool.map(lambda v: _fold_predictions(targets, v, stats[v], models), reversed(fold_years)))
     if not preds:
         return targets.sparkSession.createDataFrame([], PREDICTIONS)
     return reduce(DataFrame.unionByName, preds)

@@ -75,6 +75,18 @@ def test_a_saved_model_takes_raw_features(spark, small_dir):
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, direct.collect()))
 
 
+def test_a_fold_trains_in_as_few_tasks_as_its_rows_need(spark, small_dir, monkeypatch):
+    """Boosting starts hundreds of jobs, so the tasks of a small fold must not follow the partitions of the table."""
+    targets = jobs.mart_targets(spark, small_dir).repartition(12, "country_code")
+    stats = forecast.fold_means(targets)
+    last = max(stats)
+    small = forecast.training_vectors(targets, last, stats[last])
+    assert small.rdd.getNumPartitions() == 1 and small.count() == stats[last]["rows"]
+    monkeypatch.setattr(forecast, "ROWS_PER_TASK", -(-stats[last]["rows"] // 3))
+    larger = forecast.training_vectors(targets, last, stats[last])
+    assert larger.rdd.getNumPartitions() == 3 and larger.count() == stats[last]["rows"]
+
+
 def test_the_fingerprint_follows_the_settings(spark, small_dir, monkeypatch):
     targets = jobs.mart_targets(spark, small_dir)
     before = forecast.fingerprint(targets)
