@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -37,7 +38,7 @@ LABEL = spec.TARGET
 FEATURES = list(spec.FEATURES)
 MODELS = ["gradient_boosted", "last_value", "linear", "random_forest"]
 SEED = 42
-FOLD_THREADS = 4
+FOLD_THREADS = 8
 ROWS_PER_TASK = 50_000
 PREDICTIONS = f"fold_year bigint, country_code string, year bigint, {LABEL} double, prediction double, model string, n_train bigint"
 
@@ -144,17 +145,18 @@ def _fold_predictions(targets: DataFrame, fold_year: int, stats: dict, models) -
         F.lit(stats["rows"]).cast("long").alias("n_train"))
 
 
-def fold_predictions(targets: DataFrame, models=None, threads: int = FOLD_THREADS) -> DataFrame:
+def fold_predictions(targets: DataFrame, models=None, threads: int = FOLD_THREADS, pool: Executor | None = None) -> DataFrame:
     """Validation predictions of every model on every fold, with each fold's training size.
 
     Each fold reads the target table with a year filter. Folds are fitted
-    concurrently from a small thread pool, those with most training rows first.
+    concurrently from a small thread pool, those with most training rows first;
+    callers that forecast several tables at a time give one ``pool`` for all.
     """
     models = models or MODELS
     stats = fold_means(targets)
     fold_years = sorted(stats)[1:]
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        preds = list(pool.map(lambda v: _fold_predictions(targets, v, stats[v], models), reversed(fold_years)))
+    with nullcontext(pool) if pool else ThreadPoolExecutor(max_workers=max(1, threads)) as workers:
+        preds = list(workers.map(lambda v: _fold_predictions(targets, v, stats[v], models), reversed(fold_years)))
     if not preds:
         return targets.sparkSession.createDataFrame([], PREDICTIONS)
     return reduce(DataFrame.unionByName, preds)
@@ -175,7 +177,7 @@ def fingerprint(targets: DataFrame, models=None) -> str:
     return f"{hashlib.sha256(settings_of(models).encode()).hexdigest()[:16]}-{row['n']}-{row['h']}"
 
 
-def stored_fold_predictions(targets: DataFrame, root: str, models=None) -> DataFrame:
+def stored_fold_predictions(targets: DataFrame, root: str, models=None, pool: Executor | None = None) -> DataFrame:
     """Fold predictions, computed once per distinct target table and kept under ``root``.
 
     Later calls with the same targets and model settings read the stored table
@@ -183,7 +185,7 @@ def stored_fold_predictions(targets: DataFrame, root: str, models=None) -> DataF
     read.
     """
     return build_table(targets.sparkSession, root.rstrip("/"), fingerprint(targets, models), "fold_predictions",
-                       lambda: fold_predictions(targets, models))
+                       lambda: fold_predictions(targets, models, pool=pool))
 
 
 def _errors(df: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,6 +18,13 @@ def rows(df):
     return Counter(map(tuple, df.collect()))
 
 
+def test_tables_built_at_the_same_time_are_all_found(spark, tmp_path):
+    root = str(tmp_path / "releases")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda n: releases.build_table(spark, root, "v1", f"t{n}", lambda: spark.range(n)), range(16)))
+    assert [releases.stored_table(spark, root, "v1", f"t{n}").count() for n in range(16)] == list(range(16))
+
+
 def test_a_release_shows_all_its_tables_at_once(spark):
     root, built = tempfile.mkdtemp(prefix="release-"), []
 

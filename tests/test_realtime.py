@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from threading import Barrier
 
 import pytest
 
@@ -39,5 +40,14 @@ def test_later_loads_do_not_change_a_forecast(spark, tmp_path):
     assert len(one) == 12 and {k: v[:3] for k, v in one.items()} == {k: (year, model, pytest.approx(p)) for k, (year, model, p, *_) in other.items()}
 
 
+def test_loads_are_in_work_at_the_same_time(spark, tmp_path, monkeypatch):
+    """Each load waits for the other before it is forecast, which never ends if one comes after the other."""
+    both, forecasts = Barrier(2, timeout=60), realtime._forecasts_of_load
+    monkeypatch.setattr(realtime, "_forecasts_of_load", lambda *args: (both.wait(), forecasts(*args))[1])
+    raw = observations(spark, ("A", 2020, 2.0, FIRST), ("B", 2020, 5.0, SECOND), ("A", 2021, 3.0, THIRD))
+    assert found(realtime.realtime_backtest(raw, str(tmp_path))) == {
+        (1, "A", 2020): (2021, "last_value", 2.0, 3.0, -1.0), (2, "B", 2020): (2021, "last_value", 5.0, None, None)}
+
+
 def test_fewer_than_two_loads(spark, tmp_path):
     assert realtime.realtime_backtest(observations(spark, ("A", 2020, 1.0, FIRST)), str(tmp_path)).collect() == []
